@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 REVENUE_TYPE = "decimal(20,2)"
+OUTCOME_COUNTS = ("bookings_total", "bookings_completed", "bookings_canceled")
+DURATIONS = ("minutes_to_assign", "minutes_to_complete")
 
 
 def percent(part: str, total: str) -> Column:
@@ -31,10 +33,7 @@ def outcome_counts() -> list[Column]:
 
 def average_durations() -> list[Column]:
     """Aggregates: the mean minutes until assignment and from there to completion."""
-    return [
-        F.avg("minutes_to_assign").alias("avg_minutes_to_assign"),
-        F.avg("minutes_to_complete").alias("avg_minutes_to_complete"),
-    ]
+    return [F.avg(name).alias(f"avg_{name}") for name in DURATIONS]
 
 
 def revenue() -> Column:

@@ -15,3 +15,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def present(*columns: str) -> Column:
     """True where none of the columns is null."""
     return all_of(F.col(name).isNotNull() for name in columns)
+
+
+def finite(*columns: str) -> Column:
+    """True where all columns hold a finite number. Spark orders NaN above infinity."""
+    return all_of(F.abs(name) < float("inf") for name in columns)

@@ -30,6 +30,11 @@ def whole_seconds(start: Column, end: Column) -> Column:
     return F.floor(exact_seconds(start, end)).cast("bigint")
 
 
+def hour_start(moment: Column) -> Column:
+    """The full hour at or before the moment."""
+    return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+
+
 def next_midnight(moment: Column) -> Column:
     """The first date whose 00:00 is at or after the moment."""
     day = F.to_date(moment)

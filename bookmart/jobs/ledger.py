@@ -1,0 +1,52 @@
+"""Keeping tables that derive from the current bookings up to date, one batch of changes at a time.
+
+Such a table must take back what a superseded version had added, so it needs to know the versions
+that it has counted. Its ledger holds them: the raw table's files as they were at the start, which
+are not copied, and every version that won since. The ledger is only ever appended to.
+"""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bookmart.operators.corrections import SIGN, as_added, corrections
+from bookmart.plans import staging
+from bookmart.scratch import Store
+from bookmart.sources.warehouse import Receipt, Warehouse
+
+
+@dataclass(frozen=True)
+class Ledger:
+    """`follow` gets signed bookings, and must store each of its changes with the receipt."""
+
+    warehouse: Warehouse
+    name: str
+    follow: Callable[[DataFrame, Receipt], None]
+
+    @property
+    def table(self) -> str:
+        return f"{self.name}_ledger"
+
+    def open(self) -> None:
+        """Let the follower count the raw bookings, unless changes have been posted since."""
+        if not self.warehouse.exists(self.table):
+            raw = self.warehouse.require("raw_bookings")
+            self.warehouse.attach(self.table, raw.schema, raw.files)
+        if not self.warehouse.version(self.table).receipts:
+            current = staging.bookings(self.warehouse.read(self.table))
+            self.follow(as_added(current), Receipt(f"{self.name}-opening"))
+
+    def post(self, changes: DataFrame, receipt: Receipt, store: Store) -> None:
+        """Pass on what the changes supersede and add.
+
+        The ledger is written last. After a stop before that, the same corrections are found
+        again, and the receipt keeps the follower's tables from taking them twice.
+        """
+        if self.warehouse.version(self.table).has(receipt):
+            return
+        known = staging.booking_versions(self.warehouse.read(self.table))
+        signed = store(corrections(known, staging.booking_versions(changes), ["booking_id"]))
+        self.follow(signed, receipt)
+        self.warehouse.append(self.table, signed.where(F.col(SIGN) > 0), receipt)

@@ -1 +1,6 @@
-"""Models learned from the marts with Spark ML."""
+"""Models learned from the marts with Spark ML.
+
+Their inputs are coarse: a band of price, a quarter hour, a weekday. One pass of Spark over the
+data therefore reduces any number of examples to a bounded number of weighted cells, and the many
+iterations of a solver read only those.
+"""

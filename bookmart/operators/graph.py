@@ -3,12 +3,11 @@
 Every pass is stored, so plans stay short and a lost executor repeats one pass at most.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookmart.operators.joins import lookup
+from bookmart.operators.union import union_all
 from bookmart.scratch import Workspace, materialize
 
 
@@ -33,32 +32,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def chain_ends(links: DataFrame) -> DataFrame:
     """For acyclic links (`node`, `next`), give each `node` the `end` of its chain and the `hops`.
 
-    A chain ends at a node that has no link. Each pass moves a node's pointer to where its target
-    points, which doubles the distance covered, and only unfinished chains are written again.
+    A chain ends at a node that has no link; `is_last` may say so ahead, which saves work. Each
+    pass moves a node's pointer to where its target points, which doubles the distance covered,
+    and only unfinished chains are written again. `links` is read in every pass.
     """
     step = links.select(
         "node",
         F.col("next").alias("end"),
         F.lit(1).cast("bigint").alias("hops"),
-        F.lit(False).alias("done"),
+        F.col("is_last").alias("done"),
     )
-    finished = [step.limit(0)]
+    finished, moving = [step.where("done")], step.where(~F.col("done"))
     with Workspace(links.sparkSession) as work:
-        moving = work.materialize(step)
         while not moving.isEmpty():
-            targets = reduce(DataFrame.unionByName, finished, moving).toDF(
-                "end", "_further", "_hops", "_done"
-            )
+            targets = union_all([moving, *finished]).toDF("end", "_further", "_hops", "_done")
             jumped = lookup(moving, targets, ["end"]).select(
                 "node",
                 F.coalesce("_further", "end").alias("end"),
                 (F.col("hops") + F.zeroifnull("_hops")).alias("hops"),
                 F.coalesce("_done", F.lit(True)).alias("done"),
             )
-            jumped = work.materialize(jumped)
-            finished.append(jumped.where("done"))
-            moving = jumped.where(~F.col("done"))
-        return materialize(reduce(DataFrame.unionByName, finished).drop("done"))
+            step = work.materialize(jumped)
+            finished.append(step.where("done"))
+            moving = step.where(~F.col("done"))
+        return materialize(union_all(finished).drop("done"))
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:

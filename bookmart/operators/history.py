@@ -1,14 +1,12 @@
 """Slowly changing history: one row per version, valid from `valid_from` until before `valid_to`."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookmart.functions.predicates import present
 from bookmart.operators.latest import latest_per_key
 from bookmart.operators.timeline import Timeline, lowest
-from bookmart.scratch import materialize
+from bookmart.scratch import Store, materialize
 
 
 def fold_extracts(
@@ -43,9 +41,7 @@ def fold_extracts(
     return versions if history is None else versions.unionByName(history.where(~is_open))
 
 
-def close_intervals(
-    versions: DataFrame, key: str, store: Callable[[DataFrame], DataFrame] = materialize
-) -> DataFrame:
+def close_intervals(versions: DataFrame, key: str, store: Store = materialize) -> DataFrame:
     """Set `valid_to` to the key's next `valid_from`, for any number of versions per key."""
     newest_first = Timeline.of(versions, [key], [F.desc("valid_from")], store)
     return newest_first.with_earlier(valid_to=lowest(F.col("valid_from"))).rows

@@ -3,8 +3,8 @@
 Adaptive execution splits an oversized join partition only if both sides come straight from a
 shuffle made for that join. A side that was just aggregated by the join key keeps its partitioning,
 gets no such shuffle, and so silently turns the splitting off. That is the usual shape here, since
-dimensions are deduplicated by their id. Null-safe equality hashes the keys differently, which
-gives both sides their shuffle. Nothing is broadcast by hint: Spark decides that from sizes.
+dimensions are reduced to their id. Null-safe equality hashes the keys differently, which gives
+both sides their shuffle. No table is broadcast by hint: Spark decides that from its size.
 """
 
 from collections.abc import Sequence
@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookmart.functions.predicates import all_of, present
+from bookmart.scratch import materialize
+
+_SIEVE_WORDS = 2**20
 
 
 def lookup(
@@ -55,7 +58,29 @@ def fan_out(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFra
     """Left join rows that are unique by key to any number of `details` per key.
 
     Spark never splits the right side of a left join, so this is an inner join, which it can
-    split, plus the rows without details. Both read the same shuffle of `rows`.
+    split, plus the rows without details. Both need `rows`, which is therefore stored.
     """
+    rows = materialize(rows)
     pairs = lookup(details.where(present(*keys)), rows, keys, how="inner", match_nulls=True)
     return unmatched(rows, details, keys).unionByName(pairs, allowMissingColumns=True)
+
+
+def sieve(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep all rows whose key occurs in `others` and few more, without shuffling `rows`.
+
+    This goes before the exact join of a large table with a batch that is too large to broadcast.
+    It is a blocked Bloom filter: each key sets three bits in one of a fixed number of words, so
+    the broadcast has a fixed upper size. A batch of very many keys only lets more rows through.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(_SIEVE_WORDS))
+    first, second, third = (_bit(F.shiftrightunsigned(digest, shift)) for shift in (40, 46, 52))
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
+def _bit(place: Column) -> Column:
+    """A word with one bit set. Only the last six bits of `place` count."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))

@@ -2,30 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookmart.functions.predicates import present
-
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("updated_at",)
 ) -> DataFrame:
     """Keep each key's greatest row by `order`, then by all other columns, nulls lowest.
 
-    Null is a key like any other. The kept row is one whole input row. This is an aggregate, so
-    each task reduces a hot key to one row before the shuffle, and it also works on streams.
+    Null is a key like any other, and the kept row is one whole input row. A hot key is no
+    burden: Spark plans "first row of a window" as a partial limit before the shuffle, so each
+    task sends one row per key. On a stream, the result is an aggregate to read in update mode.
     """
-    ranking = [name for name in dict.fromkeys([*order, *rows.columns]) if name not in keys]
+    ranking = tie_break(rows.columns, keys, order)
     if not ranking:
         return rows.distinct()
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_winner"))
-    return winners.select(*keys, "_winner.*").select(*rows.columns)
-
-
-def latest_per_known_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("updated_at",)
-) -> DataFrame:
-    """As `latest_per_key`, but rows with a null in the key belong to nobody and all stay."""
-    known = present(*keys)
-    return latest_per_key(rows.where(known), keys, order).unionByName(rows.where(~known))
+    if rows.isStreaming:
+        winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_winner"))
+        return winners.select(*keys, "_winner.*").select(*rows.columns)
+
+    # Spark sorts by the first eight bytes of the first column, which ids tend to share. With a
+    # hash in front, it seldom has to look at the rows themselves.
+    newest_first = Window.partitionBy("_hash", *keys).orderBy(*map(F.desc, ranking))
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    placed = hashed.withColumn("_place", F.row_number().over(newest_first))
+    return placed.where(F.col("_place") == 1).drop("_hash", "_place")
+
+
+def tie_break(
+    columns: Sequence[str], keys: Sequence[str], order: Sequence[str] = ("updated_at",)
+) -> list[str]:
+    """The columns by which two rows of one key are compared, most important first."""
+    return [name for name in dict.fromkeys([*order, *columns]) if name not in keys]

@@ -10,26 +10,61 @@ The rules:
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bookmart.functions.predicates import present
-from bookmart.operators.joins import lookup, matched, unmatched
+from bookmart.operators.joins import lookup, sieve, unmatched
 from bookmart.operators.latest import latest_per_key
-from bookmart.operators.timeline import Timeline, total
+from bookmart.operators.timeline import Timeline, highest, total
 
-_HAS_UPDATE = "_has_update"
 TAKES_UPDATE = "_takes_update"
+_UPDATES = "_updates"
+_INSERTS = "_inserts"
 
 
-class Changes(NamedTuple):
+@dataclass(frozen=True)
+class Changes:
     """What a batch offers: at most one update per key, and rows to insert if their key is new."""
 
-    updates: DataFrame
-    inserts: DataFrame
+    offers: DataFrame
+    keys: Sequence[str]
+    version: str | None
+
+    @property
+    def updates(self) -> DataFrame:
+        return self.offers.where(_UPDATES).drop(_UPDATES, _INSERTS)
+
+    @property
+    def inserts(self) -> DataFrame:
+        return self.offers.where(_INSERTS).drop(_UPDATES, _INSERTS)
+
+    def pair(self, stored: DataFrame, how: str) -> DataFrame:
+        """Join stored rows with their update. `TAKES_UPDATE` says whether the guard passes."""
+        values = [name for name in self.updates.columns if name not in self.keys]
+        offered = self.offers.where(_UPDATES).withColumnsRenamed({n: _new(n) for n in values})
+        guard = F.col(_new(self.version)) >= F.col(self.version) if self.version else F.col(_UPDATES)
+        takes = F.coalesce(guard, F.lit(False)) if values else F.lit(False)
+        return lookup(stored, offered, self.keys, how=how).withColumn(TAKES_UPDATE, takes)
+
+    def update(self, stored: DataFrame) -> DataFrame:
+        """The stored rows after their updates."""
+        paired = self.pair(stored, "left")
+        takes = F.col(TAKES_UPDATE)
+        merged = {
+            name: F.when(takes, F.col(_new(name))).otherwise(F.col(name))
+            for name in stored.columns
+            if _new(name) in paired.columns
+        }
+        return paired.withColumns(merged).select(*stored.columns)
+
+    def merge_into(self, stored: DataFrame) -> DataFrame:
+        """All rows of the table after the upsert."""
+        inserted = unmatched(self.inserts, stored, self.keys)
+        return self.update(stored).unionByName(inserted, allowMissingColumns=True)
 
 
 def align(batch: DataFrame, schema: StructType, extra: Sequence[str] = ()) -> DataFrame:
@@ -65,9 +100,10 @@ def batch_changes(
     """
     known = present(*keys)
     order = [version, *sequence] if version else sequence
-    updates = latest_per_key(batch.where(known), keys, order).drop(*sequence)
-    batch = batch.drop(*sequence)
-    return Changes(updates, batch if keep_repeats else updates.unionByName(batch.where(~known)))
+    winners = latest_per_key(batch.where(known), keys, order)
+    others = batch if keep_repeats else batch.where(~known)
+    offers = _offer(winners, updates=True, inserts=not keep_repeats).unionByName(_offer(others))
+    return Changes(offers.drop(*sequence), keys, version)
 
 
 def backlog_changes(
@@ -82,56 +118,27 @@ def backlog_changes(
     known = present(*keys)
     values = [name for name in batches.columns if name not in (*keys, batch, *sequence)]
     row = F.struct(*values).alias("row")
+    undated = F.col(version).isNull()
     earliest_first = (-F.col(batch).cast("bigint")).alias("earliness")
     candidates = (
         batches.where(known)
         .groupBy(*keys)
         .agg(
             F.max(F.struct(version, batch, *sequence, row))["row"].alias("last"),
-            F.max(F.struct(earliest_first, version, *sequence, row))["row"].alias("first"),
+            F.max(F.when(undated, F.struct(earliest_first, *sequence, row))).alias("undated"),
+            F.max(F.when(~undated, earliest_first)).alias("dated_earliness"),
         )
     )
-    inserted = F.when(F.col("first")[version].isNull(), F.col("first")).otherwise(F.col("last"))
-    inserts = candidates.withColumn("inserted", inserted).select(*keys, "inserted.*")
-    return Changes(
-        updates=candidates.select(*keys, "last.*"),
-        inserts=inserts.unionByName(batches.where(~known).select(*keys, *values)),
+    starts_dated = F.col("undated").isNull() | F.coalesce(
+        F.col("dated_earliness") >= F.col("undated.earliness"), F.lit(False)
     )
-
-
-def with_updates(
-    stored: DataFrame, updates: DataFrame, keys: Sequence[str], version: str | None, how="left"
-) -> DataFrame:
-    """Pair stored rows with their update, and say in `TAKES_UPDATE` whether the guard passes."""
-    values = [name for name in updates.columns if name not in keys]
-    offered = updates.select(
-        *keys, *[F.col(name).alias(_new(name)) for name in values], F.lit(True).alias(_HAS_UPDATE)
+    winners = _offer(candidates, updates=True, inserts=starts_dated)
+    offers = (
+        winners.select(*keys, "last.*", _UPDATES, _INSERTS)
+        .unionByName(_offer(candidates.where(~starts_dated).select(*keys, "undated.row.*")))
+        .unionByName(_offer(batches.where(~known).select(*keys, *values)))
     )
-    passes = F.col(_new(version)) >= F.col(version) if version else F.col(_HAS_UPDATE)
-    takes = F.coalesce(passes & F.lit(bool(values)), F.lit(False))
-    return lookup(stored, offered, keys, how=how).withColumn(TAKES_UPDATE, takes)
-
-
-def apply_updates(
-    stored: DataFrame, updates: DataFrame, keys: Sequence[str], version: str | None
-) -> DataFrame:
-    """The stored rows after their updates."""
-
-    def merged(name: str) -> Column:
-        if name in keys or name not in updates.columns:
-            return F.col(name)
-        return F.when(F.col(TAKES_UPDATE), F.col(_new(name))).otherwise(F.col(name)).alias(name)
-
-    return with_updates(stored, updates, keys, version).select(*map(merged, stored.columns))
-
-
-def merge(
-    stored: DataFrame, changes: Changes, keys: Sequence[str], version: str | None
-) -> DataFrame:
-    """All rows of the table after the upsert."""
-    inserted = unmatched(changes.inserts, stored, keys)
-    updated = apply_updates(stored, changes.updates, keys, version)
-    return updated.unionByName(inserted, allowMissingColumns=True)
+    return Changes(offers, keys, version)
 
 
 def ambiguous_keys(
@@ -139,7 +146,7 @@ def ambiguous_keys(
 ) -> DataFrame:
     """The keys for which more than one batch row could update the same stored row."""
     oldest = F.min(version) if version else F.count("*")
-    targets = stored.groupBy(*keys).agg(oldest.alias("_oldest"))
+    targets = sieve(stored, batch, keys).groupBy(*keys).agg(oldest.alias("_oldest"))
     passes = F.col(version) >= F.col("_oldest") if version else None
     contenders = lookup(batch, targets, keys, how="semi", where=passes)
     return contenders.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
@@ -155,19 +162,28 @@ def preview(
     `is_conflict` marks updates that compete with another. A key may be hot on both sides, so the
     rows are not paired: both sides go on one timeline, where stored versions are summed.
     """
-    stored_versions = matched(stored, batch, keys).groupBy(*keys, version).count()
+    candidates = sieve(stored.where(present(*keys)), batch, keys)
     events = batch.select(*keys, version, sequence).unionByName(
-        stored_versions, allowMissingColumns=True
+        candidates.groupBy(*keys, version).count(), allowMissingColumns=True
     )
-    is_change = F.col(sequence).isNotNull()
-    dated = F.when(F.col(version).isNotNull(), F.col("count"))
+    is_change = F.col("count").isNull()
+    dated_rows = F.when(F.col(version).isNotNull(), F.col("count"))
+    dated_change = F.when(is_change, F.col(version))
     timeline = Timeline.of(events, keys, [version, F.col(sequence).asc_nulls_first()])
-    judged = timeline.with_earlier(would_update=total(dated)).rows
-    updates = is_change & (F.col("would_update") > 0)
-    per_key = judged.groupBy(*keys).agg(
+    per_key = timeline.rows.groupBy(*keys).agg(
         F.sum("count").alias("_stored"),
-        F.sum(dated).alias("_dated"),
-        F.count_if(updates).alias("_updaters"),
+        F.sum(dated_rows).alias("_dated"),
+        F.count(dated_change).alias("_changes"),
+        F.min(F.when(~is_change, F.col(version))).alias("_oldest"),
+    )
+    judged = timeline.with_earlier(
+        would_update=total(dated_rows),
+        _changes_before=total(dated_change.isNotNull().cast("int")),
+        _change_before=highest(dated_change),
+    )
+    updates = F.col("would_update") > 0
+    has_rival = (F.col("_changes_before") + 1 < F.col("_changes")) | (
+        F.col("_change_before") >= F.col("_oldest")
     )
     action = (
         F.when(F.col("_stored").isNull(), "insert")
@@ -175,15 +191,19 @@ def preview(
         .when(F.col(version).isNull() | F.col("_dated").isNull(), "blocked")
         .otherwise("stale")
     )
-    return lookup(judged.where(is_change), per_key, keys).select(
+    return lookup(judged.rows.where(is_change), per_key, keys).select(
         sequence,
         *keys,
         F.zeroifnull("_stored").alias("stored_rows"),
         "would_update",
         action.alias("action"),
-        (updates & (F.col("_updaters") > 1)).alias("is_conflict"),
+        F.coalesce(updates & has_rival, F.lit(False)).alias("is_conflict"),
     )
 
 
+def _offer(rows: DataFrame, updates: bool = False, inserts: bool | Column = True) -> DataFrame:
+    return rows.withColumns({_UPDATES: F.lit(updates), _INSERTS: F.lit(inserts)})
+
+
 def _new(name: str) -> str:
     return f"_new_{name}"

@@ -9,13 +9,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from bookmart.operators.joins import lookup
-from bookmart.scratch import materialize
+from bookmart.scratch import Store, materialize
 
 _RANGE = "_range"
+_OPENS_RANGE = "_opens_range"
+
+# `monotonically_increasing_id` holds a row's place in its partition in its lower 33 bits.
+_PLACES_PER_PARTITION = 2**33
 
 
 class Running(NamedTuple):
@@ -48,6 +52,7 @@ class Timeline:
     _rows: DataFrame
     _keys: Sequence[str]
     _order: Sequence[Column | str]
+    _opening_keys: DataFrame
 
     @classmethod
     def of(
@@ -55,11 +60,16 @@ class Timeline:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[Column | str],
-        store: Callable[[DataFrame], DataFrame] = materialize,
+        store: Store = materialize,
     ) -> Self:
         """Cut the rows into ranges. They are stored so that every later read sees the same cut."""
-        ranges = rows.repartitionByRange(*keys, *order).withColumn(_RANGE, F.spark_partition_id())
-        return cls(store(ranges), keys, order)
+        ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+        marks = {
+            _RANGE: F.spark_partition_id(),
+            _OPENS_RANGE: F.monotonically_increasing_id() % _PLACES_PER_PARTITION == 0,
+        }
+        stored = store(ranges.withColumns(marks))
+        return cls(stored.drop(_OPENS_RANGE), keys, order, stored.where(_OPENS_RANGE).select(*keys))
 
     @property
     def rows(self) -> DataFrame:
@@ -75,38 +85,39 @@ class Timeline:
         rows = self._rows.withColumns(
             {name: run.aggregate(run.value).over(in_range) for name, run in aggregates.items()}
         )
-        # Only a range's first key can have begun in an earlier range, so there is at most one
-        # carried row per range, however much data there is.
-        rows = lookup(rows, F.broadcast(self._carried(aggregates)), place, match_nulls=True)
+        rows = lookup(rows, self._carried(aggregates), place, match_nulls=True)
         combined = {
             name: run.combine(F.col(name), F.col(_carry(name))) for name, run in aggregates.items()
         }
         return replace(self, _rows=rows.withColumns(combined).drop(*map(_carry, aggregates)))
 
     def _carried(self, aggregates: dict[str, Running]) -> DataFrame:
-        per_range = self._rows.groupBy(*self._keys, _RANGE).agg(
+        """What a key brings along into each of its ranges.
+
+        Only the key that opens a range can have begun in an earlier one. So both broadcasts hold
+        at most two rows per range, however much data there is.
+        """
+        opening = F.broadcast(self._opening_keys)
+        spanning = lookup(self._rows, opening, self._keys, how="semi", match_nulls=True)
+        per_range = spanning.groupBy(*self._keys, _RANGE).agg(
             *[run.aggregate(run.value).alias(name) for name, run in aggregates.items()]
         )
-        ranges = Window.partitionBy(*self._keys or [F.lit(0)]).orderBy(_RANGE)
-        carried = per_range.select(
-            *self._keys,
-            _RANGE,
-            F.row_number().over(ranges).alias("_place"),
-            *[
-                run.aggregate(F.col(name)).over(_before(ranges)).alias(_carry(name))
-                for name, run in aggregates.items()
-            ],
-        )
-        return carried.where(F.col("_place") > 1).drop("_place")
+        ranges_before = _before(Window.partitionBy(*self._keys).orderBy(_RANGE))
+        carried = [
+            run.aggregate(F.col(name)).over(ranges_before).alias(_carry(name))
+            for name, run in aggregates.items()
+        ]
+        return F.broadcast(per_range.select(*self._keys, _RANGE, *carried))
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number all rows from 1 in the given order without sorting them in one task."""
-    counted = Timeline.of(rows, [], order).with_earlier(**{name: total(F.lit(1))})
-    return counted.rows.withColumn(name, F.col(name) + 1)
+    line = Timeline.of(rows.withColumn("_all", F.lit(0)), ["_all"], order)
+    counted = line.with_earlier(**{name: total(F.lit(1))}).rows
+    return counted.withColumn(name, F.col(name) + 1).drop("_all")
 
 
-def _before(window):
+def _before(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 

@@ -5,7 +5,7 @@ lie behind it. Whether a count reaches the threshold is decided in whole numbers
 exactly three deviations away is flagged on every machine and under every partitioning.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,26 +15,37 @@ THRESHOLD = 3
 
 _WHOLE = "decimal(38,0)"
 
+# The `rowsBetween` or `rangeBetween` of an ordered window.
+type Frames = Callable[[int, int], WindowSpec]
 
-def preceding_rows(keys: Sequence[str], *order: Column | str) -> WindowSpec:
+
+def preceding_rows(keys: Sequence[str], *order: Column | str) -> Frames:
     """The usual baseline: the rows of the same series just before a row."""
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(-BASELINE_ROWS, -1)
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween
 
 
 def with_zscore(
-    series: DataFrame, value: str, baseline: WindowSpec, counts_if: Column | None = None
+    series: DataFrame, value: str, frames: Frames, counts_if: Column | None = None
 ) -> DataFrame:
     """Add `baseline_days`, `ma30`, `sd30`, `zscore` and `is_anomaly`.
 
     `counts_if` keeps rows out of the baselines. Where the sample standard deviation is undefined
     or zero, the z-score is 0 and the row is no anomaly.
     """
+    earlier = frames(Window.unboundedPreceding, -1)
+    too_early = frames(Window.unboundedPreceding, -BASELINE_ROWS - 1)
+
+    def baseline_sum(term: Column) -> Column:
+        """Two running sums take two additions per row. A sliding sum takes one per member."""
+        return F.sum(term).over(earlier) - F.coalesce(F.sum(term).over(too_early), F.lit(0))
+
     member = F.col(value) if counts_if is None else F.when(counts_if, F.col(value))
+    members = baseline_sum(member.isNotNull().cast("int"))
     summed = series.withColumns(
         {
-            "baseline_days": F.count(member).over(baseline).cast("int"),
-            "_sum": F.sum(member).over(baseline),
-            "_squares": F.sum(member.cast(_WHOLE) * member).over(baseline),
+            "baseline_days": F.coalesce(members, F.lit(0)).cast("int"),
+            "_sum": baseline_sum(member),
+            "_squares": baseline_sum(member.cast(_WHOLE) * member),
         }
     )
     days, gap, spread = F.col("baseline_days"), F.col("_gap"), F.col("_spread")
@@ -61,7 +72,8 @@ def with_clean_zscore(series: DataFrame, key: str, value: str, min_days: int) ->
     """As `with_zscore` for one row per key and `date`, with anomalies left out of later baselines.
 
     Each verdict depends on the earlier ones, so a key's days are folded in order to find the
-    flagged dates. With those known, the baselines are an ordinary window over the other days.
+    flagged dates; the calendar bounds that list. With those known, the baselines are an ordinary
+    window over the other days.
     """
 
     def judge(state: Column, day: Column) -> Column:
@@ -94,8 +106,8 @@ def with_clean_zscore(series: DataFrame, key: str, value: str, min_days: int) ->
     )
     earlier = Window.partitionBy(key).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
     placed = days.withColumn("_clean_before", F.count_if(is_clean).over(earlier))
-    baseline = Window.partitionBy(key).orderBy("_clean_before").rangeBetween(-BASELINE_ROWS, -1)
-    scored = with_zscore(placed, value, baseline, counts_if=is_clean)
+    frames = Window.partitionBy(key).orderBy("_clean_before").rangeBetween
+    scored = with_zscore(placed, value, frames, counts_if=is_clean)
     return scored.withColumn("is_anomaly", ~is_clean).drop("_is_clean", "_clean_before")
 
 

@@ -52,6 +52,7 @@ WORKERS = table_schema(
     created_at=TIME,
     updated_at=TIME,
 )
+WORKER_ATTRIBUTES = ("worker_name", "worker_type", "city", "is_active")
 
 BOOKINGS = table_schema(
     booking_id=TEXT,
@@ -110,3 +111,21 @@ RAW_KEYS = {
     "raw_bookings": ("booking_id",),
     "raw_weather": ("city", "date"),
 }
+
+# Every table that a data folder holds: the stored state and the input that is not loaded yet.
+INPUT_TABLES = {
+    **RAW_TABLES,
+    "customers_csv": CSV_LINES,
+    "workers_csv": CSV_LINES,
+    "bookings_csv": CSV_LINES,
+    "weather_responses": WEATHER_RESPONSES,
+    "booking_changes": BOOKING_CHANGES,
+    "worker_extracts": WORKER_EXTRACTS,
+    "service_cities": SERVICE_CITIES,
+    "ingestion_watermarks": WATERMARKS,
+}
+
+
+def raw_table(source: str) -> str:
+    """The table that a source, such as `bookings`, is loaded into."""
+    return f"raw_{source}"

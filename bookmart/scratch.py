@@ -2,56 +2,60 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookmart.sources.files import literal_path
+from bookmart.sources.files import Files, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, inside the cluster's shared checkpoint folder."""
-    context = spark.sparkContext
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="bookmart-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/bookmart/{purpose}-{uuid.uuid4().hex}"
+type Store = Callable[[DataFrame], DataFrame]
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and return them from storage, for plans that read them several times.
+class Workspace:
+    """A new folder inside the cluster's shared checkpoint folder.
 
-    Unlike a cache, the copy survives lost executors, is pruned by column and has a known size,
-    from which Spark chooses its joins.
+    It is removed at the end of a `with` block, or else when the application ends.
     """
-    return _copy(rows, rows.sparkSession, new_folder(rows.sparkSession, "rows"))
-
-
-class Workspace:
-    """Holds the intermediate results of one job and removes them when the job ends."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._folder = new_folder(spark, "work")
+        self.folder = f"{_shared_folder(spark)}/bookmart-{uuid.uuid4().hex}"
+        self._system, self._location = Files(spark).locate(self.folder)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
 
     def materialize(self, rows: DataFrame) -> DataFrame:
-        """As the function `materialize`, but the copy can be read only until the block ends."""
-        return _copy(rows, self._spark, f"{self._folder}/{uuid.uuid4().hex}")
+        """Compute rows once and return them from storage, for plans that read them many times.
+
+        Unlike a cache, the copy survives lost executors, is pruned by column and has a known
+        size, from which Spark chooses its joins.
+        """
+        folder = f"{self.folder}/{uuid.uuid4().hex}"
+        rows.write.parquet(folder)
+        return self._spark.read.schema(rows.schema).parquet(literal_path(folder))
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
-        folder = self._spark._jvm.org.apache.hadoop.fs.Path(self._folder)
-        settings = self._spark._jsparkSession.sessionState().newHadoopConf()
-        folder.getFileSystem(settings).delete(folder, True)
+        self._system.delete(self._location, True)
+        self._system.cancelDeleteOnExit(self._location)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """As `Workspace.materialize`, for a copy that stays until the application ends."""
+    return Workspace(rows.sparkSession).materialize(rows)
 
 
-def _copy(rows: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(literal_path(folder))
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="bookmart-"))
+        shared = context.getCheckpointDir()
+    return shared.rstrip("/")

@@ -3,16 +3,11 @@
 import json
 import re
 import uuid
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
-
-
-class FileInfo(NamedTuple):
-    path: str
-    size: int
-    modified: int
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -20,41 +15,57 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
+def from_uri(uri: str) -> str:
+    """The qualified path behind an encoded URI, which is how Spark reports the files it reads."""
+    return unquote(uri.replace(":///", ":/", 1))
+
+
 class Files:
     """File access with the session's storage settings and credentials."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
+    def locate(self, path: str):
+        """The Hadoop file system of a path, and the path as an object of it."""
+        location = self._path(path)
+        return location.getFileSystem(self._settings), location
+
     def qualified(self, path: str) -> str:
         """The absolute form of a path, with its scheme."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.makeQualified(location).toString()
 
-    def from_uri(self, uri: str) -> str:
-        """The path behind an encoded URI, such as Spark reports in `_metadata.file_path`."""
-        return self._path(self._jvm.java.net.URI(uri)).toString()
-
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
-    def data_files(self, path: str) -> Iterator[FileInfo]:
-        """Every file at or below a path, except the hidden ones that Spark skips too."""
-        system, location = self._locate(path)
-        for status in system.listStatus(location):
-            found = status.getPath().toString()
-            if found.rpartition("/")[2].startswith(("_", ".")):
-                continue
-            if status.isDirectory():
-                yield from self.data_files(found)
-            else:
-                yield FileInfo(found, status.getLen(), status.getModificationTime())
+    def names(self, folder: str) -> list[str]:
+        """What lies directly in a folder, in order, without the hidden names that Spark skips."""
+        system, location = self.locate(folder)
+        entries = system.listStatus(location) if system.exists(location) else []
+        names = (entry.getPath().getName() for entry in entries)
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def data_files(self, path: str) -> list[str]:
+        """Every file that Spark would read at or below a path."""
+        return sorted(map(from_uri, self._listing(path).inputFiles()))
+
+    def has_arrived(self, path: str) -> bool:
+        """True for a file, a folder with files, or a folder that its writer finished empty."""
+        return self.exists(path) and (
+            self.exists(f"{path}/_SUCCESS") or len(self.data_files(path)) > 0
+        )
+
+    def fingerprint(self, path: str) -> str:
+        """Identifies the files at or below a path by name, size and time, without reading them."""
+        each = F.xxhash64("path", "length", "modificationTime")
+        return self._listing(path).select(F.hex(F.zeroifnull(F.bit_xor(each)))).first()[0]
 
     def read_json(self, path: str):
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         stream = system.open(location)
         try:
             return json.loads(bytes(stream.readAllBytes()))
@@ -62,18 +73,54 @@ class Files:
             stream.close()
 
     def create_json(self, path: str, content) -> None:
-        """Create a file that readers see complete or not at all. Never replaces a file."""
-        system, location = self._locate(path)
+        """Create a small JSON file, as `create` does."""
+
+        def write(draft: str) -> None:
+            system, location = self.locate(draft)
+            stream = system.create(location, False)
+            try:
+                stream.write(bytearray(json.dumps(content).encode()))
+            finally:
+                stream.close()
+
+        self.create(path, write)
+
+    def create(self, path: str, write: Callable[[str], None]) -> None:
+        """Create a file or folder that readers see complete or not at all. Replaces nothing.
+
+        `write` is given a hidden path beside the target, which then takes the target's name.
+        """
+        system, location = self.locate(path)
         draft = self._path(location.getParent(), f".draft-{uuid.uuid4().hex}")
-        stream = system.create(draft, False)
         try:
-            stream.write(bytearray(json.dumps(content).encode()))
+            write(draft.toString())
+            if system.exists(location) or not system.rename(draft, location):
+                raise FileExistsError(path)
         finally:
-            stream.close()
-        if system.exists(location) or not system.rename(draft, location):
-            system.delete(draft, False)
-            raise FileExistsError(path)
-
-    def _locate(self, path: str):
-        location = self._path(path)
-        return location.getFileSystem(self._settings), location
+            system.delete(draft, True)
+
+    def create_once(self, path: str, write: Callable[[str], None]) -> None:
+        """As `create`, but do nothing if an earlier attempt got that far."""
+        if not self.exists(path):
+            self.create(path, write)
+
+    def create_edition(self, folder: str, write: Callable[[str], None]) -> str:
+        """As `create`, under the next free number in a folder. It supersedes those before it."""
+        path = f"{folder}/{self.newest_number(folder) + 1:08d}"
+        self.create(path, write)
+        return path
+
+    def newest_edition(self, folder: str) -> str:
+        """The path that `create_edition` made last."""
+        number = self.newest_number(folder)
+        if not number:
+            raise FileNotFoundError(f"Nothing has been published in {folder}")
+        return f"{folder}/{number:08d}"
+
+    def newest_number(self, folder: str) -> int:
+        """The greatest number that names a file or folder in `folder`, 0 if there is none."""
+        stems = (name.partition(".")[0] for name in self.names(folder))
+        return max((int(stem) for stem in stems if stem.isdecimal()), default=0)
+
+    def _listing(self, path: str) -> DataFrame:
+        return self._spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True)

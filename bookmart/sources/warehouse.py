@@ -1,18 +1,18 @@
 """Named Parquet tables that change whole or not at all.
 
-Plain Parquet cannot be overwritten safely while it is read. So every write goes to a new folder,
-and only then does a small numbered file name the Parquet files that now make up the table:
+Plain Parquet cannot be overwritten safely while it is read. So Spark writes every change to a new
+folder, and only then does a small numbered file name the Parquet files that make up the table:
 
-    <root>/<table>/write=<id>/part-....parquet
+    <root>/<table>/write-<id>/part-....parquet
     <root>/<table>/_versions/00000007.json
 
 A failed write is never named and so never seen. A merge names the files it did not touch again
 instead of copying them. Data files are never changed or removed. Each table expects one writer
-at a time; a second one fails instead of undoing the work of the first.
+at a time; one that finds the table changed under it fails instead of undoing that change.
 """
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -24,7 +24,7 @@ from bookmart.sources.files import Files, literal_path
 from bookmart.sources.frames import empty_frame
 
 FILE = "_file"
-_WRITE_PREFIX = "write="
+_WRITE_PREFIX = "write-"
 
 
 class MissingTableError(LookupError):
@@ -38,22 +38,18 @@ class Receipt(NamedTuple):
     position: int = 0
 
 
-class Layout(NamedTuple):
-    """Folders per value of `partition_by`; files cut and ordered by `sort_by`, which starts
-    with those columns."""
-
-    partition_by: tuple[str, ...] = ()
-    sort_by: tuple[str, ...] = ()
-
-
 @dataclass(frozen=True)
 class Version:
-    """One state of a table. Number 0 stands for a table that does not exist yet."""
+    """One state of a table. Number 0 stands for a table that does not exist yet.
 
+    Files are cut and ordered by `cluster_by`, so that filters on those columns skip most of them.
+    """
+
+    table: str
     number: int = 0
     schema: StructType | None = None
-    layout: Layout = Layout()
-    files: tuple[str, ...] = ()
+    cluster_by: Sequence[str] = ()
+    files: Sequence[str] = ()
     receipts: Mapping[str, int] = field(default_factory=dict)
 
     def has(self, receipt: Receipt | None) -> bool:
@@ -70,22 +66,25 @@ class Warehouse:
         self.root = self.files.qualified(root)
         self._versions: dict[str, Version] = {}
 
+    def path(self, *parts: str) -> str:
+        return "/".join([self.root, *parts])
+
+    def tables(self) -> list[str]:
+        return [name for name in self.files.names(self.root) if self.exists(name)]
+
+    def exists(self, table: str) -> bool:
+        return self.version(table).number > 0
+
     def version(self, table: str) -> Version:
         """The newest published state of a table."""
-        known = self._versions.get(table) or Version()
-        number = known.number or self._newest_number(table)
+        known = self._versions.get(table) or Version(table)
+        number = known.number or self.files.newest_number(self.path(table, "_versions"))
         while self.files.exists(self._version_path(table, number + 1)):
             number += 1
         if number != known.number:
             known = self._versions[table] = self._load(table, number)
         return known
 
-    def exists(self, table: str) -> bool:
-        return self.version(table).number > 0
-
-    def has_applied(self, table: str, receipt: Receipt | None) -> bool:
-        return self.version(table).has(receipt)
-
     def require(self, table: str) -> Version:
         """As `version`, for a table that must exist."""
         version = self.version(table)
@@ -95,45 +94,41 @@ class Warehouse:
 
     def read(self, table: str) -> DataFrame:
         """The table as it is now. Later changes do not show in the DataFrame."""
-        version = self.require(table)
-        return self.scan(table, version).drop(FILE)
+        return self.scan(self.require(table)).drop(FILE)
 
-    def scan(self, table: str, version: Version, files: Collection[str] | None = None) -> DataFrame:
+    def scan(self, version: Version, files: Collection[str] | None = None) -> DataFrame:
         """A version's rows, or those in some of its files, with each row's file in `FILE`."""
         paths = version.files if files is None else files
         if not paths:
             return empty_frame(self.spark, version.schema).withColumn(FILE, F.lit(""))
-        reader = self.spark.read.schema(version.schema)
-        if version.layout.partition_by:
-            reader = reader.option("basePath", self._folder(table))
-        rows = reader.parquet(*map(literal_path, paths))
-        return rows.select(*version.schema.names, F.col("_metadata.file_path").alias(FILE))
+        rows = self.spark.read.schema(version.schema).parquet(*map(literal_path, paths))
+        return rows.withColumn(FILE, F.col("_metadata.file_path"))
 
-    def create(self, table: str, schema: StructType, layout: Layout = Layout()) -> None:
+    def create(self, table: str, schema: StructType, cluster_by: Sequence[str] = ()) -> None:
         """Create an empty table unless there is one."""
         if not self.exists(table):
-            self._commit(table, Version(schema=schema, layout=layout))
+            self.commit(Version(table, schema=schema, cluster_by=cluster_by))
 
-    def attach(self, table: str, path: str, schema: StructType) -> None:
+    def attach(self, table: str, schema: StructType, files: Sequence[str]) -> None:
         """Start a table from Parquet files that lie elsewhere, without copying them."""
-        files = tuple(found.path for found in self.files.data_files(path))
-        self._commit(table, Version(schema=schema, files=files))
+        self.commit(Version(table, schema=schema, files=files))
 
     def publish(
-        self, table: str, rows: DataFrame, layout: Layout = Layout(), receipt: Receipt | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        cluster_by: Sequence[str] = (),
+        receipt: Receipt | None = None,
     ) -> None:
         """Create the table, or replace all of its rows."""
-        base = replace(self.version(table), schema=rows.schema, layout=layout, files=())
-        self.change(table, base, rows, receipt=receipt)
+        base = replace(self.version(table), schema=rows.schema, cluster_by=cluster_by, files=())
+        self.change(base, rows, receipt=receipt)
 
     def append(self, table: str, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        """Add rows, creating the table if need be."""
-        base = self.version(table)
-        self.change(table, replace(base, schema=base.schema or rows.schema), rows, receipt=receipt)
+        self.change(self.require(table), rows, receipt=receipt)
 
     def change(
         self,
-        table: str,
         base: Version,
         rows: DataFrame,
         without: Collection[str] = (),
@@ -141,59 +136,40 @@ class Warehouse:
     ) -> None:
         """Publish `base` with `rows` added and the files in `without` left out.
 
-        Does nothing if `base` holds the receipt, and fails if the table has changed since `base`.
+        Does nothing if `base` holds the receipt.
         """
         if base.has(receipt):
             return
-        written = self._write(table, rows.select(*base.schema.names), base.layout)
-        files = (*sorted(set(base.files).difference(without)), *written)
+        folder = self.path(base.table, f"{_WRITE_PREFIX}{uuid.uuid4().hex}")
+        rows = rows.select(*base.schema.names)
+        if base.cluster_by:
+            rows = rows.repartitionByRange(*base.cluster_by).sortWithinPartitions(*base.cluster_by)
+        rows.write.parquet(folder)
+        files = [*sorted(set(base.files).difference(without)), *self.files.data_files(folder)]
         receipts = {**base.receipts, **dict([receipt] if receipt else [])}
-        self._commit(table, replace(base, files=files, receipts=receipts))
-
-    def unused_files(self, table: str) -> list[str]:
-        """The table's superseded and abandoned data files, for a retention job to expire."""
-        used = set(self.require(table).files)
-        return [f.path for f in self.files.data_files(self._folder(table)) if f.path not in used]
-
-    def _write(self, table: str, rows: DataFrame, layout: Layout) -> list[str]:
-        folder = f"{self._folder(table)}/{_WRITE_PREFIX}{uuid.uuid4().hex}"
-        if layout.sort_by:
-            rows = rows.repartitionByRange(*layout.sort_by).sortWithinPartitions(*layout.sort_by)
-        rows.write.partitionBy(*layout.partition_by).parquet(folder)
-        return [found.path for found in self.files.data_files(folder)]
+        self.commit(replace(base, files=files, receipts=receipts))
 
-    def _commit(self, table: str, draft: Version) -> None:
+    def commit(self, draft: Version) -> None:
+        """Publish a draft as the version after its number. Fails if that version exists."""
         version = replace(draft, number=draft.number + 1)
-        own = f"{self._folder(table)}/"
+        own = self.path(version.table, "")
         record = {
             "schema": version.schema.jsonValue(),
-            "layout": version.layout,
+            "cluster_by": version.cluster_by,
             "files": [path.removeprefix(own) for path in version.files],
             "receipts": version.receipts,
         }
-        self.files.create_json(self._version_path(table, version.number), record)
-        self._versions[table] = version
+        self.files.create_json(self._version_path(version.table, version.number), record)
+        self._versions[version.table] = version
 
     def _load(self, table: str, number: int) -> Version:
         record = self.files.read_json(self._version_path(table, number))
-        own = f"{self._folder(table)}/"
-        return Version(
-            number,
-            StructType.fromJson(record["schema"]),
-            Layout(*map(tuple, record["layout"])),
-            tuple(own + p if p.startswith(_WRITE_PREFIX) else p for p in record["files"]),
-            record["receipts"],
-        )
-
-    def _newest_number(self, table: str) -> int:
-        folder = f"{self._folder(table)}/_versions"
-        if not self.files.exists(folder):
-            return 0
-        names = (found.path.rpartition("/")[2] for found in self.files.data_files(folder))
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
-
-    def _folder(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        files = [
+            self.path(table, path) if path.startswith(_WRITE_PREFIX) else path
+            for path in record["files"]
+        ]
+        schema = StructType.fromJson(record["schema"])
+        return Version(table, number, schema, record["cluster_by"], files, record["receipts"])
 
     def _version_path(self, table: str, number: int) -> str:
-        return f"{self._folder(table)}/_versions/{number:08d}.json"
+        return self.path(table, "_versions", f"{number:08d}.json")
