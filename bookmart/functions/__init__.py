@@ -1 +1,5 @@
-"""Column expressions shared by the models. All are built from Spark's own functions."""
+"""Column expressions shared by the models. All are built from Spark's own functions.
+
+Longer expressions are written as SQL text. Spark takes a text in one call to the JVM, where each
+`Column` operator takes a dozen, and a stream builds its plans again for every increment.
+"""

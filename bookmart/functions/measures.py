@@ -3,45 +3,42 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-REVENUE_TYPE = "decimal(20,2)"
 OUTCOME_COUNTS = ("bookings_total", "bookings_completed", "bookings_canceled")
 DURATIONS = ("minutes_to_assign", "minutes_to_complete")
 
 
-def percent(part: str, total: str) -> Column:
-    """A share in percent, rounded half up to two decimals without floating-point error."""
-    share = F.try_divide(F.col(part).cast("decimal(18,0)") * 100, F.col(total))
-    return F.round(share, 2).cast("double")
-
-
-def fill_rate() -> Column:
-    return percent("bookings_completed", "bookings_total").alias("fill_rate_pct")
-
-
-def cancellation_rate() -> Column:
-    return percent("bookings_canceled", "bookings_total").alias("cancellation_rate_pct")
-
-
 def outcome_counts() -> list[Column]:
     """Aggregates: all bookings, the completed and the canceled."""
     return [
-        F.count("*").alias("bookings_total"),
-        F.sum("is_completed").alias("bookings_completed"),
-        F.sum("is_canceled").alias("bookings_canceled"),
+        F.expr("count(*) AS bookings_total"),
+        F.expr("sum(is_completed) AS bookings_completed"),
+        F.expr("sum(is_canceled) AS bookings_canceled"),
     ]
 
 
 def average_durations() -> list[Column]:
     """Aggregates: the mean minutes until assignment and from there to completion."""
-    return [F.avg(name).alias(f"avg_{name}") for name in DURATIONS]
+    return [F.expr(f"avg({name}) AS avg_{name}") for name in DURATIONS]
 
 
 def revenue() -> Column:
     """Aggregate: the price of completed bookings, 0 if there are none."""
-    earned = F.sum(F.when(F.col("is_completed") == 1, F.col("price")))
-    return money(earned).alias("revenue")
+    return money(F.expr("sum(if(is_completed = 1, price, NULL))")).alias("revenue")
 
 
 def money(amount: Column) -> Column:
     """An amount in the type of revenue, with null as 0."""
-    return F.coalesce(amount, F.lit(0)).cast(REVENUE_TYPE)
+    return F.coalesce(amount, F.lit(0)).cast("decimal(20,2)")
+
+
+def fill_rate() -> Column:
+    return _percent("bookings_completed", "bookings_total").alias("fill_rate_pct")
+
+
+def cancellation_rate() -> Column:
+    return _percent("bookings_canceled", "bookings_total").alias("cancellation_rate_pct")
+
+
+def _percent(part: str, total: str) -> Column:
+    """A share rounded half up to two decimals. Whole numbers keep an exact half from slipping."""
+    return F.expr(f"((20000 * {part} + {total}) div nullif(2 * {total}, 0)) / 100")

@@ -2,29 +2,26 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    DateType,
-    DecimalType,
-    StringType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import DataType
 
-# The only spelling that is accepted for each type.
+# The only spelling that is accepted for each type. The calendar has no year 0.
+_DATE = r"(?!0000)\d{4}-\d\d-\d\d"
+_DECIMAL = r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)"
 _SPELLINGS = {
-    DateType: r"\d{4}-\d\d-\d\d",
-    TimestampNTZType: r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{1,6})?",
-    BooleanType: r"(?i:true|false)",
-    DecimalType: r"[+-]?(?:\d+(?:\.\d*)?|\.\d+)",
+    "date": _DATE,
+    "timestamp_ntz": _DATE + r" \d\d:\d\d:\d\d(?:\.\d{1,6})?",
+    "boolean": r"(?i:true|false)",
+    "decimal": _DECIMAL,
+    "integer": r"[+-]?\d+",
+    "long": r"[+-]?\d+",
+    "double": rf"(?:{_DECIMAL}(?:[eE][+-]?\d+)?|NaN|-?Infinity)",
 }
 
 
 def strict_cast(text: Column, kind: DataType) -> Column:
     """The value that the text spells, or null if it is misspelled, impossible or too large."""
-    if isinstance(kind, StringType):
-        return text
-    return F.when(text.rlike(rf"\A{_SPELLINGS[type(kind)]}\z"), text.try_cast(kind))
+    spelling = F.lit(rf"\A{_SPELLINGS[kind.typeName()]}\z")
+    return F.when(F.rlike(text, spelling), text.try_cast(kind))
 
 
 def evaluated_once(value: Column) -> Column:

@@ -1,22 +1,23 @@
 """Conditions over several columns."""
 
 from collections.abc import Iterable
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bookmart.functions.names import quoted
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return reduce(and_, conditions, F.lit(True))
+
+def all_of(conditions: Iterable[str]) -> Column:
+    """True where all the SQL conditions hold."""
+    return F.expr(" AND ".join(f"({condition})" for condition in conditions) or "true")
 
 
 def present(*columns: str) -> Column:
     """True where none of the columns is null."""
-    return all_of(F.col(name).isNotNull() for name in columns)
+    return all_of(f"{quoted(name)} IS NOT NULL" for name in columns)
 
 
 def finite(*columns: str) -> Column:
     """True where all columns hold a finite number. Spark orders NaN above infinity."""
-    return all_of(F.abs(name) < float("inf") for name in columns)
+    return all_of(f"abs({quoted(name)}) < double('infinity')" for name in columns)

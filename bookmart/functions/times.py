@@ -1,7 +1,8 @@
 """Arithmetic on zone-less timestamps that does not depend on the session's time zone.
 
 `date_trunc` and `timestampdiff` pass through the session's zone, where a daylight saving change
-shifts them by an hour. Subtracting two zone-less timestamps does not.
+shifts them by an hour. Subtracting two zone-less timestamps does not. Moments are given as column
+names or other SQL text.
 """
 
 from datetime import datetime
@@ -12,34 +13,37 @@ from pyspark.sql import functions as F
 
 def timestamp_literal(moment: datetime | None) -> Column:
     """A zone-less constant. `lit` alone would read the value in the machine's zone."""
-    return F.lit(moment.isoformat(" ") if moment else None).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)")
 
 
-def minute_boundaries(start: Column, end: Column) -> Column:
+def minute_boundaries(start: str, end: str) -> Column:
     """How often the minute hand moves from start to end: 00:00:59 to 00:01:00 is 1."""
-    return _minute_number(end) - _minute_number(start)
+    return F.expr(f"{_minute_number(end)} - {_minute_number(start)}")
 
 
-def exact_seconds(start: Column, end: Column) -> Column:
+def exact_seconds(start: str, end: str) -> Column:
     """The time from start to end in seconds, as a decimal that keeps the microseconds."""
-    return (end - start).cast("decimal(18,6)")
+    return F.expr(f"CAST(({end}) - ({start}) AS DECIMAL(18, 6))")
 
 
-def whole_seconds(start: Column, end: Column) -> Column:
+def whole_seconds(start: str, end: str) -> Column:
     """The time from start to end in seconds, rounded down."""
     return F.floor(exact_seconds(start, end)).cast("bigint")
 
 
-def hour_start(moment: Column) -> Column:
+def hour_start(moment: str) -> Column:
     """The full hour at or before the moment."""
-    return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
+    return F.expr(f"{_midnight(moment)} + make_dt_interval(0, hour({moment}))")
 
 
-def next_midnight(moment: Column) -> Column:
+def next_midnight(moment: str) -> Column:
     """The first date whose 00:00 is at or after the moment."""
-    day = F.to_date(moment)
-    return F.when(moment == day.cast("timestamp_ntz"), day).otherwise(F.date_add(day, 1))
+    return F.expr(f"date_add(to_date({moment}), int({moment} > {_midnight(moment)}))")
 
 
-def _minute_number(moment: Column) -> Column:
-    return (moment - timestamp_literal(datetime.min)).cast("interval minute").cast("bigint")
+def _midnight(moment: str) -> str:
+    return f"CAST(to_date({moment}) AS TIMESTAMP_NTZ)"
+
+
+def _minute_number(moment: str) -> str:
+    return f"bigint(CAST(({moment}) - TIMESTAMP_NTZ '{datetime.min}' AS INTERVAL MINUTE))"

@@ -7,18 +7,25 @@ from dataclasses import dataclass, field
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bookmart.functions.predicates import present
 from bookmart.jobs.upsert import upsert
 from bookmart.operators.joins import lookup
 from bookmart.operators.union import union_all
 from bookmart.plans import marts, staging
+from bookmart.scratch import workspace
 from bookmart.session import submit
-from bookmart.sources.warehouse import Receipt, Warehouse
+from bookmart.sources.files import from_uri
+from bookmart.sources.warehouse import Layout, Receipt, Warehouse
 
 FACT = "fact_bookings"
 
+# The fact lies in order of date and city. The id comes last, so that even one busy city-day can be
+# cut into several files. From this size on, a date has enough rows for a folder of its own.
+FACT_FOLDERS_FROM_BYTES = 16 * 2**30
+SMALL_FACT = Layout(cluster_by=("requested_date", "city", "booking_id"))
+LARGE_FACT = Layout(partition_by=("requested_date",), cluster_by=("city", "booking_id"))
+
 log = logging.getLogger(__name__)
 
 
@@ -93,10 +100,8 @@ def register_views(warehouse: Warehouse) -> None:
 def model_sizes(warehouse: Warehouse) -> DataFrame:
     """Each model's kind and number of rows."""
     return union_all(
-        read_model(warehouse, name).agg(
-            F.lit(name).alias("model_name"),
-            F.lit(model.kind).alias("kind"),
-            F.count("*").alias("row_count"),
+        read_model(warehouse, name).selectExpr(
+            f"'{name}' AS model_name", f"'{model.kind}' AS kind", "count(*) AS row_count"
         )
         for name, model in MODELS.items()
     )
@@ -108,9 +113,12 @@ def merge_fact(warehouse: Warehouse, rows: DataFrame, receipt: Receipt | None =
     Nothing is deleted. A null id matches nothing, so its row is added by every merge.
     """
     if warehouse.exists(FACT):
-        upsert(warehouse, FACT, rows, ["booking_id"], version=None, receipt=receipt)
+        with workspace(warehouse.spark) as store:
+            upsert(warehouse, FACT, store(rows), ["booking_id"], version=None, receipt=receipt)
     else:
-        warehouse.publish(FACT, rows, marts.FACT_CLUSTERING, receipt)
+        sources = map(from_uri, rows.inputFiles())
+        is_large = warehouse.files.hold_at_least(sources, FACT_FOLDERS_FROM_BYTES)
+        warehouse.publish(FACT, rows, LARGE_FACT if is_large else SMALL_FACT, receipt)
 
 
 @dataclass
@@ -126,7 +134,8 @@ class _Build:
             log.warning("Skipped %s", name)
             return False
         try:
-            self._store(name, _plan(self.warehouse, name))
+            if not self.warehouse.version(name).has(self.receipt):
+                self._store(name, _plan(self.warehouse, name))
         except Exception as error:
             log.error("Could not build %s: %s", name, error)
             self.failed[name] = error

@@ -4,18 +4,10 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import BooleanType, LongType
-
-from bookmart.plans.quality import MART_TESTS, SOURCE_TESTS, DataTest, failure_counts
-from bookmart.schemas import TEXT, table_schema
-from bookmart.sources.frames import report_frame
+from bookmart.plans import assertions
+from bookmart.plans.assertions import MART_TESTS, SOURCE_TESTS, DataTest
 from bookmart.sources.warehouse import Warehouse
 
-_OUTCOMES = table_schema(
-    table_name=TEXT, column_name=TEXT, test_name=TEXT, failures=LongType(), passed=BooleanType()
-)
-
 log = logging.getLogger(__name__)
 
 
@@ -25,8 +17,8 @@ class Outcome(NamedTuple):
     table_name: str
     column_name: str
     test_name: str
-    failures: int | None
-    passed: bool
+    failures: int | None = None
+    passed: bool = False
 
 
 def run_data_tests(
@@ -34,21 +26,14 @@ def run_data_tests(
 ) -> list[Outcome]:
     """Run all tests in one Spark query, so that none stops another."""
     runnable = [test for test in tests if all(map(warehouse.exists, test.tables))]
-    counts = failure_counts(runnable, warehouse.read).collect() if runnable else []
-    failures = {runnable[place]: count for place, count in counts}
-    outcomes = [
-        Outcome(test.table, test.column, test.name, failures.get(test), failures.get(test) == 0)
-        for test in tests
-    ]
-    for outcome in outcomes:
-        if not outcome.passed:
-            log.warning("Failed: %s", outcome)
+    rows = assertions.outcomes(runnable, warehouse.read).collect() if runnable else []
+    found = {row[:3]: Outcome(*row) for row in rows}
+    outcomes = [found.get(test.label, Outcome(*test.label)) for test in tests]
+    for table, column, name, failures, passed in outcomes:
+        if not passed:
+            log.warning("Test %s of %s.%s failed: %s", name, table, column, failures or "no table")
     return outcomes
 
 
 def all_passed(outcomes: Sequence[Outcome]) -> bool:
     return all(outcome.passed for outcome in outcomes)
-
-
-def outcome_frame(spark: SparkSession, outcomes: Sequence[Outcome]) -> DataFrame:
-    return report_frame(spark, outcomes, _OUTCOMES)

@@ -32,7 +32,7 @@ class StoppingWarehouse(Warehouse):
         self._stop = stop
 
     def commit(self, draft: Version) -> None:
-        stops = draft.table == self._stop.table and bool(draft.files)
+        stops = draft.table == self._stop.table and bool(draft.paths)
         if not stops or self._stop.published:
             super().commit(draft)
         if stops:

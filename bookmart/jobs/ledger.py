@@ -1,52 +1,59 @@
-"""Keeping tables that derive from the current bookings up to date, one batch of changes at a time.
+"""What each batch of changes does to the current bookings, for tables that derive from them.
 
 Such a table must take back what a superseded version had added, so it needs to know the versions
 that it has counted. Its ledger holds them: the raw table's files as they were at the start, which
-are not copied, and every version that won since. The ledger is only ever appended to.
+are not copied, and the corrections of every batch since. Because corrections are stored before
+anything uses them, a batch that is posted again after a stop gives the very same rows.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
-from bookmart.operators.corrections import SIGN, as_added, corrections
+from bookmart.jobs.rewrite import files_with_keys, is_worth_searching
+from bookmart.operators.corrections import as_added, corrections
 from bookmart.plans import staging
-from bookmart.scratch import Store
-from bookmart.sources.warehouse import Receipt, Warehouse
+from bookmart.schemas import BOOKINGS
+from bookmart.sources.warehouse import FILE, Receipt, Version, Warehouse
+
+OPENING = Receipt("opening")
+
+_SCHEMA = StructType([*BOOKINGS, StructField("sign", IntegerType())])
+_KEY = ["booking_id"]
 
 
 @dataclass(frozen=True)
 class Ledger:
-    """`follow` gets signed bookings, and must store each of its changes with the receipt."""
+    """Gives cleaned bookings with a `sign`: 1 if they became current, -1 if they were replaced."""
 
     warehouse: Warehouse
-    name: str
-    follow: Callable[[DataFrame, Receipt], None]
+    follower: str
 
     @property
     def table(self) -> str:
-        return f"{self.name}_ledger"
-
-    def open(self) -> None:
-        """Let the follower count the raw bookings, unless changes have been posted since."""
-        if not self.warehouse.exists(self.table):
-            raw = self.warehouse.require("raw_bookings")
-            self.warehouse.attach(self.table, raw.schema, raw.files)
-        if not self.warehouse.version(self.table).receipts:
-            current = staging.bookings(self.warehouse.read(self.table))
-            self.follow(as_added(current), Receipt(f"{self.name}-opening"))
-
-    def post(self, changes: DataFrame, receipt: Receipt, store: Store) -> None:
-        """Pass on what the changes supersede and add.
-
-        The ledger is written last. After a stop before that, the same corrections are found
-        again, and the receipt keeps the follower's tables from taking them twice.
-        """
-        if self.warehouse.version(self.table).has(receipt):
-            return
-        known = staging.booking_versions(self.warehouse.read(self.table))
-        signed = store(corrections(known, staging.booking_versions(changes), ["booking_id"]))
-        self.follow(signed, receipt)
-        self.warehouse.append(self.table, signed.where(F.col(SIGN) > 0), receipt)
+        return f"{self.follower}_ledger"
+
+    def opening(self) -> DataFrame:
+        """Start the ledger unless it exists, and return the bookings that were current then."""
+        self.warehouse.create(self.table, _SCHEMA, self.warehouse.require("raw_bookings").paths)
+        first = self.warehouse.version_at(self.table, 1)
+        return as_added(staging.bookings(self.warehouse.read(first)))
+
+    def post(self, changes: DataFrame, receipt: Receipt) -> DataFrame:
+        """Record a batch of changes once, and return what it supersedes and adds."""
+        base = self.warehouse.require(self.table)
+        if not base.has(receipt):
+            arrived = staging.booking_versions(changes)
+            signed = corrections(self._known(base, arrived), arrived, _KEY)
+            self.warehouse.change(base, signed, receipt=receipt)
+        _, posted = self.warehouse.versions_around(self.table, receipt)
+        return self.warehouse.read(posted, posted.paths[-1:])
+
+    def _known(self, base: Version, arrived: DataFrame) -> DataFrame:
+        """At least all earlier versions of the arriving bookings."""
+        paths = base.paths
+        if is_worth_searching(self.warehouse, base):
+            ids = staging.known_ids(self.warehouse.read_with_files(base), "booking_id", FILE)
+            paths = files_with_keys(ids, arrived, _KEY)
+        return staging.booking_versions(self.warehouse.read(base, paths))

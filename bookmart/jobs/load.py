@@ -9,11 +9,9 @@ from collections.abc import Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import functions as F
-
 from bookmart.jobs.upsert import MergeCounts, upsert
 from bookmart.schemas import RAW_KEYS, RAW_TABLES, WATERMARKS, WEATHER, raw_table
-from bookmart.scratch import Workspace
+from bookmart.scratch import workspace
 from bookmart.sources import delivery, weather
 from bookmart.sources.warehouse import Receipt, Warehouse
 
@@ -81,10 +79,9 @@ def load_csv(warehouse: Warehouse, source: str, path: str, multi_line: bool = Fa
         log.info("%s was loaded before", path)
         return LoadReport(source, 0, 0, *MergeCounts())
 
-    with Workspace(warehouse.spark) as work:
-        reader = warehouse.spark.read
-        checked = work.materialize(delivery.read_delivery(reader, path, schema, multi_line))
-        records, rejected = checked.agg(F.count("*"), F.count("reason")).first()
+    with workspace(warehouse.spark) as store:
+        checked = store(delivery.read_delivery(warehouse.spark.read, path, schema, multi_line))
+        records, rejected = checked.selectExpr("count(*)", "count(reason)").first()
         if rejected:
             folder = warehouse.path("quarantine", source, receipt.source)
             warehouse.files.create_once(folder, partial(delivery.write_rejects, checked))
@@ -105,10 +102,10 @@ def load_weather(warehouse: Warehouse, path: str) -> LoadReport:
         log.info("%s was loaded before", path)
         return LoadReport("weather", 0, 0, *MergeCounts())
 
-    with Workspace(warehouse.spark) as work:
+    with workspace(warehouse.spark) as store:
         responses = weather.read_responses(warehouse.spark.read, path)
-        parsed = work.materialize(weather.parse_responses(responses))
-        calls, unusable = parsed.agg(F.count("*"), F.count_if(F.col("outcome") != "ok")).first()
+        parsed = store(weather.parse_responses(responses))
+        calls, unusable = parsed.selectExpr("count(*)", "count_if(outcome != 'ok')").first()
         if unusable == calls:
             raise NoWeatherError(f"None of the {calls} responses at {path} gave a reading")
         if unusable:

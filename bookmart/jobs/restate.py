@@ -2,33 +2,23 @@
 
 from pyspark.sql import DataFrame
 
-from bookmart.jobs.ledger import Ledger
-from bookmart.jobs.upsert import add_totals
+from bookmart.jobs.ledger import OPENING, Ledger
+from bookmart.jobs.rewrite import add_totals
 from bookmart.plans import totals
-from bookmart.scratch import Workspace
 from bookmart.sources.warehouse import Receipt, Warehouse
 
 COUNTS = "daily_counts"
-RESTATEMENTS = "daily_count_restatements"
 
 
-def restate_counts(warehouse: Warehouse, changes: DataFrame, batch: Receipt) -> DataFrame:
+def restate_counts(warehouse: Warehouse, changes: DataFrame, batch_name: str) -> DataFrame:
     """Bring `daily_counts` to what a rebuild with the changes would give, and say what moved.
 
-    The first call builds the table from the raw bookings. `batch` names the changes, so that a
-    call can be repeated after a stop.
+    The first call builds the table from the raw bookings. A batch whose name was seen before is
+    not applied again, and gives the same report.
     """
-    with Workspace(warehouse.spark) as work:
-
-        def follow(signed: DataFrame, receipt: Receipt) -> None:
-            added = totals.daily_totals(signed)
-            if receipt == batch:
-                added = work.materialize(added)
-                moved = totals.restatements(warehouse.read(COUNTS), added)
-                warehouse.publish(RESTATEMENTS, moved, receipt=receipt)
-            add_totals(warehouse, COUNTS, added, totals.CITY_DAY, receipt)
-
-        ledger = Ledger(warehouse, COUNTS, follow)
-        ledger.open()
-        ledger.post(changes, batch, work.materialize)
-    return warehouse.read(RESTATEMENTS)
+    ledger, receipt = Ledger(warehouse, COUNTS), Receipt(f"batch-{batch_name}")
+    add_totals(warehouse, COUNTS, totals.daily_counts(ledger.opening()), totals.CITY_DAY, OPENING)
+    added = totals.daily_counts(ledger.post(changes, receipt))
+    add_totals(warehouse, COUNTS, added, totals.CITY_DAY, receipt)
+    before, _ = warehouse.versions_around(COUNTS, receipt)
+    return totals.restatements(warehouse.read(before), added)

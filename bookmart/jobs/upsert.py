@@ -1,25 +1,23 @@
-"""Merging batches into stored tables. Only the files that hold a changed row are written again."""
+"""Merging batches into stored tables. Only the files that hold an updated row are written again."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookmart.operators.joins import matched, sieve, unmatched
-from bookmart.operators.merge import (
-    TAKES_UPDATE,
-    Changes,
-    align,
-    ambiguous_keys,
-    backlog_changes,
-    batch_changes,
-)
-from bookmart.scratch import Workspace
+from bookmart.functions.names import quoted
+from bookmart.operators import merge
+from bookmart.operators.merge import UPDATED_PLACES, UPDATED_ROWS
+from bookmart.scratch import workspace
 from bookmart.sources.files import from_uri
 from bookmart.sources.warehouse import FILE, Receipt, Warehouse
 
+# Updates that measure at most this much in memory are broadcast, which spares the table a shuffle.
+BROADCAST_BYTES = 128 * 2**20
+
+_VARIABLE_WIDTH_TYPES = ("string", "binary", "array", "map", "struct", "variant")
+
 
 class AmbiguousMergeError(ValueError):
     """In a strict upsert, several batch rows could update the same stored row."""
@@ -30,6 +28,12 @@ class MergeCounts(NamedTuple):
     updated: int = 0
 
 
+class _Effect(NamedTuple):
+    counts: MergeCounts
+    files: list[str]
+    update_bytes: int
+
+
 def upsert(
     warehouse: Warehouse,
     table: str,
@@ -46,22 +50,23 @@ def upsert(
 
     The batch may lack columns of the table, even the version, and spell their names in any case.
     If several of its rows could update one stored row, the greatest wins, or with `strict` the
-    upsert fails. See `batch_changes` for `sequence` and `keep_repeats`.
+    upsert fails. See `merge.batch_changes` for `sequence` and `keep_repeats`. The batch is read
+    more than once, so store it first if it is costly to compute.
     """
     if batch is None:
         return MergeCounts()
-    batch = align(batch, warehouse.require(table).schema, sequence)
+    batch = merge.align(batch, warehouse.require(table).schema, sequence)
     spelling = {name.lower(): name for name in batch.columns}
     if missing := [key for key in keys if key.lower() not in spelling]:
         raise ValueError(f"The batch lacks the key {', '.join(missing)}")
     keys = [spelling[key.lower()] for key in keys]
     version = spelling.get(version.lower()) if version else None
     if strict and len(batch.columns) > len(keys) + len(sequence):
-        example = ambiguous_keys(warehouse.read(table), batch, keys, version).first()
+        example = merge.ambiguous_keys(warehouse.read(table), batch, keys, version).first()
         if example:
             raise AmbiguousMergeError(f"Several rows would update {example.asDict()} in {table}")
-    changes = batch_changes(batch, keys, version, sequence, keep_repeats)
-    return apply_changes(warehouse, table, changes, receipt)
+    changes = merge.batch_changes(batch, keys, version, sequence, keep_repeats)
+    return _apply(warehouse, table, changes, receipt)
 
 
 def upsert_backlog(
@@ -71,18 +76,20 @@ def upsert_backlog(
     keys: Sequence[str],
     *,
     batch: str,
+    version: str = "updated_at",
     sequence: Sequence[str] = (),
+    receipt: Receipt | None = None,
 ) -> MergeCounts:
-    """Merge numbered batches with the result of merging them in order, in a single pass."""
-    batches = align(batches, warehouse.require(table).schema, [batch, *sequence])
-    changes = backlog_changes(batches, keys, "updated_at", batch, sequence)
-    return apply_changes(warehouse, table, changes)
+    """Merge batches numbered by `batch` as if one after the other, but in a single pass."""
+    batches = merge.align(batches, warehouse.require(table).schema, [batch, *sequence])
+    changes = merge.backlog_changes(batches, keys, version, batch, sequence)
+    return _apply(warehouse, table, changes, receipt)
 
 
-def apply_changes(
-    warehouse: Warehouse, table: str, changes: Changes, receipt: Receipt | None = None
+def _apply(
+    warehouse: Warehouse, table: str, changes: merge.Changes, receipt: Receipt | None
 ) -> MergeCounts:
-    """Publish the table with the changes. If they change no row, it stays untouched.
+    """Publish the table with the changes. If none of them takes effect, it stays untouched.
 
     One scan of the table's keys and versions finds both the files to write again and the keys
     that are new. The other columns are read from those files alone.
@@ -90,85 +97,42 @@ def apply_changes(
     base = warehouse.require(table)
     if base.has(receipt):
         return MergeCounts()
-    with Workspace(warehouse.spark) as work:
-        changes = replace(changes, offers=work.materialize(changes.offers))
-        candidates = sieve(warehouse.scan(base), changes.updates, changes.keys)
-        matches = work.materialize(
-            changes.pair(candidates, "inner").select(*changes.keys, FILE, TAKES_UPDATE)
+    with workspace(warehouse.spark) as store:
+        effective = store(changes.against(warehouse.read_with_files(base), FILE))
+        effect = _measure(effective)
+        rows = effective.where(f"{UPDATED_ROWS} IS NULL")
+        touched = warehouse.read(base, effect.files)
+        if effect.files:
+            updates = effective.where(f"{UPDATED_ROWS} > 0")
+            if effect.update_bytes <= BROADCAST_BYTES:
+                updates = F.broadcast(updates)
+            touched = changes.update(touched, updates)
+        if any(effect.counts):
+            rows = touched.unionByName(rows, allowMissingColumns=True)
+            warehouse.change(base, rows, without=effect.files, receipt=receipt)
+    return effect.counts
+
+
+def _measure(effective: DataFrame) -> _Effect:
+    """Collects one row per file with an update, and one for all inserts."""
+    widths = [
+        f"8L + zeroifnull(octet_length(string({quoted(field.name)})))"
+        if field.dataType.typeName() in _VARIABLE_WIDTH_TYPES and field.name != UPDATED_PLACES
+        else "8L"
+        for field in effective.schema
+    ]
+    per_file = (
+        effective.selectExpr("*", f"posexplode_outer({UPDATED_PLACES}) AS (_nth, _uri)")
+        .groupBy("_uri")
+        .agg(
+            F.expr("count_if(_uri IS NULL) AS inserted"),
+            F.expr(f"sum(if(_nth = 0, {UPDATED_ROWS}, 0)) AS updated"),
+            F.expr(f"sum(if(_nth = 0, {' + '.join(widths)}, 0)) AS size"),
         )
-        inserted = unmatched(changes.inserts, matches, changes.keys)
-
-        # A changed row names its file, and a new row none. The result has one row per file.
-        homes = matches.where(TAKES_UPDATE).select(FILE).union(inserted.select(F.lit(None)))
-        updated = dict(homes.groupBy(FILE).count().collect())
-        counts = MergeCounts(inserted=updated.pop(None, 0), updated=sum(updated.values()))
-        if any(counts):
-            files = [from_uri(uri) for uri in updated]
-            rows = changes.update(warehouse.scan(base, files).drop(FILE))
-            rows = rows.unionByName(inserted, allowMissingColumns=True)
-            warehouse.change(base, rows, without=files, receipt=receipt)
-    return counts
-
-
-def revise(
-    warehouse: Warehouse,
-    table: str,
-    keys: DataFrame,
-    rebuild: Callable[[DataFrame], DataFrame],
-    receipt: Receipt | None = None,
-) -> None:
-    """Replace the files that hold any of the keys with what `rebuild` makes of their rows.
-
-    `rebuild` sees every row with one of the keys, null being a key like any other. It also sees
-    the other rows of those files, and must pass them on.
-    """
-    base = warehouse.require(table)
-    if base.has(receipt):
-        return
-    files = base.files
-    if len(files) > 1:
-        candidates = sieve(warehouse.scan(base), keys, keys.columns)
-        hits = matched(candidates, keys, keys.columns, match_nulls=True)
-        files = [from_uri(uri) for (uri,) in hits.select(FILE).distinct().collect()]
-    rows = rebuild(warehouse.scan(base, files).drop(FILE))
-    warehouse.change(base, rows, without=files, receipt=receipt)
-
-
-def replace_keys(
-    warehouse: Warehouse,
-    table: str,
-    keys: DataFrame,
-    rows: DataFrame,
-    receipt: Receipt | None = None,
-) -> None:
-    """Drop the stored rows that have one of the keys, and add `rows`."""
-
-    def rebuild(stored: DataFrame) -> DataFrame:
-        return unmatched(stored, keys, keys.columns, match_nulls=True).unionByName(rows)
-
-    revise(warehouse, table, keys, rebuild, receipt)
-
-
-def add_totals(
-    warehouse: Warehouse,
-    table: str,
-    totals: DataFrame,
-    keys: Sequence[str],
-    receipt: Receipt | None = None,
-) -> None:
-    """Add signed totals, one row per key, to a table of sums. Keys whose sums all reach 0 go."""
-    amounts = [name for name in totals.columns if name not in keys]
-
-    def rebuild(stored: DataFrame) -> DataFrame:
-        sums = stored.unionByName(totals).groupBy(*keys).agg(*[F.sum(n).alias(n) for n in amounts])
-        return sums.where(F.greatest(F.lit(0), *map(F.abs, amounts)) > 0)
-
-    warehouse.create(table, totals.schema)
-    revise(warehouse, table, totals.select(*keys), rebuild, receipt)
-
-
-def compact(warehouse: Warehouse, table: str) -> None:
-    """Write a table again as files of even size, after many small changes."""
-    base = warehouse.require(table)
-    rows = warehouse.scan(base).drop(FILE)
-    warehouse.change(base, rows if base.cluster_by else rows.hint("rebalance"), without=base.files)
+        .collect()
+    )
+    return _Effect(
+        MergeCounts(sum(row.inserted for row in per_file), sum(row.updated for row in per_file)),
+        [from_uri(row["_uri"]) for row in per_file if row["_uri"]],
+        sum(row.size for row in per_file),
+    )

@@ -9,7 +9,7 @@ from bookmart.functions.predicates import present
 from bookmart.learning import features
 from bookmart.plans.weather import rain_band, with_weather
 from bookmart.schemas import CHANNELS
-from bookmart.scratch import Workspace
+from bookmart.scratch import workspace
 
 NAME = "cancellation_risk"
 
@@ -36,8 +36,8 @@ def train(examples: DataFrame) -> LogisticRegressionModel:
     outcomes = F.array(*[F.count_if(F.col("is_canceled") == label) for label in (0, 1)])
     cells = features.cells(examples, inputs, outcomes.alias("outcomes"))
     training = cells.select("features", F.posexplode("outcomes").alias("label", "weight"))
-    with Workspace(examples.sparkSession) as work:
-        training = work.materialize(features.with_prior(training, len(inputs), [0.0, 1.0]))
+    with workspace(examples.sparkSession) as store:
+        training = store(features.with_prior(training, len(inputs), [0.0, 1.0]))
         return LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5).fit(training)
 
 

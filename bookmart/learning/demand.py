@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from bookmart.learning import features
 from bookmart.operators.joins import lookup
-from bookmart.operators.zscore import THRESHOLD, preceding_rows, with_zscore
+from bookmart.operators.zscore import THRESHOLD, with_zscore
 from bookmart.plans.anomalies import city_days, with_empty_days
 from bookmart.plans.weather import rain_band, with_weather
-from bookmart.scratch import Workspace, materialize
+from bookmart.scratch import materialize, workspace
 
 # The trend is level beyond this many days from the present, so stray dates cannot tilt it.
 TREND_DAYS = 730
@@ -43,8 +43,8 @@ def with_expected(days: DataFrame, learn_if: Column, today: date) -> DataFrame:
         (F.sum("usual") / F.sum("city_mean")).alias("label"),
         F.sum("city_mean").alias("weight"),
     )
-    with Workspace(days.sparkSession) as work:
-        training = work.materialize(features.with_prior(cells, len(inputs), [1.0]))
+    with workspace(days.sparkSession) as store:
+        training = store(features.with_prior(cells, len(inputs), [1.0]))
         poisson = GeneralizedLinearRegression(
             family="poisson", weightCol="weight", predictionCol="effect", regParam=1e-6, tol=1e-3
         )
@@ -101,7 +101,7 @@ def adjusted_anomalies(fact: DataFrame, weather: DataFrame, today: date) -> Data
     residual = stabilized("bookings_total") - stabilized("expected_bookings")
     spread = _DEVIATIONS_PER_MAD * F.median(F.abs(residual)).over(Window.partitionBy("city"))
     zscore = residual / F.greatest(spread, F.lit(1.0))
-    return with_zscore(expected, "bookings_total", preceding_rows(["city"], "date")).select(
+    return with_zscore(expected, "bookings_total", ["city"]).select(
         "date",
         "city",
         rain_band(),

@@ -8,7 +8,7 @@ from bookmart.functions.predicates import present
 from bookmart.learning import features
 from bookmart.operators.joins import lookup
 from bookmart.schemas import WORKER_TYPES
-from bookmart.scratch import Workspace
+from bookmart.scratch import workspace
 
 NAME = "job_duration"
 
@@ -31,8 +31,8 @@ def train(examples: DataFrame) -> LinearRegressionModel:
     inputs = _inputs()
     median = F.percentile_approx("minutes_to_complete", 0.5, 1_000).alias("label")
     cells = features.cells(examples, inputs, median, F.count("*").alias("weight"))
-    with Workspace(examples.sparkSession) as work:
-        training = work.materialize(features.with_prior(cells, len(inputs), [0.0, 1.0]))
+    with workspace(examples.sparkSession) as store:
+        training = store(features.with_prior(cells, len(inputs), [0.0, 1.0]))
         return LinearRegression(weightCol="weight", regParam=1e-3).fit(training)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bookmart.functions.predicates import present
 from bookmart.learning import features
-from bookmart.scratch import Workspace, materialize
+from bookmart.scratch import materialize, workspace
 from bookmart.session import submit
 
 SEGMENTS = 5
@@ -47,9 +47,9 @@ def customer_segments(fact: DataFrame, today: date, segments: int = SEGMENTS) ->
     pooled = customers.withColumns(grid).groupBy(*grid)
     centers = pooled.agg(features.vector(map(F.avg, point)), F.count("*").alias("weight"))
     spark = fact.sparkSession
-    with Workspace(spark) as work, ThreadPoolExecutor(len(_SEEDS)) as pool:
+    with workspace(spark) as store, ThreadPoolExecutor(len(_SEEDS)) as pool:
         # The grid has a fixed number of cells. In a fixed order, a seed always gives one result.
-        training = work.materialize(centers.repartition(1).sortWithinPartitions(*grid))
+        training = store(centers.repartition(1).sortWithinPartitions(*grid))
         runs = [KMeans(k=segments, seed=seed, weightCol="weight", tol=0.01) for seed in _SEEDS]
         fits = [submit(pool, spark, run.fit, training) for run in runs]
         best = min((fit.result() for fit in fits), key=lambda model: model.summary.trainingCost)

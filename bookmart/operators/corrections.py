@@ -2,40 +2,36 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookmart.operators.joins import sieve
+from bookmart.functions.names import listed, quoted
+from bookmart.operators.joins import prefilter
 from bookmart.operators.latest import tie_break
 
-SIGN = "sign"
-
 
 def corrections(known: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """How the latest row per key changes when `arrived` joins the versions in `known`.
 
-    Each key that gets a new latest row gives that row with `SIGN` 1, and the row it supersedes,
+    Each key that gets a new latest row gives that row with `sign` 1, and the row it supersedes,
     if any, with -1. Stale and repeated versions give nothing. Of `known`, little more than the
     rows with an arriving key is shuffled.
     """
-    row = F.struct(*tie_break(known.columns, keys))
-    versions = (
-        sieve(known, arrived, keys)
-        .withColumn("_was_known", F.lit(True))
-        .unionByName(arrived.withColumn("_was_known", F.lit(False)))
+    columns = [*map(quoted, keys), f"struct({listed(tie_break(known.columns, keys))}) AS _row"]
+    before = prefilter(known, arrived, keys).selectExpr(*columns, "true AS _was_known")
+    latest = (
+        before.union(arrived.selectExpr(*columns, "false"))
+        .groupBy(*keys)
+        .agg(F.expr("max(if(_was_known, _row, NULL)) AS _old"), F.expr("max(_row) AS _new"))
     )
-    latest = versions.groupBy(*keys).agg(
-        F.max(F.when(F.col("_was_known"), row)).alias("_old"), F.max(row).alias("_new")
+    return (
+        latest.where("_new IS DISTINCT FROM _old")
+        .selectExpr(*map(quoted, keys), "stack(2, _old, -1, _new, 1) AS (_row, sign)")
+        .where("_row IS NOT NULL")
+        .select(*keys, "_row.*", "sign")
     )
-    changed = latest.where(~F.col("_new").eqNullSafe(F.col("_old")))
-
-    def signed(name: str, sign: int) -> Column:
-        return F.col(name).withField(SIGN, F.lit(sign))
-
-    both = changed.select(*keys, F.inline(F.array(signed("_old", -1), signed("_new", 1))))
-    return both.where(F.col(SIGN).isNotNull()).select(*known.columns, SIGN)
 
 
 def as_added(rows: DataFrame) -> DataFrame:
     """Rows as the corrections that lead to them from nothing."""
-    return rows.withColumn(SIGN, F.lit(1))
+    return rows.selectExpr("*", "1 AS sign")

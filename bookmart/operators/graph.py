@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bookmart.operators.joins import lookup
 from bookmart.operators.union import union_all
-from bookmart.scratch import Workspace, materialize
+from bookmart.scratch import materialize, workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,15 +18,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     in MapReduce and Beyond" (2014), until each component is a star around its least node. Both
     steps are an aggregate and a join, so the neighbours of a node are never gathered.
     """
-    pairs = edges.where(F.col("node") != F.col("other")).select(
-        F.greatest("node", "other").alias("high"), F.least("node", "other").alias("low")
+    pairs = edges.where("node != other").selectExpr(
+        "greatest(node, other) AS high", "least(node, other) AS low"
     )
-    with Workspace(edges.sparkSession) as work:
-        pairs = work.materialize(pairs.distinct())
+    with workspace(edges.sparkSession) as store:
+        pairs = store(pairs.distinct())
         while not _are_stars(pairs):
-            pairs = work.materialize(_small_star(_large_star(pairs)))
-        members = F.explode(F.array("high", "low")).alias("node")
-        return materialize(pairs.select(members, F.col("low").alias("component")).distinct())
+            pairs = store(_small_star(_large_star(pairs)))
+        members = pairs.selectExpr("explode(array(high, low)) AS node", "low AS component")
+        return materialize(members.distinct())
 
 
 def chain_ends(links: DataFrame) -> DataFrame:
@@ -36,47 +36,41 @@ def chain_ends(links: DataFrame) -> DataFrame:
     pass moves a node's pointer to where its target points, which doubles the distance covered,
     and only unfinished chains are written again. `links` is read in every pass.
     """
-    step = links.select(
-        "node",
-        F.col("next").alias("end"),
-        F.lit(1).cast("bigint").alias("hops"),
-        F.col("is_last").alias("done"),
-    )
-    finished, moving = [step.where("done")], step.where(~F.col("done"))
-    with Workspace(links.sparkSession) as work:
+    step = links.selectExpr("node", "next AS `end`", "1L AS hops", "is_last AS done")
+    finished, moving = [step.where("done")], step.where("NOT done")
+    with workspace(links.sparkSession) as store:
         while not moving.isEmpty():
             targets = union_all([moving, *finished]).toDF("end", "_further", "_hops", "_done")
-            jumped = lookup(moving, targets, ["end"]).select(
+            jumped = lookup(moving, targets, ["end"]).selectExpr(
                 "node",
-                F.coalesce("_further", "end").alias("end"),
-                (F.col("hops") + F.zeroifnull("_hops")).alias("hops"),
-                F.coalesce("_done", F.lit(True)).alias("done"),
+                "coalesce(_further, `end`) AS `end`",
+                "hops + zeroifnull(_hops) AS hops",
+                "coalesce(_done, true) AS done",
             )
-            step = work.materialize(jumped)
+            step = store(jumped)
             finished.append(step.where("done"))
-            moving = step.where(~F.col("done"))
+            moving = step.where("NOT done")
         return materialize(union_all(finished).drop("done"))
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
     """Link each node's greater neighbours to the least node of its neighbourhood."""
-    least = pairs.groupBy(F.col("high").alias("_node")).agg(F.min("low").alias("_least"))
-    moved = lookup(pairs, least.withColumnRenamed("_node", "low"), ["low"])
-    return moved.select("high", F.coalesce("_least", "low").alias("low"))
+    least = _least_neighbours(pairs).withColumnRenamed("high", "low")
+    return lookup(pairs, least, ["low"]).selectExpr("high", "coalesce(_least, low) AS low")
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
-    least = pairs.groupBy("high").agg(F.min("low").alias("_least"))
-    follower = F.when(F.col("low") == F.col("_least"), F.col("high")).otherwise(F.col("low"))
-    moved = lookup(pairs, least, ["high"])
-    return moved.select(follower.alias("high"), F.col("_least").alias("low")).distinct()
+    moved = lookup(pairs, _least_neighbours(pairs), ["high"])
+    return moved.selectExpr("if(low = _least, high, low) AS high", "_least AS low").distinct()
+
+
+def _least_neighbours(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("high").agg(F.expr("min(low) AS _least"))
 
 
 def _are_stars(pairs: DataFrame) -> bool:
     """True if no node has two lesser neighbours, or both a lesser and a greater one."""
-    roles = pairs.select(F.posexplode(F.array("high", "low")).alias("side", "node"))
-    degrees = roles.groupBy("node").agg(
-        F.count_if(F.col("side") == 0).alias("lesser"), F.max("side").alias("has_greater")
-    )
-    return degrees.where(F.col("lesser") + F.col("has_greater") > 1).isEmpty()
+    roles = pairs.selectExpr("posexplode(array(high, low)) AS (is_low, node)")
+    ties = roles.groupBy("node").agg(F.expr("count_if(is_low = 0) + max(is_low) AS ties"))
+    return ties.where("ties > 1").count() == 0

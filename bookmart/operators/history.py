@@ -1,8 +1,9 @@
 """Slowly changing history: one row per version, valid from `valid_from` until before `valid_to`."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookmart.functions.names import quoted
 from bookmart.functions.predicates import present
 from bookmart.operators.latest import latest_per_key
 from bookmart.operators.timeline import Timeline, lowest
@@ -19,29 +20,31 @@ def fold_extracts(
     without a key or version time are skipped. After the reduction a key has one row per run, so
     the window is small even for a key that fills the extracts.
     """
-    values = [name for name in extracts.columns if name != run]
+    values = [quoted(name) for name in extracts.columns if name != run]
     seen = latest_per_key(extracts.where(present(key, version)), [key, run], [version])
-    is_open = F.col("valid_to").isNull()
     if history is not None:
-        seen = seen.unionByName(history.where(is_open).select(*values), allowMissingColumns=True)
+        still_open = history.where("valid_to IS NULL").selectExpr(*values)
+        seen = seen.unionByName(still_open, allowMissingColumns=True)
 
-    in_order = Window.partitionBy(key).orderBy(F.col(run).asc_nulls_first())
-    newest_before = F.max(version).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    advances = F.coalesce(F.col(version) > newest_before, F.lit(True))
+    key, version, run = map(quoted, [key, version, run])
+    in_order = f"PARTITION BY {key} ORDER BY {run} NULLS FIRST"
+    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     versions = (
-        seen.withColumn("_advances", advances)
-        .where("_advances")
-        .select(
+        seen.selectExpr("*", f"max({version}) OVER ({earlier}) AS _newest_before")
+        .where(f"_newest_before IS NULL OR {version} > _newest_before")
+        .selectExpr(
             *values,
-            F.col(version).alias("valid_from"),
-            F.lead(version).over(in_order).alias("valid_to"),
-            F.md5(F.concat_ws("|", key, F.col(version).cast("string"))).alias("version_id"),
+            f"{version} AS valid_from",
+            f"lead({version}) OVER ({in_order}) AS valid_to",
+            f"md5(concat_ws('|', {key}, string({version}))) AS version_id",
         )
     )
-    return versions if history is None else versions.unionByName(history.where(~is_open))
+    if history is None:
+        return versions
+    return versions.unionByName(history.where("valid_to IS NOT NULL"))
 
 
 def close_intervals(versions: DataFrame, key: str, store: Store = materialize) -> DataFrame:
     """Set `valid_to` to the key's next `valid_from`, for any number of versions per key."""
     newest_first = Timeline.of(versions, [key], [F.desc("valid_from")], store)
-    return newest_first.with_earlier(valid_to=lowest(F.col("valid_from"))).rows
+    return newest_first.with_earlier(valid_to=lowest("valid_from")).rows

@@ -4,18 +4,19 @@ Adaptive execution splits an oversized join partition only if both sides come st
 shuffle made for that join. A side that was just aggregated by the join key keeps its partitioning,
 gets no such shuffle, and so silently turns the splitting off. That is the usual shape here, since
 dimensions are reduced to their id. Null-safe equality hashes the keys differently, which gives
-both sides their shuffle. No table is broadcast by hint: Spark decides that from its size.
+both sides their shuffle. Whether a side is broadcast instead is left to Spark, which knows its size.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookmart.functions.names import listed, quoted
 from bookmart.functions.predicates import all_of, present
-from bookmart.scratch import materialize
 
-_SIEVE_WORDS = 2**20
+# The Bloom filter has this many 64-bit words: 16 MB with their numbers, whatever the data.
+_FILTER_WORDS = 2**20
 
 
 def lookup(
@@ -24,7 +25,7 @@ def lookup(
     keys: Sequence[str],
     *,
     how: str = "left",
-    where: Column | None = None,
+    where: str = "true",
     match_nulls: bool = False,
 ) -> DataFrame:
     """Give each row the other columns of its match in `table`, which has few rows per key.
@@ -34,10 +35,9 @@ def lookup(
     theirs = {key: f"_their_{key}" for key in keys}
     if not match_nulls:
         table = table.where(present(*keys))
-    condition = all_of(F.col(key).eqNullSafe(F.col(name)) for key, name in theirs.items())
-    if where is not None:
-        condition &= where
-    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
+    equal = [f"{quoted(key)} <=> {quoted(name)}" for key, name in theirs.items()]
+    joined = rows.join(table.withColumnsRenamed(theirs), all_of([*equal, where]), how)
+    return joined.drop(*theirs.values())
 
 
 def matched(
@@ -55,32 +55,25 @@ def unmatched(
 
 
 def fan_out(rows: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left join rows that are unique by key to any number of `details` per key.
+    """Left join an aggregate by `keys` to any number of `details` per key.
 
     Spark never splits the right side of a left join, so this is an inner join, which it can
-    split, plus the rows without details. Both need `rows`, which is therefore stored.
+    split, plus the rows without details. Both read the same shuffle of the aggregate.
     """
-    rows = materialize(rows)
     pairs = lookup(details.where(present(*keys)), rows, keys, how="inner", match_nulls=True)
     return unmatched(rows, details, keys).unionByName(pairs, allowMissingColumns=True)
 
 
-def sieve(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+def prefilter(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep all rows whose key occurs in `others` and few more, without shuffling `rows`.
 
     This goes before the exact join of a large table with a batch that is too large to broadcast.
-    It is a blocked Bloom filter: each key sets three bits in one of a fixed number of words, so
-    the broadcast has a fixed upper size. A batch of very many keys only lets more rows through.
+    It is a Bloom filter: each key sets three bits in one of a fixed number of words, so the
+    broadcast has a fixed upper size. Beyond some ten million keys it only lets more rows through.
     """
-    digest = F.xxhash64(*keys)
-    word = F.pmod(digest, F.lit(_SIEVE_WORDS))
-    first, second, third = (_bit(F.shiftrightunsigned(digest, shift)) for shift in (40, 46, 52))
-    bits = first.bitwiseOR(second).bitwiseOR(third)
-    words = others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
+    digest = f"xxhash64({listed(keys)})"
+    word = f"pmod({digest}, {_FILTER_WORDS})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in (40, 46, 52))
+    words = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    passes = all_of([f"{word} = _word", f"({bits}) & ~_bits = 0"])
     return rows.join(F.broadcast(words), passes, "semi")
-
-
-def _bit(place: Column) -> Column:
-    """A word with one bit set. Only the last six bits of `place` count."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place.cast("int"))

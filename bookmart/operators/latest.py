@@ -2,9 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookmart.functions.names import listed, quoted
+
 
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("updated_at",)
@@ -19,15 +21,19 @@ def latest_per_key(
     if not ranking:
         return rows.distinct()
     if rows.isStreaming:
-        winners = rows.groupBy(*keys).agg(F.max(F.struct(*ranking)).alias("_winner"))
+        winners = rows.groupBy(*keys).agg(F.expr(f"max(struct({listed(ranking)})) AS _winner"))
         return winners.select(*keys, "_winner.*").select(*rows.columns)
 
     # Spark sorts by the first eight bytes of the first column, which ids tend to share. With a
     # hash in front, it seldom has to look at the rows themselves.
-    newest_first = Window.partitionBy("_hash", *keys).orderBy(*map(F.desc, ranking))
-    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
-    placed = hashed.withColumn("_place", F.row_number().over(newest_first))
-    return placed.where(F.col("_place") == 1).drop("_hash", "_place")
+    newest_first = ", ".join(f"{quoted(name)} DESC NULLS LAST" for name in ranking)
+    window = f"PARTITION BY _hash, {listed(keys)} ORDER BY {newest_first}"
+    return (
+        rows.selectExpr("*", f"xxhash64({listed(keys)}) AS _hash")
+        .selectExpr("*", f"row_number() OVER ({window}) AS _place")
+        .where("_place = 1")
+        .drop("_hash", "_place")
+    )
 
 
 def tie_break(

@@ -6,6 +6,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bookmart.functions.names import quoted
 from bookmart.functions.predicates import all_of
 
 
@@ -16,7 +17,7 @@ def by_levels(
     columns = list(dict.fromkeys(chain.from_iterable(levels.values())))
 
     def grouped_by(chosen: Sequence[str]) -> Column:
-        return all_of(F.grouping(name) == int(name not in chosen) for name in columns)
+        return all_of(f"grouping({quoted(name)}) = {int(name not in chosen)}" for name in columns)
 
     level = F.coalesce(*[F.when(grouped_by(chosen), name) for name, chosen in levels.items()])
     groups = rows.groupingSets(list(levels.values()), *columns)

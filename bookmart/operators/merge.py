@@ -12,59 +12,69 @@ The rules:
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bookmart.functions.names import listed, quoted
 from bookmart.functions.predicates import present
-from bookmart.operators.joins import lookup, sieve, unmatched
+from bookmart.operators.joins import lookup, prefilter
 from bookmart.operators.latest import latest_per_key
 from bookmart.operators.timeline import Timeline, highest, total
 
-TAKES_UPDATE = "_takes_update"
-_UPDATES = "_updates"
-_INSERTS = "_inserts"
+# The columns that `Changes.against` adds. Both are null in rows that are to be inserted.
+UPDATED_ROWS = "_updated_rows"
+UPDATED_PLACES = "_updated_places"
 
 
 @dataclass(frozen=True)
 class Changes:
-    """What a batch offers: at most one update per key, and rows to insert if their key is new."""
+    """What a batch offers: at most one update per key, and rows to insert if their key is new.
 
+    `offers` has the batch's stored columns, and the flags `_updates` and `_inserts`.
+    """
+
+    batch: DataFrame
     offers: DataFrame
     keys: Sequence[str]
     version: str | None
 
-    @property
-    def updates(self) -> DataFrame:
-        return self.offers.where(_UPDATES).drop(_UPDATES, _INSERTS)
-
-    @property
-    def inserts(self) -> DataFrame:
-        return self.offers.where(_INSERTS).drop(_UPDATES, _INSERTS)
-
-    def pair(self, stored: DataFrame, how: str) -> DataFrame:
-        """Join stored rows with their update. `TAKES_UPDATE` says whether the guard passes."""
-        values = [name for name in self.updates.columns if name not in self.keys]
-        offered = self.offers.where(_UPDATES).withColumnsRenamed({n: _new(n) for n in values})
-        guard = F.col(_new(self.version)) >= F.col(self.version) if self.version else F.col(_UPDATES)
-        takes = F.coalesce(guard, F.lit(False)) if values else F.lit(False)
-        return lookup(stored, offered, self.keys, how=how).withColumn(TAKES_UPDATE, takes)
-
-    def update(self, stored: DataFrame) -> DataFrame:
-        """The stored rows after their updates."""
-        paired = self.pair(stored, "left")
-        takes = F.col(TAKES_UPDATE)
-        merged = {
-            name: F.when(takes, F.col(_new(name))).otherwise(F.col(name))
-            for name in stored.columns
-            if _new(name) in paired.columns
-        }
-        return paired.withColumns(merged).select(*stored.columns)
-
-    def merge_into(self, stored: DataFrame) -> DataFrame:
-        """All rows of the table after the upsert."""
-        inserted = unmatched(self.inserts, stored, self.keys)
-        return self.update(stored).unionByName(inserted, allowMissingColumns=True)
+    def against(self, stored: DataFrame, place: str) -> DataFrame:
+        """The offers that take effect on a table, of which only keys and versions are read.
+
+        An update comes with the number of stored rows that take it, and with the values of their
+        column `place`, such as their files. The batch is reduced to one row per key before it
+        meets the table, and so is the table before it meets the offers. So a key may be hot on
+        both sides without its rows being paired.
+        """
+        rank = _rank(self.version)
+        newest = self.batch.groupBy(*self.keys).agg(F.expr(f"max({rank}) AS _offered"))
+        takes = f"_offered >= {rank}" if self._values() else "false"
+        matches = (
+            lookup(prefilter(stored, self.batch, self.keys), newest, self.keys, how="inner")
+            .groupBy(*self.keys)
+            .agg(
+                F.expr(f"count_if({takes}) AS {UPDATED_ROWS}"),
+                F.expr(f"collect_set(if({takes}, {quoted(place)}, NULL)) AS {UPDATED_PLACES}"),
+            )
+        )
+        effective = f"if({UPDATED_ROWS} IS NULL, _inserts, _updates AND {UPDATED_ROWS} > 0)"
+        return lookup(self.offers, matches, self.keys).where(effective).drop("_updates", "_inserts")
+
+    def update(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
+        """The stored rows after they take those of the `updates`, one per key, that pass."""
+        rank, values = _rank(self.version), list(map(quoted, self._values()))
+        offered = updates.selectExpr(
+            *map(quoted, self.keys), f"{rank} AS _offered", f"struct({', '.join(values)}) AS _new"
+        )
+        merged = [
+            f"if(_offered >= {rank}, _new.{name}, {name}) AS {name}" if name in values else name
+            for name in map(quoted, stored.columns)
+        ]
+        return lookup(stored, offered, self.keys).selectExpr(*merged)
+
+    def _values(self) -> list[str]:
+        return [n for n in self.offers.columns if n not in (*self.keys, "_updates", "_inserts")]
 
 
 def align(batch: DataFrame, schema: StructType, extra: Sequence[str] = ()) -> DataFrame:
@@ -72,18 +82,20 @@ def align(batch: DataFrame, schema: StructType, extra: Sequence[str] = ()) -> Da
 
     Columns may be missing. Unknown ones are refused, unless they are named in `extra`.
     """
-    given = {name.lower(): name for name in batch.columns}
-    if len(given) < len(batch.columns):
+    spelling = {name.lower(): name for name in [*schema.names, *extra]}
+    given = [name.lower() for name in batch.columns]
+    if len(set(given)) < len(given):
         raise ValueError(f"The batch names a column twice: {batch.columns}")
-    unknown = given.keys() - {name.lower() for name in [*schema.names, *extra]}
-    if unknown:
-        raise ValueError(f"The table has no column named {', '.join(sorted(unknown))}")
-    shared = [
-        F.col(given[field.name.lower()]).cast(field.dataType).alias(field.name)
-        for field in schema
-        if field.name.lower() in given
-    ]
-    return batch.select(*shared, *[F.col(given[name.lower()]).alias(name) for name in extra])
+    if unknown := [name for name in given if name not in spelling]:
+        raise ValueError(f"The table has no column named {', '.join(unknown)}")
+    renamed = batch.toDF(*[spelling[name] for name in given])
+    casts = {
+        field.name: F.col(field.name).cast(schema[field.name].dataType)
+        for field in renamed.schema
+        if field.name not in extra and field.dataType != schema[field.name].dataType
+    }
+    in_order = [quoted(name) for lowered, name in spelling.items() if lowered in given]
+    return renamed.withColumns(casts).selectExpr(*in_order)
 
 
 def batch_changes(
@@ -103,7 +115,7 @@ def batch_changes(
     winners = latest_per_key(batch.where(known), keys, order)
     others = batch if keep_repeats else batch.where(~known)
     offers = _offer(winners, updates=True, inserts=not keep_repeats).unionByName(_offer(others))
-    return Changes(offers.drop(*sequence), keys, version)
+    return Changes(batch, offers.drop(*sequence), keys, version)
 
 
 def backlog_changes(
@@ -117,39 +129,41 @@ def backlog_changes(
     """
     known = present(*keys)
     values = [name for name in batches.columns if name not in (*keys, batch, *sequence)]
-    row = F.struct(*values).alias("row")
-    undated = F.col(version).isNull()
-    earliest_first = (-F.col(batch).cast("bigint")).alias("earliness")
-    candidates = (
-        batches.where(known)
-        .groupBy(*keys)
-        .agg(
-            F.max(F.struct(version, batch, *sequence, row))["row"].alias("last"),
-            F.max(F.when(undated, F.struct(earliest_first, *sequence, row))).alias("undated"),
-            F.max(F.when(~undated, earliest_first)).alias("dated_earliness"),
-        )
+    ranked = batches.where(known).selectExpr(
+        "*",
+        f"struct({listed(values)}) AS _row",
+        f"-bigint({quoted(batch)}) AS _earliness",
+        f"{quoted(version)} IS NULL AS _undated",
     )
-    starts_dated = F.col("undated").isNull() | F.coalesce(
-        F.col("dated_earliness") >= F.col("undated.earliness"), F.lit(False)
+    latest = f"struct({listed([version, batch, *sequence, '_row'])})"
+    earliest = f"struct({listed(['_earliness', *sequence, '_row'])})"
+    candidates = ranked.groupBy(*keys).agg(
+        F.expr(f"max({latest})._row AS _last"),
+        F.expr(f"max(if(_undated, {earliest}, NULL)) AS _first_undated"),
+        F.expr("max(if(_undated, NULL, _earliness)) AS _first_dated"),
     )
-    winners = _offer(candidates, updates=True, inserts=starts_dated)
+    stays_undated = "coalesce(_first_undated._earliness > _first_dated, _first_dated IS NULL)"
+    roles = f"""
+        if({stays_undated},
+           array(struct(_last AS _row, true, false), struct(_first_undated._row, false, true)),
+           array(struct(_last AS _row, true, true)))
+    """
     offers = (
-        winners.select(*keys, "last.*", _UPDATES, _INSERTS)
-        .unionByName(_offer(candidates.where(~starts_dated).select(*keys, "undated.row.*")))
-        .unionByName(_offer(batches.where(~known).select(*keys, *values)))
+        candidates.selectExpr(*map(quoted, keys), f"inline({roles}) AS (_row, _updates, _inserts)")
+        .select(*keys, "_row.*", "_updates", "_inserts")
+        .unionByName(_offer(batches.where(~known).drop(batch, *sequence)))
     )
-    return Changes(offers, keys, version)
+    return Changes(batches, offers, keys, version)
 
 
 def ambiguous_keys(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], version: str | None
 ) -> DataFrame:
     """The keys for which more than one batch row could update the same stored row."""
-    oldest = F.min(version) if version else F.count("*")
-    targets = sieve(stored, batch, keys).groupBy(*keys).agg(oldest.alias("_oldest"))
-    passes = F.col(version) >= F.col("_oldest") if version else None
-    contenders = lookup(batch, targets, keys, how="semi", where=passes)
-    return contenders.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    rank = _rank(version)
+    targets = prefilter(stored, batch, keys).groupBy(*keys).agg(F.expr(f"min({rank}) AS _oldest"))
+    contenders = lookup(batch, targets, keys, how="semi", where=f"{rank} >= _oldest")
+    return contenders.groupBy(*keys).count().where("count > 1").select(*keys)
 
 
 def preview(
@@ -162,48 +176,42 @@ def preview(
     `is_conflict` marks updates that compete with another. A key may be hot on both sides, so the
     rows are not paired: both sides go on one timeline, where stored versions are summed.
     """
-    candidates = sieve(stored.where(present(*keys)), batch, keys)
-    events = batch.select(*keys, version, sequence).unionByName(
-        candidates.groupBy(*keys, version).count(), allowMissingColumns=True
-    )
-    is_change = F.col("count").isNull()
-    dated_rows = F.when(F.col(version).isNotNull(), F.col("count"))
-    dated_change = F.when(is_change, F.col(version))
-    timeline = Timeline.of(events, keys, [version, F.col(sequence).asc_nulls_first()])
+    at = F.col(version).alias("_at")
+    candidates = prefilter(stored.where(present(*keys)), batch, keys)
+    versions = candidates.groupBy(*keys, at).agg(F.expr("count(*) AS _stored"))
+    events = batch.select(*keys, at, sequence).unionByName(versions, allowMissingColumns=True)
+    dated_rows, dated_change = "if(_at IS NULL, NULL, _stored)", "if(_stored IS NULL, _at, NULL)"
+
+    timeline = Timeline.of(events, keys, ["_at", F.asc_nulls_first(sequence)])
     per_key = timeline.rows.groupBy(*keys).agg(
-        F.sum("count").alias("_stored"),
-        F.sum(dated_rows).alias("_dated"),
-        F.count(dated_change).alias("_changes"),
-        F.min(F.when(~is_change, F.col(version))).alias("_oldest"),
+        F.expr("sum(_stored) AS _all_rows"),
+        F.expr(f"count({dated_change}) AS _changes"),
+        F.expr("min(if(_stored IS NULL, NULL, _at)) AS _oldest"),
     )
     judged = timeline.with_earlier(
         would_update=total(dated_rows),
-        _changes_before=total(dated_change.isNotNull().cast("int")),
+        _changes_before=total(f"int({dated_change} IS NOT NULL)"),
         _change_before=highest(dated_change),
     )
-    updates = F.col("would_update") > 0
-    has_rival = (F.col("_changes_before") + 1 < F.col("_changes")) | (
-        F.col("_change_before") >= F.col("_oldest")
-    )
-    action = (
-        F.when(F.col("_stored").isNull(), "insert")
-        .when(updates, "update")
-        .when(F.col(version).isNull() | F.col("_dated").isNull(), "blocked")
-        .otherwise("stale")
-    )
-    return lookup(judged.rows.where(is_change), per_key, keys).select(
-        sequence,
-        *keys,
-        F.zeroifnull("_stored").alias("stored_rows"),
+    has_rival = "_changes_before + 1 < _changes OR _change_before >= _oldest"
+    changes = lookup(judged.rows.where("_stored IS NULL"), per_key.where("_all_rows > 0"), keys)
+    return changes.selectExpr(
+        *map(quoted, [sequence, *keys]),
+        "zeroifnull(_all_rows) AS stored_rows",
         "would_update",
-        action.alias("action"),
-        F.coalesce(updates & has_rival, F.lit(False)).alias("is_conflict"),
+        """CASE WHEN _all_rows IS NULL THEN 'insert'
+                WHEN would_update > 0 THEN 'update'
+                WHEN _at IS NULL OR _oldest IS NULL THEN 'blocked'
+                ELSE 'stale'
+           END AS action""",
+        f"coalesce(would_update > 0 AND ({has_rival}), false) AS is_conflict",
     )
 
 
-def _offer(rows: DataFrame, updates: bool = False, inserts: bool | Column = True) -> DataFrame:
-    return rows.withColumns({_UPDATES: F.lit(updates), _INSERTS: F.lit(inserts)})
+def _rank(version: str | None) -> str:
+    """SQL for what the guard compares. Without a version all rows rank alike, so it passes."""
+    return quoted(version) if version else "0"
 
 
-def _new(name: str) -> str:
-    return f"_new_{name}"
+def _offer(rows: DataFrame, updates: bool = False, inserts: bool = True) -> DataFrame:
+    return rows.selectExpr("*", f"{updates} AS _updates", f"{inserts} AS _inserts")

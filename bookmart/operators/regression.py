@@ -1,13 +1,13 @@
 """Ordinary least squares for many groups at once."""
 
 from collections.abc import Sequence
-from functools import reduce
 from itertools import combinations_with_replacement
-from operator import add, mul
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookmart.functions.names import quoted
+
 # Features count as linearly dependent if their correlation matrix has a smaller determinant.
 _SINGULAR = 1e-13
 
@@ -15,55 +15,53 @@ _SINGULAR = 1e-13
 def least_squares(
     rows: DataFrame, keys: Sequence[str], target: str, features: Sequence[str]
 ) -> DataFrame:
-    """Fit `target` on a few non-null features per key, in one aggregate.
+    """Fit `target` on a few non-null features per key, in one aggregate and by Cramer's rule.
 
     Returns `observations`, `intercept`, a `<feature>_coef` for each feature and `r_squared`.
-    All but the first are null where the fit is not unique. Only centered moments are shuffled,
-    which keeps precision when the features lie far from zero.
+    All but the first are null where the fit is not unique, and the last for a constant target.
+    Only centered moments are shuffled, which keeps precision when features lie far from zero.
     """
-    variables = [*features, target]
-    moments = rows.groupBy(*keys).agg(
-        F.count("*").alias("observations"),
-        *[F.avg(name).alias(f"_mean_{name}") for name in variables],
-        *[
-            F.covar_pop(left, right).alias(_covariance(left, right))
-            for left, right in combinations_with_replacement(variables, 2)
-        ],
-    )
+    variables = [quoted(name) for name in [*features, target]]
+    xs, y = range(len(features)), len(features)
+    aggregates = ["count(*) AS observations"]
+    for i, name in enumerate(variables):
+        # The merged variance of a constant can be a rounding error instead of 0.
+        aggregates += [f"avg({name}) AS _mean_{i}", f"min({name}) < max({name}) AS _varies_{i}"]
+    for (i, left), (j, right) in combinations_with_replacement(enumerate(variables), 2):
+        aggregates.append(f"covar_pop({left}, {right}) AS {_covariance(i, j)}")
+    moments = rows.groupBy(*keys).agg(*map(F.expr, aggregates))
 
-    def determinant(columns: Sequence[str]) -> Column:
-        return _determinant([[F.col(_covariance(f, c)) for c in columns] for f in features])
+    def determinant(columns: Sequence[int]) -> str:
+        return _determinant([[_covariance(i, j) for j in columns] for i in xs])
 
-    variances = reduce(mul, [F.col(_covariance(name, name)) for name in features])
-    unique = (variances > 0) & (determinant(features) > variances * _SINGULAR)
-    solved = moments.withColumn("_divisor", F.when(unique, determinant(features))).withColumns(
-        {
-            f"{name}_coef": determinant([target if f == name else f for f in features])
-            / F.col("_divisor")
-            for name in features
-        }
+    all_vary = " AND ".join(f"_varies_{i}" for i in xs)
+    variances = " * ".join(_covariance(i, i) for i in xs)
+    unique = f"{all_vary} AND {determinant(xs)} > {variances} * {_SINGULAR}"
+    slopes = [quoted(f"{name}_coef") for name in features]
+    solved = moments.selectExpr("*", f"if({unique}, {determinant(xs)}, NULL) AS _divisor").selectExpr(
+        "*",
+        *[f"{determinant([y if j == i else j for j in xs])} / _divisor AS {slopes[i]}" for i in xs],
     )
-    slopes = {name: F.col(f"{name}_coef") for name in features}
-    at_means = reduce(add, [slope * F.col(f"_mean_{name}") for name, slope in slopes.items()])
-    explained = reduce(add, [slope * F.col(_covariance(n, target)) for n, slope in slopes.items()])
-    return solved.select(
-        *keys,
+    at_means = " + ".join(f"{slopes[i]} * _mean_{i}" for i in xs)
+    explained = " + ".join(f"{slopes[i]} * {_covariance(i, y)}" for i in xs)
+    return solved.selectExpr(
+        *map(quoted, keys),
         "observations",
-        (F.col(f"_mean_{target}") - at_means).alias("intercept"),
-        *slopes.values(),
-        F.try_divide(explained, F.col(_covariance(target, target))).alias("r_squared"),
+        f"_mean_{y} - ({at_means}) AS intercept",
+        *slopes,
+        f"if(_varies_{y}, try_divide({explained}, {_covariance(y, y)}), NULL) AS r_squared",
     )
 
 
-def _covariance(left: str, right: str) -> str:
-    return "_covariance_" + "_".join(sorted([left, right]))
+def _covariance(i: int, j: int) -> str:
+    return f"_covariance_{min(i, j)}_{max(i, j)}"
 
 
-def _determinant(matrix: list[list[Column]]) -> Column:
+def _determinant(matrix: list[list[str]]) -> str:
     if len(matrix) == 1:
         return matrix[0][0]
-    terms = [
-        (-1) ** place * cell * _determinant([row[:place] + row[place + 1 :] for row in matrix[1:]])
-        for place, cell in enumerate(matrix[0])
-    ]
-    return reduce(add, terms)
+    terms = []
+    for place, cell in enumerate(matrix[0]):
+        minor = [row[:place] + row[place + 1 :] for row in matrix[1:]]
+        terms.append(f"{'-' if place % 2 else '+'} {cell} * {_determinant(minor)}")
+    return f"({' '.join(terms)})"

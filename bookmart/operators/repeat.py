@@ -1,15 +1,16 @@
 """Expanding counted rows back into their copies."""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-_COPIES_PER_TASK_ROW = 100_000
+COPIES_PER_PIECE = 100_000
 
 
-def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
-    """Each row `copies` times. Large counts are cut into pieces that expand in different tasks."""
-    starts = F.sequence(F.lit(0).cast("bigint"), copies - 1, F.lit(_COPIES_PER_TASK_ROW))
-    pieces = rows.where(copies > 0).withColumn("_start", F.explode(starts))
-    size = F.least(copies - F.col("_start"), F.lit(_COPIES_PER_TASK_ROW))
-    spread = pieces.repartition(rows.sparkSession.sparkContext.defaultParallelism)
-    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), size))).select(*rows.columns)
+def repeat_rows(rows: DataFrame, copies: str, piece: int = COPIES_PER_PIECE) -> DataFrame:
+    """Each row as often as the SQL in `copies` says. Large counts expand in several tasks."""
+    return (
+        rows.where(f"{copies} > 0")
+        .selectExpr("*", f"explode(sequence({copies}, 1, -{piece})) AS _left")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .selectExpr("*", f"explode(sequence(1, least(_left, {piece}))) AS _copy")
+        .drop("_left", "_copy")
+    )

@@ -5,8 +5,9 @@ ranges of about equal size by key and order, whatever their distribution. A wind
 each range, and a key that spans several ranges carries its aggregate from one to the next.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate
 from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -15,34 +16,31 @@ from pyspark.sql import functions as F
 from bookmart.operators.joins import lookup
 from bookmart.scratch import Store, materialize
 
-_RANGE = "_range"
-_OPENS_RANGE = "_opens_range"
-
 # `monotonically_increasing_id` holds a row's place in its partition in its lower 33 bits.
 _PLACES_PER_PARTITION = 2**33
 
 
 class Running(NamedTuple):
-    """A value, how to aggregate it, and how to combine two aggregates that may be null."""
+    """In SQL: a value, its aggregate function, and how two aggregates that may be null combine."""
 
-    value: Column
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
+    value: str
+    function: str
+    combination: str
 
 
-def total(value: Column) -> Running:
+def total(value: str) -> Running:
     """The sum of the values, 0 if there are none."""
-    return Running(value, F.sum, lambda left, right: F.zeroifnull(left) + F.zeroifnull(right))
+    return Running(value, "sum", "zeroifnull({}) + zeroifnull({})")
 
 
-def highest(value: Column) -> Running:
+def highest(value: str) -> Running:
     """The greatest non-null value."""
-    return Running(value, F.max, F.greatest)
+    return Running(value, "max", "greatest({}, {})")
 
 
-def lowest(value: Column) -> Running:
+def lowest(value: str) -> Running:
     """The least non-null value."""
-    return Running(value, F.min, F.least)
+    return Running(value, "min", "least({}, {})")
 
 
 @dataclass(frozen=True)
@@ -62,36 +60,26 @@ class Timeline:
         order: Sequence[Column | str],
         store: Store = materialize,
     ) -> Self:
-        """Cut the rows into ranges. They are stored so that every later read sees the same cut."""
-        ranges = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-        marks = {
-            _RANGE: F.spark_partition_id(),
-            _OPENS_RANGE: F.monotonically_increasing_id() % _PLACES_PER_PARTITION == 0,
-        }
-        stored = store(ranges.withColumns(marks))
-        return cls(stored.drop(_OPENS_RANGE), keys, order, stored.where(_OPENS_RANGE).select(*keys))
+        ranges = _in_ranges(rows, [*keys, *order], store)
+        return cls(ranges.drop("_place"), keys, order, ranges.where("_place = 0").select(*keys))
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_RANGE)
+        return self._rows.drop("_range")
 
-    def where(self, condition: Column) -> Self:
+    def where(self, condition: str) -> Self:
         return replace(self, _rows=self._rows.where(condition))
 
     def with_earlier(self, **aggregates: Running) -> Self:
         """Add columns that aggregate the key's rows before each row, leaving out the row itself."""
-        place = [*self._keys, _RANGE]
+        place = [*self._keys, "_range"]
         in_range = _before(Window.partitionBy(*place).orderBy(*self._order))
-        rows = self._rows.withColumns(
-            {name: run.aggregate(run.value).over(in_range) for name, run in aggregates.items()}
-        )
-        rows = lookup(rows, self._carried(aggregates), place, match_nulls=True)
-        combined = {
-            name: run.combine(F.col(name), F.col(_carry(name))) for name, run in aggregates.items()
-        }
-        return replace(self, _rows=rows.withColumns(combined).drop(*map(_carry, aggregates)))
+        local = {n: F.expr(f"{r.function}({r.value})").over(in_range) for n, r in aggregates.items()}
+        whole = {n: F.expr(r.combination.format(n, f"_carry.{n}")) for n, r in aggregates.items()}
+        rows = lookup(self._rows.withColumns(local), self._carry(aggregates), place, match_nulls=True)
+        return replace(self, _rows=rows.withColumns(whole).drop("_carry"))
 
-    def _carried(self, aggregates: dict[str, Running]) -> DataFrame:
+    def _carry(self, aggregates: dict[str, Running]) -> DataFrame:
         """What a key brings along into each of its ranges.
 
         Only the key that opens a range can have begun in an earlier one. So both broadcasts hold
@@ -99,27 +87,37 @@ class Timeline:
         """
         opening = F.broadcast(self._opening_keys)
         spanning = lookup(self._rows, opening, self._keys, how="semi", match_nulls=True)
-        per_range = spanning.groupBy(*self._keys, _RANGE).agg(
-            *[run.aggregate(run.value).alias(name) for name, run in aggregates.items()]
+        per_range = spanning.groupBy(*self._keys, "_range").agg(
+            *[F.expr(f"{run.function}({run.value}) AS {name}") for name, run in aggregates.items()]
         )
-        ranges_before = _before(Window.partitionBy(*self._keys).orderBy(_RANGE))
+        ranges_before = _before(Window.partitionBy(*self._keys).orderBy("_range"))
         carried = [
-            run.aggregate(F.col(name)).over(ranges_before).alias(_carry(name))
+            F.expr(f"{run.function}({name})").over(ranges_before).alias(name)
             for name, run in aggregates.items()
         ]
-        return F.broadcast(per_range.select(*self._keys, _RANGE, *carried))
+        carry = F.struct(*carried).alias("_carry")
+        return F.broadcast(per_range.select(*self._keys, "_range", carry))
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows from 1 in the given order without sorting them in one task."""
-    line = Timeline.of(rows.withColumn("_all", F.lit(0)), ["_all"], order)
-    counted = line.with_earlier(**{name: total(F.lit(1))}).rows
-    return counted.withColumn(name, F.col(name) + 1).drop("_all")
+    """Number all rows from 1 in the given order without sorting them in one task.
 
+    Only one count per range is collected.
+    """
+    ranges = _in_ranges(rows, order, materialize)
+    counted = dict(ranges.groupBy("_range").count().collect())
+    sizes = [counted.get(number, 0) for number in range(max(counted, default=0) + 1)]
+    starts = ", ".join(f"{start}L" for start in accumulate(sizes, initial=1))
+    placed = ranges.withColumn(name, F.expr(f"array({starts})[_range] + _place"))
+    return placed.drop("_range", "_place")
 
-def _before(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, -1)
 
+def _in_ranges(rows: DataFrame, order: Sequence[Column | str], store: Store) -> DataFrame:
+    """Add each row's `_range` and `_place` in it. Stored, so that every read sees the same cut."""
+    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    place = f"monotonically_increasing_id() % {_PLACES_PER_PARTITION} AS _place"
+    return store(ranges.selectExpr("*", "spark_partition_id() AS _range", place))
 
-def _carry(name: str) -> str:
-    return f"_carried_{name}"
+
+def _before(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)

@@ -5,122 +5,118 @@ lie behind it. Whether a count reaches the threshold is decided in whole numbers
 exactly three deviations away is flagged on every machine and under every partitioning.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookmart.functions.names import listed, quoted
+
 BASELINE_ROWS = 30
 THRESHOLD = 3
 
-_WHOLE = "decimal(38,0)"
-
-# The `rowsBetween` or `rangeBetween` of an ordered window.
-type Frames = Callable[[int, int], WindowSpec]
-
-
-def preceding_rows(keys: Sequence[str], *order: Column | str) -> Frames:
-    """The usual baseline: the rows of the same series just before a row."""
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween
-
 
 def with_zscore(
-    series: DataFrame, value: str, frames: Frames, counts_if: Column | None = None
+    series: DataFrame, value: str, keys: Sequence[str], order: str = "date"
 ) -> DataFrame:
-    """Add `baseline_days`, `ma30`, `sd30`, `zscore` and `is_anomaly`.
+    """Score each row against the rows of its key just before it in the SQL `order`.
 
-    `counts_if` keeps rows out of the baselines. Where the sample standard deviation is undefined
-    or zero, the z-score is 0 and the row is no anomaly.
+    Adds `baseline_days`, `ma30`, `sd30`, `zscore` and `is_anomaly`. Where the sample standard
+    deviation is undefined or zero, the z-score is 0 and the row is no anomaly.
     """
-    earlier = frames(Window.unboundedPreceding, -1)
-    too_early = frames(Window.unboundedPreceding, -BASELINE_ROWS - 1)
+    value = quoted(value)
+    return _scored(series, value, value, f"PARTITION BY {listed(keys)} ORDER BY {order} ROWS")
 
-    def baseline_sum(term: Column) -> Column:
-        """Two running sums take two additions per row. A sliding sum takes one per member."""
-        return F.sum(term).over(earlier) - F.coalesce(F.sum(term).over(too_early), F.lit(0))
-
-    member = F.col(value) if counts_if is None else F.when(counts_if, F.col(value))
-    members = baseline_sum(member.isNotNull().cast("int"))
-    summed = series.withColumns(
-        {
-            "baseline_days": F.coalesce(members, F.lit(0)).cast("int"),
-            "_sum": baseline_sum(member),
-            "_squares": baseline_sum(member.cast(_WHOLE) * member),
-        }
-    )
-    days, gap, spread = F.col("baseline_days"), F.col("_gap"), F.col("_spread")
-    moments = summed.withColumns(
-        {
-            "_gap": _gap(F.col(value), days, F.col("_sum")),
-            "_spread": _spread(days, F.col("_sum"), F.col("_squares")),
-        }
-    )
-    deviation = F.when(days > 1, F.sqrt(spread.cast("double") / (days * (days - 1))))
-    zscore = F.when(spread > 0, gap.cast("double") / days / deviation).otherwise(0.0)
-    scored = moments.withColumns(
-        {
-            "ma30": F.col("_sum") / days,
-            "sd30": deviation,
-            "zscore": zscore,
-            "is_anomaly": _stands_out(days, gap, spread),
-        }
-    )
-    return scored.drop("_sum", "_squares", "_gap", "_spread")
 
-
-def with_clean_zscore(series: DataFrame, key: str, value: str, min_days: int) -> DataFrame:
+def with_clean_zscore(series: DataFrame, value: str, key: str, min_days: int) -> DataFrame:
     """As `with_zscore` for one row per key and `date`, with anomalies left out of later baselines.
 
     Each verdict depends on the earlier ones, so a key's days are folded in order to find the
     flagged dates; the calendar bounds that list. With those known, the baselines are an ordinary
     window over the other days.
     """
+    key, value = quoted(key), quoted(value)
+    count, days = f"day.{value}", "size(state.recent)"
+    gap, spread = _gap(count, days, "state.sum"), _spread(days, "state.sum", "state.squares")
+    leaving = f"zeroifnull(get(state.recent, {BASELINE_ROWS - 1}))"
+    fields = "recent: ARRAY<BIGINT>, sum: BIGINT, squares: DECIMAL(38, 0), flagged: ARRAY<DATE>"
+    flagged_dates = f"""
+        aggregate(
+            _days,
+            CAST((array(), 0, 0, array()) AS STRUCT<{fields}>),
+            (state, day) -> CASE
+                WHEN {days} >= {min_days} AND {_stands_out(days, gap, spread)}
+                THEN CAST((state.recent, state.sum, state.squares,
+                           array_append(state.flagged, day.date)) AS STRUCT<{fields}>)
+                ELSE CAST((slice(array({count}) || state.recent, 1, {BASELINE_ROWS}),
+                           state.sum + {count} - {leaving},
+                           state.squares + {_square(count)} - {_square(leaving)},
+                           state.flagged) AS STRUCT<{fields}>)
+            END
+        ).flagged
+    """
+    earlier = f"PARTITION BY {key} ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    judged = (
+        series.groupBy(key)
+        .agg(F.expr(f"sort_array(collect_list(struct(date, {value}))) AS _days"))
+        .selectExpr("*", f"{flagged_dates} AS _flagged")
+        .selectExpr(key, "_flagged", "inline(_days)")
+        .selectExpr(key, "date", value, "NOT array_contains(_flagged, date) AS _is_clean")
+        .selectExpr("*", f"count_if(_is_clean) OVER ({earlier}) AS _clean_before")
+    )
+    clean_days = f"PARTITION BY {key} ORDER BY _clean_before RANGE"
+    scored = _scored(judged, value, f"if(_is_clean, {value}, NULL)", clean_days)
+    return scored.withColumn("is_anomaly", F.expr("NOT _is_clean")).drop("_is_clean", "_clean_before")
+
+
+def _scored(series: DataFrame, value: str, member: str, window: str) -> DataFrame:
+    """`member` is what a row adds to later baselines. `window` ends in ROWS or RANGE."""
 
-    def judge(state: Column, day: Column) -> Column:
-        recent, flagged = state["recent"], state["flagged"]
-        days = F.size(recent)
-        amount = F.aggregate(recent, F.lit(0).cast("bigint"), lambda so_far, x: so_far + x)
-        squares = F.aggregate(
-            recent, F.lit(0).cast(_WHOLE), lambda so_far, x: so_far + x.cast(_WHOLE) * x
+    def baseline_sum(term: str) -> str:
+        """Two running sums take two additions per row. A sliding sum takes one per member."""
+        up_to = f"sum({term}) OVER ({window} BETWEEN UNBOUNDED PRECEDING AND {{}} PRECEDING)".format
+        return f"{up_to(1)} - coalesce({up_to(BASELINE_ROWS + 1)}, 0)"
+
+    days = "baseline_days"
+    deviation = f"if({days} > 1, sqrt(double(_spread) / ({days} * ({days} - 1))), NULL)"
+    return (
+        series.selectExpr(
+            "*",
+            f"int(coalesce({baseline_sum(f'int({member} IS NOT NULL)')}, 0)) AS {days}",
+            f"{baseline_sum(member)} AS _sum",
+            f"{baseline_sum(_square(member))} AS _squares",
         )
-        gap, spread = _gap(day[value], days, amount), _spread(days, amount, squares)
-        moved_on = F.slice(F.array_prepend(recent, day[value]), 1, BASELINE_ROWS)
-        return F.when(
-            (days >= min_days) & _stands_out(days, gap, spread),
-            state.withField("flagged", F.array_append(flagged, day["date"])),
-        ).otherwise(state.withField("recent", moved_on))
-
-    start = F.struct(
-        F.array().cast("array<bigint>").alias("recent"),
-        F.array().cast("array<date>").alias("flagged"),
-    )
-    calendars = series.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct("date", value))).alias("_days")
-    )
-    verdicts = calendars.select(
-        key, F.aggregate("_days", start, judge)["flagged"].alias("_flagged"), "_days"
-    )
-    is_clean = F.col("_is_clean")
-    days = verdicts.select(key, "_flagged", F.inline("_days")).select(
-        key, "date", value, (~F.array_contains("_flagged", F.col("date"))).alias("_is_clean")
+        .selectExpr(
+            "*",
+            f"{_gap(value, days, '_sum')} AS _gap",
+            f"{_spread(days, '_sum', '_squares')} AS _spread",
+        )
+        .selectExpr(
+            "*",
+            f"_sum / {days} AS ma30",
+            f"{deviation} AS sd30",
+            f"if(_spread > 0, double(_gap) / {days} / {deviation}, 0) AS zscore",
+            f"coalesce({_stands_out(days, '_gap', '_spread')}, false) AS is_anomaly",
+        )
+        .drop("_sum", "_squares", "_gap", "_spread")
     )
-    earlier = Window.partitionBy(key).orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
-    placed = days.withColumn("_clean_before", F.count_if(is_clean).over(earlier))
-    frames = Window.partitionBy(key).orderBy("_clean_before").rangeBetween
-    scored = with_zscore(placed, value, frames, counts_if=is_clean)
-    return scored.withColumn("is_anomaly", ~is_clean).drop("_is_clean", "_clean_before")
 
 
-def _gap(value: Column, days: Column, amount: Column) -> Column:
+def _square(number: str) -> str:
+    """A count of a few billion has a square beyond 64 bits."""
+    return f"CAST({number} AS DECIMAL(38, 0)) * ({number})"
+
+
+def _gap(value: str, days: str, amount: str) -> str:
     """The value's distance from the mean, times the number of days."""
-    return value.cast(_WHOLE) * days - amount
+    return f"(bigint({value}) * {days} - {amount})"
 
 
-def _spread(days: Column, amount: Column, squares: Column) -> Column:
+def _spread(days: str, amount: str, squares: str) -> str:
     """The sample variance times days * (days - 1)."""
-    return squares * days - amount.cast(_WHOLE) * amount
+    return f"({squares} * {days} - {_square(amount)})"
 
 
-def _stands_out(days: Column, gap: Column, spread: Column) -> Column:
-    reached = (spread > 0) & (gap * gap * (days - 1) >= spread * days * THRESHOLD**2)
-    return F.coalesce(reached, F.lit(False))
+def _stands_out(days: str, gap: str, spread: str) -> str:
+    reached = f"{_square(gap)} * ({days} - 1) >= {spread} * ({THRESHOLD**2} * {days})"
+    return f"({reached} AND {spread} > 0)"

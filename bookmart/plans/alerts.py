@@ -66,9 +66,9 @@ def _urgency() -> list[Column]:
 
 def _listing() -> list[Column]:
     city = F.coalesce("city", F.lit(NO_CITY))
-    line = F.format_string(
-        LINE, F.col("date").cast("string"), city, "bookings_total", F.bround("zscore", 2)
-    )
+    # The first rounding restores an exact half that floating point has missed by a hair.
+    zscore = F.bround(F.round("zscore", 10), 2)
+    line = F.format_string(LINE, F.col("date").cast("string"), city, "bookings_total", zscore)
     lines = F.sort_array(F.collect_list(F.struct(*_urgency(), line.alias("line"))))["line"]
     message = F.concat_ws("\n", F.lit(HEADLINE), lines)
     return [F.count("*").alias("anomaly_count"), message.alias("message")]

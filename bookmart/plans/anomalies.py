@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from bookmart.functions import measures
 from bookmart.functions.predicates import present
 from bookmart.operators.joins import lookup
-from bookmart.operators.zscore import BASELINE_ROWS, preceding_rows, with_clean_zscore, with_zscore
+from bookmart.operators.zscore import BASELINE_ROWS, with_clean_zscore, with_zscore
 from bookmart.scratch import materialize
 
 SCORES = ("ma30", "sd30", "zscore")
@@ -25,7 +25,7 @@ def city_days(fact: DataFrame, *also_by: str) -> DataFrame:
 
 def anomalous_days(days: DataFrame) -> DataFrame:
     """The city-days that stand out from the city's 30 days with bookings before them."""
-    scored = with_zscore(days, "bookings_total", preceding_rows(["city"], "date"))
+    scored = with_zscore(days, "bookings_total", ["city"])
     return scored.where("is_anomaly").select("date", "city", "bookings_total", *SCORES)
 
 
@@ -35,13 +35,11 @@ def with_empty_days(days: DataFrame) -> DataFrame:
     Later days of a gap have only zeros behind them and change no baseline. Leaving them out
     keeps one mistyped year from adding centuries of rows.
     """
-    following = F.lead("date").over(Window.partitionBy("city").orderBy("date"))
-    gap = F.least(F.coalesce(F.datediff(following, "date") - 1, F.lit(0)), F.lit(BASELINE_ROWS))
-    spans = days.withColumn("gap", gap).withColumn("step", F.explode(F.sequence(F.lit(0), "gap")))
-    return spans.select(
-        F.date_add("date", "step").alias("date"),
-        "city",
-        F.when(F.col("step") == 0, F.col("bookings_total")).otherwise(0).alias("bookings_total"),
+    gap = "zeroifnull(datediff(lead(date) OVER (PARTITION BY city ORDER BY date), date) - 1)"
+    return (
+        days.selectExpr("*", f"least({gap}, {BASELINE_ROWS}) AS empty_days")
+        .selectExpr("*", "explode(sequence(0, empty_days)) AS step")
+        .selectExpr("date + step AS date", "city", "if(step = 0, bookings_total, 0) AS bookings_total")
     )
 
 
@@ -52,7 +50,7 @@ def by_calendar_days(fact: DataFrame) -> DataFrame:
 
 def against_clean_baseline(fact: DataFrame) -> DataFrame:
     """Every city-day, scored against earlier days that were no anomalies themselves."""
-    scored = with_clean_zscore(city_days(fact), "city", "bookings_total", MIN_CLEAN_DAYS)
+    scored = with_clean_zscore(city_days(fact), "bookings_total", "city", MIN_CLEAN_DAYS)
     return scored.select("date", "city", "bookings_total", "baseline_days", *SCORES, "is_anomaly")
 
 
@@ -66,8 +64,7 @@ def by_channel(fact: DataFrame) -> DataFrame:
         .agg(*measures.outcome_counts())
         .unpivot(day, ["bookings_total", "bookings_canceled"], "metric_name", "metric_value")
     )
-    baseline = preceding_rows(["city", "channel", "metric_name"], "date")
-    scored = with_zscore(series, "metric_value", baseline)
+    scored = with_zscore(series, "metric_value", ["city", "channel", "metric_name"])
     return scored.where("is_anomaly").select(*series.columns, *SCORES)
 
 
@@ -94,9 +91,9 @@ def channel_contributions(fact: DataFrame) -> DataFrame:
         city_days(fact, "channel").select("date", "city", "channel", "bookings_total")
     )
     days = channel_days.groupBy("date", "city").agg(F.sum("bookings_total").alias("day_total"))
-    frames = preceding_rows(["city"], "date")
-    scored = with_zscore(days, "day_total", frames).withColumn(
-        "dates", F.collect_list("date").over(frames(-BASELINE_ROWS, 0))
+    with_baseline = Window.partitionBy("city").orderBy("date").rowsBetween(-BASELINE_ROWS, 0)
+    scored = with_zscore(days, "day_total", ["city"]).withColumn(
+        "dates", F.collect_list("date").over(with_baseline)
     )
     anomaly = ["date", "city", "baseline_days", "zscore"]
     wanted = scored.where("is_anomaly").select(*anomaly, F.explode("dates").alias("seen_on"))

@@ -16,6 +16,8 @@ from bookmart.scratch import materialize
 MAX_CONTACT_HOLDERS = 10
 REBOOKING_WINDOW = timedelta(hours=24)
 
+_BOOKING = "struct(booking_id, status)"
+
 
 def lifetime_summary(customers: DataFrame, fact: DataFrame) -> DataFrame:
     """Each customer's bookings, revenue, first and last request, cities and usual channel."""
@@ -118,19 +120,17 @@ def identity_groups(customers: DataFrame, max_holders: int = MAX_CONTACT_HOLDERS
 def rebooking_chains(fact: DataFrame, within: timedelta = REBOOKING_WINDOW) -> DataFrame:
     """Follow each canceled booking through the customer's rebookings to the last of them."""
     canceled = materialize(_with_successors(fact, within))
-    canceled_again = F.col("next.status").eqNullSafe("canceled")
-    links = canceled.where(present("next")).select(
-        _booking().alias("node"), "next", (~canceled_again).alias("is_last")
+    links = canceled.where(present("next")).selectExpr(
+        f"{_BOOKING} AS node", "next", "next.status IS DISTINCT FROM 'canceled' AS is_last"
     )
     ends = chain_ends(links).select("node.booking_id", "end", "hops")
-    final = F.coalesce("end", _booking())
-    return lookup(canceled, ends, ["booking_id"]).select(
+    return lookup(canceled, ends, ["booking_id"]).selectExpr(
         "booking_id",
         "customer_id",
-        F.col("next.booking_id").alias("next_booking_id"),
-        final["booking_id"].alias("final_booking_id"),
-        final["status"].alias("final_status"),
-        F.zeroifnull("hops").alias("hops"),
+        "next.booking_id AS next_booking_id",
+        f"coalesce(`end`, {_BOOKING}).booking_id AS final_booking_id",
+        f"coalesce(`end`, {_BOOKING}).status AS final_status",
+        "zeroifnull(hops) AS hops",
     )
 
 
@@ -140,24 +140,18 @@ def _with_successors(fact: DataFrame, within: timedelta) -> DataFrame:
     Requests and cancellations go on one timeline, newest first, where a cancellation looks back
     for the least request. So a customer's bookings are never paired with each other.
     """
-    requested, canceled = F.col("requested_at"), F.col("canceled_at")
-    ended = F.when(F.col("is_canceled") == 1, F.greatest(requested, canceled))
-    events = fact.where(present("booking_id", "customer_id", "requested_at")).select(
+    ended = "if(is_canceled = 1, greatest(requested_at, canceled_at), NULL)"
+    events = fact.where(present("booking_id", "customer_id", "requested_at")).selectExpr(
         "customer_id",
         "booking_id",
         "status",
         "canceled_at",
-        F.posexplode(F.array(requested, ended)).alias("is_cancellation", "at"),
+        f"stack(2, false, requested_at, true, {ended}) AS (is_cancellation, moment)",
     )
-    is_cancellation = F.col("is_cancellation") == 1
-    newest_first = [F.desc("at"), F.desc("is_cancellation"), "booking_id"]
-    timeline = Timeline.of(events.where(present("at")), ["customer_id"], newest_first)
-    request = F.when(~is_cancellation, F.struct("at", _booking().alias("booking")))
-    cancellations = timeline.with_earlier(following=lowest(request)).rows.where(is_cancellation)
-    in_time = F.col("following.at") <= canceled + F.lit(within)
-    successor = F.when(in_time, F.col("following.booking")).alias("next")
+    newest_first = [F.desc("moment"), F.desc("is_cancellation"), "booking_id"]
+    timeline = Timeline.of(events.where(present("moment")), ["customer_id"], newest_first)
+    request = lowest(f"if(is_cancellation, NULL, struct(moment, {_BOOKING} AS booking))")
+    cancellations = timeline.with_earlier(request=request).rows.where("is_cancellation")
+    in_time = F.col("request.moment") <= F.col("canceled_at") + F.lit(within)
+    successor = F.when(in_time, F.col("request.booking")).alias("next")
     return cancellations.select("booking_id", "status", "customer_id", successor)
-
-
-def _booking() -> Column:
-    return F.struct("booking_id", "status")

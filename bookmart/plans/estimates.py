@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from bookmart.functions.measures import DURATIONS
+from bookmart.functions.names import literal, quoted
 from bookmart.functions.predicates import present
 from bookmart.operators.levels import by_levels
 from bookmart.operators.union import union_all
@@ -37,7 +38,7 @@ def customer_sketches(fact: DataFrame) -> DataFrame:
     return (
         fact.where(present("requested_date", "city", "customer_id"))
         .groupBy("city", F.col("requested_date").alias("date"))
-        .agg(F.count("*").alias("bookings_total"), _sketch("customer_id").alias("customers"))
+        .agg(F.expr("count(*) AS bookings_total"), F.expr(f"{_sketch('customer_id')} AS customers"))
     )
 
 
@@ -120,37 +121,36 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _profile(table: str, rows: DataFrame) -> DataFrame:
-    def summary(field: StructField) -> Column:
-        value = F.col(field.name)
-        text = value if field.dataType == TEXT else F.lit(None).cast(TEXT)
-        blank = F.trim(text) == ""
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.count_if(blank).alias("blank_count"),
-            F.count_if(~blank & (F.trim(text) != text)).alias("padded_count"),
-            _sketch(field.name).alias("values"),
-        )
-
-    summaries = F.array(*map(summary, rows.schema)).alias("columns")
-    parts = _in_parts(rows).agg(summaries).select("columns")
+    def summary(field: StructField) -> str:
+        value = quoted(field.name)
+        text = value if field.dataType == TEXT else "string(NULL)"
+        return f"""struct(
+            {literal(field.name)} AS column_name,
+            count(*) AS row_count,
+            count_if({value} IS NULL) AS null_count,
+            count_if(trim({text}) = '') AS blank_count,
+            count_if(trim({text}) NOT IN ('', {text})) AS padded_count,
+            {_sketch(value)} AS sketch
+        )"""
+
+    summaries = F.expr(f"array({', '.join(map(summary, rows.schema))}) AS summaries")
+    parts = _in_parts(rows).agg(summaries).select("summaries")
     # An aggregate over no rows adds zeros, and lists the columns of a table that is empty.
     parts = parts.unionByName(rows.limit(0).agg(summaries))
     counts = ["row_count", "null_count", "blank_count", "padded_count"]
     return (
-        parts.select(F.inline("columns"))
-        .groupBy(F.lit(table).alias("table_name"), "column_name")
+        parts.selectExpr(f"{literal(table)} AS table_name", "inline(summaries)")
+        .groupBy("table_name", "column_name")
         .agg(
-            *[F.sum(name).alias(name) for name in counts],
-            F.hll_sketch_estimate(F.hll_union_agg("values")).alias("distinct_approx"),
+            *[F.expr(f"sum({name}) AS {name}") for name in counts],
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS distinct_approx"),
         )
     )
 
 
-def _sketch(column: str) -> Column:
+def _sketch(value: str) -> str:
     """Aggregate: a sketch of the non-null values. Hashing admits any type, and the empty text."""
-    return F.hll_sketch_agg(F.when(present(column), F.xxhash64(column)), _DISTINCT_BITS)
+    return f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_DISTINCT_BITS})"
 
 
 def _in_parts(rows: DataFrame) -> GroupedData:

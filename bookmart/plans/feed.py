@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from bookmart.functions.predicates import present
 from bookmart.functions.times import exact_seconds, whole_seconds
-from bookmart.operators.joins import lookup
 from bookmart.operators.latest import latest_per_key
 from bookmart.operators.timeline import Timeline, highest
 
@@ -17,59 +16,60 @@ def status_transitions(changes: DataFrame) -> DataFrame:
 
     Versions follow each other by `updated_at`, not by arrival.
     """
-    cleaned = changes.where(present("booking_id", "updated_at")).select(
-        F.trim("booking_id").alias("booking_id"),
-        "updated_at",
-        "change_id",
-        F.lower("status").alias("status"),
-    )
+    cleaned = _placeable(changes, "lower(status) AS status")
     versions = latest_per_key(cleaned, ["booking_id", "updated_at"], ["change_id"])
-    latest = highest(F.struct("updated_at", "status"))
-    starts_spell = ~present("before") | ~F.col("before.status").eqNullSafe(F.col("status"))
+    latest = highest("struct(updated_at, status)")
     spells = (
         Timeline.of(versions.drop("change_id"), ["booking_id"], ["updated_at"])
-        .with_earlier(before=latest)
-        .where(starts_spell)
-        .with_earlier(left=latest)
+        .with_earlier(version_before=latest)
+        .where("version_before IS NULL OR version_before.status IS DISTINCT FROM status")
+        .with_earlier(spell_before=latest)
     )
-    stay = exact_seconds(F.col("left.updated_at"), F.col("updated_at"))
+    stay = exact_seconds("spell_before.updated_at", "updated_at")
     return (
-        spells.rows.where(present("left"))
-        .groupBy(F.col("left.status").alias("from_status"), F.col("status").alias("to_status"))
+        spells.rows.where("spell_before IS NOT NULL")
+        .groupBy(F.expr("spell_before.status AS from_status"), F.expr("status AS to_status"))
         .agg(
-            F.count("*").alias("transition_count"),
-            F.count_distinct("booking_id").alias("booking_count"),
+            F.expr("count(*) AS transition_count"),
+            F.expr("count(DISTINCT booking_id) AS booking_count"),
             (F.sum(stay).cast("double") / F.count("*") / 60).alias("avg_minutes"),
         )
     )
 
 
 def arrival_profile(changes: DataFrame) -> DataFrame:
-    """Per batch: how late its changes came, and how many were repeats or out of order."""
-    lag = whole_seconds(F.col("updated_at"), F.col("received_at"))
-    batches = changes.groupBy("batch_no").agg(
-        F.count("*").alias("change_count"),
-        F.max(lag).alias("max_lag_seconds"),
-        *[F.count_if(lag > limit).alias(name) for name, limit in LAG_LIMIT_SECONDS.items()],
-    )
-    versions = changes.where(present("booking_id", "updated_at")).select(
-        F.trim("booking_id").alias("booking_id"), "updated_at", "change_id", "batch_no"
+    """Per batch: how late its changes came, and how many were repeats or out of order.
+
+    Each version arrives for the first time once, so the repeats are all other arrivals.
+    """
+    arrivals = changes.select(
+        "batch_no",
+        whole_seconds("updated_at", "received_at").alias("lag"),
+        present("booking_id", "updated_at").alias("is_placeable"),
     )
+    versions = _placeable(changes, "batch_no")
     first_arrivals = (
         versions.groupBy("booking_id", "updated_at")
-        .agg(F.min_by("batch_no", "change_id").alias("batch_no"))
-        .groupBy("batch_no")
-        .agg(F.count("*").alias("first_arrivals"))
+        .agg(F.expr("min_by(batch_no, change_id) AS batch_no"))
+        .selectExpr("batch_no", "true AS is_first")
     )
-    by_arrival = Timeline.of(versions, ["booking_id"], ["change_id"])
-    overtaken = F.col("newest") > F.col("updated_at")
-    arrivals = (
-        by_arrival.with_earlier(newest=highest(F.col("updated_at")))
-        .rows.groupBy("batch_no")
-        .agg(F.count("*").alias("arrivals"), F.count_if(overtaken).alias("overtaken"))
+    overtaken = (
+        Timeline.of(versions, ["booking_id"], ["change_id"])
+        .with_earlier(newest=highest("updated_at"))
+        .rows.where("newest > updated_at")
+        .selectExpr("batch_no", "true AS is_overtaken")
     )
-    return lookup(lookup(batches, first_arrivals, ["batch_no"]), arrivals, ["batch_no"]).select(
-        *batches.columns,
-        (F.zeroifnull("arrivals") - F.zeroifnull("first_arrivals")).alias("repeated_changes"),
-        F.zeroifnull("overtaken").alias("out_of_order_changes"),
+    marks = arrivals.unionByName(first_arrivals, True).unionByName(overtaken, True)
+    return marks.groupBy("batch_no").agg(
+        F.expr("count(is_placeable) AS change_count"),
+        F.expr("max(lag) AS max_lag_seconds"),
+        *[F.expr(f"count_if(lag > {limit}) AS {name}") for name, limit in LAG_LIMIT_SECONDS.items()],
+        F.expr("count_if(is_placeable) - count(is_first) AS repeated_changes"),
+        F.expr("count(is_overtaken) AS out_of_order_changes"),
     )
+
+
+def _placeable(changes: DataFrame, *others: str) -> DataFrame:
+    """The changes that have a place among their booking's versions, with the id cleaned."""
+    dated = changes.where(present("booking_id", "updated_at"))
+    return dated.selectExpr("trim(booking_id) AS booking_id", "updated_at", "change_id", *others)

@@ -8,18 +8,17 @@ from bookmart.functions.times import minute_boundaries
 from bookmart.operators.history import fold_extracts
 from bookmart.operators.joins import fan_out
 from bookmart.operators.repeat import repeat_rows
-from bookmart.operators.zscore import BASELINE_ROWS, preceding_rows, with_zscore
+from bookmart.operators.zscore import BASELINE_ROWS, with_zscore
 from bookmart.schemas import CUSTOMERS, WEATHER_MEASURES, WORKER_ATTRIBUTES, WORKERS
 
-# The id comes last so that even a single busy city-day can be cut into several files.
-FACT_CLUSTERING = ("requested_date", "city", "booking_id")
-
 
 def dim_customer(staged: DataFrame) -> DataFrame:
+    """One row per customer id. Ids that share an email or a phone stay apart."""
     return staged.select(*CUSTOMERS.names)
 
 
 def dim_worker(staged: DataFrame) -> DataFrame:
+    """One row per worker id, inactive workers included."""
     return staged.select(*WORKERS.names)
 
 
@@ -29,13 +28,14 @@ def workers_snapshot(extracts: DataFrame, snapshot: DataFrame | None = None) ->
 
 
 def dim_worker_history(snapshot: DataFrame) -> DataFrame:
-    is_current = F.col("valid_to").isNull().cast("int").alias("is_current")
-    return snapshot.select("worker_id", *WORKER_ATTRIBUTES, "valid_from", "valid_to", is_current)
+    """Every version with its validity. `is_current` is 1 for the open one, else 0."""
+    validity = ["valid_from", "valid_to", "int(valid_to IS NULL) AS is_current"]
+    return snapshot.selectExpr("worker_id", *WORKER_ATTRIBUTES, *validity)
 
 
 def dim_worker_current(history: DataFrame) -> DataFrame:
-    current = history.where(F.col("is_current") == 1)
-    return current.select("worker_id", *WORKER_ATTRIBUTES, "valid_from")
+    """Each worker's open version, also for workers that later extracts lack."""
+    return history.where("is_current = 1").select("worker_id", *WORKER_ATTRIBUTES, "valid_from")
 
 
 def fact_bookings(staged: DataFrame) -> DataFrame:
@@ -43,22 +43,20 @@ def fact_bookings(staged: DataFrame) -> DataFrame:
 
     Durations count minute boundaries. They do not depend on the status and may be negative.
     """
-    requested, assigned, completed = map(F.col, ["requested_at", "assigned_at", "completed_at"])
     durations = {
-        "minutes_to_assign": minute_boundaries(requested, assigned),
-        "minutes_to_complete": minute_boundaries(assigned, completed),
+        "minutes_to_assign": minute_boundaries("requested_at", "assigned_at"),
+        "minutes_to_complete": minute_boundaries("assigned_at", "completed_at"),
     }
     return with_outcomes(staged.withColumns(durations))
 
 
 def with_outcomes(staged: DataFrame) -> DataFrame:
     """Add the fact's columns that follow from the status and the time of the request alone."""
-    return staged.withColumns(
-        {
-            "is_completed": F.col("status").eqNullSafe("completed").cast("int"),
-            "is_canceled": F.col("status").eqNullSafe("canceled").cast("int"),
-            "requested_date": F.to_date("requested_at"),
-        }
+    return staged.selectExpr(
+        "*",
+        "int(status <=> 'completed') AS is_completed",
+        "int(status <=> 'canceled') AS is_canceled",
+        "to_date(requested_at) AS requested_date",
     )
 
 
@@ -93,17 +91,11 @@ def anomalies_daily(metrics: DataFrame) -> DataFrame:
     From its 31st copy on, a row sees only itself and needs no window. So a city's window is
     bounded by the calendar, however often its weather was stored.
     """
-    total, copies = F.col("bookings_total"), F.col("count")
-    days = metrics.groupBy("date", "city", "bookings_total").count()
-    first_copies = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(BASELINE_ROWS))))
-    baseline = preceding_rows(["city"], F.asc_nulls_last("date"), total, "copy")
-    scored = with_zscore(days.withColumn("copy", first_copies), "bookings_total", baseline)
-    flat = {
-        "ma30": total.cast("double"),
-        "sd30": F.lit(0.0),
-        "zscore": F.lit(0.0),
-        "is_anomaly": F.lit(False),
-    }
-    further_copies = repeat_rows(days, copies - BASELINE_ROWS).withColumns(flat)
-    columns = ["date", "city", "bookings_total", *flat]
-    return scored.select(*columns).unionByName(further_copies.select(*columns))
+    day = ["date", "city", "bookings_total"]
+    days = metrics.groupBy(*day).agg(F.expr("count(*) AS copies"))
+    first_copies = days.selectExpr(*day, f"explode(sequence(1, least(copies, {BASELINE_ROWS}))) AS n")
+    scored = with_zscore(first_copies, "bookings_total", ["city"], "date NULLS LAST, n")
+    further_copies = repeat_rows(days, f"copies - {BASELINE_ROWS}").selectExpr(
+        *day, "double(bookings_total) AS ma30", "0D AS sd30", "0D AS zscore", "false AS is_anomaly"
+    )
+    return scored.select(*further_copies.columns).union(further_copies)

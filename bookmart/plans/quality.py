@@ -1,111 +1,31 @@
-"""Data tests, and the reports that show which rows are behind a failure."""
+"""Reports that show which rows are behind a failing data test, and how fresh the tables are."""
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping
 from datetime import datetime, timedelta
-from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bookmart.functions.names import literal
 from bookmart.functions.predicates import present
 from bookmart.functions.times import timestamp_literal, whole_seconds
-from bookmart.operators.joins import lookup, unmatched
+from bookmart.operators.joins import lookup
 from bookmart.operators.union import union_all
 from bookmart.schemas import RAW_KEYS, STATUSES
 
 WARN_AFTER = timedelta(hours=12)
 ERROR_AFTER = timedelta(hours=24)
 
-type Reader = Callable[[str], DataFrame]
-
-
-@dataclass(frozen=True)
-class DataTest:
-    """A rule for one column of a table."""
-
-    name: ClassVar[str]
-    table: str
-    column: str
-
-    @property
-    def tables(self) -> list[str]:
-        return [self.table]
-
-    def failures(self, read: Reader) -> DataFrame:
-        """One row with one number: how often the rule is broken."""
-        raise NotImplementedError
-
-    def _value_counts(self, read: Reader) -> DataFrame:
-        return read(self.table).where(present(self.column)).groupBy(self.column).count()
-
-
-class NotNull(DataTest):
-    """Counts the rows with a null."""
-
-    name = "not_null"
-
-    def failures(self, read: Reader) -> DataFrame:
-        return read(self.table).where(F.col(self.column).isNull()).select(F.count("*"))
-
-
-class Unique(DataTest):
-    """Counts the non-null values that occur more than once."""
-
-    name = "unique"
-
-    def failures(self, read: Reader) -> DataFrame:
-        return self._value_counts(read).select(F.count_if(F.col("count") > 1))
-
-
-@dataclass(frozen=True)
-class Relationship(DataTest):
-    """Counts the rows whose non-null value is missing from the same column of `parent`."""
-
-    name = "relationships"
-    parent: str
-
-    @property
-    def tables(self) -> list[str]:
-        return [self.table, self.parent]
-
-    def failures(self, read: Reader) -> DataFrame:
-        orphans = unmatched(self._value_counts(read), read(self.parent), [self.column])
-        return orphans.select(F.zeroifnull(F.sum("count")))
-
-
-def _primary_key(table: str, column: str) -> tuple[DataTest, ...]:
-    return NotNull(table, column), Unique(table, column)
-
-
-SOURCE_TESTS = (
-    *_primary_key("raw_customers", "customer_id"),
-    *_primary_key("raw_workers", "worker_id"),
-    *_primary_key("raw_bookings", "booking_id"),
-    NotNull("raw_bookings", "updated_at"),
-)
-
-MART_TESTS = (
-    *_primary_key("dim_customer", "customer_id"),
-    *_primary_key("dim_worker", "worker_id"),
-    *_primary_key("fact_bookings", "booking_id"),
-    Relationship("fact_bookings", "customer_id", "dim_customer"),
-    Relationship("fact_bookings", "worker_id", "dim_worker"),
-    NotNull("fact_bookings", "requested_date"),
-    NotNull("metrics_daily", "date"),
-    NotNull("metrics_daily", "city"),
-    NotNull("dim_worker_history", "worker_id"),
-    NotNull("dim_worker_history", "valid_from"),
-    *_primary_key("dim_worker_current", "worker_id"),
-)
-
-
-def failure_counts(tests: Sequence[DataTest], read: Reader) -> DataFrame:
-    """One row per test, with its `place` in the list and its `failures`."""
-    return union_all(
-        test.failures(read).toDF("failures").select(F.lit(place).alias("place"), "failures")
-        for place, test in enumerate(tests)
-    )
+# Each rule about a booking's status and times, with the condition that breaks it.
+TIMELINE_RULES = {
+    "unknown_status": f"status IS NULL OR status NOT IN ({', '.join(map(literal, STATUSES))})",
+    "assigned_before_request": "assigned_at < requested_at",
+    "completed_before_assigned": "completed_at < assigned_at",
+    "outcome_without_time": (
+        "status = 'completed' AND completed_at IS NULL OR status = 'canceled' AND canceled_at IS NULL"
+    ),
+    "both_outcomes": "completed_at IS NOT NULL AND canceled_at IS NOT NULL",
+}
 
 
 def duplicate_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -115,14 +35,14 @@ def duplicate_keys(raw: Mapping[str, DataFrame]) -> DataFrame:
         keys = RAW_KEYS[name]
         variants = rows.where(present(*keys)).groupBy(*rows.columns).count()
         per_key = variants.groupBy(*keys).agg(
-            F.sum("count").alias("row_count"),
-            F.count("*").alias("distinct_rows"),
-            F.max("updated_at").alias("latest_updated_at"),
+            F.expr("sum(count) AS row_count"),
+            F.expr("count(*) AS distinct_rows"),
+            F.expr("max(updated_at) AS latest_updated_at"),
         )
-        return per_key.where(F.col("row_count") > 1).select(
-            F.lit(name).alias("table_name"),
-            F.col(keys[0]).alias("key_value"),
-            (F.col("date") if "date" in keys else F.lit(None).cast("date")).alias("key_date"),
+        return per_key.where("row_count > 1").selectExpr(
+            f"{literal(name)} AS table_name",
+            f"{keys[0]} AS key_value",
+            "date AS key_date" if "date" in keys else "date(NULL) AS key_date",
             "row_count",
             "distinct_rows",
             "latest_updated_at",
@@ -142,30 +62,17 @@ def orphan_bookings(fact: DataFrame, customers: DataFrame, workers: DataFrame) -
     parents = {"customer_id": customers, "worker_id": workers}
     for column, known in parents.items():
         fact = with_unknown_flag(fact, known, column, f"unknown_{column}")
-    missing = [
-        F.when(
-            F.col(f"unknown_{column}"),
-            F.struct(F.lit(column).alias("column_name"), F.col(column).alias("missing_id")),
-        )
-        for column in parents
-    ]
-    listed = fact.select("booking_id", F.inline(F.array(*missing)), "requested_date", "city")
-    return listed.where(present("column_name"))
+    missing = [f"'{column}', if(unknown_{column}, {column}, NULL)" for column in parents]
+    stacked = f"stack({len(missing)}, {', '.join(missing)}) AS (column_name, missing_id)"
+    listed = fact.selectExpr("booking_id", stacked, "requested_date", "city")
+    return listed.where(present("missing_id"))
 
 
 def timeline_violations(fact: DataFrame) -> DataFrame:
-    """One row per booking and rule about its status and times that it breaks."""
-    status = F.col("status")
-    rules = {
-        "unknown_status": status.isNull() | ~status.isin(*STATUSES),
-        "assigned_before_request": F.col("assigned_at") < F.col("requested_at"),
-        "completed_before_assigned": F.col("completed_at") < F.col("assigned_at"),
-        "outcome_without_time": ((status == "completed") & ~present("completed_at"))
-        | ((status == "canceled") & ~present("canceled_at")),
-        "both_outcomes": present("completed_at", "canceled_at"),
-    }
-    broken = F.explode(F.array(*[F.when(breaks, name) for name, breaks in rules.items()]))
-    listed = fact.select("booking_id", broken.alias("rule_name"), "city", "requested_date")
+    """One row per booking and rule in `TIMELINE_RULES` that it breaks."""
+    broken = ", ".join(f"if({breaks}, '{name}', NULL)" for name, breaks in TIMELINE_RULES.items())
+    rules = f"explode(array({broken})) AS rule_name"
+    listed = fact.selectExpr("booking_id", rules, "city", "requested_date")
     return listed.where(present("rule_name"))
 
 
@@ -176,27 +83,26 @@ def freshness(
     error_after: timedelta = ERROR_AFTER,
 ) -> DataFrame:
     """How old each table's newest row is. Rows dated after the check never make a table fresh."""
-    now, updated = timestamp_literal(checked_at), F.col("updated_at")
+    now = timestamp_literal(checked_at)
     newest = union_all(
-        rows.agg(
-            F.lit(name).alias("table_name"),
-            F.max(F.when(updated <= now, updated)).alias("last_updated_at"),
-            F.count_if(updated > now).alias("future_rows"),
-            F.count_if(updated.isNull()).alias("undated_rows"),
+        rows.withColumn("now", now).selectExpr(
+            f"{literal(name)} AS table_name",
+            "max(if(updated_at <= now, updated_at, NULL)) AS last_updated_at",
+            "count_if(updated_at > now) AS future_rows",
+            "count_if(updated_at IS NULL) AS undated_rows",
         )
         for name, rows in raw.items()
     )
-    age = whole_seconds(F.col("last_updated_at"), now)
-
-    def older_than(limit: timedelta) -> Column:
-        return age.isNull() | (age > limit.total_seconds())
-
-    status = F.when(older_than(error_after), "error").when(older_than(warn_after), "warn")
-    return newest.select(
+    age = whole_seconds("last_updated_at", "now")
+    aged = newest.withColumn("now", now).withColumn("age_seconds", age)
+    return aged.selectExpr(
         "table_name",
         "last_updated_at",
-        age.alias("age_seconds"),
+        "age_seconds",
         "future_rows",
         "undated_rows",
-        status.otherwise("pass").alias("status"),
+        f"""CASE WHEN age_seconds IS NULL OR age_seconds > {error_after.total_seconds()} THEN 'error'
+                 WHEN age_seconds > {warn_after.total_seconds()} THEN 'warn'
+                 ELSE 'pass'
+            END AS status""",
     )

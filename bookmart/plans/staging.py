@@ -6,8 +6,7 @@ not trimmed. Cleaning comes first, so versions of an id that differ in padding c
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from bookmart.operators.latest import latest_per_key
@@ -46,20 +45,20 @@ def weather(raw: DataFrame) -> DataFrame:
     return _clean(raw, WEATHER)
 
 
-def known_ids(raw: DataFrame, column: str) -> DataFrame:
-    """The ids that a staging model would hold, for those who need no other column of it."""
-    return raw.select(F.trim(column).alias(column))
+def known_ids(raw: DataFrame, column: str, *unchanged: str) -> DataFrame:
+    """The ids that a staging model would hold, for those who need none of its choice of rows."""
+    return raw.selectExpr(f"trim({column}) AS {column}", *unchanged)
 
 
 def _clean(
     raw: DataFrame, schema: StructType, trim: Sequence[str] = (), lower: Sequence[str] = ()
 ) -> DataFrame:
-    def cleaned(field: StructField) -> Column:
-        value = F.col(field.name).cast(field.dataType)
+    def cleaned(field: StructField) -> str:
+        value = f"CAST({field.name} AS {field.dataType.simpleString()})"
         if field.name in trim:
-            value = F.trim(value)
+            value = f"trim({value})"
         if field.name in lower:
-            value = F.lower(value)
-        return value.alias(field.name)
+            value = f"lower({value})"
+        return f"{value} AS {field.name}"
 
-    return raw.select(*map(cleaned, schema))
+    return raw.selectExpr(*map(cleaned, schema))

@@ -1,10 +1,10 @@
-"""Daily metrics as sums, which late changes can correct without a rebuild."""
+"""Daily metrics as sums over signed bookings, which late changes can correct without a rebuild."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookmart.functions import measures
-from bookmart.operators.corrections import SIGN
+from bookmart.functions.measures import DURATIONS, OUTCOME_COUNTS
 from bookmart.operators.joins import lookup
 from bookmart.plans import marts
 
@@ -12,34 +12,35 @@ CITY_DAY = ("date", "city")
 
 
 def daily_totals(signed: DataFrame) -> DataFrame:
-    """What signed bookings add to each date and city: counts, and the parts of mean durations."""
+    """What the bookings add to each date and city: counts, and the parts of mean durations."""
+    terms = {
+        "bookings_total": "1",
+        "bookings_completed": "is_completed",
+        "bookings_canceled": "is_canceled",
+        **{f"sum_{name}": f"zeroifnull({name})" for name in DURATIONS},
+        **{f"count_{name}": f"int({name} IS NOT NULL)" for name in DURATIONS},
+    }
+    days = marts.fact_bookings(signed).withColumnRenamed("requested_date", "date").groupBy(*CITY_DAY)
+    return days.agg(*[F.expr(f"sum(sign * {term}) AS {name}") for name, term in terms.items()])
 
-    def total(value: Column, name: str) -> Column:
-        return F.zeroifnull(F.sum(F.col(SIGN) * value)).alias(name)
 
-    days = marts.fact_bookings(signed).groupBy(F.col("requested_date").alias("date"), "city")
-    return days.agg(
-        total(F.lit(1), "bookings_total"),
-        total(F.col("is_completed"), "bookings_completed"),
-        total(F.col("is_canceled"), "bookings_canceled"),
-        *[total(F.col(name), f"sum_{name}") for name in measures.DURATIONS],
-        *[total(F.isnotnull(name).cast("int"), f"count_{name}") for name in measures.DURATIONS],
-    )
+def daily_counts(signed: DataFrame) -> DataFrame:
+    """As `daily_totals`, with the counts alone."""
+    return daily_totals(signed).select(*CITY_DAY, *OUTCOME_COUNTS)
 
 
 def metrics(totals: DataFrame) -> DataFrame:
     """The same columns as `marts.city_day_metrics`, from the sums."""
-    means = [F.try_divide(f"sum_{n}", f"count_{n}").alias(f"avg_{n}") for n in measures.DURATIONS]
-    return totals.select(*CITY_DAY, *measures.OUTCOME_COUNTS, measures.fill_rate(), *means)
+    means = [F.expr(f"try_divide(sum_{name}, count_{name}) AS avg_{name}") for name in DURATIONS]
+    return totals.select(*CITY_DAY, *OUTCOME_COUNTS, measures.fill_rate(), *means)
 
 
 def restatements(stored: DataFrame, added: DataFrame) -> DataFrame:
     """The old and new counts of the city-days in which `added` changes a count."""
-    counts = {name: name.removeprefix("bookings_") for name in measures.OUTCOME_COUNTS}
-    before = stored.select(*CITY_DAY, F.struct(*counts).alias("before"))
-    moved = added.where(F.greatest(*map(F.abs, counts)) > 0)
+    before = stored.select(*CITY_DAY, F.struct(*OUTCOME_COUNTS).alias("before"))
+    moved = added.where(" OR ".join(f"{name} != 0" for name in OUTCOME_COUNTS))
     columns = []
-    for name, short in counts.items():
-        old = F.zeroifnull(F.col("before")[name])
-        columns += [old.alias(f"old_{short}"), (old + F.col(name)).alias(f"new_{short}")]
-    return lookup(moved, before, CITY_DAY, match_nulls=True).select(*CITY_DAY, *columns)
+    for name in OUTCOME_COUNTS:
+        old, short = f"zeroifnull(before.{name})", name.removeprefix("bookings_")
+        columns += [f"{old} AS old_{short}", f"{old} + {name} AS new_{short}"]
+    return lookup(moved, before, CITY_DAY, match_nulls=True).selectExpr(*CITY_DAY, *columns)

@@ -35,28 +35,23 @@ def busy_spells(fact: DataFrame) -> DataFrame:
 
     A sweep over the starts and ends counts the running jobs. A spell begins where none ran.
     """
-    jobs = fact.where(
-        (F.col("is_completed") == 1)
-        & present("worker_id")
-        & (F.col("completed_at") > F.col("assigned_at"))
-    )
-    edges = F.posexplode(F.array("completed_at", "assigned_at")).alias("is_start", "at")
     instants = (
-        jobs.select("worker_id", edges)
-        .groupBy("worker_id", "at")
-        .agg(F.sum("is_start").alias("started"), F.sum(2 * F.col("is_start") - 1).alias("change"))
+        fact.where("is_completed = 1 AND worker_id IS NOT NULL AND completed_at > assigned_at")
+        .selectExpr("worker_id", "stack(2, assigned_at, 1, completed_at, -1) AS (moment, step)")
+        .groupBy("worker_id", "moment")
+        .agg(F.expr("count_if(step = 1) AS started"), F.expr("sum(step) AS step"))
     )
-    opening = F.when(F.col("running") == 0, F.col("at"))
+    opening = "if(running = 0, moment, NULL)"
     swept = (
-        Timeline.of(instants, ["worker_id"], ["at"])
-        .with_earlier(running=total(F.col("change")))
+        Timeline.of(instants, ["worker_id"], ["moment"])
+        .with_earlier(running=total("step"))
         .with_earlier(last_opening=highest(opening))
     )
-    spell_start = F.coalesce(opening, "last_opening").alias("spell_start")
+    spell_start = F.expr(f"coalesce({opening}, last_opening) AS spell_start")
     return swept.rows.groupBy("worker_id", spell_start).agg(
-        F.max("at").alias("spell_end"),
-        F.sum("started").alias("job_count"),
-        F.max(F.col("running") + F.col("change")).alias("peak_jobs"),
+        F.expr("max(moment) AS spell_end"),
+        F.expr("sum(started) AS job_count"),
+        F.expr("max(running + step) AS peak_jobs"),
     )
 
 
@@ -65,8 +60,7 @@ def versions_at_assignment(fact: DataFrame, history: DataFrame) -> DataFrame:
 
     A worker has at most one version per history run, so each booking meets only a few.
     """
-    at = F.col("assigned_at")
-    valid = (F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to")))
+    valid = "valid_from <= assigned_at AND (valid_to IS NULL OR assigned_at < valid_to)"
     bookings = fact.select("booking_id", "worker_id", "assigned_at")
     return lookup(bookings, history, ["worker_id"], where=valid).select(
         *bookings.columns,
@@ -83,7 +77,7 @@ def supply_daily(fact: DataFrame, history: DataFrame) -> DataFrame:
     A version adds a worker on its first date and takes one away after its last. A running sum
     over the dates then gives the supply, without joining days to versions.
     """
-    edges = F.array(next_midnight(F.col("valid_to")), next_midnight(F.col("valid_from")))
+    edges = F.array(next_midnight("valid_to"), next_midnight("valid_from"))
     step = 2 * F.col("is_start") - 1
     moves = (
         history.where(F.col("is_active") & present("city"))
@@ -111,15 +105,9 @@ def change_log(history: DataFrame) -> DataFrame:
     """One row per version and attribute that differs from the worker's version before."""
     in_order = Window.partitionBy("worker_id").orderBy("valid_from")
     paired = history.withColumn("before", F.lag(F.struct(*WORKER_ATTRIBUTES)).over(in_order))
-    comparisons = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col("before")[name].cast("string").alias("old_value"),
-            F.col(name).cast("string").alias("new_value"),
-        )
-        for name in WORKER_ATTRIBUTES
-    ]
-    compared = paired.where(present("before")).select(
-        "worker_id", F.col("valid_from").alias("changed_at"), F.inline(F.array(*comparisons))
+    comparisons = [f"'{name}', string(before.{name}), string({name})" for name in WORKER_ATTRIBUTES]
+    stacked = f"stack({len(comparisons)}, {', '.join(comparisons)})"
+    compared = paired.where(present("before")).selectExpr(
+        "worker_id", "valid_from AS changed_at", f"{stacked} AS (column_name, old_value, new_value)"
     )
-    return compared.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return compared.where("old_value IS DISTINCT FROM new_value")

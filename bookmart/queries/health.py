@@ -4,22 +4,20 @@ from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookmart.jobs.data_tests import outcome_frame, run_data_tests
-from bookmart.plans import estimates, feed, quality, staging
+from bookmart.plans import assertions, estimates, feed, quality, staging
 from bookmart.queries.inputs import STORED_ON, DataFolder
 from bookmart.queries.models import with_all_models
 
 
 def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every data test on the raw tables."""
-    warehouse = DataFolder(spark, data_dir).warehouse("raw_customers", "raw_workers", "raw_bookings")
-    return outcome_frame(spark, run_data_tests(warehouse, quality.SOURCE_TESTS))
+    return assertions.outcomes(assertions.SOURCE_TESTS, DataFolder(spark, data_dir).table)
 
 
 def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every data test on the freshly built marts."""
     warehouse = with_all_models(DataFolder(spark, data_dir))
-    return outcome_frame(spark, run_data_tests(warehouse, quality.MART_TESTS))
+    return assertions.outcomes(assertions.MART_TESTS, warehouse.read)
 
 
 def duplicate_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:

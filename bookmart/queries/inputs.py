@@ -1,13 +1,15 @@
 """Reading a data folder."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookmart.jobs import load
 from bookmart.plans import marts, staging
 from bookmart.schemas import INPUT_TABLES, RAW_TABLES, raw_table
-from bookmart.scratch import Workspace
+from bookmart.scratch import scratch_folder
+from bookmart.session import run_together
 from bookmart.sources import replay
 from bookmart.sources.files import literal_path
 from bookmart.sources.warehouse import Warehouse
@@ -24,8 +26,11 @@ class DataFolder:
         self.spark = spark
         self._folder = folder
 
+    def path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(literal_path(self._path(name)))
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet(literal_path(self.path(name)))
 
     def raw_tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in RAW_TABLES}
@@ -51,24 +56,20 @@ class DataFolder:
 
     def warehouse(self, *tables: str) -> Warehouse:
         """A new warehouse that starts with some of the tables. Their files are not copied."""
-        warehouse = Warehouse(self.spark, self.new_folder())
+        warehouse = Warehouse(self.spark, scratch_folder(self.spark))
         for name in tables:
-            warehouse.attach(name, INPUT_TABLES[name], warehouse.files.data_files(self._path(name)))
+            warehouse.create(name, INPUT_TABLES[name], [self.path(name)])
         return warehouse
 
     def delivery(self, *sources: str) -> str:
         """A new delivery folder that holds the logged input of some sources as files."""
-        folder = self.new_folder()
-        for source in sources:
-            if source == "weather":
-                replay.restore_responses(self.table("weather_responses"), load.weather_path(folder))
-            else:
-                lines, schema = self.table(f"{source}_csv"), RAW_TABLES[raw_table(source)]
-                replay.restore_delivery(lines, schema, load.csv_paths(folder)[source])
+        folder = scratch_folder(self.spark)
+        run_together(self.spark, *[partial(self._restore, source, folder) for source in sources])
         return folder
 
-    def new_folder(self) -> str:
-        return Workspace(self.spark).folder
-
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+    def _restore(self, source: str, folder: str) -> None:
+        if source == "weather":
+            replay.restore_responses(self.table("weather_responses"), load.weather_path(folder))
+        else:
+            lines, schema = self.table(f"{source}_csv"), RAW_TABLES[raw_table(source)]
+            replay.restore_delivery(lines, schema, load.csv_paths(folder)[source])

@@ -13,6 +13,7 @@ from bookmart.operators.union import union_all
 from bookmart.plans import marts, staging
 from bookmart.queries.inputs import STORED_ON, DataFolder
 from bookmart.schemas import BOOKINGS, CUSTOMERS, RAW_TABLES, raw_table
+from bookmart.scratch import scratch_folder
 from bookmart.sources import delivery, synthetic, weather
 from bookmart.sources.files import literal_path
 
@@ -42,12 +43,12 @@ def load_all_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = load.load_csvs(warehouse, load.csv_paths(data.delivery(*load.CSV_SOURCES)))
 
     def with_sizes(table: str, report: load.LoadReport) -> DataFrame:
-        before = data.table(table).select(F.lit(False).alias("is_after"))
-        return before.union(warehouse.read(table).select(F.lit(True))).agg(
-            F.lit(report.source_name).alias("source_name"),
-            *[F.lit(getattr(report, n)).cast("bigint").alias(n) for n in report._fields[1:]],
-            F.count_if(~F.col("is_after")).alias("rows_before"),
-            F.count_if("is_after").alias("rows_after"),
+        before = data.table(table).selectExpr("false AS is_after")
+        return before.union(warehouse.read(table).selectExpr("true")).selectExpr(
+            f"'{report.source_name}' AS source_name",
+            *[f"{getattr(report, name)}L AS {name}" for name in report._fields[1:]],
+            "count_if(NOT is_after) AS rows_before",
+            "count_if(is_after) AS rows_after",
         )
 
     return union_all(map(with_sizes, tables, reports))
@@ -64,7 +65,7 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         return bad.select(name, *lines.columns, "reason", "bad_column")
 
     rejects = union_all(map(of_source, load.CSV_SOURCES))
-    quarantine = data.warehouse().path("quarantine")
+    quarantine = f"{scratch_folder(spark)}/quarantine"
     rejects.write.parquet(quarantine)
     return spark.read.schema(rejects.schema).parquet(literal_path(quarantine))
 
@@ -143,7 +144,7 @@ def watermark_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the customer dimension as CSV files, and read them back."""
     data = DataFolder(spark, data_dir)
-    folder = data.new_folder()
+    folder = scratch_folder(spark)
     export.export_csv(marts.dim_customer(data.customers()), folder)
     return export.read_export(spark, folder, CUSTOMERS)
 

@@ -1,7 +1,6 @@
 """Building the staging views and marts, one by one or in the whole run."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bookmart.jobs import build, snapshot
 from bookmart.jobs.drill import run_with_stops
@@ -12,7 +11,7 @@ from bookmart.operators.union import union_all
 from bookmart.plans import marts, staging
 from bookmart.queries.inputs import DataFolder
 from bookmart.schemas import RAW_TABLES
-from bookmart.sources.warehouse import Receipt, Warehouse
+from bookmart.sources.warehouse import Warehouse
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +88,7 @@ def metrics_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the stored daily counts for the booking changes, and list the city-days that moved."""
     data = DataFolder(spark, data_dir)
     changes = data.table("booking_changes")
-    return restate_counts(data.warehouse("raw_bookings"), changes, Receipt("booking_changes"))
+    return restate_counts(data.warehouse("raw_bookings"), changes, "booking_changes")
 
 
 def anomalies_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +116,7 @@ def elt_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     run_with_stops(spark, warehouse.root, data.delivery(*CSV_SOURCES, "weather"))
     built = [name for name, model in build.MODELS.items() if model.kind != "view"]
     return union_all(
-        warehouse.read(name).agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"))
+        warehouse.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
         for name in [*RAW_TABLES, *built]
     )
 

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookmart.jobs import load
 from bookmart.queries.inputs import DataFolder
+from bookmart.scratch import scratch_folder
 from bookmart.sources import replay
 from bookmart.sources.files import Files
 from bookmart.streaming import ingest, live, monitors
-from bookmart.streaming.feeds import Feed, await_all
+from bookmart.streaming.feeds import Feed, run_to_end
 
 # The logged input is taken in this many increments, or in fewer if it has fewer files.
 INCREMENTS = 2
@@ -20,15 +21,15 @@ def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse()
     feed = _feed(spark, load.csv_paths(data.delivery("bookings"))["bookings"])
-    await_all(ingest.land_bookings(warehouse, feed))
+    run_to_end(ingest.land_bookings(warehouse, feed))
     return warehouse.read(ingest.LANDING)
 
 
 def stream_bookings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw bookings, kept current from the feed."""
     data = DataFolder(spark, data_dir)
-    warehouse, feed = data.warehouse("raw_bookings"), _changes(data)
-    await_all(ingest.upsert_bookings(warehouse, feed), ingest.quarantine_changes(warehouse, feed))
+    warehouse = data.warehouse("raw_bookings")
+    run_to_end(ingest.upsert_bookings(warehouse, _changes(data)))
     return warehouse.read("raw_bookings")
 
 
@@ -37,7 +38,7 @@ def stream_weather_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse()
     feed = _feed(spark, load.weather_path(data.delivery("weather")))
-    await_all(ingest.keep_latest_weather(warehouse, feed))
+    run_to_end(ingest.keep_latest_weather(warehouse, feed))
     return warehouse.read(ingest.LATEST_WEATHER)
 
 
@@ -45,7 +46,7 @@ def stream_worker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worker history, kept current from the extracts, with late versions in their place."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse()
-    await_all(ingest.keep_worker_history(warehouse, _replayed(data, "worker_extracts", "run_no")))
+    run_to_end(ingest.keep_worker_history(warehouse, _replayed(data, "worker_extracts", "run_no")))
     return ingest.worker_history(warehouse)
 
 
@@ -53,7 +54,7 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily city metrics, kept current from the feed."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse("raw_bookings")
-    await_all(live.keep_daily_metrics(warehouse, _changes(data)))
+    run_to_end(live.keep_daily_metrics(warehouse, _changes(data)))
     return live.daily_metrics(warehouse)
 
 
@@ -61,7 +62,7 @@ def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anomalous city-days, kept current from the feed."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse("raw_bookings")
-    await_all(live.keep_anomaly_alerts(warehouse, _changes(data)))
+    run_to_end(live.keep_anomaly_alerts(warehouse, _changes(data)))
     return warehouse.read(live.ALERTS)
 
 
@@ -69,7 +70,7 @@ def stream_assignment_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bookings that waited over eight hours for a worker, kept current from the feed."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse("raw_bookings")
-    await_all(live.keep_assignment_breaches(warehouse, _changes(data)))
+    run_to_end(live.keep_assignment_breaches(warehouse, _changes(data)))
     return warehouse.read(live.BREACHES)
 
 
@@ -77,7 +78,7 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's booking updates per city and hour."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse()
-    await_all(monitors.count_hourly_activity(warehouse, _changes(data)))
+    run_to_end(monitors.count_hourly_activity(warehouse, _changes(data)))
     return warehouse.read(monitors.HOURLY_ACTIVITY)
 
 
@@ -85,7 +86,7 @@ def stream_feed_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's failures of not-null and relationship tests, per daily batch."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse("raw_customers", "raw_workers")
-    await_all(monitors.count_feed_failures(warehouse, _changes(data)))
+    run_to_end(monitors.count_feed_failures(warehouse, _changes(data)))
     return warehouse.read(monitors.FEED_FAILURES)
 
 
@@ -94,8 +95,11 @@ def _changes(data: DataFolder) -> Feed:
 
 
 def _replayed(data: DataFolder, table: str, batch: str) -> Feed:
-    folder = f"{data.new_folder()}/{table}"
-    replay.restore_feed(data.table(table), batch, folder)
+    """A table of several files is streamed where it lies. A single file is cut into its batches."""
+    folder = data.path(table)
+    if len(Files(data.spark).data_files(folder)) < INCREMENTS:
+        folder = f"{scratch_folder(data.spark)}/{table}"
+        replay.restore_feed(data.table(table), batch, folder)
     return _feed(data.spark, folder)
 
 

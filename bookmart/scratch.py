@@ -1,9 +1,15 @@
-"""Intermediate results on shared storage, where they outlive any executor."""
+"""Intermediate results on shared storage, where they outlive any executor.
+
+A plan that reads the same rows many times reads them from a written table. Unlike a cache, that
+copy survives lost executors, is pruned by column, and has a known size from which Spark chooses
+its joins. Every folder here is newly made inside the cluster's checkpoint folder.
+"""
 
 import tempfile
 import uuid
-from collections.abc import Callable
-from typing import Self
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,46 +17,42 @@ from bookmart.sources.files import Files, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Computes rows once and returns them from storage.
 type Store = Callable[[DataFrame], DataFrame]
 
 
-class Workspace:
-    """A new folder inside the cluster's shared checkpoint folder.
-
-    It is removed at the end of a `with` block, or else when the application ends.
-    """
-
-    def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self.folder = f"{_shared_folder(spark)}/bookmart-{uuid.uuid4().hex}"
-        self._system, self._location = Files(spark).locate(self.folder)
-        self._system.mkdirs(self._location)
-        self._system.deleteOnExit(self._location)
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that is removed when the application ends."""
+    folder = _new_path(spark)
+    system, location = Files(spark).locate(folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
 
-    def materialize(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once and return them from storage, for plans that read them many times.
 
-        Unlike a cache, the copy survives lost executors, is pruned by column and has a known
-        size, from which Spark chooses its joins.
-        """
-        folder = f"{self.folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        return self._spark.read.schema(rows.schema).parquet(literal_path(folder))
+def materialize(rows: DataFrame) -> DataFrame:
+    """A `Store` whose copy stays until the application ends, for plans that a caller runs later."""
+    return _store(rows.sparkSession, scratch_folder(rows.sparkSession), rows)
 
-    def __enter__(self) -> Self:
-        return self
 
-    def __exit__(self, *error) -> None:
-        self._system.delete(self._location, True)
-        self._system.cancelDeleteOnExit(self._location)
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A `Store` whose copies are removed at the end of the block."""
+    folder = _new_path(spark)
+    try:
+        yield partial(_store, spark, folder)
+    finally:
+        system, location = Files(spark).locate(folder)
+        system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """As `Workspace.materialize`, for a copy that stays until the application ends."""
-    return Workspace(rows.sparkSession).materialize(rows)
+def _store(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def _new_path(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
@@ -58,4 +60,4 @@ def _shared_folder(spark: SparkSession) -> str:
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="bookmart-"))
         shared = context.getCheckpointDir()
-    return shared.rstrip("/")
+    return f"{shared.rstrip('/')}/bookmart-{uuid.uuid4().hex}"

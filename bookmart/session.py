@@ -1,7 +1,7 @@
 """The Spark session that the command line uses, and work that shares one session."""
 
 from collections.abc import Callable, Mapping
-from concurrent.futures import Executor, Future
+from concurrent.futures import Executor, Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,6 +15,8 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python line behind every `Column` call can cost more than a small job.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -33,3 +35,10 @@ def build_session(
 def submit[T](pool: Executor, spark: SparkSession, work: Callable[..., T], *args) -> Future[T]:
     """Run `work` in the pool under the caller's job group and tags, so it can be canceled."""
     return pool.submit(inheritable_thread_target(spark)(work), *args)
+
+
+def run_together(spark: SparkSession, *work: Callable[[], object]) -> None:
+    """Run independent Spark actions at the same time, and fail if one of them fails."""
+    with ThreadPoolExecutor(len(work)) as pool:
+        for future in [submit(pool, spark, action) for action in work]:
+            future.result()

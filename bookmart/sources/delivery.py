@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from bookmart.functions.names import literal, quoted
 from bookmart.functions.parsing import evaluated_once, strict_cast
 from bookmart.schemas import TEXT, table_schema
 from bookmart.sources.files import literal_path
@@ -21,6 +22,7 @@ NULL_SPELLINGS = ("", "NA")
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _MISCOUNTED = "_miscounted_line"
 _READING = {**_DIALECT, "columnNameOfCorruptRecord": _MISCOUNTED}
+_CHECKED_HEADER = {"header": True, "enforceSchema": False}
 _FIELDS = "_fields"
 
 
@@ -32,9 +34,10 @@ def read_delivery(
 ) -> DataFrame:
     """The checked records of a CSV file or folder, each with its `file_path`.
 
-    Set `multi_line` if quoted fields hold line breaks. Spark then cannot split a file.
+    A file whose header names other columns, or the same in another order, is an error. Set
+    `multi_line` if quoted fields hold line breaks. Spark then cannot split a file.
     """
-    options = {**_READING, "header": True, "multiLine": multi_line, "recursiveFileLookup": True}
+    options = {**_READING, **_CHECKED_HEADER, "multiLine": multi_line, "recursiveFileLookup": True}
     fields = reader.schema(_as_text(schema)).options(**options).csv(literal_path(path))
     # Spark counts a line's fields only if all of them are read, so none may be pruned.
     record = evaluated_once(F.struct(*fields.columns)).alias(_FIELDS)
@@ -44,23 +47,27 @@ def read_delivery(
     return checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), line)).drop(_FIELDS)
 
 
+def logged_records(lines: DataFrame) -> DataFrame:
+    """The lines that are records, of a delivery that is logged as `line_no` and `line_text`."""
+    return lines.where("line_no > 1 AND line_text != ''")
+
+
 def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The checked records of a delivery that is logged as rows of `line_no` and `line_text`."""
-    records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    fields = F.from_csv("line_text", _as_text(schema).simpleString(), _READING)
-    return _check(records.withColumn(_FIELDS, evaluated_once(fields)), schema).drop(_FIELDS)
+    """The checked records of a logged delivery."""
+    fields = evaluated_once(F.from_csv("line_text", _as_text(schema).toDDL(), _READING))
+    return _check(logged_records(lines).withColumn(_FIELDS, fields), schema).drop(_FIELDS)
 
 
 def accepted(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNull())
+    return checked.where("reason IS NULL")
 
 
 def rejected(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("reason").isNotNull())
+    return checked.where("reason IS NOT NULL")
 
 
 def file_name() -> Column:
-    """The delivered file behind `file_path`. One that is cut into parts is a `file_name=` folder."""
+    """The delivered file behind `file_path`. One that comes in parts is a `file_name=` folder."""
     path = _unescape(F.col("file_path"))
     folder = F.nullif(F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1), F.lit(""))
     return F.coalesce(_unescape(folder), F.substring_index(path, "/", -1)).alias("file_name")
@@ -73,25 +80,24 @@ def write_rejects(checked: DataFrame, folder: str) -> None:
 
 def write_delivery(rows: DataFrame, folder: str) -> None:
     """Write rows as UTF-8 CSV files in the delivery format, into a folder that does not exist."""
-    text = rows.select(*[F.col(name).cast("string") for name in rows.columns])
+    text = rows.selectExpr(*[f"string({name}) AS {name}" for name in map(quoted, rows.columns)])
     text.write.options(**_DIALECT, header=True, emptyValue="", lineSep="\n").csv(folder)
 
 
 def _check(records: DataFrame, schema: StructType) -> DataFrame:
-    fields = F.col(_FIELDS)
-    texts = {
-        name: F.when(~fields[name].isin(*NULL_SPELLINGS), fields[name]) for name in schema.names
-    }
-    typed = records.withColumns({f.name: strict_cast(texts[f.name], f.dataType) for f in schema})
-    unfit = [
-        F.when(texts[f.name].isNotNull() & F.col(f.name).isNull(), f.name)
-        for f in schema
-        if f.dataType != TEXT
-    ]
-    counted = fields[_MISCOUNTED].isNull()
-    blamed = typed.withColumn("bad_column", F.when(counted, F.coalesce(*unfit, F.lit(None))))
-    reason = F.when(~counted, "field_count").when(F.col("bad_column").isNotNull(), "bad_value")
-    return blamed.withColumn("reason", reason)
+    values, blames = {}, []
+    for field in schema:
+        column = quoted(field.name)
+        is_filled = f"{_FIELDS}.{column} NOT IN ({', '.join(map(literal, NULL_SPELLINGS))})"
+        values[field.name] = F.expr(f"if({is_filled}, {_FIELDS}.{column}, NULL)")
+        if field.dataType != TEXT:
+            values[field.name] = strict_cast(values[field.name], field.dataType)
+            blames.append(f"WHEN {is_filled} AND {column} IS NULL THEN {literal(field.name)}")
+    miscounted = f"WHEN {_FIELDS}.{_MISCOUNTED} IS NOT NULL"
+    bad_column = f"CASE {miscounted} THEN string(NULL) {' '.join(blames)} END"
+    reason = f"CASE {miscounted} THEN 'field_count' WHEN bad_column IS NOT NULL THEN 'bad_value' END"
+    blamed = records.withColumns(values).selectExpr("*", f"{bad_column} AS bad_column")
+    return blamed.selectExpr("*", f"{reason} AS reason")
 
 
 def _as_text(schema: StructType) -> StructType:

@@ -3,11 +3,10 @@
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -53,6 +52,16 @@ class Files:
         """Every file that Spark would read at or below a path."""
         return sorted(map(from_uri, self._listing(path).inputFiles()))
 
+    def hold_at_least(self, paths: Iterable[str], size: int, files: int = 1) -> bool:
+        """True if this many bytes and files lie at or below the paths. Looks no further then."""
+        for path in paths:
+            system, location = self.locate(path)
+            summary = system.getContentSummary(location)
+            size, files = size - summary.getLength(), files - summary.getFileCount()
+            if size <= 0 and files <= 0:
+                return True
+        return False
+
     def has_arrived(self, path: str) -> bool:
         """True for a file, a folder with files, or a folder that its writer finished empty."""
         return self.exists(path) and (
@@ -61,8 +70,8 @@ class Files:
 
     def fingerprint(self, path: str) -> str:
         """Identifies the files at or below a path by name, size and time, without reading them."""
-        each = F.xxhash64("path", "length", "modificationTime")
-        return self._listing(path).select(F.hex(F.zeroifnull(F.bit_xor(each)))).first()[0]
+        digest = "hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))"
+        return self._listing(path).selectExpr(digest).first()[0]
 
     def read_json(self, path: str):
         system, location = self.locate(path)

@@ -1,24 +1,10 @@
-"""DataFrames for empty tables and for the few rows of a job report."""
-
-from collections.abc import Sequence
+"""DataFrames without rows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that lets the optimizer drop the joins and unions that read it."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-    return spark.range(1).select(*nulls).limit(0)
-
-
-def report_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType) -> DataFrame:
-    """A handful of rows of text, numbers and flags, as literals that need no Python worker."""
-    if not rows:
-        return empty_frame(spark, schema)
-    records = [
-        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, schema)])
-        for row in rows
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
+    nulls = spark.range(1).selectExpr(f"CAST(NULL AS STRUCT<{schema.toDDL()}>) AS row")
+    return nulls.select("row.*").limit(0)

@@ -1,10 +1,11 @@
-"""Turning logged input back into files, unchanged, so that loads and streams can take it again."""
+"""Turning logged input back into files, so that loads and streams can take the same rows again."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
-from bookmart.sources.weather import write_responses
+from bookmart.functions.names import quoted
+from bookmart.sources.delivery import logged_records
+from bookmart.sources.weather import JSON_OPTIONS
 
 # Makes the CSV writer put out a single column as it is, under a header.
 _VERBATIM = {
@@ -17,6 +18,8 @@ _VERBATIM = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# A line of white space is a record of one field. Spark's reader skips it unless it is quoted.
+_LINE = r"""if(line_text RLIKE r'[^\x00-\x20]', line_text, '"' || line_text || '"')"""
 
 
 def restore_delivery(lines: DataFrame, schema: StructType, folder: str) -> None:
@@ -24,22 +27,22 @@ def restore_delivery(lines: DataFrame, schema: StructType, folder: str) -> None:
 
     Spark cuts a large file into parts that are written in parallel, each with its own header.
     """
-    records = lines.where((F.col("line_no") > 1) & (F.col("line_text") != ""))
-    text = records.select("file_name", F.col("line_text").alias(",".join(schema.names)))
-    by_file = text.hint("rebalance", "file_name")
-    by_file.write.partitionBy("file_name").options(**_VERBATIM).csv(folder)
+    header = quoted(",".join(schema.names))
+    text = logged_records(lines).selectExpr("file_name", f"{_LINE} AS {header}")
+    _in_folders(text, "file_name").options(**_VERBATIM).csv(folder)
 
 
 def restore_responses(responses: DataFrame, folder: str) -> None:
-    """Write logged weather calls to JSON files, each of which covers a stretch of time."""
-    write_responses(_in_stretches(responses, "fetched_at", "response_id"), folder)
+    """Write logged weather calls to JSON files, in one folder per day of calling."""
+    filed = responses.selectExpr("*", "to_date(fetched_at) AS arrival")
+    _in_folders(filed, "arrival").options(**JSON_OPTIONS).json(folder)
 
 
 def restore_feed(rows: DataFrame, batch: str, folder: str) -> None:
     """Write a logged feed to Parquet files, in one folder per value of the `batch` column."""
-    filed = rows.withColumn("arrival", F.col(batch)).hint("rebalance", "arrival")
-    filed.write.partitionBy("arrival").parquet(folder)
+    _in_folders(rows.selectExpr("*", f"{quoted(batch)} AS arrival"), "arrival").parquet(folder)
 
 
-def _in_stretches(rows: DataFrame, *order: str) -> DataFrame:
-    return rows.repartitionByRange(rows.sparkSession.sparkContext.defaultParallelism, *order)
+def _in_folders(rows: DataFrame, column: str) -> DataFrameWriter:
+    """Rebalancing gives each folder few files, and a very large one to several tasks."""
+    return rows.hint("rebalance", column).write.partitionBy(column)

@@ -1,9 +1,9 @@
 """Named Parquet tables that change whole or not at all.
 
 Plain Parquet cannot be overwritten safely while it is read. So Spark writes every change to a new
-folder, and only then does a small numbered file name the Parquet files that make up the table:
+folder, and only then does a small numbered file name the paths that make up the table:
 
-    <root>/<table>/write-<id>/part-....parquet
+    <root>/<table>/write=<id>/part-....parquet
     <root>/<table>/_versions/00000007.json
 
 A failed write is never named and so never seen. A merge names the files it did not touch again
@@ -12,19 +12,19 @@ at a time; one that finds the table changed under it fails instead of undoing th
 """
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from bookmart.functions.names import quoted
 from bookmart.sources.files import Files, literal_path
 from bookmart.sources.frames import empty_frame
 
 FILE = "_file"
-_WRITE_PREFIX = "write-"
+_WRITE = "write"
 
 
 class MissingTableError(LookupError):
@@ -32,29 +32,46 @@ class MissingTableError(LookupError):
 
 
 class Receipt(NamedTuple):
-    """Names an input, or a position in one. Stored with a change, it stops a second apply."""
+    """Names an input, or a position in one. Stored with a change, it stops a second apply.
+
+    `note` is anything else that the job wants to remember together with the change. The warehouse
+    fills in `version`, the number of the version that the change led to.
+    """
 
     source: str
     position: int = 0
+    note: str | None = None
+    version: int | None = None
 
 
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Number 0 stands for a table that does not exist yet.
+class Layout(NamedTuple):
+    """How rows are arranged so that filters skip most of them.
 
-    Files are cut and ordered by `cluster_by`, so that filters on those columns skip most of them.
+    There is a folder per value of `partition_by`. Files are cut and ordered by `cluster_by`.
     """
 
+    partition_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
+
+
+@dataclass(frozen=True)
+class Version:
+    """One state of a table. Number 0 stands for a table that does not exist yet."""
+
     table: str
     number: int = 0
     schema: StructType | None = None
-    cluster_by: Sequence[str] = ()
-    files: Sequence[str] = ()
-    receipts: Mapping[str, int] = field(default_factory=dict)
+    layout: Layout = Layout()
+    paths: Sequence[str] = ()
+    receipts: Mapping[str, Receipt] = field(default_factory=dict)
 
     def has(self, receipt: Receipt | None) -> bool:
-        position = self.receipts.get(receipt.source) if receipt else None
-        return position is not None and position >= receipt.position
+        """True if the table has taken this position of the receipt's source, or a later one."""
+        kept = self.receipts.get(receipt.source) if receipt else None
+        return kept is not None and kept.position >= receipt.position
+
+    def note(self, source: str) -> str | None:
+        return self.receipts[source].note if source in self.receipts else None
 
 
 class Warehouse:
@@ -64,7 +81,7 @@ class Warehouse:
         self.spark = spark
         self.files = Files(spark)
         self.root = self.files.qualified(root)
-        self._versions: dict[str, Version] = {}
+        self._newest: dict[str, Version] = {}
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -77,14 +94,31 @@ class Warehouse:
 
     def version(self, table: str) -> Version:
         """The newest published state of a table."""
-        known = self._versions.get(table) or Version(table)
+        known = self._newest.get(table) or Version(table)
         number = known.number or self.files.newest_number(self.path(table, "_versions"))
         while self.files.exists(self._version_path(table, number + 1)):
             number += 1
         if number != known.number:
-            known = self._versions[table] = self._load(table, number)
+            known = self._newest[table] = self.version_at(table, number)
         return known
 
+    def version_at(self, table: str, number: int) -> Version:
+        """The state of a table after its first, second or later change."""
+        record = self.files.read_json(self._version_path(table, number))
+        return Version(
+            table,
+            number,
+            StructType.fromJson(record["schema"]),
+            Layout(**record["layout"]),
+            [self.path(table, p) if p.startswith(f"{_WRITE}=") else p for p in record["paths"]],
+            {kept.source: kept for kept in map(Receipt._make, record["receipts"])},
+        )
+
+    def versions_around(self, table: str, receipt: Receipt) -> tuple[Version, Version]:
+        """A table just before and just after its last change from the receipt's source."""
+        number = self.require(table).receipts[receipt.source].version
+        return self.version_at(table, number - 1), self.version_at(table, number)
+
     def require(self, table: str) -> Version:
         """As `version`, for a table that must exist."""
         version = self.version(table)
@@ -92,36 +126,31 @@ class Warehouse:
             raise MissingTableError(f"Table {table} does not exist under {self.root}")
         return version
 
-    def read(self, table: str) -> DataFrame:
-        """The table as it is now. Later changes do not show in the DataFrame."""
-        return self.scan(self.require(table)).drop(FILE)
+    def read(self, table: str | Version, paths: Collection[str] | None = None) -> DataFrame:
+        """A table as it is now, or one version of it. Later changes do not show in the DataFrame.
 
-    def scan(self, version: Version, files: Collection[str] | None = None) -> DataFrame:
-        """A version's rows, or those in some of its files, with each row's file in `FILE`."""
-        paths = version.files if files is None else files
-        if not paths:
-            return empty_frame(self.spark, version.schema).withColumn(FILE, F.lit(""))
-        rows = self.spark.read.schema(version.schema).parquet(*map(literal_path, paths))
-        return rows.withColumn(FILE, F.col("_metadata.file_path"))
+        With `paths`, only those of its files or folders are read.
+        """
+        version = self.require(table) if isinstance(table, str) else table
+        return self._scan(version, version.paths if paths is None else paths).drop(FILE)
 
-    def create(self, table: str, schema: StructType, cluster_by: Sequence[str] = ()) -> None:
-        """Create an empty table unless there is one."""
-        if not self.exists(table):
-            self.commit(Version(table, schema=schema, cluster_by=cluster_by))
+    def read_with_files(self, version: Version) -> DataFrame:
+        """A version's rows, each with the URI of its file in `FILE`."""
+        return self._scan(version, version.paths)
 
-    def attach(self, table: str, schema: StructType, files: Sequence[str]) -> None:
-        """Start a table from Parquet files that lie elsewhere, without copying them."""
-        self.commit(Version(table, schema=schema, files=files))
+    def create(self, table: str, schema: StructType, paths: Sequence[str] = ()) -> None:
+        """Create a table unless there is one.
+
+        It is empty, or starts from Parquet at `paths`, which is not copied and must not change.
+        """
+        if not self.exists(table):
+            self.commit(Version(table, schema=schema, paths=list(map(self.files.qualified, paths))))
 
     def publish(
-        self,
-        table: str,
-        rows: DataFrame,
-        cluster_by: Sequence[str] = (),
-        receipt: Receipt | None = None,
+        self, table: str, rows: DataFrame, layout: Layout = Layout(), receipt: Receipt | None = None
     ) -> None:
         """Create the table, or replace all of its rows."""
-        base = replace(self.version(table), schema=rows.schema, cluster_by=cluster_by, files=())
+        base = replace(self.version(table), schema=rows.schema, layout=layout, paths=())
         self.change(base, rows, receipt=receipt)
 
     def append(self, table: str, rows: DataFrame, receipt: Receipt | None = None) -> None:
@@ -134,42 +163,71 @@ class Warehouse:
         without: Collection[str] = (),
         receipt: Receipt | None = None,
     ) -> None:
-        """Publish `base` with `rows` added and the files in `without` left out.
+        """Publish `base` with `rows` added and the files or folders in `without` left out.
 
-        Does nothing if `base` holds the receipt.
+        Does nothing if `base` has the receipt.
         """
         if base.has(receipt):
             return
-        folder = self.path(base.table, f"{_WRITE_PREFIX}{uuid.uuid4().hex}")
-        rows = rows.select(*base.schema.names)
-        if base.cluster_by:
-            rows = rows.repartitionByRange(*base.cluster_by).sortWithinPartitions(*base.cluster_by)
-        rows.write.parquet(folder)
-        files = [*sorted(set(base.files).difference(without)), *self.files.data_files(folder)]
-        receipts = {**base.receipts, **dict([receipt] if receipt else [])}
-        self.commit(replace(base, files=files, receipts=receipts))
+        folder = self.path(base.table, f"{_WRITE}={uuid.uuid4().hex}")
+        rows = rows.selectExpr(*map(quoted, base.schema.names))
+        if order := [*base.layout.partition_by, *base.layout.cluster_by]:
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        rows.write.parquet(folder, partitionBy=list(base.layout.partition_by) or None)
+        paths = [*self._except(base.paths, set(without)), folder]
+        receipts = dict(base.receipts)
+        if receipt:
+            receipts[receipt.source] = receipt._replace(version=base.number + 1)
+        self.commit(replace(base, paths=paths, receipts=receipts))
 
     def commit(self, draft: Version) -> None:
         """Publish a draft as the version after its number. Fails if that version exists."""
-        version = replace(draft, number=draft.number + 1)
+        version = replace(draft, number=draft.number + 1, schema=draft.schema.toNullable())
         own = self.path(version.table, "")
         record = {
             "schema": version.schema.jsonValue(),
-            "cluster_by": version.cluster_by,
-            "files": [path.removeprefix(own) for path in version.files],
-            "receipts": version.receipts,
+            "layout": version.layout._asdict(),
+            "paths": [path.removeprefix(own) for path in version.paths],
+            "receipts": list(version.receipts.values()),
         }
         self.files.create_json(self._version_path(version.table, version.number), record)
-        self._versions[version.table] = version
+        self._newest[version.table] = version
 
-    def _load(self, table: str, number: int) -> Version:
-        record = self.files.read_json(self._version_path(table, number))
-        files = [
-            self.path(table, path) if path.startswith(_WRITE_PREFIX) else path
-            for path in record["files"]
-        ]
-        schema = StructType.fromJson(record["schema"])
-        return Version(table, number, schema, record["cluster_by"], files, record["receipts"])
+    def unused_folders(self, keep_versions: int = 2) -> list[str]:
+        """The written folders that none of the tables' last versions reads.
+
+        They are only listed. Remove them while no job is writing and no older reader is left.
+        """
+        used, written = set(), []
+        for table in self.tables():
+            for number in range(self.version(table).number, 0, -1)[: max(keep_versions, 1)]:
+                used |= _with_parents(self.version_at(table, number).paths)
+            names = self.files.names(self.path(table))
+            written += [self.path(table, name) for name in names if name.startswith(f"{_WRITE}=")]
+        return [folder for folder in written if folder not in used]
+
+    def _scan(self, version: Version, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, version.schema).selectExpr("*", f"'' AS {FILE}")
+        reader = self.spark.read.schema(version.schema)
+        if version.layout.partition_by:
+            levels = StructType([*version.schema, StructField(_WRITE, StringType())])
+            reader = reader.schema(levels).option("basePath", self.path(version.table))
+        rows = reader.parquet(*map(literal_path, paths))
+        return rows.selectExpr(*map(quoted, version.schema.names), f"_metadata.file_path AS {FILE}")
+
+    def _except(self, paths: Sequence[str], dropped: set[str]) -> Iterator[str]:
+        """A folder that loses some of its files is replaced by the others."""
+        affected = _with_parents(dropped)
+        for path in paths:
+            if path not in affected:
+                yield path
+            elif path not in dropped:
+                yield from (file for file in self.files.data_files(path) if file not in dropped)
 
     def _version_path(self, table: str, number: int) -> str:
         return self.path(table, "_versions", f"{number:08d}.json")
+
+
+def _with_parents(paths: Iterable[str]) -> set[str]:
+    return {path.rsplit("/", up)[0] for path in paths for up in range(path.count("/"))}

@@ -9,7 +9,6 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DateType
 
 from bookmart.functions.parsing import evaluated_once, strict_cast
-from bookmart.functions.predicates import all_of
 from bookmart.schemas import WEATHER_RESPONSES
 from bookmart.sources.files import literal_path
 
@@ -21,6 +20,9 @@ ARCHIVE_NAMES = {
     "windspeed_max": "windspeed_10m_max",
 }
 
+# Spark would write times to the millisecond only.
+JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
 _MEASURE_ARRAYS = ", ".join(f"{name}: array<double>" for name in ARCHIVE_NAMES.values())
 _DAILY_TYPE = f"struct<time: array<string>, {_MEASURE_ARRAYS}>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -32,7 +34,7 @@ def read_responses(reader: DataFrameReader | DataStreamReader, path: str) -> Dat
 
 
 def write_responses(responses: DataFrame, folder: str) -> None:
-    responses.write.options(timestampNTZFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(folder)
+    responses.write.options(**JSON_OPTIONS).json(folder)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -42,37 +44,36 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     dates) and `incomplete` (a measure is missing, not numeric or of another length). Only
     answers that are not `ok` are parsed a second time, to tell these apart.
     """
-    answered = F.col("http_status").eqNullSafe(200)
-    typed = F.when(answered, _parse_object(F.col("body"), _DAILY_TYPE)["daily"])
-    daily = F.col("daily")
-    days = F.array_size(daily["time"])
-    complete = all_of(F.array_size(daily[name]) == days for name in ARCHIVE_NAMES.values())
-
-    untyped = _parse_object(F.col("body"), "variant")
+    answered = F.expr("http_status <=> 200")
+    typed = F.when(answered, _parse_object(_DAILY_TYPE)["daily"])
+    complete = " AND ".join(
+        f"array_size(daily.{name}) = array_size(daily.time)" for name in ARCHIVE_NAMES.values()
+    )
+    untyped = _parse_object("variant")
     dates = F.try_variant_get(untyped["daily"], "$.time", "array<variant>")
     outcome = (
         F.when(~answered, "failed")
-        .when((days > 0) & complete, "ok")
+        .when(F.expr(f"array_size(daily.time) > 0 AND {complete}"), "ok")
         .when(untyped.isNull(), "malformed")
         .when(F.array_size(dates) > 0, "incomplete")
         .otherwise("no_data")
     )
-    parsed = responses.withColumn("daily", evaluated_once(typed))
-    return parsed.withColumns({"outcome": outcome, "daily": F.when(complete, daily)}).drop("body")
+    verdict = {"outcome": outcome, "daily": F.expr(f"if({complete}, daily, NULL)")}
+    return responses.withColumn("daily", evaluated_once(typed)).withColumns(verdict).drop("body")
 
 
 def response_days(parsed: DataFrame) -> DataFrame:
     """One row per usable response and array position. An invalid date is null; its row stays."""
-    arrays = [F.col("daily")[theirs].alias(ours) for ours, theirs in ARCHIVE_NAMES.items()]
-    days = F.posexplode(F.arrays_zip(F.col("daily.time").alias("time"), *arrays))
-    return parsed.select("response_id", "city", "fetched_at", days.alias("place", "day")).select(
+    arrays = ", ".join(f"daily.{name}" for name in ["time", *ARCHIVE_NAMES.values()])
+    days = parsed.selectExpr("*", f"posexplode(arrays_zip({arrays})) AS (place, day)").selectExpr(
         "response_id",
-        (F.col("place") + 1).alias("day_no"),
+        "place + 1 AS day_no",
         "city",
-        strict_cast(F.col("day.time"), DateType()).alias("date"),
-        *[f"day.{name}" for name in ARCHIVE_NAMES],
-        F.col("fetched_at").alias("updated_at"),
+        "day.time AS date",
+        *[f"day.{theirs} AS {ours}" for ours, theirs in ARCHIVE_NAMES.items()],
+        "fetched_at AS updated_at",
     )
+    return days.withColumn("date", strict_cast(F.col("date"), DateType()))
 
 
 def fetch_outcomes(parsed: DataFrame) -> DataFrame:
@@ -92,15 +93,15 @@ def fetch_outcomes(parsed: DataFrame) -> DataFrame:
 
 def write_unusable(parsed: DataFrame, folder: str) -> None:
     """Set aside the calls that gave no data, each with its city and outcome."""
-    write_responses(parsed.where(F.col("outcome") != "ok").drop("daily"), folder)
+    write_responses(parsed.where("outcome != 'ok'").drop("daily"), folder)
 
 
-def _parse_object(body: Column, daily_type: str) -> Column:
+def _parse_object(daily_type: str) -> Column:
     """The body as a struct with `daily`, or null if it is not exactly one JSON object.
 
     Spark ignores whatever follows the first value of a text. Inside an array it cannot.
     """
-    listed = F.concat(F.lit("["), body, F.lit(",{}]"))
+    listed = F.expr("'[' || body || ',{}]'")
     parsed = F.from_json(listed, f"array<struct<daily: {daily_type}>>", _STRICT_JSON)
     return F.transform(F.array(parsed), lambda both: F.when(F.array_size(both) == 2, both[0]))[0]
 

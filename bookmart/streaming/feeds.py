@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from bookmart.scratch import Store, Workspace
+from bookmart.scratch import Store, workspace
 from bookmart.sources.files import literal_path
 from bookmart.sources.warehouse import Receipt, Warehouse
 
 
 class Increment(NamedTuple):
-    """The rows of one increment, its receipt, and storage that lasts until it is done."""
+    """The rows of one increment, its receipt, and storage that lasts until it is done.
+
+    Every read of `rows` runs the stream's own steps again. Store them first if those parse text
+    or keep state. That also takes them out of a stateful stream's session, where Spark may not
+    split hot joins.
+    """
 
     rows: DataFrame
     receipt: Receipt
@@ -50,16 +55,11 @@ class Feed:
         apply: Callable[[Increment], None],
         mode: str = "append",
     ) -> StreamingQuery:
-        """Call `apply` on each increment of a stream that reads this feed.
-
-        The increment is stored first. That runs the stream's own steps once, and brings the rows
-        into the warehouse's session, where Spark may split hot joins; in a stateful stream's
-        session it may not.
-        """
+        """Call `apply` on each increment of a stream that reads this feed."""
 
         def take(rows: DataFrame, number: int) -> None:
-            with Workspace(warehouse.spark) as work:
-                apply(Increment(work.materialize(rows), Receipt(name, number), work.materialize))
+            with workspace(warehouse.spark) as store:
+                apply(Increment(rows, Receipt(f"stream-{name}", number), store))
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(take).trigger(**trigger)
@@ -70,16 +70,13 @@ def write_once(
     warehouse: Warehouse, area: str, receipt: Receipt, write: Callable[[str], None]
 ) -> None:
     """Write an increment's side output to a folder of its own, unless that was done before."""
-    folder = warehouse.path(area, receipt.source, f"{receipt.position:08d}")
+    folder = warehouse.path(area, f"{receipt.source}-{receipt.position:08d}")
     warehouse.files.create_once(folder, write)
 
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until the streams end. If one fails or the wait is interrupted, stop them all."""
+def run_to_end(query: StreamingQuery) -> None:
+    """Wait until a stream ends, and raise its error if it fails. An interruption stops it."""
     try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(timeout=1)]
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

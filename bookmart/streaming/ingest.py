@@ -3,11 +3,12 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField, StructType
 
 from bookmart.functions.predicates import present
-from bookmart.jobs.upsert import revise, upsert
+from bookmart.jobs.rewrite import fold_in
+from bookmart.jobs.upsert import upsert
 from bookmart.operators.history import close_intervals
 from bookmart.operators.joins import matched, unmatched
 from bookmart.operators.latest import latest_per_key
@@ -37,9 +38,10 @@ def land_bookings(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         return delivery.accepted(records).select(delivery.file_name(), *BOOKINGS.names)
 
     def apply(increment: Increment) -> None:
-        rows, receipt, _ = increment
-        write_once(warehouse, "quarantine", receipt, partial(delivery.write_rejects, rows))
-        warehouse.append(LANDING, landed(rows), receipt)
+        records, receipt = increment.store(increment.rows), increment.receipt
+        set_aside = partial(delivery.write_rejects, records)
+        write_once(warehouse, "quarantine/bookings", receipt, set_aside)
+        warehouse.append(LANDING, landed(records), receipt)
 
     warehouse.create(LANDING, landed(checked).schema)
     return feed.start(warehouse, LANDING, checked, apply)
@@ -50,28 +52,22 @@ def upsert_bookings(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
     The raw table does not know which change wrote a row, so Spark's state keeps each id's winning
     change. Equal versions are then settled by `change_id` even if they arrive far apart. Changes
-    without an id or version time are left to `quarantine_changes`.
+    without an id or version time bypass the state and go to the quarantine.
     """
-    changes = feed.parquet(warehouse.spark, BOOKING_CHANGES).select(*BOOKINGS.names, "change_id")
-    usable = changes.where(present("booking_id", "updated_at"))
-    winners = latest_per_key(usable, ["booking_id"], ["updated_at", "change_id"]).drop("change_id")
-
-    def apply(increment: Increment) -> None:
-        upsert(warehouse, "raw_bookings", increment.rows, ["booking_id"], receipt=increment.receipt)
-
-    warehouse.create("raw_bookings", BOOKINGS)
-    return feed.start(warehouse, "raw_bookings", winners, apply, mode="update")
-
-
-def quarantine_changes(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
-    """Set aside the booking changes that `upsert_bookings` cannot place."""
     changes = feed.parquet(warehouse.spark, BOOKING_CHANGES)
+    usable = present("booking_id", "updated_at")
+    winners = latest_per_key(changes.where(usable), ["booking_id"], ["updated_at", "change_id"])
 
     def apply(increment: Increment) -> None:
-        write_once(warehouse, "quarantine", increment.receipt, increment.rows.write.parquet)
+        rows, receipt = increment.store(increment.rows), increment.receipt
+        set_aside = rows.where(~usable).write.parquet
+        write_once(warehouse, "quarantine/booking_changes", receipt, set_aside)
+        batch = rows.where(usable).select(*BOOKINGS.names)
+        upsert(warehouse, "raw_bookings", batch, ["booking_id"], receipt=receipt)
 
-    unusable = changes.where(~present("booking_id", "updated_at"))
-    return feed.start(warehouse, "booking_changes", unusable, apply)
+    warehouse.create("raw_bookings", BOOKINGS)
+    stream = winners.unionByName(changes.where(~usable))
+    return feed.start(warehouse, "raw_bookings", stream, apply, mode="update")
 
 
 def keep_latest_weather(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -79,15 +75,15 @@ def keep_latest_weather(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     keys = ["city", "date"]
     responses = weather.read_responses(feed.reader(warehouse.spark), feed.folder)
 
+    def latest(stored: DataFrame, readings: DataFrame) -> DataFrame:
+        return latest_per_key(stored.unionByName(readings), keys)
+
     def apply(increment: Increment) -> None:
-        parsed, receipt, _ = increment
-        write_once(warehouse, "quarantine", receipt, partial(weather.write_unusable, parsed))
+        parsed, receipt = increment.store(increment.rows), increment.receipt
+        set_aside = partial(weather.write_unusable, parsed)
+        write_once(warehouse, "quarantine/weather", receipt, set_aside)
         readings = weather.response_days(parsed).select(*WEATHER.names).where(present(*keys))
-
-        def rebuild(stored: DataFrame) -> DataFrame:
-            return latest_per_key(stored.unionByName(readings), keys)
-
-        revise(warehouse, LATEST_WEATHER, readings.select(*keys), rebuild, receipt)
+        fold_in(warehouse, LATEST_WEATHER, readings, keys, latest, receipt)
 
     warehouse.create(LATEST_WEATHER, WEATHER)
     return feed.start(warehouse, LATEST_WEATHER, weather.parse_responses(responses), apply)
@@ -99,25 +95,21 @@ def keep_worker_history(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     A version keeps the values of the earliest run that showed it.
     """
     extracts = feed.parquet(warehouse.spark, WORKER_EXTRACTS)
-    versions = extracts.where(present("worker_id", "updated_at")).select(
-        "worker_id",
-        F.col("updated_at").alias("valid_from"),
-        (-F.col("run_no").cast("bigint")).alias("earliness"),
-        *WORKER_ATTRIBUTES,
+    versions = extracts.where(present("worker_id", "updated_at")).selectExpr(
+        "worker_id", "updated_at AS valid_from", "-bigint(run_no) AS earliness", *WORKER_ATTRIBUTES
     )
 
     def apply(increment: Increment) -> None:
-        arrived, receipt, store = increment
-
-        def rebuild(stored: DataFrame) -> DataFrame:
+        def interleave(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             seen = matched(stored, arrived, ["worker_id"]).drop("valid_to").unionByName(arrived)
             distinct = latest_per_key(seen, ["worker_id", "valid_from"], ["earliness"])
-            closed = close_intervals(distinct, "worker_id", store)
+            closed = close_intervals(distinct, "worker_id", increment.store)
             return unmatched(stored, arrived, ["worker_id"]).unionByName(closed)
 
-        revise(warehouse, WORKER_VERSIONS, arrived.select("worker_id"), rebuild, receipt)
+        arriving, receipt, _ = increment
+        fold_in(warehouse, WORKER_VERSIONS, arriving, ["worker_id"], interleave, receipt)
 
-    warehouse.create(WORKER_VERSIONS, versions.withColumn("valid_to", F.lit(None).cast(TIME)).schema)
+    warehouse.create(WORKER_VERSIONS, StructType([*versions.schema, StructField("valid_to", TIME)]))
     return feed.start(warehouse, WORKER_VERSIONS, versions, apply)
 
 

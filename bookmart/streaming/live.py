@@ -4,24 +4,21 @@ Each starts from the raw bookings and keeps a ledger, so a superseded version is
 """
 
 from collections.abc import Callable
-from datetime import datetime, timedelta
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bookmart.functions.predicates import present
 from bookmart.functions.times import timestamp_literal, whole_seconds
-from bookmart.jobs.ledger import Ledger
-from bookmart.jobs.upsert import add_totals, replace_keys
-from bookmart.jobs.watermarks import read_marks, record_marks
-from bookmart.operators.corrections import SIGN
-from bookmart.operators.joins import matched, unmatched
+from bookmart.jobs.ledger import OPENING, Ledger
+from bookmart.jobs.rewrite import add_totals
 from bookmart.plans import totals
 from bookmart.plans.anomalies import anomalous_days
 from bookmart.plans.kpis import ASSIGNMENT_LIMIT_MINUTES
-from bookmart.schemas import BOOKING_CHANGES, WATERMARKS
-from bookmart.scratch import Workspace
+from bookmart.plans.totals import CITY_DAY
+from bookmart.schemas import BOOKING_CHANGES
 from bookmart.sources.warehouse import Receipt, Warehouse
 from bookmart.streaming.feeds import Feed, Increment, write_once
 
@@ -31,16 +28,17 @@ ALERTS = "live_alerts"
 LONG_WAITS = "live_long_waits"
 BREACHES = "live_breaches"
 
-_CLOCK = "booking_changes_received"
+_DEADLINE = f"requested_at + INTERVAL {ASSIGNMENT_LIMIT_MINUTES} MINUTES"
+_WAIT = ("booking_id", "city", "requested_at", "ended_at")
 
 
 def keep_daily_metrics(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep the sums behind the daily city metrics current. Read them with `daily_metrics`."""
 
     def follow(signed: DataFrame, receipt: Receipt) -> None:
-        add_totals(warehouse, DAILY_TOTALS, totals.daily_totals(signed), totals.CITY_DAY, receipt)
+        add_totals(warehouse, DAILY_TOTALS, totals.daily_totals(signed), CITY_DAY, receipt)
 
-    return _start(Ledger(warehouse, DAILY_TOTALS, follow), feed)
+    return _start(Ledger(warehouse, DAILY_TOTALS), feed, follow)
 
 
 def daily_metrics(warehouse: Warehouse) -> DataFrame:
@@ -50,26 +48,19 @@ def daily_metrics(warehouse: Warehouse) -> DataFrame:
 def keep_anomaly_alerts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep the anomalous city-days current, and write raised and withdrawn alerts to the outbox.
 
-    A late change also moves the baselines of later days, so its city is scored again.
+    A late change also moves the baselines of later days, so the daily counts are scored anew.
     """
 
     def follow(signed: DataFrame, receipt: Receipt) -> None:
-        if warehouse.version(ALERTS).has(receipt):
-            return
-        with Workspace(warehouse.spark) as work:
-            added = totals.daily_totals(signed).select(*totals.CITY_DAY, "bookings_total")
-            moves = present(*totals.CITY_DAY) & (F.col("bookings_total") != 0)
-            added = work.materialize(added.where(moves))
-            add_totals(warehouse, ALERT_COUNTS, added, totals.CITY_DAY, receipt)
+        added = totals.daily_counts(signed).where(present(*CITY_DAY))
+        add_totals(warehouse, ALERT_COUNTS, added, CITY_DAY, receipt)
+        alerts = anomalous_days(warehouse.read(ALERT_COUNTS))
+        warehouse.create(ALERTS, alerts.schema)
+        warehouse.publish(ALERTS, alerts, receipt=receipt)
+        before, after = map(warehouse.read, warehouse.versions_around(ALERTS, receipt))
+        write_once(warehouse, f"outbox/{ALERTS}", receipt, _alert_news(before, after).write.json)
 
-            days = matched(warehouse.read(ALERT_COUNTS), added, ["city"])
-            alerts = work.materialize(anomalous_days(days))
-            warehouse.create(ALERTS, alerts.schema)
-            news = _alert_news(matched(warehouse.read(ALERTS), added, ["city"]), alerts)
-            write_once(warehouse, "outbox", receipt, news.write.json)
-            replace_keys(warehouse, ALERTS, added.select("city"), alerts, receipt)
-
-    return _start(Ledger(warehouse, ALERTS, follow), feed)
+    return _start(Ledger(warehouse, ALERTS), feed, follow)
 
 
 def keep_assignment_breaches(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -77,67 +68,59 @@ def keep_assignment_breaches(warehouse: Warehouse, feed: Feed) -> StreamingQuery
 
     A booking can breach without any further change, just by the clock, which is the latest
     `received_at`. So the waits that are too long or still open are kept, and judged anew after
-    each increment.
+    each increment. The clock is stored with the breaches, as the note of their receipt.
     """
+    ledger = Ledger(warehouse, BREACHES)
 
-    def follow(signed: DataFrame, receipt: Receipt) -> None:
-        waits = _long_or_open_waits(signed.where(F.col(SIGN) > 0))
-        warehouse.create(LONG_WAITS, waits.schema)
-        superseded = _long_or_open_waits(signed.where(F.col(SIGN) < 0))
-        replace_keys(warehouse, LONG_WAITS, superseded.select("booking_id"), waits, receipt)
-
-    def judge(receipt: Receipt) -> None:
-        clock = read_marks(warehouse, [_CLOCK])[_CLOCK]
+    def follow(signed: DataFrame, receipt: Receipt, clock: datetime | None) -> None:
+        add_totals(warehouse, LONG_WAITS, _long_or_open_waits(signed), _WAIT, receipt)
         warehouse.publish(BREACHES, _breaches(warehouse.read(LONG_WAITS), clock), receipt=receipt)
 
-    def advance(increment: Increment) -> None:
-        received = increment.rows.agg(F.lit(_CLOCK), F.max("received_at"))
-        record_marks(warehouse, received.toDF(*WATERMARKS.names))
-        judge(increment.receipt)
+    def apply(increment: Increment) -> None:
+        changes, receipt, _ = increment
+        earlier = F.lit(warehouse.version(BREACHES).note(receipt.source)).cast("timestamp_ntz")
+        clock = changes.select(F.greatest(F.max("received_at"), earlier)).first()[0]
+        stamped = receipt._replace(note=clock.isoformat() if clock else None)
+        follow(ledger.post(changes, receipt), stamped, clock)
 
-    ledger = Ledger(warehouse, BREACHES, follow)
-    if not warehouse.exists(BREACHES):
-        ledger.open()
-        warehouse.publish(BREACHES, _breaches(warehouse.read(LONG_WAITS), clock=None))
-    return _start(ledger, feed, afterwards=advance)
+    follow(ledger.opening(), OPENING, clock=None)
+    return feed.start(warehouse, BREACHES, feed.parquet(warehouse.spark, BOOKING_CHANGES), apply)
 
 
 def _start(
-    ledger: Ledger, feed: Feed, afterwards: Callable[[Increment], None] | None = None
+    ledger: Ledger, feed: Feed, follow: Callable[[DataFrame, Receipt], None]
 ) -> StreamingQuery:
+    """`follow` gets signed bookings, and must store each of its changes with the receipt."""
+
     def apply(increment: Increment) -> None:
-        ledger.post(*increment)
-        if afterwards:
-            afterwards(increment)
+        follow(ledger.post(increment.rows, increment.receipt), increment.receipt)
 
-    ledger.open()
+    follow(ledger.opening(), OPENING)
     changes = feed.parquet(ledger.warehouse.spark, BOOKING_CHANGES)
-    return feed.start(ledger.warehouse, ledger.name, changes, apply)
+    return feed.start(ledger.warehouse, ledger.follower, changes, apply)
 
 
 def _alert_news(before: DataFrame, after: DataFrame) -> DataFrame:
-    raised = unmatched(after, before, totals.CITY_DAY).withColumn("event", F.lit("raised"))
-    withdrawn = unmatched(before, after, totals.CITY_DAY).withColumn("event", F.lit("withdrawn"))
+    raised = after.join(before, list(CITY_DAY), "anti").selectExpr("'raised' AS event", "*")
+    withdrawn = before.join(after, list(CITY_DAY), "anti").selectExpr("'withdrawn' AS event", "*")
     return raised.unionByName(withdrawn)
 
 
-def _long_or_open_waits(bookings: DataFrame) -> DataFrame:
-    ended = F.least("assigned_at", "completed_at", "canceled_at")
-    waits = bookings.where(present("requested_at") & (ended.isNull() | (ended > _deadline())))
-    return waits.select("booking_id", "city", "requested_at", ended.alias("ended_at"))
+def _long_or_open_waits(signed: DataFrame) -> DataFrame:
+    return (
+        signed.selectExpr("*", "least(assigned_at, completed_at, canceled_at) AS ended_at")
+        .where(f"requested_at IS NOT NULL AND (ended_at IS NULL OR ended_at > {_DEADLINE})")
+        .selectExpr(*_WAIT, "bigint(sign) AS bookings")
+    )
 
 
 def _breaches(waits: DataFrame, clock: datetime | None) -> DataFrame:
-    until = F.coalesce("ended_at", timestamp_literal(clock))
-    return waits.where(until > _deadline()).select(
+    timed = waits.withColumn("waited_until", F.coalesce("ended_at", timestamp_literal(clock)))
+    return timed.where(f"waited_until > {_DEADLINE}").select(
         "booking_id",
         "city",
         "requested_at",
-        _deadline().alias("deadline_at"),
-        F.col("ended_at").isNull().alias("is_waiting"),
-        whole_seconds(F.col("requested_at"), until).alias("waited_seconds"),
+        F.expr(f"{_DEADLINE} AS deadline_at"),
+        F.expr("ended_at IS NULL AS is_waiting"),
+        whole_seconds("requested_at", "waited_until").alias("waited_seconds"),
     )
-
-
-def _deadline() -> Column:
-    return F.col("requested_at") + F.lit(timedelta(minutes=ASSIGNMENT_LIMIT_MINUTES))

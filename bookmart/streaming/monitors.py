@@ -1,8 +1,6 @@
 """Streams that watch the feed of booking changes itself: its activity and its faults."""
 
 from datetime import timedelta
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookmart.functions.predicates import present
 from bookmart.functions.times import hour_start
-from bookmart.jobs.upsert import add_totals
-from bookmart.operators.joins import sieve
+from bookmart.jobs.rewrite import add_totals
+from bookmart.operators.joins import prefilter
 from bookmart.plans import staging
 from bookmart.plans.quality import with_unknown_flag
 from bookmart.schemas import BOOKING_CHANGES
@@ -33,18 +31,18 @@ def count_hourly_activity(
 ) -> StreamingQuery:
     """Count updates per city and hour, without redeliveries and those over three days late.
 
-    Spark's state lets each update through once, and each booking once per city and hour. What
-    gets through is added to the stored counts. If no file arrives more than `max_disorder` after
-    one that was received later, say so, and older state is dropped. Otherwise all of it is kept.
+    Every change is a sighting of its version and, with a null version, of its booking. Spark's
+    state lets each sighting through once per city and hour, and what gets through is added to the
+    stored counts. If no file arrives more than `max_disorder` after one that was received later,
+    say so, and older state is dropped. Otherwise all of it is kept.
     """
     changes = feed.parquet(warehouse.spark, BOOKING_CHANGES)
     in_time = F.col("received_at") <= F.col("updated_at") + F.lit(MAX_LATENESS)
-    update = F.struct("updated_at", F.lower("status").alias("status"))
     sightings = changes.where(present("booking_id") & in_time).select(
-        hour_start(F.col("updated_at")).alias("window_start"),
+        hour_start("updated_at").alias("window_start"),
         "city",
         F.trim("booking_id").alias("booking_id"),
-        F.explode(F.array(update, F.lit(None))).alias("update"),
+        F.expr("explode(array(struct(updated_at, lower(status) AS status), NULL)) AS version"),
     )
     if max_disorder is not None:
         horizon = MAX_LATENESS + max_disorder + 2 * _HOUR
@@ -54,10 +52,10 @@ def count_hourly_activity(
     def counts(new: DataFrame) -> DataFrame:
         hours = new.withColumn("window_end", F.col("window_start") + F.lit(_HOUR))
         return hours.groupBy(*_CITY_HOUR).agg(
-            F.count("update").alias("update_count"),
-            F.count_if(F.col("update.status") == "completed").alias("completed_updates"),
-            F.count_if(F.col("update.status") == "canceled").alias("canceled_updates"),
-            F.count_if(~present("update")).alias("booking_count"),
+            F.expr("count(version) AS update_count"),
+            F.expr("count_if(version.status = 'completed') AS completed_updates"),
+            F.expr("count_if(version.status = 'canceled') AS canceled_updates"),
+            F.expr("count_if(version IS NULL) AS booking_count"),
         )
 
     def apply(increment: Increment) -> None:
@@ -76,8 +74,8 @@ def count_feed_failures(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         return _failure_counts(changes, customers, workers)
 
     def apply(increment: Increment) -> None:
-        rows, receipt, store = increment
-        add_totals(warehouse, FEED_FAILURES, store(counts(rows)), ["batch_no"], receipt)
+        rows, receipt, _ = increment
+        add_totals(warehouse, FEED_FAILURES, counts(rows), ["batch_no"], receipt)
 
     warehouse.create(FEED_FAILURES, counts(empty_frame(warehouse.spark, BOOKING_CHANGES)).schema)
     changes = feed.parquet(warehouse.spark, BOOKING_CHANGES)
@@ -87,18 +85,20 @@ def count_feed_failures(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
 def _failure_counts(changes: DataFrame, customers: DataFrame, workers: DataFrame) -> DataFrame:
     failures = {
-        "null_booking_ids": ~present("booking_id"),
-        "null_updated_at": ~present("updated_at"),
-        "null_requested_at": ~present("requested_at"),
+        "null_booking_ids": "booking_id IS NULL",
+        "null_updated_at": "updated_at IS NULL",
+        "null_requested_at": "requested_at IS NULL",
+        "unknown_customers": "unknown_customer_id",
+        "unknown_workers": "unknown_worker_id",
     }
     flagged = changes
-    for role, raw in {"customer": customers, "worker": workers}.items():
-        column, flag = f"{role}_id", f"unknown_{role}s"
-        known = sieve(staging.known_ids(raw, column), staging.known_ids(changes, column), [column])
-        flagged = with_unknown_flag(flagged.withColumn(column, F.trim(column)), known, column, flag)
-        failures[flag] = F.col(flag)
+    for column, raw in {"customer_id": customers, "worker_id": workers}.items():
+        ids, wanted = staging.known_ids(raw, column), staging.known_ids(changes, column)
+        cleaned = flagged.withColumn(column, F.trim(column))
+        known = prefilter(ids, wanted, [column])
+        flagged = with_unknown_flag(cleaned, known, column, f"unknown_{column}")
     return flagged.groupBy("batch_no").agg(
-        F.count("*").alias("change_count"),
-        *[F.count_if(fails).alias(name) for name, fails in failures.items()],
-        F.count_if(reduce(or_, failures.values())).alias("failing_changes"),
+        F.expr("count(*) AS change_count"),
+        *[F.expr(f"count_if({fails}) AS {name}") for name, fails in failures.items()],
+        F.expr(f"count_if({' OR '.join(failures.values())}) AS failing_changes"),
     )
