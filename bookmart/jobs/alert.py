@@ -26,6 +26,7 @@ def send_alert(
     else:
         messages = alerts.alert_message(anomalies, run_date, lookback_days)
     messages = materialize(messages)
-    in_order = messages.orderBy("page") if "page" in messages.columns else messages
-    warehouse.files.create_edition(outbox, in_order.select("payload").write.text)
+    if "page" in messages.columns:
+        messages = messages.orderBy("page")
+    warehouse.files.create_edition(outbox, messages.select("payload").write.text)
     return messages

@@ -61,8 +61,8 @@ def load_increment(
     """
     table = raw_table(source)
     stored = read_marks(warehouse, [source])[source]
-    ticks = warehouse.require(table).receipts.get(_RECEIPT)
-    merged = None if ticks is None else datetime.min + ticks * _TICK
+    last_merge = warehouse.require(table).receipts.get(_RECEIPT)
+    merged = datetime.min + last_merge.position * _TICK if last_merge else None
     mark = max(filter(None, [stored, merged]), default=None)
 
     fresh = _after(changes, mark)

@@ -2,6 +2,7 @@
 
 from pyspark.ml.util import MLReadable, MLWritable
 
+from bookmart.sources.files import literal_path
 from bookmart.sources.warehouse import Warehouse
 
 
@@ -10,4 +11,4 @@ def save_model(warehouse: Warehouse, name: str, model: MLWritable) -> None:
 
 
 def load_model[M: MLReadable](warehouse: Warehouse, name: str, kind: type[M]) -> M:
-    return kind.load(warehouse.files.newest_edition(warehouse.path("models", name)))
+    return kind.load(literal_path(warehouse.files.newest_edition(warehouse.path("models", name))))

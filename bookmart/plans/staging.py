@@ -53,12 +53,17 @@ def known_ids(raw: DataFrame, column: str, *unchanged: str) -> DataFrame:
 def _clean(
     raw: DataFrame, schema: StructType, trim: Sequence[str] = (), lower: Sequence[str] = ()
 ) -> DataFrame:
+    types = dict(raw.dtypes)
+
     def cleaned(field: StructField) -> str:
-        value = f"CAST({field.name} AS {field.dataType.simpleString()})"
+        value, kind = field.name, field.dataType.simpleString()
+        if types.get(field.name) != kind:
+            value = f"CAST({value} AS {kind})"
         if field.name in trim:
             value = f"trim({value})"
         if field.name in lower:
             value = f"lower({value})"
-        return f"{value} AS {field.name}"
+        # A needless alias would keep Spark from sharing one shuffle between two reads of a model.
+        return value if value == field.name else f"{value} AS {field.name}"
 
     return raw.selectExpr(*map(cleaned, schema))

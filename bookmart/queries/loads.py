@@ -59,10 +59,8 @@ def csv_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
 
     def of_source(source: str) -> DataFrame:
-        lines = data.table(f"{source}_csv")
-        bad = delivery.rejected(delivery.check_lines(lines, RAW_TABLES[raw_table(source)]))
-        name = F.lit(source).alias("source_name")
-        return bad.select(name, *lines.columns, "reason", "bad_column")
+        lines, schema = data.table(f"{source}_csv"), RAW_TABLES[raw_table(source)]
+        return delivery.rejected_lines(lines, schema).selectExpr(f"'{source}' AS source_name", "*")
 
     rejects = union_all(map(of_source, load.CSV_SOURCES))
     quarantine = f"{scratch_folder(spark)}/quarantine"

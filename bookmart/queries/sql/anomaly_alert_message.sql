@@ -4,6 +4,7 @@ SELECT count(*) AS anomaly_count,
        json_object('text', message)::VARCHAR AS payload
 FROM (
     SELECT alert_rank, printf('- %s | %s | bookings=%d | z=%.2f', date::VARCHAR,
-                              coalesce(city, 'None'), bookings_total, zscore) AS line
+                              coalesce(city, 'None'), bookings_total,
+                              round_even(round(zscore * 100, 8), 0) / 100) AS line
     FROM recent_alerts
 )

@@ -1,7 +1,8 @@
 """The CSV format in which customers, workers and bookings are delivered and exported.
 
 Each file has a header and then one record per line, with the table's columns in order. Double
-quotes may enclose a field and are doubled inside. An empty field or `NA` is null.
+quotes may enclose a field and are doubled inside. An empty field or `NA` is null. In a file, lines
+of white space alone are skipped like empty ones.
 
 Records are read as text and then checked. A checked record has the table's typed columns, and
 `reason`, `bad_column` and `line_text`, which say what is wrong with it if it is rejected.
@@ -52,10 +53,13 @@ def logged_records(lines: DataFrame) -> DataFrame:
     return lines.where("line_no > 1 AND line_text != ''")
 
 
-def check_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The checked records of a logged delivery."""
-    fields = evaluated_once(F.from_csv("line_text", _as_text(schema).toDDL(), _READING))
-    return _check(logged_records(lines).withColumn(_FIELDS, fields), schema).drop(_FIELDS)
+def rejected_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The lines of a logged delivery that a load would reject, with `reason` and `bad_column`."""
+    # `from_csv` takes U+FFFF for the end of the line. Any other letter leads to the same verdict.
+    text = F.replace("line_text", F.lit("\uffff"), F.lit("?"))
+    fields = evaluated_once(F.from_csv(text, _as_text(schema).toDDL(), _READING))
+    checked = _check(logged_records(lines).withColumn(_FIELDS, fields), schema)
+    return rejected(checked).select(*lines.columns, "reason", "bad_column")
 
 
 def accepted(checked: DataFrame) -> DataFrame:

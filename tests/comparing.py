@@ -6,7 +6,6 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
 
 from bookmart.queries.definitions import sql_definition
 
@@ -23,10 +22,6 @@ def defined_rows(data_dir: str, query: str) -> pa.Table:
     return run_sql(data_dir, sql_definition(query))
 
 
-def assert_as_defined(result: DataFrame, data_dir: str, query: str) -> None:
-    assert_same_rows(result.toArrow(), defined_rows(data_dir, query))
-
-
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     """Equal names, types and rows in any order. Doubles may differ in their last digits."""
     assert _columns(actual) == _columns(expected)
