@@ -75,4 +75,5 @@ def compact(warehouse: Warehouse, table: str) -> None:
     """Write a table again as files of even size, after many small changes."""
     base = warehouse.require(table)
     rows = warehouse.read(base)
-    warehouse.change(base, rows if any(base.layout) else rows.hint("rebalance"), base.paths)
+    rows = base.layout.arrange(rows) if any(base.layout) else rows.hint("rebalance")
+    warehouse.change(base, rows, base.paths)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from bookmart.functions.names import quoted
 from bookmart.operators import merge
-from bookmart.operators.merge import UPDATED_PLACES, UPDATED_ROWS
+from bookmart.operators.merge import IS_UPDATED, UPDATED_PLACES, UPDATED_ROWS
 from bookmart.scratch import workspace
 from bookmart.sources.files import from_uri
-from bookmart.sources.warehouse import FILE, Receipt, Warehouse
+from bookmart.sources.warehouse import FILE, Layout, Receipt, Warehouse
 
 # Updates that measure at most this much in memory are broadcast, which spares the table a shuffle.
 BROADCAST_BYTES = 128 * 2**20
@@ -100,19 +100,38 @@ def _apply(
     with workspace(warehouse.spark) as store:
         effective = store(changes.against(warehouse.read_with_files(base), FILE))
         effect = _measure(effective)
-        rows = effective.where(f"{UPDATED_ROWS} IS NULL")
-        touched = warehouse.read(base, effect.files)
-        if effect.files:
-            updates = effective.where(f"{UPDATED_ROWS} > 0")
-            if effect.update_bytes <= BROADCAST_BYTES:
-                updates = F.broadcast(updates)
-            touched = changes.update(touched, updates)
         if any(effect.counts):
-            rows = touched.unionByName(rows, allowMissingColumns=True)
+            touched = warehouse.read(base, effect.files)
+            rows = _merged(touched, changes, effective, effect, base.layout)
             warehouse.change(base, rows, without=effect.files, receipt=receipt)
     return effect.counts
 
 
+def _merged(
+    touched: DataFrame,
+    changes: merge.Changes,
+    effective: DataFrame,
+    effect: _Effect,
+    layout: Layout,
+) -> DataFrame:
+    """What takes the place of the touched files."""
+
+    def with_inserts(rows: DataFrame) -> DataFrame:
+        inserts = effective.where(f"{UPDATED_ROWS} IS NULL").drop(UPDATED_ROWS, UPDATED_PLACES)
+        return layout.arrange(rows.unionByName(inserts, allowMissingColumns=True))
+
+    updates = effective.where(f"{UPDATED_ROWS} > 0")
+    if not effect.files:
+        return with_inserts(touched)
+    if effect.update_bytes > BROADCAST_BYTES:
+        return with_inserts(changes.update(touched, updates))
+    rows = changes.update(touched, F.broadcast(updates))
+    if not any(layout):
+        return with_inserts(rows)
+    # Without a shuffle the unchanged rows are still in order. Only the others need arranging.
+    return rows.where(f"NOT {IS_UPDATED}").unionByName(with_inserts(rows.where(IS_UPDATED)))
+
+
 def _measure(effective: DataFrame) -> _Effect:
     """Collects one row per file with an update, and one for all inserts."""
     widths = [

@@ -25,6 +25,8 @@ from bookmart.operators.timeline import Timeline, highest, total
 # The columns that `Changes.against` adds. Both are null in rows that are to be inserted.
 UPDATED_ROWS = "_updated_rows"
 UPDATED_PLACES = "_updated_places"
+# The column that `Changes.update` adds.
+IS_UPDATED = "_is_updated"
 
 
 @dataclass(frozen=True)
@@ -62,16 +64,18 @@ class Changes:
         return lookup(self.offers, matches, self.keys).where(effective).drop("_updates", "_inserts")
 
     def update(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """The stored rows after they take those of the `updates`, one per key, that pass."""
+        """The stored rows after `updates`, one per key. `IS_UPDATED` says which took theirs."""
         rank, values = _rank(self.version), list(map(quoted, self._values()))
         offered = updates.selectExpr(
             *map(quoted, self.keys), f"{rank} AS _offered", f"struct({', '.join(values)}) AS _new"
         )
         merged = [
-            f"if(_offered >= {rank}, _new.{name}, {name}) AS {name}" if name in values else name
+            f"if({IS_UPDATED}, _new.{name}, {name}) AS {name}" if name in values else name
             for name in map(quoted, stored.columns)
         ]
-        return lookup(stored, offered, self.keys).selectExpr(*merged)
+        takes = f"coalesce(_offered >= {rank}, false) AS {IS_UPDATED}"
+        paired = lookup(stored, offered, self.keys).selectExpr("*", takes)
+        return paired.selectExpr(*merged, IS_UPDATED)
 
     def _values(self) -> list[str]:
         return [n for n in self.offers.columns if n not in (*self.keys, "_updates", "_inserts")]

@@ -53,6 +53,10 @@ class Layout(NamedTuple):
     partition_by: Sequence[str] = ()
     cluster_by: Sequence[str] = ()
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        order = [*self.partition_by, *self.cluster_by]
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
+
 
 @dataclass(frozen=True)
 class Version:
@@ -151,10 +155,11 @@ class Warehouse:
     ) -> None:
         """Create the table, or replace all of its rows."""
         base = replace(self.version(table), schema=rows.schema, layout=layout, paths=())
-        self.change(base, rows, receipt=receipt)
+        self.change(base, layout.arrange(rows), receipt=receipt)
 
     def append(self, table: str, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        self.change(self.require(table), rows, receipt=receipt)
+        base = self.require(table)
+        self.change(base, base.layout.arrange(rows), receipt=receipt)
 
     def change(
         self,
@@ -165,14 +170,12 @@ class Warehouse:
     ) -> None:
         """Publish `base` with `rows` added and the files or folders in `without` left out.
 
-        Does nothing if `base` has the receipt.
+        The rows are written as they are arranged. Does nothing if `base` has the receipt.
         """
         if base.has(receipt):
             return
         folder = self.path(base.table, f"{_WRITE}={uuid.uuid4().hex}")
         rows = rows.selectExpr(*map(quoted, base.schema.names))
-        if order := [*base.layout.partition_by, *base.layout.cluster_by]:
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         rows.write.parquet(folder, partitionBy=list(base.layout.partition_by) or None)
         paths = [*self._except(base.paths, set(without)), folder]
         receipts = dict(base.receipts)
