@@ -5,29 +5,36 @@ table is missing, 2 if the job failed, and 3 if it ran but found failing tests o
 """
 
 import logging
+import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 from enum import IntEnum
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookmart.jobs import build, elt, load, watermarks
-from bookmart.jobs.alert import send_alert
+from bookmart.jobs import build, elt, fetch, load, predict, watermarks
+from bookmart.jobs.alert import post_payload, write_alert
 from bookmart.jobs.data_tests import Outcome, all_passed, run_data_tests
 from bookmart.jobs.export import export_csv
 from bookmart.jobs.generate import Sizes, generate_delivery
 from bookmart.jobs.rewrite import compact
 from bookmart.jobs.snapshot import snapshot_workers
 from bookmart.plans import alerts, quality
+from bookmart.plans.registry import BUILDABLE, MODELS, REPORTS
+from bookmart.plans.weather import archive_requests
 from bookmart.queries.catalog import all_queries
-from bookmart.schemas import RAW_TABLES
+from bookmart.schemas import RAW_TABLES, SERVICE_CITIES
 from bookmart.session import build_session
 from bookmart.sources import synthetic
 from bookmart.sources.warehouse import MissingTableError, Warehouse
 from bookmart.streaming import ingest, live, monitors
 from bookmart.streaming.feeds import Feed, run_to_end
 
+# The address of a webhook is a secret, so it does not go on the command line.
+WEBHOOK_VARIABLE = "BOOKMART_WEBHOOK_URL"
+
 STREAMS = {
     "csv-landing": ingest.land_bookings,
     "bookings": ingest.upsert_bookings,
@@ -57,7 +64,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         warehouse = Warehouse(spark or build_session(args.master), args.warehouse)
         return args.command(warehouse, args) or Exit.OK
-    except (load.MissingInputError, load.NoWeatherError, MissingTableError) as error:
+    except (FileNotFoundError, load.NoWeatherError, MissingTableError) as error:
         log.error("%s", error)
         return Exit.MISSING_INPUT
     except Exception:
@@ -71,6 +78,15 @@ def _generate(warehouse: Warehouse, args: Namespace) -> None:
     generate_delivery(warehouse.spark, args.delivery, args.now, sizes, args.seed)
 
 
+def _fetch_weather(warehouse: Warehouse, args: Namespace) -> None:
+    """Call the weather archive for each served city, and add the answers to a delivery."""
+    cities = warehouse.spark.read.csv(args.cities, SERVICE_CITIES, header=True, mode="FAILFAST")
+    stored = warehouse.read("raw_weather") if args.only_gaps else None
+    requests = archive_requests(cities, args.now.date(), stored)
+    folder = load.weather_path(args.delivery)
+    fetch.fetch_weather(requests, args.url, folder, args.now, args.connections)
+
+
 def _run(warehouse: Warehouse, args: Namespace) -> Exit:
     """Load a delivery, record worker history, build the models and test them."""
     result = elt.run_elt(warehouse, args.delivery, args.retry_seconds)
@@ -94,8 +110,23 @@ def _snapshot(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def _build(warehouse: Warehouse, args: Namespace) -> None:
-    """Build the named models, or all of them."""
-    build.build_models(warehouse, args.models or list(build.MODELS))
+    """Build the named models and reports, or else all staging views and marts."""
+    build.build_models(warehouse, args.models or MODELS)
+
+
+def _reports(warehouse: Warehouse, args: Namespace) -> None:
+    """Build all report tables from the stored marts."""
+    build.build_models(warehouse, REPORTS)
+
+
+def _train(warehouse: Warehouse, args: Namespace) -> None:
+    """Learn the risk of cancellation and the length of a job, and save both models."""
+    predict.train_models(warehouse)
+
+
+def _score(warehouse: Warehouse, args: Namespace) -> None:
+    """Score the pending bookings with the saved models."""
+    predict.score_open_bookings(warehouse)
 
 
 def _test(warehouse: Warehouse, args: Namespace) -> Exit:
@@ -113,11 +144,13 @@ def _freshness(warehouse: Warehouse, args: Namespace) -> Exit:
 
 
 def _alert(warehouse: Warehouse, args: Namespace) -> None:
-    """Print the recent anomalies and leave them as a chat payload in the outbox."""
+    """Print the recent anomalies, keep them in the outbox, and post them if a webhook is set."""
     outbox = args.outbox or warehouse.path("outbox", "alerts")
-    sent = send_alert(warehouse, outbox, args.date, args.lookback_days, args.lines_per_page)
-    for page in sent.select("message").toLocalIterator():
+    pages = write_alert(warehouse, outbox, args.date, args.lookback_days, args.lines_per_page)
+    for page in pages.toLocalIterator():
         print(page.message)
+        if webhook := os.environ.get(WEBHOOK_VARIABLE):
+            post_payload(webhook, page.payload)
 
 
 def _advance_marks(warehouse: Warehouse, args: Namespace) -> None:
@@ -127,7 +160,10 @@ def _advance_marks(warehouse: Warehouse, args: Namespace) -> None:
 
 def _stream(warehouse: Warehouse, args: Namespace) -> None:
     """Keep a table current from the files that arrive in a folder."""
-    run_to_end(STREAMS[args.job](warehouse, Feed(args.folder, args.files_per_increment, args.every)))
+    start = STREAMS[args.job]
+    if start is monitors.count_hourly_activity:
+        start = partial(start, max_disorder=args.max_disorder_hours)
+    run_to_end(start(warehouse, Feed(args.folder, args.files_per_increment, args.every)))
 
 
 def _export(warehouse: Warehouse, args: Namespace) -> None:
@@ -202,6 +238,13 @@ def _parser() -> ArgumentParser:
     option("--seed", type=int, default=synthetic.SEED)
     option("--now", type=datetime.fromisoformat, default=now, help="when the data ends")
 
+    option = command(_fetch_weather, "delivery")
+    option("--url", required=True, help="the address of the archive, without parameters")
+    option("--cities", required=True, help=f"a CSV file of {', '.join(SERVICE_CITIES.names)}")
+    option("--only-gaps", action="store_true", help="leave out dates that are stored already")
+    option("--connections", type=int, default=fetch.CONNECTIONS)
+    option("--now", type=datetime.fromisoformat, default=now, help="the time of the fetch")
+
     option = command(_run, "delivery")
     option("--retry-seconds", type=float, default=elt.LOAD_RETRY_SECONDS)
 
@@ -210,7 +253,10 @@ def _parser() -> ArgumentParser:
 
     command(_load_weather, "delivery")
     command(_snapshot)
-    command(_build)("models", nargs="*", metavar="model", help=", ".join(build.MODELS))
+    command(_build)("models", nargs="*", metavar="model", help=", ".join(BUILDABLE))
+    command(_reports)
+    command(_train)
+    command(_score)
     command(_test)
 
     option = command(_freshness)
@@ -231,6 +277,7 @@ def _parser() -> ArgumentParser:
     option("folder")
     option("--every", help='keep running and look for files this often, such as "5 minutes"')
     option("--files-per-increment", type=int)
+    option("--max-disorder-hours", type=_hours, help="lets hourly-activity drop its old state")
 
     command(_export, "table", "folder")
 

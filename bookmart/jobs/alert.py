@@ -1,6 +1,7 @@
-"""The anomaly alert. It leaves its payload in an outbox folder, from which a sender posts it."""
+"""The anomaly alert. Its payload is kept in an outbox folder, and can be posted to a chat."""
 
 from datetime import date
+from urllib.request import Request, urlopen
 
 from pyspark.sql import DataFrame
 
@@ -8,8 +9,10 @@ from bookmart.plans import alerts
 from bookmart.scratch import materialize
 from bookmart.sources.warehouse import Warehouse
 
+POST_TIMEOUT_SECONDS = 10
 
-def send_alert(
+
+def write_alert(
     warehouse: Warehouse,
     outbox: str,
     run_date: date,
@@ -30,3 +33,9 @@ def send_alert(
         messages = messages.orderBy("page")
     warehouse.files.create_edition(outbox, messages.select("payload").write.text)
     return messages
+
+
+def post_payload(webhook: str, payload: str) -> None:
+    """Post one payload to a chat's incoming webhook. Raises an error if it is not accepted."""
+    request = Request(webhook, payload.encode(), {"Content-Type": "application/json"})
+    urlopen(request, timeout=POST_TIMEOUT_SECONDS).close()

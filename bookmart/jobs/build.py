@@ -1,10 +1,9 @@
-"""Building the staging views and mart tables from the raw tables."""
+"""Building the staging views, marts and reports of `plans.registry` from the raw tables."""
 
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Collection
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
-from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -12,14 +11,12 @@ from bookmart.functions.predicates import present
 from bookmart.jobs.upsert import upsert
 from bookmart.operators.joins import lookup
 from bookmart.operators.union import union_all
-from bookmart.plans import marts, staging
+from bookmart.plans.registry import BUILDABLE, FACT, MODELS
 from bookmart.scratch import workspace
 from bookmart.session import submit
 from bookmart.sources.files import from_uri
 from bookmart.sources.warehouse import Layout, Receipt, Warehouse
 
-FACT = "fact_bookings"
-
 # The fact lies in order of date and city. The id comes last, so that even one busy city-day can be
 # cut into several files. From this size on, a date has enough rows for a folder of its own.
 FACT_FOLDERS_FROM_BYTES = 16 * 2**30
@@ -29,28 +26,6 @@ LARGE_FACT = Layout(partition_by=("requested_date",), cluster_by=("city", "booki
 log = logging.getLogger(__name__)
 
 
-class Model(NamedTuple):
-    kind: Literal["view", "table", "incremental"]
-    plan: Callable[..., DataFrame]
-    inputs: tuple[str, ...]
-
-
-# Every model comes after the models that it reads.
-MODELS = {
-    "stg_customers": Model("view", staging.customers, ("raw_customers",)),
-    "stg_workers": Model("view", staging.workers, ("raw_workers",)),
-    "stg_bookings": Model("view", staging.bookings, ("raw_bookings",)),
-    "stg_weather": Model("view", staging.weather, ("raw_weather",)),
-    "dim_customer": Model("table", marts.dim_customer, ("stg_customers",)),
-    "dim_worker": Model("table", marts.dim_worker, ("stg_workers",)),
-    "dim_worker_history": Model("table", marts.dim_worker_history, ("workers_snapshot",)),
-    "dim_worker_current": Model("table", marts.dim_worker_current, ("dim_worker_history",)),
-    FACT: Model("incremental", marts.fact_bookings, ("stg_bookings",)),
-    "metrics_daily": Model("table", marts.metrics_daily, (FACT, "stg_weather")),
-    "anomalies_daily": Model("table", marts.anomalies_daily, ("metrics_daily",)),
-}
-
-
 class BuildError(RuntimeError):
     """Some models could not be built. Those that do not depend on them were."""
 
@@ -69,11 +44,11 @@ def build_models(
     Inputs that are not named are taken as stored. With a receipt, tables that already hold it are
     left alone, so a build can be repeated after a stop.
     """
-    if unknown := set(names) - MODELS.keys():
+    if unknown := set(names) - BUILDABLE.keys():
         raise ValueError(f"There is no model named {', '.join(sorted(unknown))}")
     build = _Build(warehouse, receipt)
-    with ThreadPoolExecutor(len(MODELS)) as pool:
-        for name in MODELS:
+    with ThreadPoolExecutor(len(BUILDABLE)) as pool:
+        for name in BUILDABLE:
             if name in names:
                 build.started[name] = submit(pool, warehouse.spark, build.attempt, name)
     unbuilt = [name for name, built in build.started.items() if not built.result()]
@@ -130,7 +105,7 @@ class _Build:
 
     def attempt(self, name: str) -> bool:
         """Wait for the model's inputs and build it. False if it or one of them fails."""
-        if not all(self.started[n].result() for n in MODELS[name].inputs if n in self.started):
+        if not all(self.started[n].result() for n in BUILDABLE[name].inputs if n in self.started):
             log.warning("Skipped %s", name)
             return False
         try:
@@ -144,7 +119,7 @@ class _Build:
         return True
 
     def _store(self, name: str, rows: DataFrame) -> None:
-        match MODELS[name].kind:
+        match BUILDABLE[name].kind:
             case "view":
                 rows.createOrReplaceTempView(name)
             case "table":
@@ -161,5 +136,5 @@ class _Build:
 
 
 def _plan(warehouse: Warehouse, name: str) -> DataFrame:
-    model = MODELS[name]
+    model = BUILDABLE[name]
     return model.plan(*[read_model(warehouse, source) for source in model.inputs])

@@ -61,7 +61,10 @@ def run_elt(
     step("snapshot", lambda: snapshot_workers(warehouse), MODEL_RETRIES)
     step("build", lambda: build_models(warehouse, receipt=Receipt(run)), MODEL_RETRIES)
     tests = step("test", lambda: run_data_tests(warehouse), MODEL_RETRIES)
-    return RunResult(list(map(load.LoadReport._make, loads)), list(map(Outcome._make, tests)))
+    result = RunResult(list(map(load.LoadReport._make, loads)), list(map(Outcome._make, tests)))
+    if not result.passed:
+        log.warning("The run failed its data tests. See %s", warehouse.path("_runs", run))
+    return result
 
 
 def _with_retries[T](name: str, work: Callable[[], T], retries: int, pause: float) -> T:

@@ -1,4 +1,4 @@
-"""Expected daily bookings: a city's own level, times effects of weekday, trend and rain.
+"""Expected daily bookings: a city's own level, times effects of weekday, trend and weather.
 
 All cities share the effects, so that small cities profit from what large ones show. Windows here
 hold one row per city and calendar day.
@@ -15,11 +15,19 @@ from bookmart.operators.joins import lookup
 from bookmart.operators.zscore import THRESHOLD, with_zscore
 from bookmart.plans.anomalies import city_days, with_empty_days
 from bookmart.plans.weather import rain_band, with_weather
+from bookmart.schemas import WEATHER_MEASURES
 from bookmart.scratch import materialize, workspace
 
 # The trend is level beyond this many days from the present, so stray dates cannot tilt it.
 TREND_DAYS = 730
 
+# Weather that has an effect of its own, besides light and heavy rain.
+HARSH_WEATHER = {
+    "heat": "temp_max BETWEEN 40 AND 60",
+    "frost": "temp_max BETWEEN -60 AND 0",
+    "storm": "windspeed_max BETWEEN 50 AND 400",
+}
+
 # The standard deviation of a normal distribution, in units of its median absolute deviation.
 _DEVIATIONS_PER_MAD = 1.4826
 
@@ -27,8 +35,9 @@ _DEVIATIONS_PER_MAD = 1.4826
 def with_expected(days: DataFrame, learn_if: Column, today: date) -> DataFrame:
     """Add `expected_bookings` to city-days with weather, learning only where `learn_if` holds.
 
-    The effects come from a Poisson regression. Counts far above the city's mean are capped for
-    learning, so that a surge does not become the expectation.
+    The effects come from a Poisson regression, whose penalty keeps rarely seen weather from
+    getting a large one. Counts far above the city's mean are capped for learning, so that a surge
+    does not become the expectation.
     """
     city = Window.partitionBy("city")
     seen = F.when(learn_if, F.col("bookings_total"))
@@ -46,7 +55,7 @@ def with_expected(days: DataFrame, learn_if: Column, today: date) -> DataFrame:
     with workspace(days.sparkSession) as store:
         training = store(features.with_prior(cells, len(inputs), [1.0]))
         poisson = GeneralizedLinearRegression(
-            family="poisson", weightCol="weight", predictionCol="effect", regParam=1e-6, tol=1e-3
+            family="poisson", weightCol="weight", predictionCol="effect", regParam=1e-3, tol=1e-3
         )
         effects = poisson.fit(training)
 
@@ -71,7 +80,7 @@ def forecast(
     dates = F.explode(F.sequence(F.lit(history_start), F.lit(end))).alias("date")
     counted = lookup(cities.select("city", dates), city_days(fact), ["city", "date"])
     days = with_weather(counted, weather).select(
-        "city", "date", F.zeroifnull("bookings_total").alias("bookings_total"), "precipitation"
+        "city", "date", F.zeroifnull("bookings_total").alias("bookings_total"), *WEATHER_MEASURES
     )
     is_history = F.col("date") < start
     mean = F.avg(F.when(is_history, F.col("bookings_total"))).over(Window.partitionBy("city"))
@@ -92,7 +101,6 @@ def adjusted_anomalies(fact: DataFrame, weather: DataFrame, today: date) -> Data
     explains is measured by its own spread. `rolling_zscore` is the plain score, for comparison.
     """
     days = with_weather(with_empty_days(city_days(fact)), weather)
-    days = days.select("date", "city", "bookings_total", "precipitation")
     expected = with_expected(days, F.lit(True), today)
 
     def stabilized(count: str) -> Column:
@@ -119,4 +127,5 @@ def _inputs(today: date) -> list[Column]:
         *features.indicators(F.weekday("date"), range(6)),
         F.greatest(F.lit(-TREND_DAYS), F.least(age, F.lit(TREND_DAYS))) / 365,
         *features.indicators(rain_band(), ["light", "heavy", "unknown"]),
+        *map(F.expr, HARSH_WEATHER.values()),
     ]

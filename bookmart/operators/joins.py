@@ -4,7 +4,7 @@ Adaptive execution splits an oversized join partition only if both sides come st
 shuffle made for that join. A side that was just aggregated by the join key keeps its partitioning,
 gets no such shuffle, and so silently turns the splitting off. That is the usual shape here, since
 dimensions are reduced to their id. Null-safe equality hashes the keys differently, which gives
-both sides their shuffle. Whether a side is broadcast instead is left to Spark, which knows its size.
+both sides their shuffle. Spark still broadcasts a table that it knows to be small.
 """
 
 from collections.abc import Sequence

@@ -38,10 +38,9 @@ def least_squares(
     variances = " * ".join(_covariance(i, i) for i in xs)
     unique = f"{all_vary} AND {determinant(xs)} > {variances} * {_SINGULAR}"
     slopes = [quoted(f"{name}_coef") for name in features]
-    solved = moments.selectExpr("*", f"if({unique}, {determinant(xs)}, NULL) AS _divisor").selectExpr(
-        "*",
-        *[f"{determinant([y if j == i else j for j in xs])} / _divisor AS {slopes[i]}" for i in xs],
-    )
+    numerators = [determinant([y if j == i else j for j in xs]) for i in xs]
+    divided = moments.selectExpr("*", f"if({unique}, {determinant(xs)}, NULL) AS _divisor")
+    solved = divided.selectExpr("*", *[f"{numerators[i]} / _divisor AS {slopes[i]}" for i in xs])
     at_means = " + ".join(f"{slopes[i]} * _mean_{i}" for i in xs)
     explained = " + ".join(f"{slopes[i]} * {_covariance(i, y)}" for i in xs)
     return solved.selectExpr(

@@ -74,10 +74,13 @@ class Timeline:
         """Add columns that aggregate the key's rows before each row, leaving out the row itself."""
         place = [*self._keys, "_range"]
         in_range = _before(Window.partitionBy(*place).orderBy(*self._order))
-        local = {n: F.expr(f"{r.function}({r.value})").over(in_range) for n, r in aggregates.items()}
-        whole = {n: F.expr(r.combination.format(n, f"_carry.{n}")) for n, r in aggregates.items()}
-        rows = lookup(self._rows.withColumns(local), self._carry(aggregates), place, match_nulls=True)
-        return replace(self, _rows=rows.withColumns(whole).drop("_carry"))
+        within, whole = {}, {}
+        for name, run in aggregates.items():
+            within[name] = F.expr(f"{run.function}({run.value})").over(in_range)
+            whole[name] = F.expr(run.combination.format(name, f"_carry.{name}"))
+        rows = self._rows.withColumns(within)
+        carrying = lookup(rows, self._carry(aggregates), place, match_nulls=True)
+        return replace(self, _rows=carrying.withColumns(whole).drop("_carry"))
 
     def _carry(self, aggregates: dict[str, Running]) -> DataFrame:
         """What a key brings along into each of its ranges.

@@ -66,7 +66,7 @@ def with_clean_zscore(series: DataFrame, value: str, key: str, min_days: int) ->
     )
     clean_days = f"PARTITION BY {key} ORDER BY _clean_before RANGE"
     scored = _scored(judged, value, f"if(_is_clean, {value}, NULL)", clean_days)
-    return scored.withColumn("is_anomaly", F.expr("NOT _is_clean")).drop("_is_clean", "_clean_before")
+    return scored.withColumn("is_anomaly", ~F.col("_is_clean")).drop("_is_clean", "_clean_before")
 
 
 def _scored(series: DataFrame, value: str, member: str, window: str) -> DataFrame:

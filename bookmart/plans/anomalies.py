@@ -39,7 +39,9 @@ def with_empty_days(days: DataFrame) -> DataFrame:
     return (
         days.selectExpr("*", f"least({gap}, {BASELINE_ROWS}) AS empty_days")
         .selectExpr("*", "explode(sequence(0, empty_days)) AS step")
-        .selectExpr("date + step AS date", "city", "if(step = 0, bookings_total, 0) AS bookings_total")
+        .selectExpr(
+            "date + step AS date", "city", "if(step = 0, bookings_total, 0) AS bookings_total"
+        )
     )
 
 

@@ -59,11 +59,12 @@ def arrival_profile(changes: DataFrame) -> DataFrame:
         .rows.where("newest > updated_at")
         .selectExpr("batch_no", "true AS is_overtaken")
     )
-    marks = arrivals.unionByName(first_arrivals, True).unionByName(overtaken, True)
+    findings = first_arrivals.unionByName(overtaken, allowMissingColumns=True)
+    marks = arrivals.unionByName(findings, allowMissingColumns=True)
     return marks.groupBy("batch_no").agg(
         F.expr("count(is_placeable) AS change_count"),
         F.expr("max(lag) AS max_lag_seconds"),
-        *[F.expr(f"count_if(lag > {limit}) AS {name}") for name, limit in LAG_LIMIT_SECONDS.items()],
+        *[F.expr(f"count_if(lag > {most}) AS {name}") for name, most in LAG_LIMIT_SECONDS.items()],
         F.expr("count_if(is_placeable) - count(is_first) AS repeated_changes"),
         F.expr("count(is_overtaken) AS out_of_order_changes"),
     )

@@ -93,8 +93,10 @@ def anomalies_daily(metrics: DataFrame) -> DataFrame:
     """
     day = ["date", "city", "bookings_total"]
     days = metrics.groupBy(*day).agg(F.expr("count(*) AS copies"))
-    first_copies = days.selectExpr(*day, f"explode(sequence(1, least(copies, {BASELINE_ROWS}))) AS n")
-    scored = with_zscore(first_copies, "bookings_total", ["city"], "date NULLS LAST, n")
+    first_copies = days.selectExpr(
+        *day, f"explode(sequence(1, least(copies, {BASELINE_ROWS}))) AS copy"
+    )
+    scored = with_zscore(first_copies, "bookings_total", ["city"], "date NULLS LAST, copy")
     further_copies = repeat_rows(days, f"copies - {BASELINE_ROWS}").selectExpr(
         *day, "double(bookings_total) AS ma30", "0D AS sd30", "0D AS zscore", "false AS is_anomaly"
     )

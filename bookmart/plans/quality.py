@@ -22,7 +22,8 @@ TIMELINE_RULES = {
     "assigned_before_request": "assigned_at < requested_at",
     "completed_before_assigned": "completed_at < assigned_at",
     "outcome_without_time": (
-        "status = 'completed' AND completed_at IS NULL OR status = 'canceled' AND canceled_at IS NULL"
+        "status = 'completed' AND completed_at IS NULL"
+        " OR status = 'canceled' AND canceled_at IS NULL"
     ),
     "both_outcomes": "completed_at IS NOT NULL AND canceled_at IS NOT NULL",
 }
@@ -101,7 +102,8 @@ def freshness(
         "age_seconds",
         "future_rows",
         "undated_rows",
-        f"""CASE WHEN age_seconds IS NULL OR age_seconds > {error_after.total_seconds()} THEN 'error'
+        f"""CASE WHEN age_seconds IS NULL THEN 'error'
+                 WHEN age_seconds > {error_after.total_seconds()} THEN 'error'
                  WHEN age_seconds > {warn_after.total_seconds()} THEN 'warn'
                  ELSE 'pass'
             END AS status""",

@@ -20,7 +20,7 @@ def daily_totals(signed: DataFrame) -> DataFrame:
         **{f"sum_{name}": f"zeroifnull({name})" for name in DURATIONS},
         **{f"count_{name}": f"int({name} IS NOT NULL)" for name in DURATIONS},
     }
-    days = marts.fact_bookings(signed).withColumnRenamed("requested_date", "date").groupBy(*CITY_DAY)
+    days = marts.fact_bookings(signed).groupBy(F.expr("requested_date AS date"), "city")
     return days.agg(*[F.expr(f"sum(sign * {term}) AS {name}") for name, term in terms.items()])
 
 

@@ -11,7 +11,8 @@ from bookmart.operators.joins import lookup
 from bookmart.operators.latest import latest_per_key
 from bookmart.operators.regression import least_squares
 from bookmart.plans.anomalies import city_days
-from bookmart.schemas import WEATHER_MEASURES
+from bookmart.schemas import WEATHER, WEATHER_MEASURES
+from bookmart.sources.frames import empty_frame
 from bookmart.sources.weather import ARCHIVE_NAMES
 
 ARCHIVE_LAG_DAYS = 7
@@ -28,10 +29,17 @@ def fetch_window(run_date: date) -> tuple[date, date]:
     return end - timedelta(days=FETCH_SPAN_DAYS), end
 
 
-def archive_requests(cities: DataFrame, weather: DataFrame, run_date: date) -> DataFrame:
-    """The parameters of one archive call per served city that covers all of its gaps."""
+def archive_requests(
+    cities: DataFrame, run_date: date, stored: DataFrame | None = None
+) -> DataFrame:
+    """The parameters of one archive call per served city, for the whole fetch window.
+
+    With the `stored` weather, a call spans only the city's gaps, and cities without any get none.
+    """
+    if stored is None:
+        stored = empty_frame(cities.sparkSession, WEATHER)
     spans = (
-        window_gaps(cities, weather, run_date)
+        window_gaps(cities, stored, run_date)
         .groupBy("city")
         .agg(
             F.min("gap_start").alias("start_date"),

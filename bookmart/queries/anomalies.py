@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bookmart.jobs.alert import send_alert
+from bookmart.jobs.alert import write_alert
 from bookmart.plans import alerts, anomalies
 from bookmart.queries.inputs import RUN_DATE, DataFolder
 from bookmart.queries.models import with_anomalies
@@ -29,7 +29,7 @@ def anomaly_alert_message(
 ) -> DataFrame:
     """The alert's chat message and the payload that it leaves in the outbox."""
     warehouse = with_anomalies(DataFolder(spark, data_dir))
-    return send_alert(warehouse, warehouse.path("outbox", "alerts"), run_date, lookback_days)
+    return write_alert(warehouse, warehouse.path("outbox", "alerts"), run_date, lookback_days)
 
 
 def anomalies_calendar_days(spark: SparkSession, data_dir: str) -> DataFrame:

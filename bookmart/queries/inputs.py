@@ -13,6 +13,7 @@ from bookmart.session import run_together
 from bookmart.sources import replay
 from bookmart.sources.files import literal_path
 from bookmart.sources.warehouse import Warehouse
+from bookmart.sources.weather import parse_responses
 
 # Defaults of the queries: the last day of stored bookings, and the day on which they were stored.
 RUN_DATE = date(2025, 6, 30)
@@ -51,6 +52,14 @@ class DataFolder:
     def weather(self) -> DataFrame:
         return staging.weather(self.table("raw_weather"))
 
+    def parsed_responses(self) -> DataFrame:
+        """Parsing costs far more than reading, so a log of few files is spread over all cores."""
+        responses = self.table("weather_responses")
+        cores = self.spark.sparkContext.defaultParallelism
+        if len(responses.inputFiles()) < cores:
+            responses = responses.repartition(cores, "response_id")
+        return parse_responses(responses)
+
     def worker_history(self) -> DataFrame:
         return marts.dim_worker_history(marts.workers_snapshot(self.table("worker_extracts")))
 

@@ -3,7 +3,6 @@
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bookmart.functions.predicates import present
 from bookmart.jobs import export, load, watermarks
@@ -78,14 +77,12 @@ def load_weather_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_response_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per day of every usable weather response."""
-    responses = DataFolder(spark, data_dir).table("weather_responses")
-    return weather.response_days(weather.parse_responses(responses))
+    return weather.response_days(DataFolder(spark, data_dir).parsed_responses())
 
 
 def weather_fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each weather call gave data, and if not, why."""
-    responses = DataFolder(spark, data_dir).table("weather_responses")
-    return weather.fetch_outcomes(weather.parse_responses(responses))
+    return weather.fetch_outcomes(DataFolder(spark, data_dir).parsed_responses())
 
 
 def upsert_batches_in_order(spark: SparkSession, data_dir: str) -> DataFrame:

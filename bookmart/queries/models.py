@@ -9,6 +9,7 @@ from bookmart.jobs.load import CSV_SOURCES
 from bookmart.jobs.restate import restate_counts
 from bookmart.operators.union import union_all
 from bookmart.plans import marts, staging
+from bookmart.plans.registry import FACT, MODELS
 from bookmart.queries.inputs import DataFolder
 from bookmart.schemas import RAW_TABLES
 from bookmart.sources.warehouse import Warehouse
@@ -67,7 +68,7 @@ def dim_worker_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The booking fact, stored in order of date and city."""
-    return _built(DataFolder(spark, data_dir).warehouse("raw_bookings"), build.FACT)
+    return _built(DataFolder(spark, data_dir).warehouse("raw_bookings"), FACT)
 
 
 def fact_bookings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +77,7 @@ def fact_bookings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = data.warehouse()
     for source in ["raw_bookings", "booking_changes"]:
         build.merge_fact(warehouse, marts.fact_bookings(staging.bookings(data.table(source))))
-    return warehouse.read(build.FACT)
+    return warehouse.read(FACT)
 
 
 def metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,7 +86,7 @@ def metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metrics_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct the stored daily counts for the booking changes, and list the city-days that moved."""
+    """The city-days whose stored counts move when they are corrected for the booking changes."""
     data = DataFolder(spark, data_dir)
     changes = data.table("booking_changes")
     return restate_counts(data.warehouse("raw_bookings"), changes, "booking_changes")
@@ -114,7 +115,7 @@ def elt_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = _with_snapshot(data, *RAW_TABLES)
     run_with_stops(spark, warehouse.root, data.delivery(*CSV_SOURCES, "weather"))
-    built = [name for name, model in build.MODELS.items() if model.kind != "view"]
+    built = [name for name, model in MODELS.items() if model.kind != "view"]
     return union_all(
         warehouse.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
         for name in [*RAW_TABLES, *built]

@@ -5,8 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bookmart.jobs import predict
+from bookmart.jobs.build import build_models
 from bookmart.learning import cancellation, demand, duration, segments
 from bookmart.learning.storage import save_model
+from bookmart.plans.registry import FACT
 from bookmart.queries.inputs import RUN_DATE, STORED_ON, DataFolder
 from bookmart.scratch import materialize
 
@@ -36,6 +39,15 @@ def job_duration_model(
     return duration.score(model, examples.where(F.col("date") >= held_out_from))
 
 
+def open_booking_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pending booking's risk of cancellation and expected length, from saved models."""
+    warehouse = DataFolder(spark, data_dir).warehouse("raw_bookings", "raw_workers", "raw_weather")
+    build_models(warehouse, [FACT, "dim_worker"])
+    predict.train_models(warehouse)
+    predict.score_open_bookings(warehouse)
+    return warehouse.read(predict.PREDICTIONS)
+
+
 def demand_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -52,7 +64,7 @@ def demand_forecast(
 def weather_adjusted_anomalies(
     spark: SparkSession, data_dir: str, today: date = STORED_ON
 ) -> DataFrame:
-    """Every city-day, flagged if it stays unusual once weekday, trend and rain are allowed for."""
+    """Every city-day, flagged if weekday, trend and weather do not explain its count."""
     data = DataFolder(spark, data_dir)
     return demand.adjusted_anomalies(data.requests(), data.weather(), today)
 

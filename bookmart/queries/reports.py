@@ -91,7 +91,7 @@ def worker_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def worker_busy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each worker's spells of overlapping jobs, which show true working time and double bookings."""
+    """Each worker's spells of overlapping jobs, which show working time and double bookings."""
     return workers.busy_spells(DataFolder(spark, data_dir).fact())
 
 
@@ -121,7 +121,7 @@ def weather_window_gaps(spark: SparkSession, data_dir: str, run_date: date = RUN
 def weather_requests(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The archive calls that would close those gaps, one per city."""
     data = DataFolder(spark, data_dir)
-    return weather.archive_requests(data.table("service_cities"), data.weather(), run_date)
+    return weather.archive_requests(data.table("service_cities"), run_date, data.weather())
 
 
 def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:

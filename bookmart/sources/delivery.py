@@ -99,7 +99,8 @@ def _check(records: DataFrame, schema: StructType) -> DataFrame:
             blames.append(f"WHEN {is_filled} AND {column} IS NULL THEN {literal(field.name)}")
     miscounted = f"WHEN {_FIELDS}.{_MISCOUNTED} IS NOT NULL"
     bad_column = f"CASE {miscounted} THEN string(NULL) {' '.join(blames)} END"
-    reason = f"CASE {miscounted} THEN 'field_count' WHEN bad_column IS NOT NULL THEN 'bad_value' END"
+    unfit = "WHEN bad_column IS NOT NULL"
+    reason = f"CASE {miscounted} THEN 'field_count' {unfit} THEN 'bad_value' END"
     blamed = records.withColumns(values).selectExpr("*", f"{bad_column} AS bad_column")
     return blamed.selectExpr("*", f"{reason} AS reason")
 

@@ -134,7 +134,8 @@ def weather_responses(
 
 
 def _name(draw: Draws) -> Column:
-    return F.concat_ws(" ", draw.choice("given", _GIVEN_NAMES), draw.choice("family", _FAMILY_NAMES))
+    given, family = draw.choice("given", _GIVEN_NAMES), draw.choice("family", _FAMILY_NAMES)
+    return F.concat_ws(" ", given, family)
 
 
 def _moment(draw: Draws, now: datetime, age_days: tuple[int, int]) -> Column:

@@ -14,7 +14,7 @@ from bookmart.schemas import INPUT_TABLES, RAW_TABLES
 from tests.helpers import archive_body, write_parquet
 
 CITIES = ["Ash", "Birch", "ash", "Ash ", "", "Čedar, 東", None]
-NAMES = ['Ada "A", jr', "back\\", " pad ", "NA", "", "#1", "\t", "😀" * 3, "\uffff", "x" * 5_000, None]
+NAMES = ['Ada "A", jr', "back\\", " pad ", "NA", "", "#1", "\t", "😀", "\uffff", "x" * 5_000, None]
 CHANNELS = ["app", "web", "call_center", "App", "", None]
 STATUSES = ["completed", "canceled"] * 4 + ["pending", "COMPLETED", "Canceled", " completed", None]
 PRICES = [*map(Decimal, ["80", "120.55", "399.99", "0", "-5.01", "99999999.99"]), None]
@@ -29,7 +29,8 @@ ODD_TIMES = [
     None,
 ]
 FILE_NAMES = ["a.csv", "b c+%20.csv", "_hidden.csv", "ü/é=[1].csv"]
-BAD_FIELDS = ["2025-02-30 00:00:00", "2025-01-01T00:00:00", "2025-01-01", "yes", "1e2", "99999999.995"]
+BAD_TIMES = ["2025-02-30 00:00:00", "2025-01-01T00:00:00", "2025-01-01"]
+BAD_FIELDS = [*BAD_TIMES, "yes", "1e2", "99999999.995"]
 
 
 def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
@@ -57,9 +58,11 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
-    """Write a data folder. Tables that are not given are empty."""
+    """Write a data folder, each table in several files. Tables that are not given are empty."""
     for name, schema in INPUT_TABLES.items():
-        write_parquet(folder / f"{name}.parquet", schema, tables.get(name, []))
+        for part in range(3):
+            path = folder / f"{name}.parquet" / f"part {part}.parquet"
+            write_parquet(path, schema, tables.get(name, [])[part::3])
     return str(folder)
 
 
@@ -145,6 +148,6 @@ class _Maker(Random):
             quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
             csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
             broken = self.choice(["", "  ", header, line.getvalue() + ",", "one,two", "#"])
-            texts[self.choice(FILE_NAMES)].append(self.choices([line.getvalue(), broken], [9, 1])[0])
+            texts[self.choice(FILE_NAMES)] += self.choices([line.getvalue(), broken], [9, 1])
         listed = [(name, *line) for name in texts for line in enumerate(texts[name], start=1)]
         return [(number, *line) for number, line in enumerate(listed)]

@@ -82,7 +82,7 @@ def bag(rows: DataFrame | Iterable[Sequence]) -> Counter:
 
 
 def archive_body(dates: Sequence, values: Sequence, **others) -> str:
-    """An answer of the weather archive in which all measures are `values`, unless `others` differ."""
+    """An answer of the weather archive. The measures that `others` leaves out are `values`."""
     daily = {"time": dates, **dict.fromkeys(ARCHIVE_NAMES.values(), values), **others}
     return json.dumps({"elevation": 5.0, "daily": daily})
 

@@ -13,7 +13,7 @@ from bookmart.learning.storage import load_model, save_model
 from bookmart.plans import marts
 from bookmart.queries import predictions, reports
 from bookmart.queries.inputs import DataFolder
-from bookmart.schemas import BOOKINGS, WEATHER
+from bookmart.schemas import BOOKINGS, CHANNELS, WEATHER
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import defined_rows
 from tests.helpers import frame
@@ -21,6 +21,7 @@ from tests.helpers import frame
 OUTPUTS = {
     predictions.cancellation_risk_model: "cancel_probability",
     predictions.job_duration_model: "predicted_minutes",
+    predictions.open_booking_predictions: "cancel_probability",
     predictions.demand_forecast: "predicted_bookings",
     predictions.weather_adjusted_anomalies: "adjusted_zscore",
     predictions.customer_segments: "segment",
@@ -78,13 +79,27 @@ def test_job_durations_beat_the_median(spark, data_dir, fact):
     assert error <= 0.8 * (median - scored.minutes_to_complete).abs().mean()
 
 
+def test_every_pending_booking_gets_a_plausible_prediction(spark, data_dir, fact):
+    scored = predictions.open_booking_predictions(spark, data_dir).toPandas()
+    bookings = defined_rows(data_dir, "fact_bookings").to_pandas().dropna(subset=["booking_id"])
+    assert sorted(scored.booking_id) == sorted(bookings[bookings.status == "pending"].booking_id)
+
+    past = fact[fact.status.isin(["completed", "canceled"]) & fact.channel.isin(CHANNELS)]
+    seen = past.groupby("channel").is_canceled.mean()
+    expected = scored.merge(bookings).groupby("channel").cancel_probability.mean()[seen.index]
+    assert list(expected.rank()) == list(seen.rank())
+    usual_minutes = past.minutes_to_complete.median()
+    assert scored.predicted_minutes.median() == pytest.approx(usual_minutes, rel=0.1)
+
+
 def test_the_forecast_beats_each_citys_mean(spark, data_dir, fact):
     found = predictions.demand_forecast(spark, data_dir).toPandas()
     counts = fact.groupby(["city", "requested_date"]).size()
     history = fact[~fact.held_out & (fact.requested_at >= "2025-01-01")].groupby("city").size()
     assert len(found) == 30 * DataFolder(spark, data_dir).table("service_cities").count()
-    assert list(found.actual_bookings) == [counts.get(day, 0) for day in zip(found.city, found.date)]
-    assert list(found.baseline_bookings) == pytest.approx([history.get(c, 0) / 151 for c in found.city])
+    for day in found.itertuples():
+        assert day.actual_bookings == counts.get((day.city, day.date), 0)
+        assert day.baseline_bookings == pytest.approx(history.get(day.city, 0) / 151)
     error = (found.predicted_bookings - found.actual_bookings).abs().sum()
     assert error <= 0.92 * (found.baseline_bookings - found.actual_bookings).abs().sum()
 
@@ -160,7 +175,8 @@ def test_predictions_are_finite_on_any_input(spark, tmp_path, query, data):
         june = datetime(2025, 6, 2)
         times = dict.fromkeys(["requested_at", "assigned_at", "completed_at"], june)
         lone = {"booking_id": "B1", "customer_id": "C1", "city": "Ash", "price": 1, **times}
-        tables |= {"raw_bookings": [lone | {"status": "completed"}], "raw_weather": []}
+        bookings = [lone | {"status": "completed"}, {"booking_id": "B2", "status": "pending"}]
+        tables |= {"raw_bookings": bookings, "raw_weather": []}
     values = query(spark, write_tables(tmp_path, tables)).toPandas()[OUTPUTS[query]]
     assert len(values) > 0
     assert np.isfinite(values).all()

@@ -103,14 +103,15 @@ def test_weather_without_a_reading_fails_without_writing(warehouse, tmp_path):
 def test_outcomes_of_weather_calls(spark):
     dates = ["2025-01-01", "2025-01-02"]
     good = archive_body(dates, [1, 2.5])
+    not_numbers = [[1, "2"], ["NaN", 1], ["", 1], [True, 1], [[1], 2], [{}, 2]]
     bodies = {
         "ok": [good, f" \n{good}\t", archive_body([{"a": 1}, None], [None, 1e3], other="text")],
         "malformed": [None, "", "null", "3", f"[{good}]", good + good, good.replace('"', "'")],
-        "no_data": ["{}", '{"daily": []}', '{"daily": null}', '{"Daily": {"time": ["2025-01-01"]}}'],
+        "no_data": ["{}", '{"daily": []}', '{"daily": null}', good.replace("daily", "Daily")],
         "incomplete": [
             archive_body(dates, [1, 2], **{measure: spoiled})
             for measure in ["temperature_2m_max", "windspeed_10m_max"]
-            for spoiled in [[1], None, {}, [1, "2"], ["NaN", 1], ["", 1], [True, 1], [[1], 2], [{}, 2]]
+            for spoiled in [[1], None, {}, *not_numbers]
         ],
     }
     bodies["malformed"] += [good.replace("2.5", "NaN"), good.replace("2.5", "2.5,"), good + "]"]

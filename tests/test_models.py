@@ -8,14 +8,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from bookmart.jobs import build, load, snapshot
-from bookmart.jobs.alert import send_alert
+from bookmart.jobs.alert import write_alert
 from bookmart.jobs.data_tests import Outcome, all_passed, run_data_tests
 from bookmart.jobs.restate import COUNTS, restate_counts
 from bookmart.jobs.upsert import upsert
 from bookmart.plans import alerts, marts, staging
 from bookmart.plans.assertions import NotNull, Relationship, Unique
+from bookmart.plans.registry import BUILDABLE, FACT, REPORTS
+from bookmart.queries.definitions import defined_queries
+from bookmart.queries.inputs import DataFolder
+from bookmart.queries.models import with_all_models
 from bookmart.schemas import BOOKINGS, CUSTOMERS, WEATHER, WORKERS
 from bookmart.sources.warehouse import FILE, MissingTableError
+from tests.awkward import awkward_tables, write_tables
+from tests.comparing import assert_same_rows, defined_rows
 from tests.helpers import bag, day, final_plan, frame
 
 ANOMALIES = "date date, city string, bookings_total long, zscore double, is_anomaly boolean"
@@ -74,12 +80,27 @@ def test_a_failed_model_stops_its_dependants_and_no_other(warehouse):
     assert warehouse.exists("anomalies_daily")
 
 
+def test_every_model_is_listed_after_those_that_it_reads():
+    names = list(BUILDABLE)
+    for place, model in enumerate(BUILDABLE.values()):
+        assert not set(model.inputs) & set(names[place:])
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_reports_from_the_stored_marts_match_their_definitions(spark, tmp_path):
+    data_dir = write_tables(tmp_path, awkward_tables(seed=23))
+    warehouse = with_all_models(DataFolder(spark, data_dir))
+    build.build_models(warehouse, REPORTS)
+    for report in REPORTS.keys() & set(defined_queries()):
+        assert_same_rows(warehouse.read(report).toArrow(), defined_rows(data_dir, report))
+
+
 @pytest.mark.usefixtures("many_tasks")
 def test_the_files_of_a_small_fact_cover_separate_dates(spark, warehouse):
     rows = [booking(f"B{number}", number % 40, f"city {number % 3}") for number in range(400)]
     build.merge_fact(warehouse, marts.fact_bookings(frame(spark, BOOKINGS, rows)))
-    files = warehouse.read_with_files(warehouse.version(build.FACT)).groupBy(FILE)
-    spans = sorted(r[1:] for r in files.agg(F.min("requested_date"), F.max("requested_date")).collect())
+    files = warehouse.read_with_files(warehouse.version(FACT)).groupBy(FILE)
+    spans = sorted(files.agg(F.min("requested_date"), F.max("requested_date")).drop(FILE).collect())
     assert len(spans) > 1
     assert all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:]))
 
@@ -88,15 +109,15 @@ def test_a_large_fact_has_a_folder_per_date_and_later_builds_merge(spark, wareho
     monkeypatch.setattr(build, "FACT_FOLDERS_FROM_BYTES", 1)
     rows = [booking("moves", 1), booking("stays", 2), booking("leaves raw", 3)]
     warehouse.publish("raw_bookings", frame(spark, BOOKINGS, rows))
-    build.build_models(warehouse, [build.FACT])
-    before = set(warehouse.read(build.FACT).inputFiles())
+    build.build_models(warehouse, [FACT])
+    before = set(warehouse.read(FACT).inputFiles())
 
     warehouse.publish("raw_bookings", frame(spark, BOOKINGS, rows[:2]))
     changes = frame(spark, BOOKINGS, [booking("moves", 4), booking("new", 5)])
     upsert(warehouse, "raw_bookings", changes, ["booking_id"])
-    build.build_models(warehouse, [build.FACT])
+    build.build_models(warehouse, [FACT])
 
-    fact = warehouse.read(build.FACT)
+    fact = warehouse.read(FACT)
     days = dict(fact.select("booking_id", F.day("requested_date")).collect())
     assert (days, fact.count()) == ({"moves": 4, "stays": 2, "leaves raw": 3, "new": 5}, 4)
     assert len(before & set(fact.inputFiles())) == 2
@@ -111,7 +132,9 @@ def test_restated_counts_equal_a_rebuild_and_a_batch_counts_once(spark, warehous
     first = [booking("B1", 2, updated_at=day(2), status="COMPLETED"), booking("B3", 7)]
     second = [booking("B1", 3, updated_at=day(3))]
 
-    moved = bag([(day(1).date(), "Ash", 1, 0, 0, 0, 0, 0), (day(2).date(), "Ash", 2, 3, 0, 1, 0, 0)])
+    moved = bag(
+        [(day(1).date(), "Ash", 1, 0, 0, 0, 0, 0), (day(2).date(), "Ash", 2, 3, 0, 1, 0, 0)]
+    )
     assert bag(restate_counts(warehouse, frame(spark, BOOKINGS, first), "first")) == moved
     restate_counts(warehouse, frame(spark, BOOKINGS, second), "second")
     assert bag(restate_counts(warehouse, frame(spark, BOOKINGS, first), "first")) == moved
@@ -160,9 +183,9 @@ def test_the_alert_lists_recent_anomalies_newest_and_strongest_first(spark, ware
         "- 2025-01-08 | None | bookings=2 | z=3.12",
     ]
     warehouse.publish("anomalies_daily", frame(spark, ANOMALIES, rows))
-    send_alert(warehouse, str(tmp_path / "out"), date(2025, 1, 10))
-    send_alert(warehouse, str(tmp_path / "out"), date(2025, 1, 10), lines_per_page=3)
-    send_alert(warehouse, str(tmp_path / "out"), date(2025, 3, 1), 5, lines_per_page=3)
+    write_alert(warehouse, str(tmp_path / "out"), date(2025, 1, 10))
+    write_alert(warehouse, str(tmp_path / "out"), date(2025, 1, 10), lines_per_page=3)
+    write_alert(warehouse, str(tmp_path / "out"), date(2025, 3, 1), 5, lines_per_page=3)
     texts = ["\n".join([alerts.HEADLINE, *part]) for part in [lines, lines[:3], lines[3:]]]
     texts.append("No anomalies in the last 5 day(s).")
     assert payloads(tmp_path / "out") == [{"text": text} for text in texts]
@@ -170,4 +193,4 @@ def test_the_alert_lists_recent_anomalies_newest_and_strongest_first(spark, ware
 
 def test_the_alert_needs_the_anomalies_table(warehouse, tmp_path):
     with pytest.raises(MissingTableError, match="anomalies_daily"):
-        send_alert(warehouse, str(tmp_path), date(2025, 1, 10))
+        write_alert(warehouse, str(tmp_path), date(2025, 1, 10))

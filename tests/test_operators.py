@@ -73,14 +73,14 @@ def test_fan_out_is_a_left_join(spark):
 def test_prefilter_loses_no_match_and_drops_nearly_all_else(spark):
     rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key")
     kept = prefilter(rows, rows.where("key IS NULL OR key < 50000"), ["key"])
-    wanted, others = kept.selectExpr("count_if(zeroifnull(key) < 50000)", "count_if(key >= 50000)").first()
-    assert wanted == 50_000
-    assert others < 150
+    assert kept.where("key IS NULL OR key < 50000").count() == 50_000
+    assert kept.where("key >= 50000").count() < 150
 
 
 def test_running_aggregates_cross_the_borders_of_tasks(spark):
     rows = [(key, place, value) for place, (key, _, value) in enumerate(versions(5, 600))]
-    timeline = Timeline.of(frame(spark, "key string, place int, value int", rows), ["key"], ["place"])
+    events = frame(spark, "key string, place int, value int", rows)
+    timeline = Timeline.of(events, ["key"], ["place"])
     found = timeline.with_earlier(sum=total("value"), most=highest("value"), first=lowest("place"))
 
     expected = []

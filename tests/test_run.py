@@ -1,18 +1,24 @@
 """Generated data, the whole run over it, its restarts, and the command line."""
 
+import io
+import json
 from datetime import datetime
+from urllib.parse import parse_qsl
 
 import pytest
 from pyspark.sql import functions as F
 
-from bookmart.cli import Exit, main
-from bookmart.jobs import elt, load
+from bookmart.cli import WEBHOOK_VARIABLE, Exit, main
+from bookmart.jobs import alert, elt, load
 from bookmart.jobs.drill import AWKWARD_STOPS, Stopped, StoppingWarehouse
 from bookmart.jobs.generate import Sizes, generate_delivery
 from bookmart.plans import marts, quality
+from bookmart.queries.loads import synthetic_bookings
 from bookmart.schemas import BOOKINGS, CUSTOMERS
-from bookmart.sources import synthetic
+from bookmart.sources import synthetic, weather
 from bookmart.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables, write_tables
+from tests.comparing import defined_rows
 from tests.helpers import bag, write_lines
 
 NOW = datetime(2025, 7, 1)
@@ -48,7 +54,7 @@ def test_generated_bookings_have_the_declared_shape_on_any_partitioning(spark):
     fact = marts.fact_bookings(bookings)
     shares = {status: count / 40 for status, count in fact.groupBy("status").count().collect()}
     assert shares == pytest.approx(synthetic.STATUS_PERCENT, abs=2.5)
-    assert fact.agg(F.count_distinct("customer_id"), F.count_distinct("worker_id")).first() == (50, 20)
+    assert fact.agg(*map(F.count_distinct, ["customer_id", "worker_id"])).first() == (50, 20)
     assert quality.timeline_violations(fact).isEmpty()
     in_range = """price BETWEEN 80 AND 400 AND minutes_to_assign BETWEEN 0 AND 480
         AND minutes_to_complete BETWEEN 60 AND 480
@@ -56,6 +62,20 @@ def test_generated_bookings_have_the_declared_shape_on_any_partitioning(spark):
     assert fact.where(f"NOT ({in_range})").isEmpty()
 
 
+def test_generated_bookings_use_the_stored_people_and_their_cities(spark, tmp_path):
+    tables = awkward_tables()
+    data_dir = write_tables(tmp_path, tables)
+    homes = {}
+    for role in ["customer", "worker"]:
+        people = defined_rows(data_dir, f"dim_{role}").to_pydict()
+        homes[role] = dict(zip(people[f"{role}_id"], people["city"]))
+    bookings = synthetic_bookings(spark, data_dir).collect()
+    assert len({row.booking_id for row in bookings}) == len(bookings) == len(tables["raw_bookings"])
+    for row in bookings:
+        assert None not in (row.customer_id, row.worker_id)
+        assert row.city in (homes["customer"][row.customer_id], homes["worker"][row.worker_id])
+
+
 def test_failing_tests_fail_the_run_but_withhold_no_model(finished, delivery):
     result = elt.run_elt(finished, delivery)
     assert [report.inserted for report in result.loads] == [40, 10, 601, 3 * 201]
@@ -105,12 +125,14 @@ def test_exit_status_tells_missing_input_from_a_failed_load(warehouse, tmp_path)
 
 def test_the_steps_run_one_by_one_on_generated_data(warehouse, tmp_path):
     folder = str(tmp_path / "delivery")
-    steps = [["generate", folder, "--bookings", "50"], ["load-csv", folder], ["load-weather", folder]]
-    for words in [*steps, ["snapshot"], ["build"], ["test"], ["advance-marks"]]:
-        assert command(warehouse, *words) == Exit.OK, words
+    assert command(warehouse, "generate", folder, "--bookings", "50") == Exit.OK
+    for step in ["load-csv", "load-weather"]:
+        assert command(warehouse, step, folder) == Exit.OK, step
+    for step in ["snapshot", "build", "test", "advance-marks", "train", "score"]:
+        assert command(warehouse, step) == Exit.OK, step
     assert command(warehouse, "stream", "csv-landing", f"{folder}/bookings.csv") == Exit.OK
     assert command(warehouse, "compact", "landed_bookings") == Exit.OK
-    assert warehouse.read("landed_bookings").count() == warehouse.read("fact_bookings").count() == 50
+    assert [warehouse.read(t).count() for t in ["landed_bookings", "fact_bookings"]] == [50, 50]
 
 
 @pytest.mark.parametrize(
@@ -118,7 +140,7 @@ def test_the_steps_run_one_by_one_on_generated_data(warehouse, tmp_path):
     [
         (["sql", "SELECT count(*) FROM stg_bookings JOIN dim_worker USING (worker_id)"], 0, "600"),
         (["alert", "--date", "2026-01-01"], 0, "No anomalies in the last 2 day(s)."),
-        (["freshness", "--now", "2025-07-01T13:00", "--error-hours", "9000"], 0, "warn  raw_weather"),
+        (["freshness", "--now", "2025-07-02", "--error-hours", "9000"], 0, "warn  raw_weather"),
         (["freshness", "--now", "2026-01-01"], 3, "error raw_bookings"),
         (["test"], 3, "raw_bookings.booking_id not_null: FAIL (1)"),
         (["unused"], 0, ""),
@@ -135,3 +157,36 @@ def test_results_can_be_written_to_folders(spark, finished, data_root, tmp_path)
     assert spark.read.parquet(output).count() == 4
     assert command(finished, "export", "stg_workers", str(tmp_path / "export")) == Exit.OK
     assert spark.read.csv(str(tmp_path / "export" / "00000001"), header=True).count() == 10
+
+
+def test_the_alert_is_posted_if_a_webhook_is_set(finished, monkeypatch):
+    posted = []
+    # The address is made up, and the call is intercepted.
+    monkeypatch.setenv(WEBHOOK_VARIABLE, "https://chat.invalid/hook")
+    monkeypatch.setattr(alert, "urlopen", lambda sent, timeout: posted.append(sent) or io.BytesIO())
+    assert command(finished, "alert", "--date", "2026-01-01") == Exit.OK
+    assert [(sent.get_method(), sent.full_url, json.loads(sent.data)) for sent in posted] == [
+        ("POST", "https://chat.invalid/hook", {"text": "No anomalies in the last 2 day(s)."})
+    ]
+
+
+def test_every_weather_call_is_logged_whether_or_not_it_is_answered(spark, warehouse, tmp_path):
+    rows = ["city,latitude,longitude,time_zone", "Ash,1.5,-2.25,Etc/GMT", "Birch,0,0,UTC"]
+    options = ["--cities", write_lines(tmp_path / "cities.csv", *rows), "--now", "2025-06-30"]
+
+    def fetched(name: str, url: str) -> dict:
+        folder = str(tmp_path / name)
+        assert command(warehouse, "fetch-weather", folder, "--url", url, *options) == Exit.OK
+        calls = weather.read_responses(spark.read, load.weather_path(folder))
+        return dict(calls.select("city", "body").collect())
+
+    # A data URL answers with its own text, and so shows the parameters without a network.
+    assert dict(parse_qsl(fetched("echo", "data:,")["Ash"].removeprefix("?"))) == {
+        "latitude": "1.5",
+        "longitude": "-2.25",
+        "start_date": "2024-12-05",
+        "end_date": "2025-06-23",
+        "daily": ",".join(weather.ARCHIVE_NAMES.values()),
+        "timezone": "Etc/GMT",
+    }
+    assert fetched("down", (tmp_path / "nothing").as_uri()) == {"Ash": None, "Birch": None}

@@ -138,7 +138,8 @@ def test_unusable_input_is_set_aside_once(interrupted, data_dir):
 def test_the_outbox_adds_up_to_the_current_alerts(interrupted):
     warehouse = interrupted("stream_anomaly_alerts")
     news = side_output(warehouse, "outbox").selectExpr("date(date)", "city", "event")
-    raised, withdrawn = (bag(news.where(f"event = '{e}'").drop("event")) for e in ["raised", "withdrawn"])
+    raised = bag(news.where("event = 'raised'").drop("event"))
+    withdrawn = bag(news.where("event = 'withdrawn'").drop("event"))
     assert withdrawn
     assert withdrawn - raised == Counter()
     assert raised - withdrawn == bag(warehouse.read(live.ALERTS).select("date", "city"))

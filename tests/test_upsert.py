@@ -131,7 +131,8 @@ def test_a_backlog_equals_its_batches_one_by_one(spark, warehouse, monkeypatch):
     draw = Random(1).choice
 
     def row(number: int, keys: int) -> tuple:
-        return draw([0, draw([None, *range(keys)]), draw(range(keys))]), draw([None, 1, 2, 3]), number
+        key = draw([0, draw([None, *range(keys)]), draw(range(keys))])
+        return key, draw([None, 1, 2, 3]), number
 
     schema = "key int, updated_at int, number int"
     expected = [row(number, keys=40) for number in range(90)]
