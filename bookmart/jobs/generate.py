@@ -1,6 +1,7 @@
 """Writing a delivery of invented data, from which the whole run can be tried."""
 
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,7 @@ from bookmart.jobs.load import csv_paths, weather_path
 from bookmart.plans.weather import fetch_window
 from bookmart.sources import synthetic
 from bookmart.sources.delivery import write_delivery
+from bookmart.sources.files import Files
 from bookmart.sources.weather import write_responses
 
 
@@ -25,13 +27,16 @@ def generate_delivery(
     sizes: Sizes = Sizes(),
     seed: int = synthetic.SEED,
 ) -> None:
-    """Write customers, workers, bookings and weather into a folder that holds no delivery yet."""
+    """Write those of customers, workers, bookings and weather that the folder does not hold yet.
+
+    So real weather can be fetched first, and a stopped job can be run again.
+    """
+    files = Files(spark)
     customers = synthetic.customers(spark, sizes.customers, now, seed=seed)
     workers = synthetic.workers(spark, sizes.workers, now, seed=seed)
     bookings = synthetic.bookings(customers, workers, sizes.bookings, now, seed)
-    paths = csv_paths(folder)
-    write_delivery(customers, paths["customers"])
-    write_delivery(workers, paths["workers"])
-    write_delivery(bookings, paths["bookings"])
+    tables = {"customers": customers, "workers": workers, "bookings": bookings}
+    for source, path in csv_paths(folder).items():
+        files.create_once(path, partial(write_delivery, tables[source]))
     responses = synthetic.weather_responses(spark, fetch_window(now.date()), now, seed=seed)
-    write_responses(responses, weather_path(folder))
+    files.create_once(weather_path(folder), partial(write_responses, responses))

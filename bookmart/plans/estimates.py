@@ -18,8 +18,8 @@ DOMINANT_SHARE = 0.0075
 
 # 2**14 registers give distinct counts with a standard error of 0.8%.
 _DISTINCT_BITS = 14
-# Percentiles are off by at most 1 rank in this many.
-_RANK_ACCURACY = 10_000
+# Percentiles are off by at most 1 rank in this many. Every task sends a summary of about this size.
+_RANK_ACCURACY = 2_000
 # Counts of frequent values are off by at most 3.5 rows in this many.
 _TRACKED_VALUES = 4_096
 # A table's sketches are merged in this many tasks first, so that no task merges them all.

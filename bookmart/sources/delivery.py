@@ -73,7 +73,7 @@ def rejected(checked: DataFrame) -> DataFrame:
 def file_name() -> Column:
     """The delivered file behind `file_path`. One that comes in parts is a `file_name=` folder."""
     path = _unescape(F.col("file_path"))
-    folder = F.nullif(F.regexp_extract(path, "/file_name=([^/]+)/[^/]+$", 1), F.lit(""))
+    folder = F.nullif(F.regexp_extract(path, r"/file_name=([^/]+)/part=\d+/[^/]+$", 1), F.lit(""))
     return F.coalesce(_unescape(folder), F.substring_index(path, "/", -1)).alias("file_name")
 
 

@@ -3,33 +3,29 @@
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
-from bookmart.functions.names import quoted
+from bookmart.functions.names import literal, quoted
 from bookmart.sources.delivery import logged_records
 from bookmart.sources.weather import JSON_OPTIONS
 
-# Makes the CSV writer put out a single column as it is, under a header.
-_VERBATIM = {
-    "header": True,
-    "sep": "\x1f\x1e\x1f",
-    "quote": "",
-    "escape": "",
-    "comment": "\x00",
-    "escapeQuotes": False,
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
+LINES_PER_PART = 250_000
+
 # A line of white space is a record of one field. Spark's reader skips it unless it is quoted.
 _LINE = r"""if(line_text RLIKE r'[^\x00-\x20]', line_text, '"' || line_text || '"')"""
 
 
-def restore_delivery(lines: DataFrame, schema: StructType, folder: str) -> None:
-    """Write logged CSV lines to one folder per delivered file.
+def restore_delivery(
+    lines: DataFrame, schema: StructType, folder: str, lines_per_part: int = LINES_PER_PART
+) -> None:
+    """Write logged CSV lines in their order, to one folder per delivered file.
 
-    Spark cuts a large file into parts that are written in parallel, each with its own header.
+    A large file is cut into parts that are written in parallel, each under its own header.
     """
-    header = quoted(",".join(schema.names))
-    text = logged_records(lines).selectExpr("file_name", f"{_LINE} AS {header}")
-    _in_folders(text, "file_name").options(**_VERBATIM).csv(folder)
+    header = literal(",".join(schema.names) + "\n")
+    opens_part = "row_number() OVER (PARTITION BY file_name, part ORDER BY line_no) = 1"
+    parts = logged_records(lines).selectExpr("*", f"line_no div {lines_per_part} AS part")
+    line = f"if({opens_part}, {header}, '') || {_LINE} AS line"
+    text = parts.selectExpr("file_name", "part", line)
+    text.write.partitionBy("file_name", "part").option("maxRecordsPerFile", 0).text(folder)
 
 
 def restore_responses(responses: DataFrame, folder: str) -> None:

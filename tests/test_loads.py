@@ -1,17 +1,29 @@
 """CSV and weather loads, watermarks and exports. People and corrupted lines are made up."""
 
+import io
 import json
 from datetime import date
 from pathlib import Path
+from urllib.error import HTTPError
+from urllib.response import addinfourl
 
 import pytest
 from pyspark.errors import PySparkException
 
-from bookmart.jobs import export, load, watermarks
+from bookmart.jobs import export, fetch, load, watermarks
 from bookmart.jobs.load import LoadReport
 from bookmart.jobs.upsert import MergeCounts
-from bookmart.schemas import BOOKINGS, CUSTOMERS, WATERMARKS, WEATHER_RESPONSES, WORKERS
-from bookmart.sources import weather
+from bookmart.plans.weather import archive_requests
+from bookmart.schemas import (
+    BOOKINGS,
+    CSV_LINES,
+    CUSTOMERS,
+    SERVICE_CITIES,
+    WATERMARKS,
+    WEATHER_RESPONSES,
+    WORKERS,
+)
+from bookmart.sources import delivery, replay, weather
 from bookmart.sources.files import literal_path
 from tests.helpers import archive_body, bag, day, frame, write_lines
 
@@ -81,6 +93,18 @@ def test_swapped_columns_fail_their_load_and_earlier_tables_stay(warehouse, tmp_
     assert sizes == [1, 0, 0]
 
 
+def test_a_logged_file_comes_back_whole_from_its_parts(spark, tmp_path):
+    names = ["plain", "\x00", "\x1f\x1e", "\ufeff", "\u2028", "#"] * 2
+    texts = [HEADER, *[f"{name},,,,,," for name in names]]
+    lines = [(number, "a/b =%.csv", number, text) for number, text in enumerate(texts, start=1)]
+    folder = tmp_path / "parts"
+    replay.restore_delivery(frame(spark, CSV_LINES, lines), CUSTOMERS, str(folder), 5)
+    records = delivery.read_delivery(spark.read, str(folder), CUSTOMERS)
+    found = records.select(delivery.file_name(), "customer_id", "reason")
+    assert bag(found) == bag(("a/b =%.csv", name, None) for name in names)
+    assert len(list(folder.glob("*/*/part-*"))) == 3
+
+
 def test_a_bad_weather_response_stops_no_other(warehouse, tmp_path):
     good = archive_body(["2025-01-01", "soon"], [1.5, None])
     calls = [call("Ash", good), call("Birch", good, 429), call("Cedar", good[:-5]), "{cut"]
@@ -93,6 +117,26 @@ def test_a_bad_weather_response_stops_no_other(warehouse, tmp_path):
     assert bag(outcomes) == bag([("Birch", "failed"), ("Cedar", "malformed"), (None, "failed")])
 
 
+def test_a_refused_or_timed_out_call_stops_no_other(spark, warehouse, tmp_path, monkeypatch):
+    body = archive_body(["2025-01-01"], [2]).encode()
+
+    def archive(address: str, timeout: float):
+        if "latitude=1.0" in address:
+            raise HTTPError(address, 503, "busy", None, None)
+        if "latitude=2.0" in address:
+            raise TimeoutError
+        return addinfourl(io.BytesIO(body), {}, address, 200)
+
+    monkeypatch.setattr(fetch, "urlopen", archive)
+    cities = [(city, place, 0, "UTC") for place, city in enumerate(["Ash", "Birch", "Cedar"])]
+    requests = archive_requests(frame(spark, SERVICE_CITIES, cities), day(9).date())
+    fetch.fetch_weather(requests, "https://archive.invalid", f"{tmp_path}/calls", day(9), 1)
+    load.load_weather(warehouse, f"{tmp_path}/calls")
+    assert bag(warehouse.read("raw_weather")) == bag([("Ash", day(1).date(), 2, 2, 2, 2, day(9))])
+    failed = quarantined(warehouse, "weather").select("city", "http_status")
+    assert bag(failed) == bag([("Birch", 503), ("Cedar", None)])
+
+
 def test_weather_without_a_reading_fails_without_writing(warehouse, tmp_path):
     path = write_lines(tmp_path / "weather.json", call("Ash", archive_body([], [])))
     with pytest.raises(load.NoWeatherError):
