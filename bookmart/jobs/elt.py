@@ -16,6 +16,7 @@ from bookmart.jobs.data_tests import Outcome, all_passed, run_data_tests
 from bookmart.jobs.snapshot import snapshot_workers
 from bookmart.sources.warehouse import Receipt, Warehouse
 
+# How often a failed step is tried again, and how long a load waits before that.
 LOAD_RETRIES = 2
 MODEL_RETRIES = 1
 LOAD_RETRY_SECONDS = 60

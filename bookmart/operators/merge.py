@@ -20,7 +20,6 @@ from bookmart.functions.names import listed, quoted
 from bookmart.functions.predicates import present
 from bookmart.operators.joins import lookup, prefilter
 from bookmart.operators.latest import latest_per_key
-from bookmart.operators.timeline import Timeline, highest, total
 
 # The columns that `Changes.against` adds. Both are null in rows that are to be inserted.
 UPDATED_ROWS = "_updated_rows"
@@ -147,6 +146,7 @@ def backlog_changes(
         F.expr("max(if(_undated, NULL, _earliness)) AS _first_dated"),
     )
     stays_undated = "coalesce(_first_undated._earliness > _first_dated, _first_dated IS NULL)"
+    # Such a key offers its last row to a stored one, and its undated first row for insertion.
     roles = f"""
         if({stays_undated},
            array(struct(_last AS _row, true, false), struct(_first_undated._row, false, true)),
@@ -170,48 +170,6 @@ def ambiguous_keys(
     return contenders.groupBy(*keys).count().where("count > 1").select(*keys)
 
 
-def preview(
-    stored: DataFrame, batch: DataFrame, keys: Sequence[str], version: str, sequence: str
-) -> DataFrame:
-    """Judge every batch row against the stored table alone, changing nothing.
-
-    `stored_rows` counts the rows with its key and `would_update` those that it would replace.
-    `action` is insert, update, stale (the stored rows are newer) or blocked (a version is null).
-    `is_conflict` marks updates that compete with another. A key may be hot on both sides, so the
-    rows are not paired: both sides go on one timeline, where stored versions are summed.
-    """
-    at = F.col(version).alias("_at")
-    candidates = prefilter(stored.where(present(*keys)), batch, keys)
-    versions = candidates.groupBy(*keys, at).agg(F.expr("count(*) AS _stored"))
-    events = batch.select(*keys, at, sequence).unionByName(versions, allowMissingColumns=True)
-    dated_rows, dated_change = "if(_at IS NULL, NULL, _stored)", "if(_stored IS NULL, _at, NULL)"
-
-    timeline = Timeline.of(events, keys, ["_at", F.asc_nulls_first(sequence)])
-    per_key = timeline.rows.groupBy(*keys).agg(
-        F.expr("sum(_stored) AS _all_rows"),
-        F.expr(f"count({dated_change}) AS _changes"),
-        F.expr("min(if(_stored IS NULL, NULL, _at)) AS _oldest"),
-    )
-    judged = timeline.with_earlier(
-        would_update=total(dated_rows),
-        _changes_before=total(f"int({dated_change} IS NOT NULL)"),
-        _change_before=highest(dated_change),
-    )
-    has_rival = "_changes_before + 1 < _changes OR _change_before >= _oldest"
-    changes = lookup(judged.rows.where("_stored IS NULL"), per_key.where("_all_rows > 0"), keys)
-    return changes.selectExpr(
-        *map(quoted, [sequence, *keys]),
-        "zeroifnull(_all_rows) AS stored_rows",
-        "would_update",
-        """CASE WHEN _all_rows IS NULL THEN 'insert'
-                WHEN would_update > 0 THEN 'update'
-                WHEN _at IS NULL OR _oldest IS NULL THEN 'blocked'
-                ELSE 'stale'
-           END AS action""",
-        f"coalesce(would_update > 0 AND ({has_rival}), false) AS is_conflict",
-    )
-
-
 def _rank(version: str | None) -> str:
     """SQL for what the guard compares. Without a version all rows rank alike, so it passes."""
     return quoted(version) if version else "0"

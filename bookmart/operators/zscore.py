@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bookmart.functions.names import listed, quoted
 
+# The length of a baseline, and the deviations from its mean at which a count is an anomaly.
 BASELINE_ROWS = 30
 THRESHOLD = 3
 

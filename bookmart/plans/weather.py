@@ -15,6 +15,7 @@ from bookmart.schemas import WEATHER, WEATHER_MEASURES
 from bookmart.sources.frames import empty_frame
 from bookmart.sources.weather import ARCHIVE_NAMES
 
+# The fetch window ends this many days before the run, and starts this many before its end.
 ARCHIVE_LAG_DAYS = 7
 FETCH_SPAN_DAYS = 200
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bookmart.functions.predicates import present
 from bookmart.jobs import export, load, watermarks
 from bookmart.jobs.upsert import upsert, upsert_backlog
-from bookmart.operators.merge import preview
+from bookmart.operators.dry_run import dry_run
 from bookmart.operators.union import union_all
 from bookmart.plans import marts, staging
 from bookmart.queries.inputs import STORED_ON, DataFolder
@@ -118,7 +118,7 @@ def upsert_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What an upsert would do with each booking change, and which changes would conflict."""
     data = DataFolder(spark, data_dir)
     stored, changes = data.table("raw_bookings"), data.table("booking_changes")
-    return preview(stored, changes, ["booking_id"], "updated_at", "change_id")
+    return dry_run(stored, changes, ["booking_id"], "updated_at", "change_id")
 
 
 def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:

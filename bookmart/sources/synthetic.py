@@ -16,6 +16,7 @@ from bookmart.operators.timeline import numbered
 from bookmart.schemas import BOOKINGS, CHANNELS, MONEY, WORKER_TYPES
 from bookmart.sources.weather import ARCHIVE_NAMES
 
+# The default seed and cities.
 SEED = 42
 CITIES = ("Dubai", "Abu Dhabi", "Sharjah")
 

@@ -12,7 +12,7 @@ at a time; one that finds the table changed under it fails instead of undoing th
 """
 
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -219,14 +219,15 @@ class Warehouse:
         rows = reader.parquet(*map(literal_path, paths))
         return rows.selectExpr(*map(quoted, version.schema.names), f"_metadata.file_path AS {FILE}")
 
-    def _except(self, paths: Sequence[str], dropped: set[str]) -> Iterator[str]:
+    def _except(self, paths: Sequence[str], dropped: set[str]) -> list[str]:
         """A folder that loses some of its files is replaced by the others."""
-        affected = _with_parents(dropped)
+        opened = _with_parents(dropped) - dropped
+        parts = []
         for path in paths:
-            if path not in affected:
-                yield path
-            elif path not in dropped:
-                yield from (file for file in self.files.data_files(path) if file not in dropped)
+            parts += self.files.data_files(path) if path in opened else [path]
+        if unknown := dropped.difference(parts):
+            raise ValueError(f"{min(unknown)} is not part of the table")
+        return [part for part in parts if part not in dropped]
 
     def _version_path(self, table: str, number: int) -> str:
         return self.path(table, "_versions", f"{number:08d}.json")

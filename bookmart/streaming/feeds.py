@@ -2,8 +2,10 @@
 
 Spark remembers in `<warehouse>/_streams/<job>/` which files make up which increment, and offers
 an unfinished increment again after a stop. Every write carries the increment's number, so taking
-it again doubles nothing. No job depends on the order in which the files arrive, but a file must
-appear complete, and Spark overlooks one that is dated a week before the newest that it has seen.
+it again doubles nothing. That folder therefore belongs to the job's tables: keep or drop both.
+
+No job depends on the order in which the files arrive. But a file must appear complete, and Spark
+overlooks one that is dated a week before the newest that it has seen.
 """
 
 from collections.abc import Callable

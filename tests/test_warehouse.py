@@ -48,6 +48,14 @@ def test_a_writer_does_not_undo_a_change_that_it_has_not_seen(spark, warehouse):
     assert bag(warehouse.read("numbers")) == bag(spark.range(2))
 
 
+def test_a_change_cannot_leave_out_a_file_that_the_table_lacks(spark, warehouse):
+    warehouse.publish("numbers", spark.range(1))
+    base = warehouse.version("numbers")
+    with pytest.raises(ValueError, match="not part of the table"):
+        warehouse.change(base, spark.range(1), without=[f"{base.paths[0]}/other.parquet"])
+    assert warehouse.version("numbers") == base
+
+
 def test_a_receipt_stops_the_same_and_earlier_positions(spark, warehouse):
     warehouse.create("numbers", spark.range(0).schema)
     for position in [1, 1, 0, 2]:
