@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bookmart.functions.names import quoted
 from bookmart.operators import merge
+from bookmart.operators.joins import filtered_out, prefilter
 from bookmart.operators.merge import IS_UPDATED, UPDATED_PLACES, UPDATED_ROWS
 from bookmart.scratch import workspace
 from bookmart.sources.files import from_uri
@@ -114,22 +115,28 @@ def _merged(
     effect: _Effect,
     layout: Layout,
 ) -> DataFrame:
-    """What takes the place of the touched files."""
+    """What takes the place of the touched files.
+
+    Rows that do not change are copied without a shuffle as far as possible. They are then still
+    in order, and only the others need arranging.
+    """
 
     def with_inserts(rows: DataFrame) -> DataFrame:
         inserts = effective.where(f"{UPDATED_ROWS} IS NULL").drop(UPDATED_ROWS, UPDATED_PLACES)
-        return layout.arrange(rows.unionByName(inserts, allowMissingColumns=True))
+        return layout.arrange(rows.drop(IS_UPDATED).unionByName(inserts, allowMissingColumns=True))
 
-    updates = effective.where(f"{UPDATED_ROWS} > 0")
     if not effect.files:
         return with_inserts(touched)
-    if effect.update_bytes > BROADCAST_BYTES:
-        return with_inserts(changes.update(touched, updates))
-    rows = changes.update(touched, F.broadcast(updates))
-    if not any(layout):
-        return with_inserts(rows)
-    # Without a shuffle the unchanged rows are still in order. Only the others need arranging.
-    return rows.where(f"NOT {IS_UPDATED}").unionByName(with_inserts(rows.where(IS_UPDATED)))
+    updates = effective.where(f"{UPDATED_ROWS} > 0")
+    if effect.update_bytes <= BROADCAST_BYTES:
+        rows = changes.update(touched, F.broadcast(updates))
+        if not any(layout):
+            return with_inserts(rows)
+        copied, others = rows.where(f"NOT {IS_UPDATED}").drop(IS_UPDATED), rows.where(IS_UPDATED)
+    else:
+        copied = filtered_out(touched, updates, changes.keys)
+        others = changes.update(prefilter(touched, updates, changes.keys), updates)
+    return copied.unionByName(with_inserts(others))
 
 
 def _measure(effective: DataFrame) -> _Effect:

@@ -71,9 +71,18 @@ def prefilter(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
     It is a Bloom filter: each key sets three bits in one of a fixed number of words, so the
     broadcast has a fixed upper size. Beyond some ten million keys it only lets more rows through.
     """
+    return _bloom_join(rows, others, keys, "semi")
+
+
+def filtered_out(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the rows that `prefilter` drops. None of them has a key of `others`."""
+    return _bloom_join(rows, others, keys, "anti")
+
+
+def _bloom_join(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     digest = f"xxhash64({listed(keys)})"
     word = f"pmod({digest}, {_FILTER_WORDS})"
     bits = " | ".join(f"shiftleft(1L, int(shiftright({digest}, {n}) & 63))" for n in (40, 46, 52))
     words = others.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
     passes = all_of([f"{word} = _word", f"({bits}) & ~_bits = 0"])
-    return rows.join(F.broadcast(words), passes, "semi")
+    return rows.join(F.broadcast(words), passes, how)
