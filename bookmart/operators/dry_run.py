@@ -24,7 +24,7 @@ _HAS_RIVAL = "_changes_before + 1 < _changes OR _change_before >= _oldest"
 def dry_run(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], version: str, sequence: str
 ) -> DataFrame:
-    """Judge every batch row, which `sequence` identifies, against the stored table alone.
+    """Check every batch row, which `sequence` identifies, against the stored table alone.
 
     `stored_rows` counts the rows with its key and `would_update` those that it would replace.
     `action` is insert, update, stale (the stored rows are newer) or blocked (a version is null).

@@ -57,7 +57,7 @@ def with_clean_zscore(series: DataFrame, value: str, key: str, min_days: int) ->
         ).flagged
     """
     earlier = f"PARTITION BY {key} ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    judged = (
+    marked = (
         series.groupBy(key)
         .agg(F.expr(f"sort_array(collect_list(struct(date, {value}))) AS _days"))
         .selectExpr("*", f"{flagged_dates} AS _flagged")
@@ -66,7 +66,7 @@ def with_clean_zscore(series: DataFrame, value: str, key: str, min_days: int) ->
         .selectExpr("*", f"count_if(_is_clean) OVER ({earlier}) AS _clean_before")
     )
     clean_days = f"PARTITION BY {key} ORDER BY _clean_before RANGE"
-    scored = _scored(judged, value, f"if(_is_clean, {value}, NULL)", clean_days)
+    scored = _scored(marked, value, f"if(_is_clean, {value}, NULL)", clean_days)
     return scored.withColumn("is_anomaly", ~F.col("_is_clean")).drop("_is_clean", "_clean_before")
 
 

@@ -67,7 +67,7 @@ def keep_assignment_breaches(warehouse: Warehouse, feed: Feed) -> StreamingQuery
     """Keep the bookings that waited more than eight hours for a worker.
 
     A booking can breach without any further change, just by the clock, which is the latest
-    `received_at`. So the waits that are too long or still open are kept, and judged anew after
+    `received_at`. So the waits that are too long or still open are kept, and checked anew after
     each increment. The clock is stored with the breaches, as the note of their receipt.
     """
     ledger = Ledger(warehouse, BREACHES)

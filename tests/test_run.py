@@ -2,7 +2,7 @@
 
 import io
 import json
-from datetime import datetime
+from datetime import datetime, timedelta
 from urllib.parse import parse_qsl
 
 import pytest
@@ -12,7 +12,7 @@ from bookmart.cli import WEBHOOK_VARIABLE, Exit, main
 from bookmart.jobs import alert, elt, load
 from bookmart.jobs.drill import AWKWARD_STOPS, Stopped, StoppingWarehouse
 from bookmart.jobs.generate import Sizes, generate_delivery
-from bookmart.plans import marts, quality
+from bookmart.plans import marts, quality, staging
 from bookmart.queries.loads import synthetic_bookings
 from bookmart.schemas import BOOKINGS, CUSTOMERS
 from bookmart.sources import synthetic, weather
@@ -102,6 +102,23 @@ def test_a_run_that_stops_ends_like_one_that_did_not(spark, warehouse, finished,
         assert bag(warehouse.read(table)) == bag(finished.read(table)), table
 
 
+def test_a_second_delivery_leaves_the_marts_as_a_fresh_build_would(spark, warehouse, tmp_path):
+    for number, sizes in enumerate([Sizes(20, 8, 200), Sizes(25, 9, 260)]):
+        folder = str(tmp_path / f"delivery {number}")
+        generate_delivery(spark, folder, NOW + timedelta(days=30 * number), sizes, seed=number)
+        result = elt.run_elt(warehouse, folder)
+        assert result.passed
+    bookings = result.loads[2]
+    assert bookings.inserted == 60
+    assert 0 < bookings.updated < 200
+    assert warehouse.read("dim_worker_history").count() == 9 + result.loads[1].updated
+
+    fact = marts.fact_bookings(staging.bookings(warehouse.read("raw_bookings")))
+    metrics = marts.metrics_daily(fact, warehouse.read("raw_weather"))
+    assert bag(warehouse.read("fact_bookings")) == bag(fact)
+    assert bag(warehouse.read("metrics_daily")) == bag(metrics)
+
+
 def test_a_failing_load_is_tried_three_times_and_stops_the_run(warehouse, delivery, monkeypatch):
     attempts = []
 

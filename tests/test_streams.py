@@ -13,14 +13,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from bookmart.queries.inputs import DataFolder
-from bookmart.schemas import BOOKING_CHANGES, INPUT_TABLES, WEATHER_RESPONSES
+from bookmart.schemas import BOOKING_CHANGES, BOOKINGS, INPUT_TABLES, WEATHER_RESPONSES
 from bookmart.sources.files import literal_path
 from bookmart.sources.warehouse import Version, Warehouse
 from bookmart.streaming import ingest, live, monitors
 from bookmart.streaming.feeds import Feed, run_to_end
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import assert_same_rows, defined_rows
-from tests.helpers import bag, day, write_lines, write_parquet
+from tests.helpers import bag, day, frame, write_lines, write_parquet
 
 TABLES = awkward_tables(seed=11)
 TABLES["bookings_csv"] = [line for line in TABLES["bookings_csv"] if line[1][0] in "ab"]
@@ -145,6 +145,29 @@ def test_the_outbox_adds_up_to_the_current_alerts(interrupted):
     assert raised - withdrawn == bag(warehouse.read(live.ALERTS).select("date", "city"))
 
 
+def test_a_running_stream_finds_a_breach_by_the_clock_alone(spark, warehouse, tmp_path):
+    waiting = {"booking_id": "B1", "requested_at": day(1), "updated_at": day(1)}
+    warehouse.publish("raw_bookings", frame(spark, BOOKINGS, [waiting]))
+    (tmp_path / "feed").mkdir()
+    query = live.keep_assignment_breaches(warehouse, Feed(f"{tmp_path}/feed", every="0 seconds"))
+
+    def breaches_after(name: str, change: dict) -> Counter:
+        write_parquet(tmp_path / name, BOOKING_CHANGES, [change])
+        (tmp_path / name).rename(tmp_path / "feed" / name)
+        # The first wait may end with a look at the folder that began before the file came.
+        query.processAllAvailable()
+        query.processAllAvailable()
+        return bag(warehouse.read(live.BREACHES).select("booking_id", "waited_seconds"))
+
+    try:
+        assert breaches_after("other", {"received_at": day(2)}) == bag([("B1", 86_400)])
+        assert breaches_after("older", {"received_at": day(1)}) == bag([("B1", 86_400)])
+        in_time = {"assigned_at": day(1.25), "updated_at": day(2), "received_at": day(3)}
+        assert not breaches_after("assignment", waiting | in_time)
+    finally:
+        query.stop()
+
+
 def test_a_limit_on_disorder_bounds_the_state_and_changes_no_count(warehouse, tmp_path):
     def change(number: int, updated: float) -> dict:
         return {"received_at": day(number), "booking_id": "B1", "updated_at": day(updated)}
