@@ -49,7 +49,9 @@ def fold_in(
         arriving = store(arriving)
         files = files_with_keys(warehouse.read_with_files(base), arriving, keys)
         rows = combine(warehouse.read(base, files), arriving)
-        warehouse.change(base, rows.repartitionByRange(*keys), files, receipt)
+        # The other columns follow the keys, so that a hot key is cut into several files.
+        in_order = rows.repartitionByRange(*dict.fromkeys([*keys, *rows.columns]))
+        warehouse.change(base, in_order, files, receipt)
 
 
 def add_totals(

@@ -36,6 +36,17 @@ def latest_per_key(
     )
 
 
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the increment that first has it. Use update mode.
+
+    `dropDuplicates` would send all copies of a row to one task, where an aggregate combines them
+    before the shuffle. All rows of an increment see the same time, also when it is run again.
+    """
+    stamped = stream.selectExpr("*", "current_timestamp() AS _increment")
+    seen = stamped.groupBy(*stream.columns).agg(F.expr("min(_increment) = max(_increment) AS _new"))
+    return seen.where("_new").drop("_new")
+
+
 def tie_break(
     columns: Sequence[str], keys: Sequence[str], order: Sequence[str] = ("updated_at",)
 ) -> list[str]:

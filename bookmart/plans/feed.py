@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from bookmart.functions.predicates import present
 from bookmart.functions.times import exact_seconds, whole_seconds
+from bookmart.operators.joins import prefilter
 from bookmart.operators.latest import latest_per_key
 from bookmart.operators.timeline import Timeline, highest
+from bookmart.plans.quality import with_unknown_flag
+from bookmart.plans.staging import known_ids
 
 LAG_LIMIT_SECONDS = {"over_1h": 3_600, "over_3d": 259_200}
 
@@ -70,6 +73,37 @@ def arrival_profile(changes: DataFrame) -> DataFrame:
     )
 
 
+def batch_failures(changes: DataFrame, customers: DataFrame, workers: DataFrame) -> DataFrame:
+    """Per batch: the changes that lack a value, or name a customer or worker that is not stored.
+
+    Changes that the tests cannot tell apart are counted together before the joins.
+    """
+    nulls = {
+        "null_booking_ids": "booking_id",
+        "null_updated_at": "updated_at",
+        "null_requested_at": "requested_at",
+    }
+    parents = {
+        "unknown_customers": (customers, "customer_id"),
+        "unknown_workers": (workers, "worker_id"),
+    }
+    tested = changes.selectExpr(
+        "batch_no",
+        *[f"{column} IS NULL AS {test}" for test, column in nulls.items()],
+        *[f"trim({column}) AS {column}" for _, column in parents.values()],
+    )
+    flagged = tested.groupBy(*tested.columns).count()
+    for test, (raw, column) in parents.items():
+        known = prefilter(known_ids(raw, column), tested, [column])
+        flagged = with_unknown_flag(flagged, known, column, test)
+    tests = [*nulls, *parents]
+    return flagged.groupBy("batch_no").agg(
+        F.expr("sum(count) AS change_count"),
+        *[F.expr(f"sum(if({test}, count, 0)) AS {test}") for test in tests],
+        F.expr(f"sum(if({' OR '.join(tests)}, count, 0)) AS failing_changes"),
+    )
+
+
 def _placeable(changes: DataFrame, *others: str) -> DataFrame:
     """The changes that have a place among their booking's versions, with the id cleaned."""
     dated = changes.where(present("booking_id", "updated_at"))

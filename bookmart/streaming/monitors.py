@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from bookmart.functions.predicates import present
 from bookmart.functions.times import hour_start
 from bookmart.jobs.rewrite import add_totals
-from bookmart.operators.joins import prefilter
-from bookmart.plans import staging
-from bookmart.plans.quality import with_unknown_flag
+from bookmart.operators.latest import first_arrivals
+from bookmart.plans.feed import batch_failures
 from bookmart.schemas import BOOKING_CHANGES
 from bookmart.sources.frames import empty_frame
 from bookmart.sources.warehouse import Warehouse
@@ -63,7 +62,7 @@ def count_hourly_activity(
         add_totals(warehouse, HOURLY_ACTIVITY, counts(rows), _CITY_HOUR, receipt)
 
     warehouse.create(HOURLY_ACTIVITY, counts(sightings).schema)
-    return feed.start(warehouse, HOURLY_ACTIVITY, sightings.dropDuplicates(), apply)
+    return feed.start(warehouse, HOURLY_ACTIVITY, first_arrivals(sightings), apply, mode="update")
 
 
 def count_feed_failures(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -71,7 +70,7 @@ def count_feed_failures(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
 
     def counts(changes: DataFrame) -> DataFrame:
         customers, workers = map(warehouse.read, ["raw_customers", "raw_workers"])
-        return _failure_counts(changes, customers, workers)
+        return batch_failures(changes, customers, workers)
 
     def apply(increment: Increment) -> None:
         rows, receipt, _ = increment
@@ -81,24 +80,3 @@ def count_feed_failures(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     changes = feed.parquet(warehouse.spark, BOOKING_CHANGES)
     tested = ["booking_id", "updated_at", "requested_at", "customer_id", "worker_id"]
     return feed.start(warehouse, FEED_FAILURES, changes.select("batch_no", *tested), apply)
-
-
-def _failure_counts(changes: DataFrame, customers: DataFrame, workers: DataFrame) -> DataFrame:
-    failures = {
-        "null_booking_ids": "booking_id IS NULL",
-        "null_updated_at": "updated_at IS NULL",
-        "null_requested_at": "requested_at IS NULL",
-        "unknown_customers": "unknown_customer_id",
-        "unknown_workers": "unknown_worker_id",
-    }
-    flagged = changes
-    for column, raw in {"customer_id": customers, "worker_id": workers}.items():
-        ids, wanted = staging.known_ids(raw, column), staging.known_ids(changes, column)
-        cleaned = flagged.withColumn(column, F.trim(column))
-        known = prefilter(ids, wanted, [column])
-        flagged = with_unknown_flag(cleaned, known, column, f"unknown_{column}")
-    return flagged.groupBy("batch_no").agg(
-        F.expr("count(*) AS change_count"),
-        *[F.expr(f"count_if({fails}) AS {name}") for name, fails in failures.items()],
-        F.expr(f"count_if({' OR '.join(failures.values())}) AS failing_changes"),
-    )
