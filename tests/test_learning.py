@@ -17,6 +17,7 @@ from bookmart.schemas import BOOKINGS, CHANNELS, WEATHER
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import defined_rows
 from tests.helpers import frame
+from tests.planted import planted_tables
 
 OUTPUTS = {
     predictions.cancellation_risk_model: "cancel_probability",
@@ -28,9 +29,11 @@ OUTPUTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def data_dir(data_root) -> str:
-    return str(data_root / "sf0.01")
+@pytest.fixture(scope="module", params=["sample", "planted"])
+def data_dir(request, data_root, tmp_path_factory) -> str:
+    if request.param == "sample":
+        return str(data_root / "sf0.01")
+    return write_tables(tmp_path_factory.mktemp("planted"), planted_tables())
 
 
 @pytest.fixture(scope="module")
