@@ -28,7 +28,7 @@ from bookmart.queries.catalog import all_queries
 from bookmart.schemas import RAW_TABLES, SERVICE_CITIES
 from bookmart.session import build_session
 from bookmart.sources import synthetic
-from bookmart.sources.warehouse import MissingTableError, Warehouse
+from bookmart.sources.warehouse import Layout, MissingTableError, Warehouse
 from bookmart.streaming import ingest, live, monitors
 from bookmart.streaming.feeds import Feed, run_to_end
 
@@ -184,13 +184,13 @@ def _query(warehouse: Warehouse, args: Namespace) -> None:
 
 def _compact(warehouse: Warehouse, args: Namespace) -> None:
     """Write a table again as files of even size."""
-    compact(warehouse, args.table)
+    compact(warehouse, args.table, Layout(cluster_by=args.cluster_by) if args.cluster_by else None)
 
 
 def _unused(warehouse: Warehouse, args: Namespace) -> None:
-    """List the folders that only old versions of the tables read. Nothing is removed."""
-    for folder in warehouse.unused_folders(args.keep_versions):
-        print(folder)
+    """List the files and folders that only old versions of the tables read. Removes nothing."""
+    for path in warehouse.unused_paths(args.keep_versions):
+        print(path)
 
 
 def _print_loads(reports: Sequence[load.LoadReport]) -> None:
@@ -288,6 +288,8 @@ def _parser() -> ArgumentParser:
         option("--output", help="write the whole result as Parquet to this new folder")
         option("--show", type=int, default=20, help="how many rows to print without --output")
 
-    command(_compact, "table")
+    option = command(_compact, "table")
+    option("--cluster-by", nargs="+", metavar="column", help="keep it in this order from now on")
+
     command(_unused)("--keep-versions", type=int, default=2)
     return parser

@@ -1,6 +1,7 @@
 """Folding arriving rows into a stored table by any rule, and tidying a table afterwards."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from bookmart.functions.names import quoted
 from bookmart.operators.joins import matched, prefilter
 from bookmart.scratch import workspace
 from bookmart.sources.files import from_uri
-from bookmart.sources.warehouse import FILE, Receipt, Version, Warehouse
+from bookmart.sources.warehouse import FILE, Layout, Receipt, Version, Warehouse
 
 # In a smaller table, looking for the files that hold some keys costs more than it saves.
 SEARCH_FROM_BYTES = 256 * 2**20
@@ -73,9 +74,12 @@ def add_totals(
     fold_in(warehouse, table, totals, keys, add, receipt)
 
 
-def compact(warehouse: Warehouse, table: str) -> None:
-    """Write a table again as files of even size, after many small changes."""
+def compact(warehouse: Warehouse, table: str, layout: Layout | None = None) -> None:
+    """Write a table again as files of even size, after many small changes or in a new layout.
+
+    Upserts of recent rows touch few files of a table that is clustered by time.
+    """
     base = warehouse.require(table)
-    rows = warehouse.read(base)
-    rows = base.layout.arrange(rows) if any(base.layout) else rows.hint("rebalance")
-    warehouse.change(base, rows, base.paths)
+    rows, layout = warehouse.read(base), layout or base.layout
+    rows = layout.arrange(rows) if any(layout) else rows.hint("rebalance")
+    warehouse.change(replace(base, layout=layout, paths=()), rows)

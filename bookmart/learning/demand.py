@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from bookmart.learning import features
 from bookmart.operators.joins import lookup
 from bookmart.operators.zscore import THRESHOLD, with_zscore
-from bookmart.plans.anomalies import city_days, with_empty_days
+from bookmart.plans.anomalies import with_empty_days
+from bookmart.plans.marts import city_days
 from bookmart.plans.weather import rain_band, with_weather
 from bookmart.schemas import WEATHER_MEASURES
 from bookmart.scratch import materialize, workspace

@@ -10,19 +10,13 @@ from bookmart.functions import measures
 from bookmart.functions.predicates import present
 from bookmart.operators.joins import lookup
 from bookmart.operators.zscore import BASELINE_ROWS, with_clean_zscore, with_zscore
+from bookmart.plans.marts import city_days
 from bookmart.scratch import materialize
 
 SCORES = ("ma30", "sd30", "zscore")
 MIN_CLEAN_DAYS = 7
 
 
-def city_days(fact: DataFrame, *also_by: str) -> DataFrame:
-    """The outcome counts of every date and city with bookings, without null dates and cities."""
-    dated = fact.where(present("requested_date", "city"))
-    days = dated.groupBy(F.col("requested_date").alias("date"), "city", *also_by)
-    return days.agg(*measures.outcome_counts())
-
-
 def anomalous_days(days: DataFrame) -> DataFrame:
     """The city-days that stand out from the city's 30 days with bookings before them."""
     scored = with_zscore(days, "bookings_total", ["city"])

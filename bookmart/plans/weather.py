@@ -10,7 +10,7 @@ from bookmart.functions.predicates import finite, present
 from bookmart.operators.joins import lookup
 from bookmart.operators.latest import latest_per_key
 from bookmart.operators.regression import least_squares
-from bookmart.plans.anomalies import city_days
+from bookmart.plans.marts import city_days
 from bookmart.schemas import WEATHER, WEATHER_MEASURES
 from bookmart.sources.frames import empty_frame
 from bookmart.sources.weather import ARCHIVE_NAMES

@@ -9,7 +9,7 @@ from bookmart.functions.times import next_midnight
 from bookmart.operators.joins import lookup
 from bookmart.operators.ranks import rank_by_count
 from bookmart.operators.timeline import Timeline, highest, total
-from bookmart.plans.anomalies import city_days
+from bookmart.plans.marts import city_days
 from bookmart.schemas import WORKER_ATTRIBUTES
 
 

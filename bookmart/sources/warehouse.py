@@ -114,7 +114,7 @@ class Warehouse:
             number,
             StructType.fromJson(record["schema"]),
             Layout(**record["layout"]),
-            [self.path(table, p) if p.startswith(f"{_WRITE}=") else p for p in record["paths"]],
+            [path if ":/" in path else self.path(path) for path in record["paths"]],
             {kept.source: kept for kept in map(Receipt._make, record["receipts"])},
         )
 
@@ -186,28 +186,28 @@ class Warehouse:
     def commit(self, draft: Version) -> None:
         """Publish a draft as the version after its number. Fails if that version exists."""
         version = replace(draft, number=draft.number + 1, schema=draft.schema.toNullable())
-        own = self.path(version.table, "")
         record = {
             "schema": version.schema.jsonValue(),
             "layout": version.layout._asdict(),
-            "paths": [path.removeprefix(own) for path in version.paths],
+            "paths": [path.removeprefix(f"{self.root}/") for path in version.paths],
             "receipts": list(version.receipts.values()),
         }
         self.files.create_json(self._version_path(version.table, version.number), record)
         self._newest[version.table] = version
 
-    def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """The written folders that none of the tables' last versions reads.
+    def unused_paths(self, keep_versions: int = 2) -> list[str]:
+        """The written files and folders that none of the tables' last versions reads.
 
-        They are only listed. Remove them while no job is writing and no older reader is left.
+        They are only listed. Remove them while no job is under way and no older reader is left.
         """
         used, written = set(), []
         for table in self.tables():
             for number in range(self.version(table).number, 0, -1)[: max(keep_versions, 1)]:
-                used |= _with_parents(self.version_at(table, number).paths)
+                used.update(self.version_at(table, number).paths)
             names = self.files.names(self.path(table))
             written += [self.path(table, name) for name in names if name.startswith(f"{_WRITE}=")]
-        return [folder for folder in written if folder not in used]
+        parts = self._split_around(written, used)
+        return [part for part in parts if used.isdisjoint(_with_parents([part]))]
 
     def _scan(self, version: Version, paths: Collection[str]) -> DataFrame:
         if not paths:
@@ -220,15 +220,23 @@ class Warehouse:
         return rows.selectExpr(*map(quoted, version.schema.names), f"_metadata.file_path AS {FILE}")
 
     def _except(self, paths: Sequence[str], dropped: set[str]) -> list[str]:
-        """A folder that loses some of its files is replaced by the others."""
-        opened = _with_parents(dropped) - dropped
-        parts = []
-        for path in paths:
-            parts += self.files.data_files(path) if path in opened else [path]
+        parts = self._split_around(paths, dropped)
         if unknown := dropped.difference(parts):
             raise ValueError(f"{min(unknown)} is not part of the table")
         return [part for part in parts if part not in dropped]
 
+    def _split_around(self, paths: Sequence[str], inner: set[str]) -> list[str]:
+        """The same data as `paths`, with folders opened just far enough to name `inner` apart."""
+        opened = _with_parents(inner) - inner
+        parts = []
+        for path in paths:
+            if path in opened:
+                files = self.files.data_files(path)
+                parts += sorted({min(_with_parents([file]) - opened, key=len) for file in files})
+            else:
+                parts.append(path)
+        return parts
+
     def _version_path(self, table: str, number: int) -> str:
         return self.path(table, "_versions", f"{number:08d}.json")
 

@@ -3,8 +3,9 @@ from random import Random
 import pytest
 
 from bookmart.jobs import upsert as upsert_job
+from bookmart.jobs.rewrite import compact
 from bookmart.jobs.upsert import AmbiguousMergeError, MergeCounts, upsert, upsert_backlog
-from bookmart.sources.warehouse import Receipt
+from bookmart.sources.warehouse import Layout, Receipt
 from tests.helpers import bag, day, frame
 
 TABLE = "id string, `the value` int, extra string, updated_at timestamp_ntz"
@@ -111,6 +112,20 @@ def test_only_files_with_an_updated_row_are_written_again(spark, warehouse):
     assert warehouse.read("things").count() == 41
 
 
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("broadcast_bytes", [0, upsert_job.BROADCAST_BYTES])
+def test_recent_updates_touch_one_file_of_a_clustered_table(
+    spark, warehouse, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr(upsert_job, "BROADCAST_BYTES", broadcast_bytes)
+    warehouse.publish("things", spark.range(400).selectExpr("id", "1 AS updated_at").repartition(8))
+    compact(warehouse, "things", Layout(cluster_by=["id"]))
+    before = set(warehouse.read("things").inputFiles())
+    upsert(warehouse, "things", spark.range(380, 410).selectExpr("id", "2 AS updated_at"), ["id"])
+    assert len(before - set(warehouse.read("things").inputFiles())) == 1
+    assert bag(warehouse.read("things")) == bag((n, 1 if n < 380 else 2) for n in range(410))
+
+
 def merge_by_hand(stored: list[tuple], batch: list[tuple]) -> list[tuple]:
     """Rows are (key, version, number), and a greater number settles a tie."""
     in_order = sorted(batch, key=lambda row: (row[1] or 0, row[2]))

@@ -1,11 +1,11 @@
-from pathlib import Path
+import shutil
 
 import pytest
 from pyspark.errors import PySparkException
 
 from bookmart.jobs.rewrite import add_totals, compact
 from bookmart.scratch import SHARED_FOLDER_SETTING, materialize, workspace
-from bookmart.sources.warehouse import Layout, MissingTableError, Receipt, Warehouse
+from bookmart.sources.warehouse import Layout, MissingTableError, Receipt, Version, Warehouse
 from tests.helpers import bag, day, frame, settings
 
 
@@ -73,6 +73,27 @@ def test_folders_per_value_keep_rows_and_column_order(spark, warehouse):
     assert bag(Warehouse(spark, warehouse.root).read("dated")) == bag(rows * 2)
 
 
+def test_a_folder_is_opened_only_as_far_as_a_change_needs(spark, warehouse):
+    rows = spark.range(0, 8, 1, 2).selectExpr("id", "id % 2 AS side")
+    warehouse.change(Version("sides", schema=rows.schema, layout=Layout(["side"])), rows)
+    base = warehouse.version("sides")
+    dropped, kept = warehouse.files.data_files(f"{base.paths[0]}/side=0")
+    warehouse.change(base, rows.limit(0), without=[dropped])
+    assert warehouse.version("sides").paths[:-1] == [kept, f"{base.paths[0]}/side=1"]
+    assert bag(warehouse.read("sides")) == bag(rows.where("id NOT IN (0, 2)"))
+    assert warehouse.unused_paths(keep_versions=2) == []
+    assert warehouse.unused_paths(keep_versions=1) == [dropped]
+
+
+def test_a_copied_warehouse_reads_only_its_own_files(spark, tmp_path):
+    original = Warehouse(spark, str(tmp_path / "original"))
+    original.publish("numbers", spark.range(3))
+    original.create("borrower", spark.range(0).schema, original.version("numbers").paths)
+    copy = Warehouse(spark, str(shutil.copytree(tmp_path / "original", tmp_path / "copy")))
+    assert bag(copy.read("borrower")) == bag(spark.range(3))
+    assert all("/copy/" in file for file in copy.read("borrower").inputFiles())
+
+
 def test_compaction_keeps_rows_and_receipts_and_frees_old_folders(spark, warehouse):
     warehouse.publish("numbers", spark.range(0, 8, 1, 4))
     warehouse.create("borrower", spark.range(0).schema, warehouse.version("numbers").paths)
@@ -82,8 +103,8 @@ def test_compaction_keeps_rows_and_receipts_and_frees_old_folders(spark, warehou
     assert len(warehouse.read("numbers").inputFiles()) == 1
     assert bag(warehouse.read("numbers")) == bag(spark.range(16))
     assert warehouse.version("numbers").has(Receipt("feed"))
-    assert warehouse.unused_folders(keep_versions=2) == []
-    assert warehouse.unused_folders(keep_versions=1) == [appended]
+    assert warehouse.unused_paths(keep_versions=2) == []
+    assert warehouse.unused_paths(keep_versions=1) == [appended]
 
 
 @pytest.mark.usefixtures("large_tables")
@@ -104,5 +125,5 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark, tmp_p
         session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
     with workspace(session) as store:
         assert all(tmp_path.as_uri() in path for path in store(session.range(3)).inputFiles())
-    assert [path.name for path in Path(tmp_path).iterdir()] == ["someone else's"]
+    assert [path.name for path in tmp_path.iterdir()] == ["someone else's"]
     assert all(tmp_path.as_uri() in path for path in materialize(session.range(3)).inputFiles())
