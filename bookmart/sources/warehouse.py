@@ -14,6 +14,7 @@ at a time; one that finds the table changed under it fails instead of undoing th
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,6 +87,8 @@ class Warehouse:
         self.files = Files(spark)
         self.root = self.files.qualified(root)
         self._newest: dict[str, Version] = {}
+        self._scans: dict[str, tuple[Version, DataFrame]] = {}
+        self._listing = Lock()
 
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
@@ -136,11 +139,20 @@ class Warehouse:
         With `paths`, only those of its files or folders are read.
         """
         version = self.require(table) if isinstance(table, str) else table
-        return self._scan(version, version.paths if paths is None else paths).drop(FILE)
+        rows = self.read_with_files(version) if paths is None else self._scan(version, paths)
+        return rows.drop(FILE)
 
     def read_with_files(self, version: Version) -> DataFrame:
-        """A version's rows, each with the URI of its file in `FILE`."""
-        return self._scan(version, version.paths)
+        """A version's rows, each with the URI of its file in `FILE`.
+
+        Listing very many files is slow, so all who read the same version share one listing.
+        """
+        with self._listing:
+            listed, rows = self._scans.get(version.table, (None, None))
+            if listed != version:
+                rows = self._scan(version, version.paths)
+                self._scans[version.table] = version, rows
+            return rows
 
     def create(self, table: str, schema: StructType, paths: Sequence[str] = ()) -> None:
         """Create a table unless there is one.
