@@ -6,6 +6,7 @@ are not copied, and the corrections of every batch since. Because corrections ar
 anything uses them, a batch that is posted again after a stop gives the very same rows.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -17,8 +18,6 @@ from bookmart.plans import staging
 from bookmart.schemas import BOOKINGS
 from bookmart.sources.warehouse import FILE, Receipt, Version, Warehouse
 
-OPENING = Receipt("opening")
-
 _SCHEMA = StructType([*BOOKINGS, StructField("sign", IntegerType())])
 _KEY = ["booking_id"]
 
@@ -34,11 +33,14 @@ class Ledger:
     def table(self) -> str:
         return f"{self.follower}_ledger"
 
-    def opening(self) -> DataFrame:
-        """Start the ledger unless it exists, and return the bookings that were current then."""
+    def open(self, follow: Callable[[DataFrame, Receipt], None]) -> None:
+        """Start from the raw bookings and let `follow` count them, unless changes came since.
+
+        `follow` must store its own changes with the receipt that it is given.
+        """
         self.warehouse.create(self.table, _SCHEMA, self.warehouse.require("raw_bookings").paths)
-        first = self.warehouse.version_at(self.table, 1)
-        return as_added(staging.bookings(self.warehouse.read(first)))
+        if not self.warehouse.version(self.table).receipts:
+            follow(as_added(staging.bookings(self.warehouse.read(self.table))), Receipt("opening"))
 
     def post(self, changes: DataFrame, receipt: Receipt) -> DataFrame:
         """Record a batch of changes once, and return what it supersedes and adds."""

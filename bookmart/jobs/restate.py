@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from bookmart.jobs.ledger import OPENING, Ledger
+from bookmart.jobs.ledger import Ledger
 from bookmart.jobs.rewrite import add_totals
 from bookmart.plans import totals
 from bookmart.sources.warehouse import Receipt, Warehouse
@@ -16,9 +16,13 @@ def restate_counts(warehouse: Warehouse, changes: DataFrame, batch_name: str) ->
     The first call builds the table from the raw bookings. A batch whose name was seen before is
     not applied again, and gives the same report.
     """
-    ledger, receipt = Ledger(warehouse, COUNTS), Receipt(f"batch-{batch_name}")
-    add_totals(warehouse, COUNTS, totals.daily_counts(ledger.opening()), totals.CITY_DAY, OPENING)
-    added = totals.daily_counts(ledger.post(changes, receipt))
-    add_totals(warehouse, COUNTS, added, totals.CITY_DAY, receipt)
-    before, _ = warehouse.versions_around(COUNTS, receipt)
-    return totals.restatements(warehouse.read(before), added)
+
+    def count(signed: DataFrame, receipt: Receipt) -> None:
+        add_totals(warehouse, COUNTS, totals.daily_counts(signed), totals.CITY_DAY, receipt)
+
+    ledger, batch = Ledger(warehouse, COUNTS), Receipt(f"batch-{batch_name}")
+    ledger.open(count)
+    corrections = ledger.post(changes, batch)
+    count(corrections, batch)
+    before, _ = warehouse.versions_around(COUNTS, batch)
+    return totals.restatements(warehouse.read(before), totals.daily_counts(corrections))

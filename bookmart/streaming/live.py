@@ -5,6 +5,7 @@ Each starts from the raw bookings and keeps a ledger, so a superseded version is
 
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookmart.functions.predicates import present
 from bookmart.functions.times import timestamp_literal, whole_seconds
-from bookmart.jobs.ledger import OPENING, Ledger
+from bookmart.jobs.ledger import Ledger
 from bookmart.jobs.rewrite import add_totals
 from bookmart.plans import totals
 from bookmart.plans.anomalies import anomalous_days
@@ -57,8 +58,7 @@ def keep_anomaly_alerts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         alerts = anomalous_days(warehouse.read(ALERT_COUNTS))
         warehouse.create(ALERTS, alerts.schema)
         warehouse.publish(ALERTS, alerts, receipt=receipt)
-        before, after = map(warehouse.read, warehouse.versions_around(ALERTS, receipt))
-        write_once(warehouse, f"outbox/{ALERTS}", receipt, _alert_news(before, after).write.json)
+        write_once(warehouse, f"outbox/{ALERTS}", receipt, partial(_write_news, warehouse, receipt))
 
     return _start(Ledger(warehouse, ALERTS), feed, follow)
 
@@ -72,7 +72,7 @@ def keep_assignment_breaches(warehouse: Warehouse, feed: Feed) -> StreamingQuery
     """
     ledger = Ledger(warehouse, BREACHES)
 
-    def follow(signed: DataFrame, receipt: Receipt, clock: datetime | None) -> None:
+    def follow(signed: DataFrame, receipt: Receipt, clock: datetime | None = None) -> None:
         add_totals(warehouse, LONG_WAITS, _long_or_open_waits(signed), _WAIT, receipt)
         warehouse.publish(BREACHES, _breaches(warehouse.read(LONG_WAITS), clock), receipt=receipt)
 
@@ -83,27 +83,26 @@ def keep_assignment_breaches(warehouse: Warehouse, feed: Feed) -> StreamingQuery
         stamped = receipt._replace(note=clock.isoformat() if clock else None)
         follow(ledger.post(changes, receipt), stamped, clock)
 
-    follow(ledger.opening(), OPENING, clock=None)
+    ledger.open(follow)
     return feed.start(warehouse, BREACHES, feed.parquet(warehouse.spark, BOOKING_CHANGES), apply)
 
 
 def _start(
     ledger: Ledger, feed: Feed, follow: Callable[[DataFrame, Receipt], None]
 ) -> StreamingQuery:
-    """`follow` gets signed bookings, and must store each of its changes with the receipt."""
-
     def apply(increment: Increment) -> None:
         follow(ledger.post(increment.rows, increment.receipt), increment.receipt)
 
-    follow(ledger.opening(), OPENING)
+    ledger.open(follow)
     changes = feed.parquet(ledger.warehouse.spark, BOOKING_CHANGES)
     return feed.start(ledger.warehouse, ledger.follower, changes, apply)
 
 
-def _alert_news(before: DataFrame, after: DataFrame) -> DataFrame:
+def _write_news(warehouse: Warehouse, receipt: Receipt, folder: str) -> None:
+    before, after = map(warehouse.read, warehouse.versions_around(ALERTS, receipt))
     raised = after.join(before, list(CITY_DAY), "anti").selectExpr("'raised' AS event", "*")
     withdrawn = before.join(after, list(CITY_DAY), "anti").selectExpr("'withdrawn' AS event", "*")
-    return raised.unionByName(withdrawn)
+    raised.unionByName(withdrawn).write.json(folder)
 
 
 def _long_or_open_waits(signed: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
+from bookmart.jobs.rewrite import compact
 from bookmart.queries.inputs import DataFolder
 from bookmart.schemas import BOOKING_CHANGES, BOOKINGS, INPUT_TABLES, WEATHER_RESPONSES
 from bookmart.sources.files import literal_path
@@ -145,6 +146,23 @@ def test_the_outbox_adds_up_to_the_current_alerts(interrupted):
     assert raised - withdrawn == bag(warehouse.read(live.ALERTS).select("date", "city"))
 
 
+def test_a_stream_continues_after_its_tables_are_tidied(spark, data_dir, tmp_path):
+    warehouse, feed = Warehouse(spark, str(tmp_path / "tables")), Feed(str(tmp_path / "feed"))
+    warehouse.publish("raw_bookings", DataFolder(spark, data_dir).table("raw_bookings"))
+    arrive("booking_changes", tmp_path / "feed", half=0)
+    run_to_end(live.keep_anomaly_alerts(warehouse, feed))
+
+    for table in warehouse.tables():
+        compact(warehouse, table)
+    for system, location in map(warehouse.files.locate, warehouse.unused_paths(keep_versions=1)):
+        system.delete(location, True)
+
+    arrive("booking_changes", tmp_path / "feed", half=1)
+    run_to_end(live.keep_anomaly_alerts(Warehouse(spark, warehouse.root), feed))
+    alerts = warehouse.read(live.ALERTS).toArrow()
+    assert_same_rows(alerts, defined_rows(data_dir, "stream_anomaly_alerts"))
+
+
 def test_a_running_stream_finds_a_breach_by_the_clock_alone(spark, warehouse, tmp_path):
     waiting = {"booking_id": "B1", "requested_at": day(1), "updated_at": day(1)}
     warehouse.publish("raw_bookings", frame(spark, BOOKINGS, [waiting]))
