@@ -111,7 +111,7 @@ def _snapshot(warehouse: Warehouse, args: Namespace) -> None:
 
 def _build(warehouse: Warehouse, args: Namespace) -> None:
     """Build the named models and reports, or else all staging views and marts."""
-    build.build_models(warehouse, args.models or MODELS)
+    build.build_models(warehouse, args.models or MODELS, full_refresh=args.full_refresh)
 
 
 def _reports(warehouse: Warehouse, args: Namespace) -> None:
@@ -253,7 +253,11 @@ def _parser() -> ArgumentParser:
 
     command(_load_weather, "delivery")
     command(_snapshot)
-    command(_build)("models", nargs="*", metavar="model", help=", ".join(BUILDABLE))
+
+    option = command(_build)
+    option("models", nargs="*", metavar="model", help=", ".join(BUILDABLE))
+    option("--full-refresh", action="store_true", help="write the fact anew instead of merging")
+
     command(_reports)
     command(_train)
     command(_score)

@@ -3,25 +3,14 @@
 import logging
 from collections.abc import Collection
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
-from bookmart.functions.predicates import present
-from bookmart.jobs.upsert import upsert
-from bookmart.operators.joins import lookup
+from bookmart.jobs.fact import refresh_fact, replace_fact
 from bookmart.operators.union import union_all
-from bookmart.plans.registry import BUILDABLE, FACT, MODELS
-from bookmart.scratch import workspace
+from bookmart.plans.registry import BUILDABLE, MODELS
 from bookmart.session import submit
-from bookmart.sources.files import from_uri
-from bookmart.sources.warehouse import Layout, Receipt, Warehouse
-
-# The fact lies in order of date and city. The id comes last, so that even one busy city-day can be
-# cut into several files. From this size on, a date has enough rows for a folder of its own.
-FACT_FOLDERS_FROM_BYTES = 16 * 2**30
-SMALL_FACT = Layout(cluster_by=("requested_date", "city", "booking_id"))
-LARGE_FACT = Layout(partition_by=("requested_date",), cluster_by=("city", "booking_id"))
+from bookmart.sources.warehouse import Receipt, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -37,24 +26,40 @@ class BuildError(RuntimeError):
 
 
 def build_models(
-    warehouse: Warehouse, names: Collection[str] = tuple(MODELS), receipt: Receipt | None = None
+    warehouse: Warehouse,
+    names: Collection[str] = tuple(MODELS),
+    receipt: Receipt | None = None,
+    full_refresh: bool = False,
 ) -> None:
     """Build the named models, each as soon as those that it reads are done.
 
     Inputs that are not named are taken as stored. With a receipt, tables that already hold it are
-    left alone, so a build can be repeated after a stop.
+    left alone, so a build can be repeated after a stop. `full_refresh` writes the fact anew
+    instead of merging into it, which a change of its columns needs.
     """
     if unknown := set(names) - BUILDABLE.keys():
         raise ValueError(f"There is no model named {', '.join(sorted(unknown))}")
-    build = _Build(warehouse, receipt)
+    started: dict[str, Future[bool]] = {}
+    failed: dict[str, Exception] = {}
+
+    def attempt(name: str) -> bool:
+        if not all(started[other].result() for other in BUILDABLE[name].inputs if other in started):
+            log.warning("Skipped %s", name)
+            return False
+        try:
+            _build(warehouse, name, receipt, full_refresh)
+        except Exception as error:
+            log.error("Could not build %s: %s", name, error)
+            failed[name] = error
+        return name not in failed
+
     with ThreadPoolExecutor(len(BUILDABLE)) as pool:
         for name in BUILDABLE:
             if name in names:
-                build.started[name] = submit(pool, warehouse.spark, build.attempt, name)
-    unbuilt = [name for name, built in build.started.items() if not built.result()]
-    if unbuilt:
-        skipped = [name for name in unbuilt if name not in build.failed]
-        raise BuildError(build.failed, skipped) from build.failed[unbuilt[0]]
+                started[name] = submit(pool, warehouse.spark, attempt, name)
+    if unbuilt := [name for name, built in started.items() if not built.result()]:
+        skipped = [name for name in unbuilt if name not in failed]
+        raise BuildError(failed, skipped) from failed[unbuilt[0]]
 
 
 def read_model(warehouse: Warehouse, name: str) -> DataFrame:
@@ -66,9 +71,11 @@ def read_model(warehouse: Warehouse, name: str) -> DataFrame:
 
 def register_views(warehouse: Warehouse) -> None:
     """Make every stored table and staging model known to `spark.sql` under its name."""
-    tables = warehouse.tables()
-    views = [n for n, m in MODELS.items() if m.kind == "view" and set(m.inputs) <= set(tables)]
-    for name in [*tables, *views]:
+    names = warehouse.tables()
+    for name, model in MODELS.items():
+        if model.kind == "view" and set(model.inputs) <= set(names):
+            names.append(name)
+    for name in names:
         read_model(warehouse, name).createOrReplaceTempView(name)
 
 
@@ -82,57 +89,20 @@ def model_sizes(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def merge_fact(warehouse: Warehouse, rows: DataFrame, receipt: Receipt | None = None) -> None:
-    """Create the fact, or merge into it: matches are overwritten, even by older versions.
-
-    Nothing is deleted. A null id matches nothing, so its row is added by every merge.
-    """
-    if warehouse.exists(FACT):
-        with workspace(warehouse.spark) as store:
-            upsert(warehouse, FACT, store(rows), ["booking_id"], version=None, receipt=receipt)
-    else:
-        sources = map(from_uri, rows.inputFiles())
-        is_large = warehouse.files.hold_at_least(sources, FACT_FOLDERS_FROM_BYTES)
-        warehouse.publish(FACT, rows, LARGE_FACT if is_large else SMALL_FACT, receipt)
-
-
-@dataclass
-class _Build:
-    warehouse: Warehouse
-    receipt: Receipt | None
-    started: dict[str, Future[bool]] = field(default_factory=dict)
-    failed: dict[str, Exception] = field(default_factory=dict)
-
-    def attempt(self, name: str) -> bool:
-        """Wait for the model's inputs and build it. False if it or one of them fails."""
-        if not all(self.started[n].result() for n in BUILDABLE[name].inputs if n in self.started):
-            log.warning("Skipped %s", name)
-            return False
-        try:
-            if not self.warehouse.version(name).has(self.receipt):
-                self._store(name, _plan(self.warehouse, name))
-        except Exception as error:
-            log.error("Could not build %s: %s", name, error)
-            self.failed[name] = error
-            return False
-        log.info("Built %s", name)
-        return True
-
-    def _store(self, name: str, rows: DataFrame) -> None:
-        match BUILDABLE[name].kind:
-            case "view":
-                rows.createOrReplaceTempView(name)
-            case "table":
-                self.warehouse.publish(name, rows, receipt=self.receipt)
-            case "incremental":
-                merge_fact(self.warehouse, self._changed_facts(rows), self.receipt)
-
-    def _changed_facts(self, rows: DataFrame) -> DataFrame:
-        """Staging offers every booking. Those that are stored as they are need no write."""
-        if not self.warehouse.exists(FACT):
-            return rows
-        stored = self.warehouse.read(FACT).where(present("booking_id"))
-        return lookup(rows, stored, rows.columns, how="anti", match_nulls=True)
+def _build(warehouse: Warehouse, name: str, receipt: Receipt | None, full_refresh: bool) -> None:
+    if warehouse.version(name).has(receipt):
+        return
+    rows = _plan(warehouse, name)
+    match BUILDABLE[name].kind:
+        case "view":
+            rows.createOrReplaceTempView(name)
+        case "table":
+            warehouse.publish(name, rows, receipt=receipt)
+        case "incremental" if full_refresh:
+            replace_fact(warehouse, rows, receipt)
+        case "incremental":
+            refresh_fact(warehouse, rows, receipt)
+    log.info("Built %s", name)
 
 
 def _plan(warehouse: Warehouse, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bookmart.jobs import build, snapshot
 from bookmart.jobs.drill import run_with_stops
 from bookmart.jobs.elt import run_elt
+from bookmart.jobs.fact import merge_fact
 from bookmart.jobs.load import CSV_SOURCES
 from bookmart.jobs.restate import restate_counts
 from bookmart.operators.union import union_all
@@ -76,7 +77,7 @@ def fact_bookings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse()
     for source in ["raw_bookings", "booking_changes"]:
-        build.merge_fact(warehouse, marts.fact_bookings(staging.bookings(data.table(source))))
+        merge_fact(warehouse, marts.fact_bookings(staging.bookings(data.table(source))))
     return warehouse.read(FACT)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from bookmart.jobs import build, load, snapshot
 from bookmart.jobs.alert import write_alert
 from bookmart.jobs.data_tests import Outcome, all_passed, run_data_tests
+from bookmart.jobs.fact import merge_fact
 from bookmart.jobs.restate import COUNTS, restate_counts
 from bookmart.jobs.upsert import upsert
 from bookmart.plans import alerts, marts, staging
@@ -98,7 +99,7 @@ def test_reports_from_the_stored_marts_match_their_definitions(spark, tmp_path):
 @pytest.mark.usefixtures("many_tasks")
 def test_the_files_of_a_small_fact_cover_separate_dates(spark, warehouse):
     rows = [booking(f"B{number}", number % 40, f"city {number % 3}") for number in range(400)]
-    build.merge_fact(warehouse, marts.fact_bookings(frame(spark, BOOKINGS, rows)))
+    merge_fact(warehouse, marts.fact_bookings(frame(spark, BOOKINGS, rows)))
     files = warehouse.read_with_files(warehouse.version(FACT)).groupBy(FILE)
     spans = sorted(files.agg(F.min("requested_date"), F.max("requested_date")).drop(FILE).collect())
     assert len(spans) > 1
@@ -106,7 +107,7 @@ def test_the_files_of_a_small_fact_cover_separate_dates(spark, warehouse):
 
 
 def test_a_large_fact_has_a_folder_per_date_and_later_builds_merge(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(build, "FACT_FOLDERS_FROM_BYTES", 1)
+    monkeypatch.setattr("bookmart.jobs.fact.FOLDERS_FROM_BYTES", 1)
     rows = [booking("moves", 1), booking("stays", 2), booking("leaves raw", 3)]
     warehouse.publish("raw_bookings", frame(spark, BOOKINGS, rows))
     build.build_models(warehouse, [FACT])
@@ -124,6 +125,9 @@ def test_a_large_fact_has_a_folder_per_date_and_later_builds_merge(spark, wareho
     one_day = fact.where(F.col("requested_date") == date(2025, 1, 2))
     assert "PartitionFilters: [isnotnull(requested_date" in final_plan(one_day)
 
+    build.build_models(warehouse, [FACT], full_refresh=True)
+    assert bag(warehouse.read(FACT).select("booking_id")) == bag([("moves",), ("stays",), ("new",)])
+
 
 @pytest.mark.usefixtures("large_tables")
 def test_restated_counts_equal_a_rebuild_and_a_batch_counts_once(spark, warehouse):
