@@ -24,7 +24,8 @@ ARCHIVE_NAMES = {
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 _MEASURE_ARRAYS = ", ".join(f"{name}: array<double>" for name in ARCHIVE_NAMES.values())
-_DAILY_TYPE = f"struct<time: array<string>, {_MEASURE_ARRAYS}>"
+_ALL_ARRAYS = f"daily: struct<time: array<string>, {_MEASURE_ARRAYS}>"
+_DATES_ONLY = "daily: struct<time: array<string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -42,20 +43,18 @@ def parse_responses(responses: DataFrame) -> DataFrame:
 
     The other outcomes are `failed` (no status 200), `malformed` (no JSON object), `no_data` (no
     dates) and `incomplete` (a measure is missing, not numeric or of another length). Only
-    answers that are not `ok` are parsed a second time, to tell these apart.
+    answers that are not `ok` are parsed again, to tell these apart.
     """
     answered = F.expr("http_status <=> 200")
-    typed = F.when(answered, _parse_object(_DAILY_TYPE)["daily"])
+    typed = F.when(answered, _parse_object(_ALL_ARRAYS)["daily"])
     complete = " AND ".join(
         f"array_size(daily.{name}) = array_size(daily.time)" for name in ARCHIVE_NAMES.values()
     )
-    untyped = _parse_object("variant")
-    dates = F.try_variant_get(untyped["daily"], "$.time", "array<variant>")
     outcome = (
         F.when(~answered, "failed")
         .when(F.expr(f"array_size(daily.time) > 0 AND {complete}"), "ok")
-        .when(untyped.isNull(), "malformed")
-        .when(F.array_size(dates) > 0, "incomplete")
+        .when(_parse_object(fields="").isNull(), "malformed")
+        .when(F.array_size(_parse_object(_DATES_ONLY)["daily"]["time"]) > 0, "incomplete")
         .otherwise("no_data")
     )
     verdict = {"outcome": outcome, "daily": F.expr(f"if({complete}, daily, NULL)")}
@@ -96,13 +95,14 @@ def write_unusable(parsed: DataFrame, folder: str) -> None:
     write_responses(parsed.where("outcome != 'ok'").drop("daily"), folder)
 
 
-def _parse_object(daily_type: str) -> Column:
-    """The body as a struct with `daily`, or null if it is not exactly one JSON object.
+def _parse_object(fields: str) -> Column:
+    """Some fields of the body, or null if it is not exactly one JSON object.
 
-    Spark ignores whatever follows the first value of a text. Inside an array it cannot.
+    Spark ignores whatever follows the first value of a text. Inside an array it cannot. It may
+    also step over an error inside a field, so only a parse without fields finds all of them.
     """
     listed = F.expr("'[' || body || ',{}]'")
-    parsed = F.from_json(listed, f"array<struct<daily: {daily_type}>>", _STRICT_JSON)
+    parsed = F.from_json(listed, f"array<struct<{fields}>>", _STRICT_JSON)
     return F.transform(F.array(parsed), lambda both: F.when(F.array_size(both) == 2, both[0]))[0]
 
 
