@@ -20,7 +20,13 @@ from bookmart.sources.files import literal_path
 
 NULL_SPELLINGS = ("", "NA")
 
-_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_DIALECT = {
+    "escape": '"',
+    # By default this is NUL, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _MISCOUNTED = "_miscounted_line"
 _READING = {**_DIALECT, "columnNameOfCorruptRecord": _MISCOUNTED}
 _CHECKED_HEADER = {"header": True, "enforceSchema": False}

@@ -7,11 +7,12 @@ from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
-from bookmart.schemas import BOOKINGS, CSV_LINES, MONEY, TIME, WEATHER_RESPONSES
+from bookmart.jobs.export import export_csv, read_export
+from bookmart.schemas import BOOKINGS, CSV_LINES, CUSTOMERS, MONEY, TIME, WEATHER_RESPONSES
 from bookmart.sources import delivery, weather
 from tests.helpers import archive_body, bag, day, frame, write_lines
 
-SCRAPS = [*'[]{}",:\\ 0-.e\'x\t', "", "", "null", "true", "NaN", "[]", "{}", '"a"', '"a":1,']
+SCRAPS = [*'[]{}",:\\ 0-.e\'x\t\x00', "", "", "null", "true", "NaN", "[]", "{}", '"a"', '"a":1,']
 WELL_QUOTED = re.compile(r'(?:(?:"(?:[^"]|"")*"|[^",]*),)+')
 
 
@@ -95,3 +96,15 @@ def test_csv_records(spark, tmp_path):
     logged = frame(spark, CSV_LINES, [(0, "bookings.csv", 2, line) for line in expected])
     rejects = delivery.rejected_lines(logged, BOOKINGS).select("line_text", "reason", "bad_column")
     assert bag(rejects) == bag((line, *why) for line, (v, *why) in expected.items() if not v)
+
+
+def test_any_text_survives_an_export(spark, tmp_path):
+    random = Random(3)
+
+    def text() -> str | None:
+        letters = random.choices('\r\n",\\ \t#\x00﻿￿a', k=random.randrange(5))
+        return "".join(letters) or None
+
+    rows = [(*[text() for _ in range(5)], None, day(1)) for _ in range(5_000)]
+    export_csv(frame(spark, CUSTOMERS, rows).repartition(100), str(tmp_path))
+    assert bag(read_export(spark, str(tmp_path), CUSTOMERS)) == bag(rows)
