@@ -28,7 +28,8 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _MISCOUNTED = "_miscounted_line"
-_READING = {**_DIALECT, "columnNameOfCorruptRecord": _MISCOUNTED}
+# Spark does not reject a line with more fields than `maxColumns`, but fails the whole job.
+_READING = {**_DIALECT, "columnNameOfCorruptRecord": _MISCOUNTED, "maxColumns": 1_000_000}
 _CHECKED_HEADER = {"header": True, "enforceSchema": False}
 _FIELDS = "_fields"
 

@@ -8,6 +8,7 @@ from decimal import ROUND_HALF_UP, Decimal
 from random import Random
 
 from bookmart.jobs.export import export_csv, read_export
+from bookmart.jobs.load import LoadReport, load_csv
 from bookmart.schemas import BOOKINGS, CSV_LINES, CUSTOMERS, MONEY, TIME, WEATHER_RESPONSES
 from bookmart.sources import delivery, weather
 from tests.helpers import archive_body, bag, day, frame, write_lines
@@ -108,3 +109,12 @@ def test_any_text_survives_an_export(spark, tmp_path):
     rows = [(*[text() for _ in range(5)], None, day(1)) for _ in range(5_000)]
     export_csv(frame(spark, CUSTOMERS, rows).repartition(100), str(tmp_path))
     assert bag(read_export(spark, str(tmp_path), CUSTOMERS)) == bag(rows)
+
+
+def test_no_line_stops_a_load_or_swallows_the_next(spark, warehouse, tmp_path):
+    hostile = ['"never closed,,,,,,', 'a"b,"c"d,,,,,,,,', "," * 30_000, '"' * 1_001, "x" * 10**6]
+    lines = [line for number, bad in enumerate(hostile) for line in [bad, f"C{number},,,,,,"]]
+    path = write_lines(tmp_path / "customers.csv", ",".join(CUSTOMERS.names), *lines)
+    assert load_csv(warehouse, "customers", path) == LoadReport("customers", 10, 5, 5, 0)
+    logged = frame(spark, CSV_LINES, [(0, "customers.csv", 2, line) for line in lines])
+    assert delivery.rejected_lines(logged, CUSTOMERS).count() == 5
