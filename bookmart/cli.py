@@ -163,7 +163,8 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     start = STREAMS[args.job]
     if start is monitors.count_hourly_activity:
         start = partial(start, max_disorder=args.max_disorder_hours)
-    run_to_end(start(warehouse, Feed(args.folder, args.files_per_increment, args.every)))
+    feed = Feed(args.folder, args.files_per_increment, args.every, args.state_partitions)
+    run_to_end(start(warehouse, feed))
 
 
 def _export(warehouse: Warehouse, args: Namespace) -> None:
@@ -281,6 +282,7 @@ def _parser() -> ArgumentParser:
     option("folder")
     option("--every", help='keep running and look for files this often, such as "5 minutes"')
     option("--files-per-increment", type=int)
+    option("--state-partitions", type=int, help="fixed at the first start; about one per core")
     option("--max-disorder-hours", type=_hours, help="lets hourly-activity drop its old state")
 
     command(_export, "table", "folder")

@@ -10,7 +10,7 @@ from bookmart.scratch import scratch_folder
 from bookmart.sources import replay
 from bookmart.sources.files import Files
 from bookmart.streaming import ingest, live, monitors
-from bookmart.streaming.feeds import Feed, run_to_end
+from bookmart.streaming.feeds import PARTITIONS_SETTING, Feed, run_to_end
 
 # The logged input is taken in this many increments, or in fewer if it has fewer files.
 INCREMENTS = 2
@@ -104,4 +104,7 @@ def _replayed(data: DataFolder, table: str, batch: str) -> Feed:
 
 
 def _feed(spark: SparkSession, folder: str) -> Feed:
-    return Feed(folder, ceil(len(Files(spark).data_files(folder)) / INCREMENTS))
+    """Unless the session names a number of partitions, state gets one per core."""
+    partitions = int(spark.conf.get(PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))
+    files_per_increment = ceil(len(Files(spark).data_files(folder)) / INCREMENTS)
+    return Feed(folder, files_per_increment, state_partitions=partitions)

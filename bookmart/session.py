@@ -27,7 +27,7 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Leave `master` unset under spark-submit.
 
-    The library also runs on a session made elsewhere. It changes none of its settings and needs
+    The library also runs on a session made elsewhere. It leaves its settings as they were and needs
     only adaptive execution, which is Spark's default, to split hot join keys.
     """
     builder = SparkSession.builder.appName("bookmart").config(map={**SETTINGS, **(settings or {})})

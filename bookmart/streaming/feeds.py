@@ -8,8 +8,10 @@ No job depends on the order in which the files arrive. But a file must appear co
 overlooks one that is dated a week before the newest that it has seen.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,10 @@ from bookmart.scratch import Store, workspace
 from bookmart.sources.files import literal_path
 from bookmart.sources.warehouse import Receipt, Warehouse
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+_starting = Lock()
+
 
 class Increment(NamedTuple):
     """The rows of one increment, its receipt, and storage that lasts until it is done.
@@ -36,11 +42,16 @@ class Increment(NamedTuple):
 
 @dataclass(frozen=True)
 class Feed:
-    """Without `every`, such as "5 minutes", a job takes the files that are there and stops."""
+    """Without `every`, such as "5 minutes", a job takes the files that are there and stops.
+
+    A job's state is cut into `state_partitions`, or else the session's shuffle partitions. Spark
+    fixes that number at the first start and never adapts it.
+    """
 
     folder: str
     files_per_increment: int | None = None
     every: str | None = None
+    state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         limit = {"maxFilesPerTrigger": self.files_per_increment} if self.files_per_increment else {}
@@ -66,7 +77,8 @@ class Feed:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(take).trigger(**trigger)
-        return writer.start(checkpointLocation=warehouse.path("_streams", name))
+        with _starting, _shuffle_partitions(warehouse.spark, self.state_partitions):
+            return writer.start(checkpointLocation=warehouse.path("_streams", name))
 
 
 def write_once(
@@ -83,3 +95,18 @@ def run_to_end(query: StreamingQuery) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they can be put back at once."""
+    before = spark.conf.get(PARTITIONS_SETTING, None)
+    if count:
+        spark.conf.set(PARTITIONS_SETTING, count)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(PARTITIONS_SETTING)
+        else:
+            spark.conf.set(PARTITIONS_SETTING, before)

@@ -18,7 +18,7 @@ from bookmart.schemas import BOOKING_CHANGES, BOOKINGS, INPUT_TABLES, WEATHER_RE
 from bookmart.sources.files import literal_path
 from bookmart.sources.warehouse import Version, Warehouse
 from bookmart.streaming import ingest, live, monitors
-from bookmart.streaming.feeds import Feed, run_to_end
+from bookmart.streaming.feeds import PARTITIONS_SETTING, Feed, run_to_end
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import assert_same_rows, defined_rows
 from tests.helpers import bag, day, frame, write_lines, write_parquet
@@ -191,10 +191,13 @@ def test_a_limit_on_disorder_bounds_the_state_and_changes_no_count(warehouse, tm
         return {"received_at": day(number), "booking_id": "B1", "updated_at": day(updated)}
 
     arrivals = [[change(1, 1)], [change(4, 4)], [change(3, 1), change(20, 20)], [change(21, 21)]]
+    feed = Feed(str(tmp_path / "feed"), state_partitions=3)
     for number, changes in enumerate(arrivals):
         write_parquet(tmp_path / "feed" / f"{number}.parquet", BOOKING_CHANGES, changes)
-        query = monitors.count_hourly_activity(warehouse, Feed(f"{tmp_path}/feed"), day(2) - day(1))
+        query = monitors.count_hourly_activity(warehouse, feed, max_disorder=day(2) - day(1))
         run_to_end(query)
     counts = warehouse.read(monitors.HOURLY_ACTIVITY).select("window_start", "update_count")
     assert bag(counts) == bag((day(number), 1) for number in [1, 4, 20, 21])
-    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
+    (state,) = query.lastProgress["stateOperators"]
+    assert (state["numRowsTotal"], state["numShufflePartitions"]) == (4, 3)
+    assert warehouse.spark.conf.get(PARTITIONS_SETTING) == "8"
