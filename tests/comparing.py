@@ -43,9 +43,11 @@ def _columns(table: pa.Table) -> list[tuple[str, pa.DataType]]:
 
 
 def _in_order(table: pa.Table, doubles: list[str]) -> pa.Table:
-    """Sorted by the exact columns, then by the doubles without their last digits."""
+    """Sorted by the exact columns, then by the doubles without their last digits, then with."""
     keys = table.drop_columns(doubles)
     for name in doubles:
         keys = keys.append_column(name, pc.round(pc.multiply(table[name], 1e6)))
+    for name in doubles:
+        keys = keys.append_column(f"{name} in full", table[name])
     order = pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names])
     return table.take(order)
