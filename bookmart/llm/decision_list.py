@@ -2,6 +2,9 @@
 
 Each rule is grown on two thirds of the examples that no earlier rule covers, by adding the
 threshold test with the best FOIL gain, and is then cut back on the other third.
+
+A test is rated as if all other examples lay some standard deviations nearer to its side than they
+do. That favours features which set the targets far apart, and so spares unseen ordinary cases.
 """
 
 from collections.abc import Mapping, Sequence
@@ -45,12 +48,13 @@ def learn_decision_list(
     features: Features,
     is_target: np.ndarray,
     *,
-    min_precision: float = 0.8,
+    margin: float = 3.0,
+    min_precision: float = 0.9,
     min_covered: int = 2,
     max_rules: int = 20,
     max_conditions: int = 4,
 ) -> DecisionList:
-    """Rules that pick out the target examples.
+    """Rules that pick out the target examples, with a `margin` in standard deviations.
 
     Learning ends at a rule that adds fewer than `min_covered` targets or misses `min_precision`.
     Examples of only one class give no rule.
@@ -60,7 +64,7 @@ def learn_decision_list(
         is_held_out = np.zeros(len(is_target), bool)
         for is_class in (is_target, ~is_target):
             is_held_out[np.flatnonzero(is_open & is_class)[2::3]] = True
-        grown = _grow(features, is_target, is_open & ~is_held_out, max_conditions)
+        grown = _grow(features, is_target, is_open & ~is_held_out, margin, max_conditions)
         if not grown:
             break
         rule = _prune(grown, features, is_target, is_held_out)
@@ -74,17 +78,16 @@ def learn_decision_list(
 
 
 def _grow(
-    features: Features, is_target: np.ndarray, covered: np.ndarray, max_conditions: int
+    features: Features, is_target: np.ndarray, covered: np.ndarray, margin: float, limit: int
 ) -> list[Condition]:
     rule = []
-    while len(rule) < max_conditions and 0 < is_target[covered].sum() < covered.sum():
+    while len(rule) < limit and 0 < is_target[covered].sum() < covered.sum():
         options = [
-            _best_condition(name, is_above, values[covered], is_target[covered])
+            _best_condition(name, is_above, values[covered], is_target[covered], margin)
             for name, values in features.items()
-            if np.ptp(values[covered]) > 0
             for is_above in (True, False)
         ]
-        gain, _, condition = max(options, default=(0, 0, None))
+        gain, _, condition = max(filter(None, options), default=(0, 0, None))
         if gain <= 0:
             break
         rule.append(condition)
@@ -93,10 +96,13 @@ def _grow(
 
 
 def _best_condition(
-    feature: str, is_above: bool, values: np.ndarray, is_target: np.ndarray
-) -> tuple[float, float, Condition]:
+    feature: str, is_above: bool, values: np.ndarray, is_target: np.ndarray, margin: float
+) -> tuple[float, float, Condition] | None:
     """The best cut of a feature, after its gain and the width of the gap in which it lies."""
-    levels, level = np.unique(values, return_inverse=True)
+    shift = values[~is_target].std() * (margin if is_above else -margin)
+    levels, level = np.unique(np.where(is_target, values, values + shift), return_inverse=True)
+    if len(levels) == 1:
+        return None
     covered, right = (np.cumsum(np.bincount(level, weights))[:-1] for weights in (None, is_target))
     if is_above:
         covered, right = len(values) - covered, is_target.sum() - right
