@@ -25,7 +25,7 @@ from bookmart.llm.shipping import ship_package
 from bookmart.llm.text import LINE_FEED, TextBlock, blocks, per_text, text_bytes
 from bookmart.scratch import workspace
 
-_PREFIX_BYTES = (5, 7)
+_PREFIX_BYTES = (6, 8)
 # The first byte of U+2000 to U+2FFF, which are dashes, quotation marks and other signs.
 _SIGN_LEAD = 0xE2
 
@@ -33,7 +33,9 @@ _SIGN_LEAD = 0xE2
 _MIN_LIFT = 3
 _MIN_EVIDENCE = 10.83
 
-_SPARSITY = 0.25
+# The bias is so low that a cue without weight adds next to nothing, and can be dropped.
+_BIAS = -6.0
+_SPARSITY = 0.02
 _STEPS = 300
 _STEP_SIZE = 0.2
 
@@ -79,7 +81,7 @@ def train_toxicity(
         affordable = np.cumsum(ranked["occurrences"].to_numpy()) <= max_occurrences
         cues = np.sort(ranked["cue"].to_numpy()[affordable].view(np.uint64))
         if not len(cues):
-            return ToxicityModel(cues, np.zeros(0), 0.0, sizes[1] / (sizes[0] + sizes[1] + 1))
+            return ToxicityModel(cues, np.zeros(0), _BIAS, sizes[1] / (sizes[0] + sizes[1] + 1))
         return _fit(cues, _bags(examples, cues).toArrow(), sizes[1], sizes[0])
 
 
@@ -213,15 +215,16 @@ def _fit(cues: np.ndarray, hits: pa.Table, n_toxic: int, n_clean: int) -> Toxici
         by_sentence = by_bag[bag_of] * -np.expm1(-hazards)
         by_leak = by_bag.sum() + plain_clean - plain_toxic / np.expm1(leak)
         by_weight = np.bincount(cue, by_sentence[sentence], len(cues)) + _SPARSITY
-        return np.append(by_weight, [by_sentence.sum(), by_leak * leak])
+        return np.append(by_weight, by_leak * leak)
 
-    values = np.append(np.zeros(len(cues)), [-3.0, -3.0])
-    mean, square = np.zeros_like(values), np.zeros_like(values)
-    for step in range(1, _STEPS + 1):
-        slope = gradient(values[:-2], *values[-2:])
+    values = np.append(np.zeros(len(cues)), -3.0)
+    weights, mean, square = values[:-1], np.zeros_like(values), np.zeros_like(values)
+    for progress in np.arange(1, _STEPS + 1) / _STEPS:
+        # A higher bias at first lets the cues compete with the leak while their weights are small.
+        slope = gradient(weights, _BIAS * min(0.5 + 2 * progress, 1), values[-1])
         mean += 0.1 * (slope - mean)
         square += 0.1 * (slope**2 - square)
-        values -= _STEP_SIZE * (1 - step / _STEPS) * mean / (np.sqrt(square) + 1)
-        values[:-2] = np.maximum(values[:-2], 0)
-    weights, bias, leak = values[:-2], values[-2], -np.expm1(-np.exp(values[-1]))
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], float(bias), float(leak))
+        values -= _STEP_SIZE * (1 - progress) * mean / (np.sqrt(square) + 1)
+        np.maximum(weights, 0, out=weights)
+    leak = float(-np.expm1(-np.exp(values[-1])))
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], _BIAS, leak)
