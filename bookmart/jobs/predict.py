@@ -30,6 +30,6 @@ def score_open_bookings(warehouse: Warehouse) -> None:
     risk = load_model(warehouse, cancellation.NAME, LogisticRegressionModel)
     length = load_model(warehouse, duration.NAME, LinearRegressionModel)
     risks = cancellation.score(risk, cancellation.examples(pending, weather))
-    lengths = duration.score(length, duration.examples(pending, workers))
-    both = risks.join(lengths, "booking_id")
-    warehouse.publish(PREDICTIONS, both.drop("is_canceled", "minutes_to_complete"))
+    both = duration.score(length, duration.examples(risks, workers))
+    expected = both.select("booking_id", "cancel_probability", "predicted_minutes")
+    warehouse.publish(PREDICTIONS, expected)

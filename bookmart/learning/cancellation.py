@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from bookmart.functions.predicates import present
 from bookmart.learning import features
+from bookmart.learning.features import Banded, Edges
 from bookmart.plans.weather import rain_band, with_weather
 from bookmart.schemas import CHANNELS
 from bookmart.scratch import workspace
 
 NAME = "cancellation_risk"
 
-WAIT_STEP_MINUTES = 20
-WAIT_LIMIT_MINUTES = 480
+BANDS = 8
+COLUMNS = ("channel", "price", "minutes_to_assign", "precipitation")
 
 
 def decided(fact: DataFrame) -> DataFrame:
@@ -24,33 +25,33 @@ def decided(fact: DataFrame) -> DataFrame:
 
 
 def examples(fact: DataFrame, weather: DataFrame) -> DataFrame:
-    """Bookings with what the model reads, their request `date`, and `is_canceled`."""
-    days = with_weather(fact.withColumnRenamed("requested_date", "date"), weather)
-    known_early = ["channel", "price", "minutes_to_assign", "precipitation"]
-    return days.select("booking_id", "date", "is_canceled", *known_early)
+    """The bookings with their request `date` and its weather. The model reads only `COLUMNS`."""
+    return with_weather(fact.withColumn("date", F.col("requested_date")), weather)
 
 
-def train(examples: DataFrame) -> LogisticRegressionModel:
+def train(examples: DataFrame) -> Banded[LogisticRegressionModel]:
     """Fit a logistic regression on channel, price, wait for a worker and rain."""
-    inputs = _inputs()
+    edges = features.quantile_edges(examples, ["price", "minutes_to_assign"], BANDS)
+    inputs = _inputs(edges)
     outcomes = F.array(*[F.count_if(F.col("is_canceled") == label) for label in (0, 1)])
     cells = features.cells(examples, inputs, outcomes.alias("outcomes"))
     training = cells.select("features", F.posexplode("outcomes").alias("label", "weight"))
     with workspace(examples.sparkSession) as store:
         training = store(features.with_prior(training, len(inputs), [0.0, 1.0]))
-        return LogisticRegression(weightCol="weight", regParam=1e-3, tol=1e-5).fit(training)
+        regression = LogisticRegression(weightCol="weight", regParam=1e-2, tol=1e-4)
+        return Banded(regression.fit(training), edges)
 
 
-def score(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
-    scored = model.transform(examples.select("*", features.vector(_inputs())))
+def score(trained: Banded[LogisticRegressionModel], examples: DataFrame) -> DataFrame:
+    """Add `cancel_probability`."""
+    scored = trained.model.transform(examples.select("*", features.vector(_inputs(trained.edges))))
     risk = vector_to_array("probability")[1].alias("cancel_probability")
-    return scored.select("booking_id", "is_canceled", risk)
+    return scored.select(*examples.columns, risk)
 
 
-def _inputs() -> list[Column]:
+def _inputs(edges: Edges) -> list[Column]:
     return [
         *features.indicators(F.lower("channel"), CHANNELS),
-        *features.price_inputs(),
-        *features.banded(F.col("minutes_to_assign"), WAIT_STEP_MINUTES, WAIT_LIMIT_MINUTES),
+        *features.steps(edges),
         *features.indicators(rain_band(), ["light", "heavy", "unknown"]),
     ]

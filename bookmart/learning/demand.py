@@ -4,129 +4,159 @@ All cities share the effects, so that small cities profit from what large ones s
 hold one row per city and calendar day.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookmart.learning import features
-from bookmart.operators.joins import lookup
+from bookmart.operators.joins import lookup, matched
 from bookmart.operators.zscore import THRESHOLD, with_zscore
-from bookmart.plans.anomalies import with_empty_days
 from bookmart.plans.marts import city_days
 from bookmart.plans.weather import rain_band, with_weather
 from bookmart.schemas import WEATHER_MEASURES
 from bookmart.scratch import materialize, workspace
 
-# The trend is level beyond this many days from the present, so stray dates cannot tilt it.
-TREND_DAYS = 730
-
-# Weather that has an effect of its own, besides light and heavy rain.
+# Weather that has an effect of its own, besides light and heavy rain. Spark puts NaN above all.
 HARSH_WEATHER = {
-    "heat": "temp_max BETWEEN 40 AND 60",
-    "frost": "temp_max BETWEEN -60 AND 0",
-    "storm": "windspeed_max BETWEEN 50 AND 400",
+    "heat": "nanvl(temp_max, NULL) >= 40",
+    "frost": "temp_max <= 0",
+    "storm": "nanvl(windspeed_max, NULL) >= 50",
 }
 
+# A city counts as closed during a gap of over four weeks that is also twenty times its usual one.
+_CLOSURE = "gap > greatest(28, 20 * median(gap) OVER (PARTITION BY city))"
+
 # The standard deviation of a normal distribution, in units of its median absolute deviation.
 _DEVIATIONS_PER_MAD = 1.4826
 
 
-def with_expected(days: DataFrame, learn_if: Column, today: date) -> DataFrame:
-    """Add `expected_bookings` to city-days with weather, learning only where `learn_if` holds.
+def calendar(days: DataFrame, until: date) -> DataFrame:
+    """Each city's `bookings_total`, with zeros on all other dates from its opening to `until`.
 
-    The effects come from a Poisson regression, whose penalty keeps rarely seen weather from
-    getting a large one. Counts far above the city's mean are capped for learning, so that a surge
-    does not become the expectation.
+    `is_open` is false during a closure and after `until`. It is also false for stray dates before
+    the opening, such as a mistyped year: those are followed by closures alone.
     """
-    city = Window.partitionBy("city")
-    seen = F.when(learn_if, F.col("bookings_total"))
-    mean = F.avg(seen).over(city)
-    capped = F.when(learn_if, F.least(seen, 2 * mean + 3 * F.sqrt(mean) + 1))
-    days = materialize(days.withColumns({"city_mean": mean, "usual": capped}))
-
-    inputs = _inputs(today)
-    cells = features.cells(
-        days.where(learn_if & (F.col("city_mean") > 0)),
-        inputs,
-        (F.sum("usual") / F.sum("city_mean")).alias("label"),
-        F.sum("city_mean").alias("weight"),
-    )
-    with workspace(days.sparkSession) as store:
-        training = store(features.with_prior(cells, len(inputs), [1.0]))
-        poisson = GeneralizedLinearRegression(
-            family="poisson", weightCol="weight", predictionCol="effect", regParam=1e-3, tol=1e-3
+    in_order = "PARTITION BY city ORDER BY date"
+    last_empty = f"least(lead(date) OVER ({in_order}) - 1, DATE '{until}')"
+    return (
+        days.selectExpr("*", f"greatest(datediff({last_empty}, date), 0) AS gap")
+        .selectExpr("*", f"{_CLOSURE} AS closes")
+        .selectExpr("*", f"NOT every(closes) OVER ({in_order}) AS has_opened")
+        .selectExpr("*", "explode(sequence(0, if(has_opened, gap, 0))) AS step")
+        .selectExpr(
+            "city",
+            "date + step AS date",
+            "if(step = 0, bookings_total, 0) AS bookings_total",
+            f"has_opened AND (step = 0 OR NOT closes) AND date <= DATE '{until}' AS is_open",
         )
-        effects = poisson.fit(training)
+    )
 
-    level = F.sum("usual").over(city) / F.sum(F.when(learn_if, F.col("effect"))).over(city)
-    scored = effects.transform(days.select("*", features.vector(inputs)))
-    expected = scored.withColumn("expected_bookings", F.zeroifnull(level) * F.col("effect"))
-    return expected.drop("city_mean", "usual", "features", "effect")
+
+def with_expected(days: DataFrame, today: date) -> DataFrame:
+    """Add `expected_bookings` and `adjusted_zscore` to city-days with weather.
+
+    The model learns from the days that are `is_open`. It is fitted twice, the second time with
+    less trust in the days that the first fit found anomalous, so that a surge or an outage does
+    not become the expectation.
+    """
+    rough = _fitted(materialize(days.selectExpr("*", "double(is_open) AS trust")), today)
+    doubted = F.expr(f"trust / greatest(pow(adjusted_zscore / {THRESHOLD}, 2), 1)")
+    trusted = materialize(rough.select(*days.columns, doubted.alias("trust")))
+    return _fitted(trusted, today).drop("trust")
 
 
 def forecast(
     fact: DataFrame,
     weather: DataFrame,
     cities: DataFrame,
-    history_start: date,
+    baseline_start: date,
     start: date,
     end: date,
 ) -> DataFrame:
-    """Each served city's bookings from `start` to `end`, learned from the days before `start`.
+    """Each served city's bookings from `start` to `end`, learned from all its days before `start`.
 
-    Beside the prediction stand the true count and, as a yardstick, the city's mean so far.
+    Beside the prediction stand the true count and, as a yardstick, the city's mean over the
+    calendar days from `baseline_start` to before `start`.
     """
-    dates = F.explode(F.sequence(F.lit(history_start), F.lit(end))).alias("date")
-    counted = lookup(cities.select("city", dates), city_days(fact), ["city", "date"])
-    days = with_weather(counted, weather).select(
-        "city", "date", F.zeroifnull("bookings_total").alias("bookings_total"), *WEATHER_MEASURES
-    )
+    counts = materialize(matched(city_days(fact), cities, ["city"]))
     is_history = F.col("date") < start
-    mean = F.avg(F.when(is_history, F.col("bookings_total"))).over(Window.partitionBy("city"))
-    scored = with_expected(days, is_history, start).select(
+    history = calendar(counts.where(is_history), start - timedelta(days=1))
+    dates = F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date")
+    coming = lookup(cities.select("city", dates), counts, ["city", "date"]).selectExpr(
+        "city", "date", "zeroifnull(bookings_total) AS bookings_total", "false AS is_open"
+    )
+    in_baseline = F.when(is_history & (F.col("date") >= baseline_start), F.col("bookings_total"))
+    total = F.zeroifnull(F.sum(in_baseline).over(Window.partitionBy("city")))
+    scored = with_expected(with_weather(history.union(coming), weather), start).select(
         "city",
         "date",
         F.col("bookings_total").alias("actual_bookings"),
-        mean.alias("baseline_bookings"),
+        (total / (start - baseline_start).days).alias("baseline_bookings"),
         F.col("expected_bookings").alias("predicted_bookings"),
     )
     return scored.where(~is_history)
 
 
 def adjusted_anomalies(fact: DataFrame, weather: DataFrame, today: date) -> DataFrame:
-    """Score every city-day, empty ones included, against what the model expects of it.
+    """Score every city-day, and every empty one before `today`, against what the model expects.
 
-    Square roots give counts of any size the same noise. A city that varies more than chance alone
-    explains is measured by its own spread. `rolling_zscore` is the plain score, for comparison.
+    `rolling_zscore` is the plain score, for comparison.
     """
-    days = with_weather(with_empty_days(city_days(fact)), weather)
-    expected = with_expected(days, F.lit(True), today)
-
-    def stabilized(count: str) -> Column:
-        return 2 * F.sqrt(F.col(count) + 3 / 8)
-
-    residual = stabilized("bookings_total") - stabilized("expected_bookings")
-    spread = _DEVIATIONS_PER_MAD * F.median(F.abs(residual)).over(Window.partitionBy("city"))
-    zscore = residual / F.greatest(spread, F.lit(1.0))
-    return with_zscore(expected, "bookings_total", ["city"]).select(
+    days = with_weather(calendar(city_days(fact), today - timedelta(days=1)), weather)
+    return with_zscore(with_expected(days, today), "bookings_total", ["city"]).select(
         "date",
         "city",
         rain_band(),
         "bookings_total",
         "expected_bookings",
         F.col("zscore").alias("rolling_zscore"),
-        zscore.alias("adjusted_zscore"),
-        (F.abs(zscore) >= THRESHOLD).alias("is_anomaly"),
+        "adjusted_zscore",
+        (F.abs("adjusted_zscore") >= THRESHOLD).alias("is_anomaly"),
+    )
+
+
+def _fitted(days: DataFrame, today: date) -> DataFrame:
+    """One fit, in which each day counts by its `trust`.
+
+    The effects come from a Poisson regression, whose penalty keeps rarely seen weather from
+    getting a large one. Square roots give counts of any size the same noise. A city that varies
+    more than chance alone explains is measured by its own spread.
+    """
+
+    def per_city(value: str, unit: str) -> Column:
+        total = "sum(trust * {}) OVER (PARTITION BY city)".format
+        return F.expr(f"zeroifnull(try_divide({total(value)}, {total(unit)}))")
+
+    inputs = _inputs(today)
+    cells = features.cells(
+        days.withColumn("usual", per_city("bookings_total", "1")).where("trust * usual > 0"),
+        inputs,
+        F.expr("sum(trust * bookings_total) / sum(trust * usual) AS label"),
+        F.expr("sum(trust * usual) AS weight"),
     )
+    with workspace(days.sparkSession) as store:
+        training = store(features.with_prior(cells, len(inputs), [1.0]))
+        poisson = GeneralizedLinearRegression(
+            family="poisson", weightCol="weight", predictionCol="effect", regParam=1e-3, tol=1e-3
+        )
+        effects = poisson.fit(training)
+
+    scored = effects.transform(days.select("*", features.vector(inputs)))
+    expected = (per_city("bookings_total", "effect") * F.col("effect")).alias("expected_bookings")
+    residual = "2 * (sqrt(bookings_total + 3 / 8) - sqrt(expected_bookings + 3 / 8))"
+    spread = f"median(if(trust > 0, abs({residual}), NULL)) OVER (PARTITION BY city)"
+    zscore = f"{residual} / greatest({_DEVIATIONS_PER_MAD} * {spread}, 1) AS adjusted_zscore"
+    return scored.select(*days.columns, expected).selectExpr("*", zscore)
 
 
 def _inputs(today: date) -> list[Column]:
+    """The trend is straight for about a year around `today`, and flattens further out."""
     age = F.datediff("date", F.lit(today))
     return [
         *features.indicators(F.weekday("date"), range(6)),
-        F.greatest(F.lit(-TREND_DAYS), F.least(age, F.lit(TREND_DAYS))) / 365,
+        F.asinh(age / 365),
         *features.indicators(rain_band(), ["light", "heavy", "unknown"]),
         *map(F.expr, HARSH_WEATHER.values()),
     ]

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 
 from bookmart.functions.predicates import present
 from bookmart.learning import features
+from bookmart.learning.features import Banded, Edges
 from bookmart.operators.joins import lookup
 from bookmart.schemas import WORKER_TYPES
 from bookmart.scratch import workspace
 
 NAME = "job_duration"
 
+BANDS = 32
+COLUMNS = ("price", "worker_type")
+
 
 def finished(fact: DataFrame) -> DataFrame:
     """The completed bookings whose duration is known."""
@@ -20,27 +24,26 @@ def finished(fact: DataFrame) -> DataFrame:
 
 
 def examples(fact: DataFrame, workers: DataFrame) -> DataFrame:
-    """Bookings with what the model reads, their request `date`, and `minutes_to_complete`."""
-    jobs = lookup(fact, workers.select("worker_id", "worker_type"), ["worker_id"])
-    day = F.col("requested_date").alias("date")
-    return jobs.select("booking_id", day, "minutes_to_complete", "price", "worker_type")
+    """The bookings with the type of their worker. The model reads only `COLUMNS`."""
+    return lookup(fact, workers.select("worker_id", "worker_type"), ["worker_id"])
 
 
-def train(examples: DataFrame) -> LinearRegressionModel:
-    """Fit a line to the median duration of each cell. Jobs closed days too late do not move it."""
-    inputs = _inputs()
+def train(examples: DataFrame) -> Banded[LinearRegressionModel]:
+    """Fit the median duration of each cell. Jobs closed days too late do not move it."""
+    edges = features.quantile_edges(examples, ["price"], BANDS)
+    inputs = _inputs(edges)
     median = F.percentile_approx("minutes_to_complete", 0.5, 1_000).alias("label")
     cells = features.cells(examples, inputs, median, F.count("*").alias("weight"))
     with workspace(examples.sparkSession) as store:
         training = store(features.with_prior(cells, len(inputs), [0.0, 1.0]))
-        return LinearRegression(weightCol="weight", regParam=1e-3).fit(training)
+        return Banded(LinearRegression(weightCol="weight", regParam=1e-3).fit(training), edges)
 
 
-def score(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
-    scored = model.transform(examples.select("*", features.vector(_inputs())))
-    predicted = F.col("prediction").alias("predicted_minutes")
-    return scored.select("booking_id", "minutes_to_complete", predicted)
+def score(trained: Banded[LinearRegressionModel], examples: DataFrame) -> DataFrame:
+    """Add `predicted_minutes`."""
+    scored = trained.model.transform(examples.select("*", features.vector(_inputs(trained.edges))))
+    return scored.select(*examples.columns, F.col("prediction").alias("predicted_minutes"))
 
 
-def _inputs() -> list[Column]:
-    return [*features.price_inputs(), *features.indicators(F.lower("worker_type"), WORKER_TYPES)]
+def _inputs(edges: Edges) -> list[Column]:
+    return [*features.steps(edges), *features.indicators(F.lower("worker_type"), WORKER_TYPES)]

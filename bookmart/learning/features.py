@@ -1,17 +1,26 @@
 """Building blocks for the inputs of the models."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PRICE_LIMIT = 600
-PRICE_STEP = 10
+type Edges = Mapping[str, Sequence[float]]
 
+# Shares of the examples that get bands of their own at both ends, so that rare values stay apart.
+_TAILS = (0.001, 0.0025, 0.005, 0.01, 0.02)
 _PRIOR_WEIGHT = 1e-3
 
 
+class Banded[M](NamedTuple):
+    """A model, with the edges of the bands into which its numeric columns were cut."""
+
+    model: M
+    edges: Edges
+
+
 def vector(inputs: Iterable[Column]) -> Column:
     """The inputs as Spark ML's `features`, with null as 0."""
     numbers = [F.coalesce(value.cast("double"), F.lit(0.0)) for value in inputs]
@@ -22,16 +31,23 @@ def indicators(value: Column, choices: Iterable) -> list[Column]:
     return [value.eqNullSafe(choice) for choice in choices]
 
 
-def banded(value: Column, step: float, limit: float) -> list[Column]:
-    """The band of a value from 0 to `limit`, and whether it is missing. Negatives are missing."""
-    band = F.when(value >= 0, F.floor(F.least(value, F.lit(limit)) / step))
-    return [band, band.isNull()]
+def quantile_edges(examples: DataFrame, columns: Sequence[str], bands: int) -> Edges:
+    """Cut each column into `bands` of equally many examples, and finer ones in its tails."""
+    shares = [*(step / bands for step in range(1, bands)), *_TAILS, *(1 - t for t in _TAILS)]
+    listed = ", ".join(f"{share}D" for share in shares)
+    quantiles = [f"percentile_approx(double({name}), array({listed}))" for name in columns]
+    found = examples.selectExpr(*quantiles).first()
+    return {name: sorted(set(edges or [])) for name, edges in zip(columns, found)}
+
 
+def steps(edges: Edges) -> list[Column]:
+    """For each column, whether it is null and whether it lies above each of its edges.
 
-def price_inputs() -> list[Column]:
-    """Prices that are zero, negative or far above the price list are typing errors."""
-    price = F.col("price").cast("double")
-    return banded(F.when((price > 0) & (price <= PRICE_LIMIT), price), PRICE_STEP, PRICE_LIMIT)
+    Every step gets an effect of its own, so an absurd value cannot bend those of the usual ones.
+    """
+    tests = [f"{name} IS NULL" for name in edges]
+    tests += [f"double({name}) > {edge!r}D" for name in edges for edge in edges[name]]
+    return list(map(F.expr, tests))
 
 
 def cells(examples: DataFrame, inputs: Sequence[Column], *aggregates: Column) -> DataFrame:

@@ -2,13 +2,20 @@
 
 from pyspark.ml.util import MLReadable, MLWritable
 
+from bookmart.learning.features import Banded
 from bookmart.sources.files import literal_path
 from bookmart.sources.warehouse import Warehouse
 
 
-def save_model(warehouse: Warehouse, name: str, model: MLWritable) -> None:
-    warehouse.files.create_edition(warehouse.path("models", name), model.save)
+def save_model(warehouse: Warehouse, name: str, trained: Banded[MLWritable]) -> None:
+    def write(folder: str) -> None:
+        trained.model.save(f"{folder}/model")
+        warehouse.files.create_json(f"{folder}/edges.json", trained.edges)
 
+    warehouse.files.create_edition(warehouse.path("models", name), write)
 
-def load_model[M: MLReadable](warehouse: Warehouse, name: str, kind: type[M]) -> M:
-    return kind.load(literal_path(warehouse.files.newest_edition(warehouse.path("models", name))))
+
+def load_model[M: MLReadable](warehouse: Warehouse, name: str, kind: type[M]) -> Banded[M]:
+    folder = warehouse.files.newest_edition(warehouse.path("models", name))
+    edges = warehouse.files.read_json(f"{folder}/edges.json")
+    return Banded(kind.load(literal_path(f"{folder}/model")), edges)

@@ -13,7 +13,7 @@ from bookmart.plans.registry import FACT
 from bookmart.queries.inputs import RUN_DATE, STORED_ON, DataFolder
 from bookmart.scratch import materialize
 
-HISTORY_START = date(2025, 1, 1)
+BASELINE_START = date(2025, 1, 1)
 HELD_OUT_FROM = date(2025, 6, 1)
 
 
@@ -22,10 +22,12 @@ def cancellation_risk_model(
 ) -> DataFrame:
     """The predicted risk of cancellation beside the true outcome of each held-out booking."""
     data = DataFolder(spark, data_dir)
-    examples = materialize(cancellation.examples(cancellation.decided(data.fact()), data.weather()))
-    model = cancellation.train(examples.where(F.col("date") < held_out_from))
+    decided = cancellation.examples(cancellation.decided(data.fact()), data.weather())
+    shown = ["booking_id", "is_canceled"]
+    earlier, later = _split(decided, held_out_from, *shown, *cancellation.COLUMNS)
+    model = cancellation.train(earlier)
     save_model(data.warehouse(), cancellation.NAME, model)
-    return cancellation.score(model, examples.where(F.col("date") >= held_out_from))
+    return cancellation.score(model, later).select(*shown, "cancel_probability")
 
 
 def job_duration_model(
@@ -33,10 +35,12 @@ def job_duration_model(
 ) -> DataFrame:
     """The predicted beside the true duration of each held-out job."""
     data = DataFolder(spark, data_dir)
-    examples = materialize(duration.examples(duration.finished(data.fact()), data.workers()))
-    model = duration.train(examples.where(F.col("date") < held_out_from))
+    finished = duration.examples(duration.finished(data.fact()), data.workers())
+    shown = ["booking_id", "minutes_to_complete"]
+    earlier, later = _split(finished, held_out_from, *shown, *duration.COLUMNS)
+    model = duration.train(earlier)
     save_model(data.warehouse(), duration.NAME, model)
-    return duration.score(model, examples.where(F.col("date") >= held_out_from))
+    return duration.score(model, later).select(*shown, "predicted_minutes")
 
 
 def open_booking_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,14 +55,14 @@ def open_booking_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_forecast(
     spark: SparkSession,
     data_dir: str,
-    history_start: date = HISTORY_START,
+    baseline_start: date = BASELINE_START,
     start: date = HELD_OUT_FROM,
     end: date = RUN_DATE,
 ) -> DataFrame:
     """The predicted beside the true daily bookings of each served city."""
     data = DataFolder(spark, data_dir)
     cities = data.table("service_cities")
-    return demand.forecast(data.requests(), data.weather(), cities, history_start, start, end)
+    return demand.forecast(data.requests(), data.weather(), cities, baseline_start, start, end)
 
 
 def weather_adjusted_anomalies(
@@ -72,3 +76,10 @@ def weather_adjusted_anomalies(
 def customer_segments(spark: SparkSession, data_dir: str, today: date = STORED_ON) -> DataFrame:
     """Each customer's segment by how recently, how often and at what price they book."""
     return segments.customer_segments(DataFolder(spark, data_dir).requests(), today)
+
+
+def _split(examples: DataFrame, held_out_from: date, *columns: str) -> tuple[DataFrame, DataFrame]:
+    """Some columns of the bookings that were requested before a date, and of the others."""
+    stored = materialize(examples.select("requested_date", *columns))
+    is_earlier = F.col("requested_date") < held_out_from
+    return stored.where(is_earlier), stored.where(~is_earlier)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from bookmart.learning import cancellation, demand
+from bookmart.learning import cancellation, demand, duration
 from bookmart.learning.storage import load_model, save_model
 from bookmart.plans import marts
 from bookmart.queries import predictions, reports
@@ -16,7 +16,7 @@ from bookmart.queries.inputs import DataFolder
 from bookmart.schemas import BOOKINGS, CHANNELS, WEATHER
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import defined_rows
-from tests.helpers import frame
+from tests.helpers import bag, frame
 from tests.planted import planted_tables
 
 OUTPUTS = {
@@ -43,6 +43,14 @@ def fact(data_dir) -> pd.DataFrame:
     return rows.assign(held_out=rows.requested_at >= "2025-06-01")
 
 
+def steady_demand(spark, *spells: tuple[str, str, str, int]):
+    """A fact from spells of (city, first date, last date, bookings a day)."""
+    days = frame(spark, "city string, first string, last string, daily int", spells).selectExpr(
+        "city", "daily", "explode(sequence(date(first), date(last))) AS requested_at"
+    )
+    return marts.with_outcomes(days.selectExpr("*", "explode(sequence(1, daily))", "'' AS status"))
+
+
 def test_cancellation_risk_ranks_and_is_calibrated(spark, data_dir, fact):
     scored = predictions.cancellation_risk_model(spark, data_dir).toPandas()
     decided = fact[fact.held_out & fact.status.isin(["completed", "canceled"])]
@@ -82,6 +90,16 @@ def test_job_durations_beat_the_median(spark, data_dir, fact):
     assert error <= 0.8 * (median - scored.minutes_to_complete).abs().mean()
 
 
+def test_rare_high_prices_are_told_apart_and_a_typing_error_bends_nothing(spark):
+    prices = [*range(80, 400)] * 3 + [610, 800, 990] * 8
+    rows = [(price, price, "live_in") for price in prices] + [(99_999_999, 100, "live_in")]
+    examples = frame(spark, "price long, minutes_to_complete long, worker_type string", rows)
+    scored = duration.score(duration.train(examples), examples)
+    predicted = dict(scored.select("price", "predicted_minutes").collect())
+    for price in (100, 300, 610, 800, 990):
+        assert predicted[price] == pytest.approx(price, rel=0.1)
+
+
 def test_every_pending_booking_gets_a_plausible_prediction(spark, data_dir, fact):
     scored = predictions.open_booking_predictions(spark, data_dir).toPandas()
     bookings = defined_rows(data_dir, "fact_bookings").to_pandas().dropna(subset=["booking_id"])
@@ -119,6 +137,35 @@ def test_the_forecast_does_not_see_the_days_that_it_predicts(spark, data_root):
     assert predicted(data.requests()) == pytest.approx(predicted(without_june))
 
 
+def test_the_forecast_learns_each_city_from_its_opening_however_long_ago(spark):
+    fact = steady_demand(
+        spark,
+        ("Ash", "2024-03-01", "2025-05-31", 30),
+        ("Ash", "1925-05-01", "1925-05-01", 1),
+        ("New", "2025-05-01", "2025-05-31", 50),
+        ("Seasonal", "2024-06-01", "2024-09-30", 20),
+    )
+    levels = {"Ash": 30, "New": 50, "Seasonal": 20, "Unseen": 0}
+    cities = frame(spark, "city string", [(city,) for city in levels])
+    period = date(2025, 1, 1), date(2025, 6, 1), date(2025, 6, 30)
+    days = demand.forecast(fact, frame(spark, WEATHER, []), cities, *period).collect()
+    assert len(days) == 30 * len(levels)
+    assert all(day.predicted_bookings == pytest.approx(levels[day.city], rel=0.05) for day in days)
+
+
+def test_long_and_ongoing_outages_are_flagged_in_full(spark):
+    fact = steady_demand(
+        spark,
+        ("Ash", "2025-01-01", "2025-02-28", 40),
+        ("Ash", "2025-04-15", "2025-06-30", 40),
+        ("Birch", "2025-01-01", "2025-06-20", 30),
+        ("Cedar", "2025-01-01", "2025-01-31", 30),
+    )
+    days = demand.adjusted_anomalies(fact, frame(spark, WEATHER, []), date(2025, 7, 1))
+    flagged = days.where("is_anomaly").select("city", "bookings_total")
+    assert bag(flagged) == {("Ash", 0): 45, ("Birch", 0): 10, ("Cedar", 0): 150}
+
+
 def test_adjusted_anomalies_excuse_rain_and_weekends_but_not_incidents(spark):
     random = np.random.default_rng(5)
     bookings, weather = [], []
