@@ -47,7 +47,7 @@ def lifetime_summary(customers: DataFrame, fact: DataFrame) -> DataFrame:
         F.min(most_used_first)["channel"].alias("usual_channel"),
     )
     people = customers.where(present("customer_id")).select("customer_id", "city")
-    return lookup(people, summaries, ["customer_id"]).withColumns(
+    return people.join(summaries, "customer_id", "left").withColumns(
         {
             **{name: F.zeroifnull(name) for name in [*measures.OUTCOME_COUNTS, "cities_booked"]},
             "revenue": measures.money(F.col("revenue")),

@@ -18,7 +18,8 @@ def scorecard(workers: DataFrame, fact: DataFrame) -> DataFrame:
     results = fact.groupBy("worker_id").agg(
         *measures.outcome_counts(), measures.revenue(), *measures.average_durations()
     )
-    cards = lookup(workers.where(present("worker_id")), results, ["worker_id"]).select(
+    listed = workers.where(present("worker_id"))
+    cards = listed.join(results, "worker_id", "left").select(
         "worker_id",
         "city",
         "worker_type",
