@@ -16,21 +16,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookmart.jobs import build, elt, fetch, load, predict, watermarks
 from bookmart.jobs.alert import post_payload, write_alert
+from bookmart.jobs.catch_up import catch_up
 from bookmart.jobs.data_tests import Outcome, all_passed, run_data_tests
 from bookmart.jobs.export import export_csv
 from bookmart.jobs.generate import Sizes, generate_delivery
-from bookmart.jobs.rewrite import compact
+from bookmart.jobs.repair import repair_keys
 from bookmart.jobs.snapshot import snapshot_workers
 from bookmart.plans import alerts, quality
 from bookmart.plans.registry import BUILDABLE, MODELS, REPORTS
 from bookmart.plans.weather import archive_requests
 from bookmart.queries.catalog import all_queries
-from bookmart.schemas import RAW_TABLES, SERVICE_CITIES
+from bookmart.schemas import BOOKING_CHANGES, RAW_TABLES, SERVICE_CITIES
+from bookmart.scratch import materialize
 from bookmart.session import build_session
 from bookmart.sources import synthetic
-from bookmart.sources.warehouse import Layout, MissingTableError, Warehouse
+from bookmart.sources.files import literal_path
+from bookmart.sources.warehouse import MissingTableError, Warehouse
 from bookmart.streaming import ingest, live, monitors
-from bookmart.streaming.feeds import Feed, run_to_end
+from bookmart.streaming.feeds import BYTES_PER_INCREMENT, Feed, run_to_end
 
 # The address of a webhook is a secret, so it does not go on the command line.
 WEBHOOK_VARIABLE = "BOOKMART_WEBHOOK_URL"
@@ -64,10 +67,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         warehouse = Warehouse(spark or build_session(args.master), args.warehouse)
         return args.command(warehouse, args) or Exit.OK
-    except (FileNotFoundError, load.NoWeatherError, MissingTableError) as error:
-        log.error("%s", error)
-        return Exit.MISSING_INPUT
-    except Exception:
+    except Exception as error:
+        cause = error.__cause__ if isinstance(error, elt.StepError) else error
+        if isinstance(cause, (FileNotFoundError, load.NoWeatherError, MissingTableError)):
+            log.error("%s", error)
+            return Exit.MISSING_INPUT
         log.exception("The job failed")
         return Exit.FAILED
 
@@ -89,11 +93,18 @@ def _fetch_weather(warehouse: Warehouse, args: Namespace) -> None:
 
 def _run(warehouse: Warehouse, args: Namespace) -> Exit:
     """Load a delivery, record worker history, build the models and test them."""
-    result = elt.run_elt(warehouse, args.delivery, args.retry_seconds)
+    result = elt.run_elt(warehouse, args.delivery, args.retry_seconds, args.multi_line)
     _print_loads(result.loads)
     return _print_tests(result.tests)
 
 
+def _catch_up(warehouse: Warehouse, args: Namespace) -> None:
+    """Load a backlog of booking changes, update the marts, and write each missed run's alert."""
+    changes = warehouse.spark.read.schema(BOOKING_CHANGES).parquet(literal_path(args.changes))
+    outbox = args.outbox or warehouse.path("outbox", "alerts")
+    print(f"{catch_up(warehouse, changes, outbox, args.lookback_days).count()} alerts in {outbox}")
+
+
 def _load_csv(warehouse: Warehouse, args: Namespace) -> None:
     """Upsert a delivery's customers, workers and bookings into the raw tables."""
     _print_loads(load.load_csvs(warehouse, load.csv_paths(args.delivery), args.multi_line))
@@ -163,8 +174,8 @@ def _stream(warehouse: Warehouse, args: Namespace) -> None:
     start = STREAMS[args.job]
     if start is monitors.count_hourly_activity:
         start = partial(start, max_disorder=args.max_disorder_hours)
-    feed = Feed(args.folder, args.files_per_increment, args.every, args.state_partitions)
-    run_to_end(start(warehouse, feed))
+    feed = Feed(args.folder, args.bytes_per_increment, args.every, args.state_partitions)
+    run_to_end(start(warehouse, feed), keep_waiting=bool(args.every))
 
 
 def _export(warehouse: Warehouse, args: Namespace) -> None:
@@ -178,20 +189,21 @@ def _sql(warehouse: Warehouse, args: Namespace) -> None:
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
-def _query(warehouse: Warehouse, args: Namespace) -> None:
+def _query(warehouse: Warehouse, args: Namespace) -> Exit:
     """Run a named query over a folder of input tables."""
-    _deliver(all_queries()[args.name](warehouse.spark, args.data_dir), args)
-
+    result = all_queries()[args.name](warehouse.spark, args.data_dir)
+    if "passed" not in result.columns:
+        _deliver(result, args)
+        return Exit.OK
+    outcomes = materialize(result)
+    _deliver(outcomes, args)
+    return Exit.OK if outcomes.where("NOT passed").isEmpty() else Exit.BAD_DATA
 
-def _compact(warehouse: Warehouse, args: Namespace) -> None:
-    """Write a table again as files of even size."""
-    compact(warehouse, args.table, Layout(cluster_by=args.cluster_by) if args.cluster_by else None)
 
-
-def _unused(warehouse: Warehouse, args: Namespace) -> None:
-    """List the files and folders that only old versions of the tables read. Removes nothing."""
-    for path in warehouse.unused_paths(args.keep_versions):
-        print(path)
+def _repair_keys(warehouse: Warehouse, args: Namespace) -> None:
+    """Leave one row per key in each raw table, and move the others to the archive."""
+    for table in RAW_TABLES:
+        print(f"{table}: {repair_keys(warehouse, table).count()} rows archived")
 
 
 def _print_loads(reports: Sequence[load.LoadReport]) -> None:
@@ -246,11 +258,10 @@ def _parser() -> ArgumentParser:
     option("--connections", type=int, default=fetch.CONNECTIONS)
     option("--now", type=datetime.fromisoformat, default=now, help="the time of the fetch")
 
-    option = command(_run, "delivery")
-    option("--retry-seconds", type=float, default=elt.LOAD_RETRY_SECONDS)
-
-    option = command(_load_csv, "delivery")
-    option("--multi-line", action="store_true", help="quoted fields may hold line breaks")
+    run_option, load_option = command(_run, "delivery"), command(_load_csv, "delivery")
+    run_option("--retry-seconds", type=float, default=elt.LOAD_RETRY_SECONDS)
+    for option in (run_option, load_option):
+        option("--multi-line", action="store_true", help="quoted fields may hold line breaks")
 
     command(_load_weather, "delivery")
     command(_snapshot)
@@ -271,17 +282,19 @@ def _parser() -> ArgumentParser:
 
     option = command(_alert)
     option("--date", type=date.fromisoformat, default=now.date(), help="the day to look back from")
-    option("--lookback-days", type=int, default=alerts.LOOKBACK_DAYS)
     option("--lines-per-page", type=int, help="split a long alert into several messages")
-    option("--outbox", help="<warehouse>/outbox/alerts by default")
+    for option in (option, command(_catch_up, "changes")):
+        option("--lookback-days", type=int, default=alerts.LOOKBACK_DAYS)
+        option("--outbox", help="<warehouse>/outbox/alerts by default")
 
+    command(_repair_keys)
     command(_advance_marks)
 
     option = command(_stream)
     option("job", choices=STREAMS)
     option("folder")
     option("--every", help='keep running and look for files this often, such as "5 minutes"')
-    option("--files-per-increment", type=int)
+    option("--bytes-per-increment", type=int, default=BYTES_PER_INCREMENT)
     option("--state-partitions", type=int, help="fixed at the first start; about one per core")
     option("--max-disorder-hours", type=_hours, help="lets hourly-activity drop its old state")
 
@@ -293,9 +306,4 @@ def _parser() -> ArgumentParser:
     for option in (sql_option, query_option):
         option("--output", help="write the whole result as Parquet to this new folder")
         option("--show", type=int, default=20, help="how many rows to print without --output")
-
-    option = command(_compact, "table")
-    option("--cluster-by", nargs="+", metavar="column", help="keep it in this order from now on")
-
-    command(_unused)("--keep-versions", type=int, default=2)
     return parser

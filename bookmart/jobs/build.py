@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Collection
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -10,7 +11,7 @@ from bookmart.jobs.fact import refresh_fact, replace_fact
 from bookmart.operators.union import union_all
 from bookmart.plans.registry import BUILDABLE, MODELS
 from bookmart.session import submit
-from bookmart.sources.warehouse import Receipt, Warehouse
+from bookmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -26,16 +27,13 @@ class BuildError(RuntimeError):
 
 
 def build_models(
-    warehouse: Warehouse,
-    names: Collection[str] = tuple(MODELS),
-    receipt: Receipt | None = None,
-    full_refresh: bool = False,
+    warehouse: Warehouse, names: Collection[str] = tuple(MODELS), full_refresh: bool = False
 ) -> None:
     """Build the named models, each as soon as those that it reads are done.
 
-    Inputs that are not named are taken as stored. With a receipt, tables that already hold it are
-    left alone, so a build can be repeated after a stop. `full_refresh` writes the fact anew
-    instead of merging into it, which a change of its columns needs.
+    Inputs that are not named are taken as stored. Building again on the same input changes no
+    row, so a build can be repeated after a stop. `full_refresh` writes the fact anew instead of
+    merging into it, which a change of its columns needs.
     """
     if unknown := set(names) - BUILDABLE.keys():
         raise ValueError(f"There is no model named {', '.join(sorted(unknown))}")
@@ -47,7 +45,7 @@ def build_models(
             log.warning("Skipped %s", name)
             return False
         try:
-            _build(warehouse, name, receipt, full_refresh)
+            _build(warehouse, name, full_refresh)
         except Exception as error:
             log.error("Could not build %s: %s", name, error)
             failed[name] = error
@@ -70,13 +68,16 @@ def read_model(warehouse: Warehouse, name: str) -> DataFrame:
 
 
 def register_views(warehouse: Warehouse) -> None:
-    """Make every stored table and staging model known to `spark.sql` under its name."""
+    """Make every stored table and staging model known to `spark.sql` under its name.
+
+    The views show the changes that this session makes later.
+    """
     names = warehouse.tables()
     for name, model in MODELS.items():
         if model.kind == "view" and set(model.inputs) <= set(names):
             names.append(name)
     for name in names:
-        read_model(warehouse, name).createOrReplaceTempView(name)
+        _expose(warehouse, name)
 
 
 def model_sizes(warehouse: Warehouse) -> DataFrame:
@@ -89,22 +90,25 @@ def model_sizes(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _build(warehouse: Warehouse, name: str, receipt: Receipt | None, full_refresh: bool) -> None:
-    if warehouse.version(name).has(receipt):
-        return
-    rows = _plan(warehouse, name)
+def _build(warehouse: Warehouse, name: str, full_refresh: bool) -> None:
     match BUILDABLE[name].kind:
         case "view":
-            rows.createOrReplaceTempView(name)
+            _expose(warehouse, name)
         case "table":
-            warehouse.publish(name, rows, receipt=receipt)
+            warehouse.publish(name, _plan(warehouse, name))
         case "incremental" if full_refresh:
-            replace_fact(warehouse, rows, receipt)
+            replace_fact(warehouse, _plan(warehouse, name))
         case "incremental":
-            refresh_fact(warehouse, rows, receipt)
+            refresh_fact(warehouse, _plan(warehouse, name))
     log.info("Built %s", name)
 
 
+def _expose(warehouse: Warehouse, name: str) -> None:
+    is_view = name in MODELS and MODELS[name].kind == "view"
+    tables = MODELS[name].inputs if is_view else [name]
+    warehouse.expose(name, tables, partial(read_model, name=name))
+
+
 def _plan(warehouse: Warehouse, name: str) -> DataFrame:
     model = BUILDABLE[name]
     return model.plan(*[read_model(warehouse, source) for source in model.inputs])

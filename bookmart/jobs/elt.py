@@ -3,6 +3,7 @@
 A run is named after the files of its delivery. Each finished step leaves its result under
 `<warehouse>/_runs/<run>/`, so starting the run again, in any session, continues where it stopped.
 A step that was cut short is safe to repeat, because every table remembers what it has taken.
+If the weather is missing, the CSV files are still loaded, and a later run does the rest.
 """
 
 import logging
@@ -14,7 +15,7 @@ from bookmart.jobs import load
 from bookmart.jobs.build import build_models
 from bookmart.jobs.data_tests import Outcome, all_passed, run_data_tests
 from bookmart.jobs.snapshot import snapshot_workers
-from bookmart.sources.warehouse import Receipt, Warehouse
+from bookmart.sources.warehouse import Warehouse
 
 # How often a failed step is tried again, and how long a load waits before that.
 LOAD_RETRIES = 2
@@ -25,7 +26,11 @@ log = logging.getLogger(__name__)
 
 
 class StepError(RuntimeError):
-    """A step failed on every attempt. The later steps were not started."""
+    """A `step` failed on every attempt. The later steps were not started."""
+
+    def __init__(self, step: str, attempts: int, error: Exception):
+        super().__init__(f"Step {step} failed {attempts} times: {error}")
+        self.step = step
 
 
 @dataclass(frozen=True)
@@ -41,11 +46,14 @@ class RunResult:
 
 
 def run_elt(
-    warehouse: Warehouse, delivery: str, retry_seconds: float = LOAD_RETRY_SECONDS
+    warehouse: Warehouse,
+    delivery: str,
+    retry_seconds: float = LOAD_RETRY_SECONDS,
+    multi_line: bool = False,
 ) -> RunResult:
-    """Run, or continue, the steps for the delivery in a folder."""
+    """Run, or continue, the steps for a delivery folder. See `load_csv` for `multi_line`."""
     csvs, weather = load.csv_paths(delivery), load.weather_path(delivery)
-    load.require_inputs(warehouse, [*csvs.values(), weather])
+    load.require_inputs(warehouse, csvs.values())
     run = f"run-{warehouse.files.fingerprint(delivery)}"
 
     def step(name: str, work: Callable, retries: int, pause: float = 0):
@@ -57,10 +65,10 @@ def run_elt(
         return warehouse.files.read_json(record)
 
     loading = (LOAD_RETRIES, retry_seconds)
-    loads = step("load_csv", lambda: load.load_csvs(warehouse, csvs), *loading)
+    loads = step("load_csv", lambda: load.load_csvs(warehouse, csvs, multi_line), *loading)
     loads.append(step("load_weather", lambda: load.load_weather(warehouse, weather), *loading))
     step("snapshot", lambda: snapshot_workers(warehouse), MODEL_RETRIES)
-    step("build", lambda: build_models(warehouse, receipt=Receipt(run)), MODEL_RETRIES)
+    step("build", lambda: build_models(warehouse), MODEL_RETRIES)
     tests = step("test", lambda: run_data_tests(warehouse), MODEL_RETRIES)
     result = RunResult(list(map(load.LoadReport._make, loads)), list(map(Outcome._make, tests)))
     if not result.passed:
@@ -78,4 +86,4 @@ def _with_retries[T](name: str, work: Callable[[], T], retries: int, pause: floa
     try:
         return work()
     except Exception as error:
-        raise StepError(f"Step {name} failed {retries + 1} times: {error}") from error
+        raise StepError(name, retries + 1, error) from error

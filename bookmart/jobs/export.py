@@ -1,25 +1,41 @@
 """Exporting tables as CSV files in the delivery format.
 
-An export folder holds numbered editions, and the newest replaces those before it. An edition
-appears complete or not at all, and whoever is still reading an older one is not disturbed.
+Readers find the export in `<folder>/current`, where it appears complete or not at all. The one
+that it replaces is kept in `<folder>/_superseded`, which Spark and the loads do not read.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from bookmart.sources import delivery
 from bookmart.sources.files import Files
 
+CURRENT = "current"
+
+
+class UnreadableExportError(ValueError):
+    """The delivery format cannot spell an exported value, such as a year beyond 9999."""
+
 
 def export_csv(rows: DataFrame, folder: str) -> str:
-    """Publish the rows as the folder's current export, and return where its files are."""
-    return Files(rows.sparkSession).create_edition(folder, partial(delivery.write_delivery, rows))
+    """Publish the rows as the folder's current export, and return where its files are.
+
+    Both folders are marked as holding line breaks in fields, so that either loads back as it is.
+    """
+    files, current = Files(rows.sparkSession), f"{folder}/{CURRENT}"
+
+    def write(draft: str) -> None:
+        delivery.write_delivery(rows, draft)
+        for marked in (draft, folder):
+            files.touch(f"{marked}/{delivery.MULTI_LINE_MARK}")
+
+    files.supersede(current, write, f"{folder}/_superseded")
+    return current
 
 
 def read_export(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """The rows of the current export. As in any delivery, empty text and `NA` become null."""
-    edition = Files(spark).newest_edition(folder)
-    checked = delivery.read_delivery(spark.read, edition, schema, multi_line=True)
-    return delivery.accepted(checked).select(*schema.names)
+    """All rows of the current export. As in any delivery, empty text and `NA` become null."""
+    checked = delivery.read_delivery(spark, [f"{folder}/{CURRENT}"], schema, multi_line=True)
+    if unreadable := delivery.rejected(checked).select("bad_column", "line_text").first():
+        raise UnreadableExportError(f"A row in {folder} does not load back: {unreadable.asDict()}")
+    return checked.select(*schema.names)

@@ -1,44 +1,57 @@
 """Storing the booking fact, laid out so that reads by date and city skip the other data."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from bookmart.functions.predicates import present
+from bookmart.functions.names import quoted
 from bookmart.jobs.upsert import upsert
-from bookmart.operators.joins import lookup
+from bookmart.operators.joins import matched, unmatched
 from bookmart.plans.registry import FACT
 from bookmart.scratch import workspace
-from bookmart.sources.files import from_uri
-from bookmart.sources.warehouse import Layout, Receipt, Warehouse
+from bookmart.sources.warehouse import Layout, Warehouse
 
-# From this much input on, a date has enough rows for a folder of its own. The id comes last in
-# both orders, so that even one busy city-day can be cut into several files.
-FOLDERS_FROM_BYTES = 16 * 2**30
-SMALL_LAYOUT = Layout(cluster_by=("requested_date", "city", "booking_id"))
-LARGE_LAYOUT = Layout(partition_by=("requested_date",), cluster_by=("city", "booking_id"))
+# The id comes last, so that even one busy city-day can be cut into several files.
+LAYOUT = Layout(partition_by="requested_date", cluster_by=("city", "booking_id"))
 
+_KEY = ["booking_id"]
 
-def replace_fact(warehouse: Warehouse, rows: DataFrame, receipt: Receipt | None = None) -> None:
-    """Write the fact anew, in the layout that suits the size of its input."""
-    sources = map(from_uri, rows.inputFiles())
-    is_large = warehouse.files.hold_at_least(sources, FOLDERS_FROM_BYTES)
-    warehouse.publish(FACT, rows, LARGE_LAYOUT if is_large else SMALL_LAYOUT, receipt)
 
+def replace_fact(warehouse: Warehouse, rows: DataFrame) -> None:
+    warehouse.publish(FACT, rows, LAYOUT)
 
-def merge_fact(warehouse: Warehouse, rows: DataFrame, receipt: Receipt | None = None) -> None:
+
+def merge_fact(warehouse: Warehouse, rows: DataFrame) -> None:
     """Create the fact, or merge into it: matches are overwritten, even by older versions.
 
     Nothing is deleted. A null id matches nothing, so its row is added by every merge.
     """
     if not warehouse.exists(FACT):
-        replace_fact(warehouse, rows, receipt)
+        replace_fact(warehouse, rows)
         return
     with workspace(warehouse.spark) as store:
-        upsert(warehouse, FACT, store(rows), ["booking_id"], version=None, receipt=receipt)
+        upsert(warehouse, FACT, store(rows), _KEY, version=None)
+
 
+def refresh_fact(warehouse: Warehouse, rows: DataFrame) -> None:
+    """As `merge_fact` for the whole staging set, whose row without an id replaces the stored one.
 
-def refresh_fact(warehouse: Warehouse, rows: DataFrame, receipt: Receipt | None = None) -> None:
-    """As `merge_fact`, for rows of which most are stored already. Those cause no write."""
-    if warehouse.exists(FACT):
-        stored = warehouse.read(FACT).where(present("booking_id"))
-        rows = lookup(rows, stored, rows.columns, how="anti", match_nulls=True)
-    merge_fact(warehouse, rows, receipt)
+    Of the stored fact, only ids and row hashes are shuffled. Only the dates that a changed booking
+    leaves or joins are written again.
+    """
+    if not warehouse.exists(FACT):
+        replace_fact(warehouse, rows)
+        return
+    base = warehouse.require(FACT)
+    stored = warehouse.read(base)
+    # The hash skips nulls, so it would miss a value that moves to the next column.
+    values = ", ".join(f"{name}, isnull({name})" for name in map(quoted, stored.columns))
+    digest = F.expr(f"xxhash64({values}) AS _digest")
+    known = stored.select(*_KEY, digest).toDF("_known_id", "_known_digest")
+    is_same = F.expr("_digest = _known_digest AND booking_id <=> _known_id")
+    with workspace(warehouse.spark) as store:
+        changed = store(rows.select("*", digest).join(known, is_same, "anti").drop("_digest"))
+        affected = matched(stored, changed, _KEY, match_nulls=True).unionByName(changed)
+        if dates := affected.select(base.layout.partition()).distinct().collect():
+            folders = base.folders({name for (name,) in dates})
+            kept = unmatched(warehouse.read(base, folders), changed, _KEY, match_nulls=True)
+            warehouse.change(base, kept.unionByName(changed), folders)

@@ -1,22 +1,39 @@
 """Loading CSV deliveries and weather responses into the raw tables.
 
 Input that cannot be read goes to `<warehouse>/quarantine/<source>/` and stops nothing. A table
-remembers the files it was loaded from, so loading them again after a failure doubles nothing.
+remembers each file it was loaded from, by path, size and time. Loading a folder again, after a
+failure or a late file, takes only the files that are new.
 """
 
+import hashlib
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
 from bookmart.jobs.upsert import MergeCounts, upsert
 from bookmart.schemas import RAW_KEYS, RAW_TABLES, WATERMARKS, WEATHER, raw_table
 from bookmart.scratch import workspace
+from bookmart.session import run_together
 from bookmart.sources import delivery, weather
-from bookmart.sources.warehouse import Receipt, Warehouse
+from bookmart.sources.files import literal_path
+from bookmart.sources.warehouse import Receipt, Warehouse, by_period
 
 CSV_SOURCES = ("customers", "workers", "bookings")
 
+# A load writes again only the partitions in which it changes a row.
+RAW_LAYOUTS = {
+    "raw_customers": by_period("created_at", "year"),
+    "raw_workers": by_period("created_at", "year"),
+    "raw_bookings": by_period("requested_at", "month"),
+    "raw_weather": by_period("date", "year"),
+}
+
+# The receipt that counts a table's loads. Its note names the list of all files loaded so far.
+_LOADED_FILES = "loaded-files"
+
 log = logging.getLogger(__name__)
 
 
@@ -38,10 +55,20 @@ class LoadReport(NamedTuple):
     updated: int
 
 
+class _Arrival(NamedTuple):
+    """The files at a path that a table lacks, and the list of all its files once it has them."""
+
+    paths: list[str]
+    name: str
+    loaded_before: bool
+    register: DataFrame
+
+
 def create_raw_tables(warehouse: Warehouse) -> None:
     """Create the raw tables and the watermark table where they are absent."""
-    for table, schema in {**RAW_TABLES, "ingestion_watermarks": WATERMARKS}.items():
-        warehouse.create(table, schema)
+    for table in RAW_TABLES:
+        _create(warehouse, table)
+    warehouse.create("ingestion_watermarks", WATERMARKS)
 
 
 def require_inputs(warehouse: Warehouse, paths: Iterable[str]) -> None:
@@ -69,27 +96,25 @@ def load_csvs(
 
 
 def load_csv(warehouse: Warehouse, source: str, path: str, multi_line: bool = False) -> LoadReport:
-    """Upsert the readable records of one source. Those with a new id are all inserted."""
+    """Upsert the readable records of one source. Those with a new id are all inserted.
+
+    Quoted fields may hold line breaks with `multi_line`, or in a folder that is marked so.
+    """
     require_inputs(warehouse, [path])
     table = raw_table(source)
     schema = RAW_TABLES[table]
-    warehouse.create(table, schema)
-    receipt = _receipt(warehouse, path)
-    if warehouse.version(table).has(receipt):
-        log.info("%s was loaded before", path)
+    _create(warehouse, table)
+    arrival = _arrival(warehouse, table, path)
+    if not arrival.paths:
         return LoadReport(source, 0, 0, *MergeCounts())
 
+    multi_line = multi_line or warehouse.files.exists(f"{path}/{delivery.MULTI_LINE_MARK}")
     with workspace(warehouse.spark) as store:
-        checked = store(delivery.read_delivery(warehouse.spark.read, path, schema, multi_line))
+        checked = delivery.read_delivery(warehouse.spark, arrival.paths, schema, store, multi_line)
         records, rejected = checked.selectExpr("count(*)", "count(reason)").first()
-        if rejected:
-            folder = warehouse.path("quarantine", source, receipt.source)
-            warehouse.files.create_once(folder, partial(delivery.write_rejects, checked))
-            log.warning("%d of %d records are set aside in %s", rejected, records, folder)
-        batch = delivery.accepted(checked).select(*schema.names) if records > rejected else None
-        counts = upsert(
-            warehouse, table, batch, RAW_KEYS[table], keep_repeats=True, receipt=receipt
-        )
+        batch = delivery.accepted(checked).select(*schema.names)
+        set_aside = partial(delivery.write_rejects, checked) if rejected else None
+        counts = _take(warehouse, source, arrival, batch, set_aside) if records else MergeCounts()
     return LoadReport(source, records, rejected, *counts)
 
 
@@ -97,26 +122,64 @@ def load_weather(warehouse: Warehouse, path: str) -> LoadReport:
     """Upsert the latest reading of each city and date. The report counts responses as records."""
     require_inputs(warehouse, [path])
     table = raw_table("weather")
-    receipt = _receipt(warehouse, path)
-    if warehouse.version(table).has(receipt):
-        log.info("%s was loaded before", path)
+    arrival = _arrival(warehouse, table, path)
+    if arrival.loaded_before and not arrival.paths:
         return LoadReport("weather", 0, 0, *MergeCounts())
 
     with workspace(warehouse.spark) as store:
-        responses = weather.read_responses(warehouse.spark.read, path)
+        responses = weather.read_responses(warehouse.spark.read, *arrival.paths)
         parsed = store(weather.parse_responses(responses))
         calls, unusable = parsed.selectExpr("count(*)", "count_if(outcome != 'ok')").first()
-        if unusable == calls:
+        if unusable == calls and not arrival.loaded_before:
             raise NoWeatherError(f"None of the {calls} responses at {path} gave a reading")
-        if unusable:
-            folder = warehouse.path("quarantine", "weather", receipt.source)
-            warehouse.files.create_once(folder, partial(weather.write_unusable, parsed))
-            log.warning("%d of %d responses are unusable and listed in %s", unusable, calls, folder)
-        warehouse.create(table, WEATHER)
+        _create(warehouse, table)
         readings = weather.response_days(parsed).select(*WEATHER.names)
-        counts = upsert(warehouse, table, readings, RAW_KEYS[table], receipt=receipt)
+        set_aside = partial(weather.write_unusable, parsed) if unusable else None
+        counts = _take(warehouse, "weather", arrival, readings, set_aside)
     return LoadReport("weather", calls, unusable, *counts)
 
 
-def _receipt(warehouse: Warehouse, path: str) -> Receipt:
-    return Receipt(f"delivery-{warehouse.files.fingerprint(path)}")
+def _create(warehouse: Warehouse, table: str) -> None:
+    warehouse.create(table, RAW_TABLES[table], layout=RAW_LAYOUTS[table])
+
+
+def _arrival(warehouse: Warehouse, table: str, path: str) -> _Arrival:
+    """Collects one row per file at the path. The files of earlier deliveries stay on storage."""
+    listed = warehouse.files.listing(path)
+    loaded = listed.limit(0)
+    if note := warehouse.version(table).note(_LOADED_FILES):
+        reader = warehouse.spark.read.schema(listed.schema)
+        loaded = reader.parquet(literal_path(warehouse.path(table, note)))
+    files = listed.join(loaded.selectExpr("*", "true AS known"), listed.columns, "left").collect()
+    new = sorted(tuple(file) for file in files if not file.known)
+    if len(new) < len(files):
+        log.info("%d files at %s were loaded before", len(files) - len(new), path)
+    name = f"delivery-{hashlib.sha256(repr(new).encode()).hexdigest()[:16]}"
+    register = loaded.union(listed.join(loaded, listed.columns, "anti"))
+    return _Arrival([file[0] for file in new], name, len(new) < len(files), register)
+
+
+def _take(
+    warehouse: Warehouse,
+    source: str,
+    arrival: _Arrival,
+    batch: DataFrame,
+    set_aside: Callable[[str], None] | None,
+) -> MergeCounts:
+    """Quarantine what is unusable, and publish the batch together with the list of its files."""
+    table, create_once = raw_table(source), warehouse.files.create_once
+    number = warehouse.require(table).number + 1
+    receipt = Receipt(_LOADED_FILES, number, f"_loaded/{number:08d}-{arrival.name}")
+    register = arrival.register.coalesce(1).write.parquet
+    writes = [partial(create_once, warehouse.path(table, receipt.note), register)]
+    if set_aside:
+        quarantine = warehouse.path("quarantine", source, arrival.name)
+        writes.append(partial(create_once, quarantine, set_aside))
+        log.warning("Unusable input is set aside in %s", quarantine)
+    run_together(warehouse.spark, *writes)
+
+    keys, keep_repeats = RAW_KEYS[table], source in CSV_SOURCES
+    counts = upsert(warehouse, table, batch, keys, keep_repeats=keep_repeats, receipt=receipt)
+    if not any(counts):
+        warehouse.commit(warehouse.require(table).with_receipt(receipt))
+    return counts

@@ -2,12 +2,16 @@
 
 from pyspark.sql import DataFrame
 
-from bookmart.jobs.ledger import Ledger
 from bookmart.jobs.rewrite import add_totals
-from bookmart.plans import totals
-from bookmart.sources.warehouse import Receipt, Warehouse
+from bookmart.operators.corrections import as_added, corrections
+from bookmart.operators.joins import matched
+from bookmart.plans import staging, totals
+from bookmart.schemas import BOOKINGS
+from bookmart.sources.warehouse import Receipt, Warehouse, by_period
 
 COUNTS = "daily_counts"
+# The versions behind the counts: the raw table's folders at the start, and what came since.
+COUNTED = "counted_bookings"
 
 
 def restate_counts(warehouse: Warehouse, changes: DataFrame, batch_name: str) -> DataFrame:
@@ -16,13 +20,18 @@ def restate_counts(warehouse: Warehouse, changes: DataFrame, batch_name: str) ->
     The first call builds the table from the raw bookings. A batch whose name was seen before is
     not applied again, and gives the same report.
     """
-
-    def count(signed: DataFrame, receipt: Receipt) -> None:
-        add_totals(warehouse, COUNTS, totals.daily_counts(signed), totals.CITY_DAY, receipt)
-
-    ledger, batch = Ledger(warehouse, COUNTS), Receipt(f"batch-{batch_name}")
-    ledger.open(count)
-    corrections = ledger.post(changes, batch)
-    count(corrections, batch)
-    before, _ = warehouse.versions_around(COUNTS, batch)
-    return totals.restatements(warehouse.read(before), totals.daily_counts(corrections))
+    warehouse.create(COUNTED, BOOKINGS, warehouse.require("raw_bookings").paths)
+    counted = warehouse.read(COUNTED)
+    if not warehouse.exists(COUNTS):
+        opening = totals.daily_counts(as_added(staging.bookings(counted)))
+        warehouse.publish(COUNTS, opening, by_period("date", "month"))
+
+    arrived, key = staging.booking_versions(changes), ["booking_id"]
+    known = matched(staging.booking_versions(counted), arrived, key, match_nulls=True)
+    folder, batch = f"restatements/{batch_name}", Receipt(f"batch-{batch_name}")
+    signed = warehouse.keep(f"{folder}/corrections", corrections(known, arrived, key))
+    added = totals.daily_counts(signed)
+    report = warehouse.keep(f"{folder}/report", totals.restatements(warehouse.read(COUNTS), added))
+    add_totals(warehouse, COUNTS, added, totals.CITY_DAY, batch)
+    warehouse.append(COUNTED, signed.where("sign = 1"), batch)
+    return report

@@ -1,58 +1,36 @@
-"""Folding arriving rows into a stored table by any rule, and tidying a table afterwards."""
+"""Folding arriving rows into the partitions of a stored table that they belong to."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookmart.functions.names import quoted
-from bookmart.operators.joins import matched, prefilter
 from bookmart.scratch import workspace
-from bookmart.sources.files import from_uri
-from bookmart.sources.warehouse import FILE, Layout, Receipt, Version, Warehouse
-
-# In a smaller table, looking for the files that hold some keys costs more than it saves.
-SEARCH_FROM_BYTES = 256 * 2**20
-SEARCH_FROM_FILES = 4
-
-
-def is_worth_searching(warehouse: Warehouse, version: Version) -> bool:
-    return warehouse.files.hold_at_least(version.paths, SEARCH_FROM_BYTES, SEARCH_FROM_FILES)
-
-
-def files_with_keys(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> list[str]:
-    """The files of the stored rows that have a key of `wanted`, null being one like any other."""
-    hits = matched(prefilter(stored, wanted, keys), wanted, keys, match_nulls=True)
-    return [from_uri(uri) for (uri,) in hits.select(FILE).distinct().collect()]
+from bookmart.sources.warehouse import Layout, Receipt, Warehouse
 
 
 def fold_in(
     warehouse: Warehouse,
     table: str,
     arriving: DataFrame,
-    keys: Sequence[str],
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     receipt: Receipt | None = None,
+    also: Collection[str] = (),
 ) -> None:
-    """Replace the files that hold an arriving key with `combine(their rows, arriving)`.
+    """Replace the partitions of the arriving rows with `combine(their stored rows, arriving)`.
 
-    `combine` sees every stored row with one of the keys. It also sees other rows, and must pass
-    them on. A large table is written in key order, so that later arrivals touch few of its files.
+    The table's partitions must follow from the keys by which rows combine. Those in `also` are
+    replaced even if nothing arrives for them.
     """
     base = warehouse.require(table)
     if base.has(receipt):
         return
-    if not is_worth_searching(warehouse, base):
-        warehouse.change(base, combine(warehouse.read(base), arriving), base.paths, receipt)
-        return
     with workspace(warehouse.spark) as store:
         arriving = store(arriving)
-        files = files_with_keys(warehouse.read_with_files(base), arriving, keys)
-        rows = combine(warehouse.read(base, files), arriving)
-        # The other columns follow the keys, so that a hot key is cut into several files.
-        in_order = rows.repartitionByRange(*dict.fromkeys([*keys, *rows.columns]))
-        warehouse.change(base, in_order, files, receipt)
+        partitions = arriving.select(base.layout.partition()).distinct().collect()
+        folders = base.folders({*also, *(name for (name,) in partitions)})
+        warehouse.change(base, combine(warehouse.read(base, folders), arriving), folders, receipt)
 
 
 def add_totals(
@@ -61,6 +39,7 @@ def add_totals(
     totals: DataFrame,
     keys: Sequence[str],
     receipt: Receipt | None = None,
+    layout: Layout = Layout(),
 ) -> None:
     """Add signed totals to a table of sums, or create it. Keys whose sums all reach 0 go."""
     amounts = [quoted(name) for name in totals.columns if name not in keys]
@@ -70,16 +49,5 @@ def add_totals(
         sums = groups.agg(*[F.expr(f"sum({name}) AS {name}") for name in amounts])
         return sums.where(" OR ".join(f"{name} != 0" for name in amounts))
 
-    warehouse.create(table, totals.schema)
-    fold_in(warehouse, table, totals, keys, add, receipt)
-
-
-def compact(warehouse: Warehouse, table: str, layout: Layout | None = None) -> None:
-    """Write a table again as files of even size, after many small changes or in a new layout.
-
-    Upserts of recent rows touch few files of a table that is clustered by time.
-    """
-    base = warehouse.require(table)
-    rows, layout = warehouse.read(base), layout or base.layout
-    rows = layout.arrange(rows) if any(layout) else rows.hint("rebalance")
-    warehouse.change(replace(base, layout=layout, paths=()), rows)
+    warehouse.create(table, totals.schema, layout=layout)
+    fold_in(warehouse, table, totals, add, receipt)

@@ -1,13 +1,19 @@
-"""Recording the history of workers in the table `workers_snapshot`."""
+"""Recording the history of workers in the table `workers_snapshot`.
+
+A run reads and writes again only the open versions. Those that it closes are added once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookmart.plans import marts
-from bookmart.sources.warehouse import Warehouse
+from bookmart.scratch import workspace
+from bookmart.sources.warehouse import Layout, Warehouse
 
 TABLE = "workers_snapshot"
 
+_LAYOUT = Layout("if(valid_to IS NULL, 'open', 'closed')")
+
 
 def snapshot_workers(warehouse: Warehouse) -> None:
     """Record the raw workers as they are now. Doing so twice changes nothing."""
@@ -16,12 +22,18 @@ def snapshot_workers(warehouse: Warehouse) -> None:
 
 def record_extracts(warehouse: Warehouse, extracts: DataFrame) -> None:
     """Fold the runs of `extracts` into the stored snapshot, or create it, and publish once."""
-    stored = warehouse.read(TABLE) if warehouse.exists(TABLE) else None
-    warehouse.publish(TABLE, marts.workers_snapshot(extracts, stored))
+    base = warehouse.version(TABLE)
+    if not base.number:
+        warehouse.publish(TABLE, marts.workers_snapshot(extracts), _LAYOUT)
+        return
+    folders = base.folders(["open"])
+    warehouse.change(base, marts.workers_snapshot(extracts, warehouse.read(base, folders)), folders)
 
 
 def record_each_run(warehouse: Warehouse, extracts: DataFrame) -> None:
     """As `record_extracts`, but publish after every run, so that a stop loses one run at most."""
-    runs = sorted(run for (run,) in extracts.select("run_no").distinct().collect())
-    for extract in [extracts.where(F.col("run_no") == run) for run in runs] or [extracts]:
-        record_extracts(warehouse, extract)
+    with workspace(warehouse.spark) as store:
+        extracts = store(extracts, partition_by="run_no")
+        runs = sorted(run for (run,) in extracts.select("run_no").distinct().collect())
+        for extract in [extracts.where(F.col("run_no") == run) for run in runs] or [extracts]:
+            record_extracts(warehouse, extract)

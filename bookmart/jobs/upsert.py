@@ -1,5 +1,6 @@
-"""Merging batches into stored tables. Only the files that hold an updated row are written again."""
+"""Merging batches into stored tables. Only the partitions that change are written again."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -8,17 +9,19 @@ from pyspark.sql import functions as F
 
 from bookmart.functions.names import quoted
 from bookmart.operators import merge
-from bookmart.operators.joins import filtered_out, prefilter
-from bookmart.operators.merge import IS_UPDATED, UPDATED_PLACES, UPDATED_ROWS
-from bookmart.scratch import workspace
-from bookmart.sources.files import from_uri
-from bookmart.sources.warehouse import FILE, Layout, Receipt, Warehouse
+from bookmart.operators.joins import matched
+from bookmart.operators.merge import UPDATED_PLACES, UPDATED_ROWS
+from bookmart.scratch import materialize, workspace
+from bookmart.sources.frames import empty_frame
+from bookmart.sources.warehouse import PARTITION, Receipt, Version, Warehouse
 
 # Updates that measure at most this much in memory are broadcast, which spares the table a shuffle.
 BROADCAST_BYTES = 128 * 2**20
 
 _VARIABLE_WIDTH_TYPES = ("string", "binary", "array", "map", "struct", "variant")
 
+log = logging.getLogger(__name__)
+
 
 class AmbiguousMergeError(ValueError):
     """In a strict upsert, several batch rows could update the same stored row."""
@@ -29,9 +32,17 @@ class MergeCounts(NamedTuple):
     updated: int = 0
 
 
+class BatchOutcome(NamedTuple):
+    """`conflicts` has each key that made a batch be refused, with its `count` of competing rows."""
+
+    batch: int
+    counts: MergeCounts
+    conflicts: DataFrame | None = None
+
+
 class _Effect(NamedTuple):
     counts: MergeCounts
-    files: list[str]
+    partitions: set[str]
     update_bytes: int
 
 
@@ -87,78 +98,87 @@ def upsert_backlog(
     return _apply(warehouse, table, changes, receipt)
 
 
+def upsert_each_strictly(
+    warehouse: Warehouse,
+    table: str,
+    batches: DataFrame,
+    keys: Sequence[str],
+    *,
+    batch: str,
+    version: str = "updated_at",
+) -> list[BatchOutcome]:
+    """Offer numbered batches in turn. One whose rows compete for a stored row is refused whole.
+
+    An applied batch inserts all its rows with a new key, repeats included. Conflicts are sought
+    among the keys that the backlog names, which are read again only after the table has changed.
+    """
+    numbers = sorted(number for (number,) in batches.select(batch).distinct().collect())
+    outcomes, named = [], None
+    with workspace(warehouse.spark) as store:
+        batches = store(batches, partition_by=batch)
+        for number in numbers:
+            if named is None:
+                named = store(matched(warehouse.read(table).select(*keys, version), batches, keys))
+            rows = batches.where(F.col(batch) == number).drop(batch)
+            conflicts = materialize(merge.ambiguous_keys(named, rows, keys, version))
+            if ambiguous := conflicts.count():
+                log.warning("Batch %s is refused for %d keys of %s", number, ambiguous, table)
+                outcomes.append(BatchOutcome(number, MergeCounts(), conflicts))
+            else:
+                counts = upsert(warehouse, table, rows, keys, version=version, keep_repeats=True)
+                outcomes.append(BatchOutcome(number, counts))
+                named = None
+    return outcomes
+
+
 def _apply(
     warehouse: Warehouse, table: str, changes: merge.Changes, receipt: Receipt | None
 ) -> MergeCounts:
     """Publish the table with the changes. If none of them takes effect, it stays untouched.
 
-    One scan of the table's keys and versions finds both the files to write again and the keys
-    that are new. The other columns are read from those files alone.
+    One scan of the table's keys and versions finds both the partitions to write again and the keys
+    that are new. The other columns are read from those partitions alone.
     """
     base = warehouse.require(table)
     if base.has(receipt):
         return MergeCounts()
     with workspace(warehouse.spark) as store:
-        effective = store(changes.against(warehouse.read_with_files(base), FILE))
-        effect = _measure(effective)
-        if any(effect.counts):
-            touched = warehouse.read(base, effect.files)
-            rows = _merged(touched, changes, effective, effect, base.layout)
-            warehouse.change(base, rows, without=effect.files, receipt=receipt)
-    return effect.counts
-
-
-def _merged(
-    touched: DataFrame,
-    changes: merge.Changes,
-    effective: DataFrame,
-    effect: _Effect,
-    layout: Layout,
-) -> DataFrame:
-    """What takes the place of the touched files.
-
-    Rows that do not change are copied without a shuffle as far as possible. They are then still
-    in order, and only the others need arranging.
-    """
-
-    def with_inserts(rows: DataFrame) -> DataFrame:
-        inserts = effective.where(f"{UPDATED_ROWS} IS NULL").drop(UPDATED_ROWS, UPDATED_PLACES)
-        return layout.arrange(rows.drop(IS_UPDATED).unionByName(inserts, allowMissingColumns=True))
-
-    if not effect.files:
-        return with_inserts(touched)
-    updates = effective.where(f"{UPDATED_ROWS} > 0")
-    if effect.update_bytes <= BROADCAST_BYTES:
-        rows = changes.update(touched, F.broadcast(updates))
-        if not any(layout):
-            return with_inserts(rows)
-        copied, others = rows.where(f"NOT {IS_UPDATED}").drop(IS_UPDATED), rows.where(IS_UPDATED)
-    else:
-        copied = filtered_out(touched, updates, changes.keys)
-        others = changes.update(prefilter(touched, updates, changes.keys), updates)
-    return copied.unionByName(with_inserts(others))
-
-
-def _measure(effective: DataFrame) -> _Effect:
-    """Collects one row per file with an update, and one for all inserts."""
+        placed = warehouse.read(base).select("*", base.layout.partition())
+        effective = store(changes.against(placed, PARTITION))
+        counts, partitions, update_bytes = _measure(effective, base)
+        if any(counts):
+            updates = effective.where(f"{UPDATED_ROWS} > 0")
+            if update_bytes <= BROADCAST_BYTES:
+                updates = F.broadcast(updates)
+            inserts = effective.where(f"{UPDATED_ROWS} IS NULL").drop(UPDATED_ROWS, UPDATED_PLACES)
+            folders = base.folders(partitions)
+            rows = changes.update(warehouse.read(base, folders), updates)
+            merged = rows.unionByName(inserts, allowMissingColumns=True)
+            warehouse.change(base, merged, folders, receipt)
+    return counts
+
+
+def _measure(effective: DataFrame, base: Version) -> _Effect:
+    """Collects one row for each partition that a row joins or is updated in."""
     widths = [
         f"8L + zeroifnull(octet_length(string({quoted(field.name)})))"
         if field.dataType.typeName() in _VARIABLE_WIDTH_TYPES and field.name != UPDATED_PLACES
         else "8L"
         for field in effective.schema
     ]
-    per_file = (
-        effective.selectExpr("*", f"posexplode_outer({UPDATED_PLACES}) AS (_nth, _uri)")
-        .groupBy("_uri")
+    all_columns = empty_frame(effective.sparkSession, base.schema)
+    places = f"concat(array({PARTITION}), coalesce({UPDATED_PLACES}, array()))"
+    per_partition = (
+        effective.unionByName(all_columns, allowMissingColumns=True)
+        .select("*", base.layout.partition())
+        .selectExpr("*", f"posexplode({places}) AS (_nth, _place)")
+        .groupBy("_place")
         .agg(
-            F.expr("count_if(_uri IS NULL) AS inserted"),
-            F.expr(f"sum(if(_nth = 0, {UPDATED_ROWS}, 0)) AS updated"),
-            F.expr(f"sum(if(_nth = 0, {' + '.join(widths)}, 0)) AS size"),
+            F.expr(f"count_if({UPDATED_ROWS} IS NULL)"),
+            F.expr(f"sum(if(_nth = 1, {UPDATED_ROWS}, 0))"),
+            F.expr(f"sum(if(_nth = 1, {' + '.join(widths)}, 0))"),
         )
         .collect()
     )
-    return _Effect(
-        MergeCounts(sum(row.inserted for row in per_file), sum(row.updated for row in per_file)),
-        [from_uri(row["_uri"]) for row in per_file if row["_uri"]],
-        sum(row.size for row in per_file),
-    )
+    inserted, updated, size = (sum(row[column] for row in per_partition) for column in (1, 2, 3))
+    return _Effect(MergeCounts(inserted, updated), {row[0] for row in per_partition}, size)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookmart.functions.names import listed, quoted
-from bookmart.operators.joins import prefilter
 from bookmart.operators.latest import tie_break
 
 
@@ -14,18 +13,22 @@ def corrections(known: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> Da
     """How the latest row per key changes when `arrived` joins the versions in `known`.
 
     Each key that gets a new latest row gives that row with `sign` 1, and the row it supersedes,
-    if any, with -1. Stale and repeated versions give nothing. Of `known`, little more than the
-    rows with an arriving key is shuffled.
+    if any, with -1. Stale and repeated versions give nothing. On streams, the result is an
+    aggregate to read in update mode, and each row with `sign` 1 must join `known` in the very next
+    increment.
     """
     columns = [*map(quoted, keys), f"struct({listed(tie_break(known.columns, keys))}) AS _row"]
-    before = prefilter(known, arrived, keys).selectExpr(*columns, "true AS _was_known")
+    before = known.selectExpr(*columns, "true AS _was_known")
     latest = (
         before.union(arrived.selectExpr(*columns, "false"))
         .groupBy(*keys)
-        .agg(F.expr("max(if(_was_known, _row, NULL)) AS _old"), F.expr("max(_row) AS _new"))
+        .agg(
+            F.expr("max(if(_was_known, _row, NULL)) AS _old"),
+            F.expr("max(if(_was_known, NULL, _row)) AS _new"),
+        )
     )
     return (
-        latest.where("_new IS DISTINCT FROM _old")
+        latest.where("_old IS NULL OR _new > _old")
         .selectExpr(*map(quoted, keys), "stack(2, _old, -1, _new, 1) AS (_row, sign)")
         .where("_row IS NOT NULL")
         .select(*keys, "_row.*", "sign")

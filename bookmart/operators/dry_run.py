@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookmart.functions.names import quoted
-from bookmart.functions.predicates import present
-from bookmart.operators.joins import lookup, prefilter
+from bookmart.operators.joins import lookup, matched
 from bookmart.operators.timeline import Timeline, highest, total
 
 _ACTION = """
@@ -32,7 +31,7 @@ def dry_run(
     rows are not paired: both sides go on one timeline, where stored versions are summed.
     """
     at = F.col(version).alias("_at")
-    candidates = prefilter(stored.where(present(*keys)), batch, keys)
+    candidates = matched(stored, batch, keys)
     versions = candidates.groupBy(*keys, at).agg(F.expr("count(*) AS _stored"))
     events = batch.select(*keys, at, sequence).unionByName(versions, allowMissingColumns=True)
     timeline = Timeline.of(events, keys, ["_at", F.asc_nulls_first(sequence)])

@@ -18,14 +18,15 @@ from pyspark.sql.types import StructType
 
 from bookmart.functions.names import listed, quoted
 from bookmart.functions.predicates import present
-from bookmart.operators.joins import lookup, prefilter
+from bookmart.operators.joins import lookup, matched
 from bookmart.operators.latest import latest_per_key
 
 # The columns that `Changes.against` adds. Both are null in rows that are to be inserted.
 UPDATED_ROWS = "_updated_rows"
 UPDATED_PLACES = "_updated_places"
-# The column that `Changes.update` adds.
-IS_UPDATED = "_is_updated"
+# The columns that `backlog_lifetimes` adds.
+ADDED_IN = "_added_in"
+REPLACED_IN = "_replaced_in"
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class Changes:
         """The offers that take effect on a table, of which only keys and versions are read.
 
         An update comes with the number of stored rows that take it, and with the values of their
-        column `place`, such as their files. The batch is reduced to one row per key before it
+        column `place`, such as their partitions. The batch is reduced to one row per key before it
         meets the table, and so is the table before it meets the offers. So a key may be hot on
         both sides without its rows being paired.
         """
@@ -52,7 +53,7 @@ class Changes:
         newest = self.batch.groupBy(*self.keys).agg(F.expr(f"max({rank}) AS _offered"))
         takes = f"_offered >= {rank}" if self._values() else "false"
         matches = (
-            lookup(prefilter(stored, self.batch, self.keys), newest, self.keys, how="inner")
+            lookup(stored, newest, self.keys, how="inner")
             .groupBy(*self.keys)
             .agg(
                 F.expr(f"count_if({takes}) AS {UPDATED_ROWS}"),
@@ -63,18 +64,16 @@ class Changes:
         return lookup(self.offers, matches, self.keys).where(effective).drop("_updates", "_inserts")
 
     def update(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
-        """The stored rows after `updates`, one per key. `IS_UPDATED` says which took theirs."""
+        """The stored rows after `updates`, one per key."""
         rank, values = _rank(self.version), list(map(quoted, self._values()))
         offered = updates.selectExpr(
             *map(quoted, self.keys), f"{rank} AS _offered", f"struct({', '.join(values)}) AS _new"
         )
         merged = [
-            f"if({IS_UPDATED}, _new.{name}, {name}) AS {name}" if name in values else name
+            f"if(_offered >= {rank}, _new.{name}, {name}) AS {name}" if name in values else name
             for name in map(quoted, stored.columns)
         ]
-        takes = f"coalesce(_offered >= {rank}, false) AS {IS_UPDATED}"
-        paired = lookup(stored, offered, self.keys).selectExpr("*", takes)
-        return paired.selectExpr(*merged, IS_UPDATED)
+        return lookup(stored, offered, self.keys).selectExpr(*merged)
 
     def _values(self) -> list[str]:
         return [n for n in self.offers.columns if n not in (*self.keys, "_updates", "_inserts")]
@@ -160,14 +159,53 @@ def backlog_changes(
     return Changes(batches, offers, keys, version)
 
 
+def backlog_lifetimes(
+    stored: DataFrame,
+    batches: DataFrame,
+    keys: Sequence[str],
+    version: str,
+    batch: str,
+    sequence: Sequence[str] = (),
+) -> DataFrame:
+    """Every row that a table holds at some point while numbered batches are merged in turn.
+
+    `ADDED_IN` is the batch that brings the row, or null if it was stored. `REPLACED_IN` is the
+    batch that overwrites it, or null if none does. A batch row that overwrites several stored rows
+    is listed once. Windows and lists hold a row per batch at most.
+    """
+    known = present(*keys)
+    winners = latest_per_key(batches.where(known), [*keys, batch], [version, *sequence])
+    version, batch, columns = quoted(version), quoted(batch), list(map(quoted, stored.columns))
+    oldest = stored.groupBy(*keys).agg(F.expr(f"struct(min({version}) AS version) AS _oldest"))
+
+    in_order = f"PARTITION BY {listed(keys)} ORDER BY {batch}"
+    is_inserted = f"_oldest IS NULL AND row_number() OVER ({in_order}) = 1"
+    opening = f"if(_oldest IS NULL, first({version}) OVER ({in_order}), _oldest.version)"
+    updates = f"{version} >= {opening} AND {version} = max({version}) OVER ({in_order})"
+    added = (
+        winners.join(oldest, list(keys), "left")
+        .selectExpr("*", f"{is_inserted} OR {updates} AS _enters")
+        .where("_enters")
+        .selectExpr(
+            *columns, f"{batch} AS {ADDED_IN}", f"lead({batch}) OVER ({in_order}) AS {REPLACED_IN}"
+        )
+    )
+    step = f"struct({ADDED_IN} AS batch, {version} AS version)"
+    steps = added.groupBy(*keys).agg(F.expr(f"collect_list({step}) AS _steps"))
+    overwritten = F.expr(f"array_min(filter(_steps, step -> step.version >= {version}).batch)")
+    earlier = lookup(stored, steps, keys).withColumn(REPLACED_IN, overwritten).drop("_steps")
+    unkeyed = batches.where(~known).selectExpr(*columns, f"{batch} AS {ADDED_IN}")
+    return added.unionByName(earlier, True).unionByName(unkeyed, True)
+
+
 def ambiguous_keys(
     stored: DataFrame, batch: DataFrame, keys: Sequence[str], version: str | None
 ) -> DataFrame:
-    """The keys for which more than one batch row could update the same stored row."""
+    """The keys for which several batch rows could update one stored row, with their `count`."""
     rank = _rank(version)
-    targets = prefilter(stored, batch, keys).groupBy(*keys).agg(F.expr(f"min({rank}) AS _oldest"))
+    targets = matched(stored, batch, keys).groupBy(*keys).agg(F.expr(f"min({rank}) AS _oldest"))
     contenders = lookup(batch, targets, keys, how="semi", where=f"{rank} >= _oldest")
-    return contenders.groupBy(*keys).count().where("count > 1").select(*keys)
+    return contenders.groupBy(*keys).count().where("count > 1")
 
 
 def _rank(version: str | None) -> str:

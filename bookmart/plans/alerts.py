@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookmart.operators.timeline import numbered
@@ -40,8 +40,7 @@ def alert_message(
     message, use `alert_pages`.
     """
     listed = recent_anomalies(anomalies, run_date, lookback_days).agg(*_listing())
-    all_clear = F.when(F.col("anomaly_count") == 0, ALL_CLEAR.format(days=lookback_days))
-    return _with_payload(listed.withColumn("message", all_clear.otherwise(F.col("message"))))
+    return _with_payload(_or_all_clear(listed, lookback_days))
 
 
 def alert_pages(
@@ -53,6 +52,36 @@ def alert_pages(
     return _with_payload(rows.groupBy(page).agg(*_listing()))
 
 
+def alerts_per_run(
+    flagged: DataFrame, runs: DataFrame, last_batch: int, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The alert rows of many `runs` (`batch_no`, `run_date`), from what each of them `flagged`.
+
+    An alert `is_new` if no earlier run raised it, and `is_confirmed` if the last run still flags
+    its date and city. The broadcast holds one row per run.
+    """
+    city_day = Window.partitionBy("date", "city")
+    in_order = Window.partitionBy("batch_no").orderBy(*_urgency())
+    return (
+        flagged.withColumn("is_confirmed", F.max("batch_no").over(city_day) == last_batch)
+        .join(F.broadcast(runs), "batch_no")
+        .where(F.col("date") >= F.date_sub("run_date", lookback_days))
+        .select(
+            "batch_no",
+            F.row_number().over(in_order).cast("bigint").alias("alert_rank"),
+            *["run_date", "date", "city", "bookings_total", "zscore"],
+            (F.col("batch_no") == F.min("batch_no").over(city_day)).alias("is_new"),
+            "is_confirmed",
+        )
+    )
+
+
+def message_per_run(raised: DataFrame, runs: DataFrame, lookback_days: int) -> DataFrame:
+    """As `alert_message`, for each `batch_no` of `runs` and its rows of `alerts_per_run`."""
+    listed = runs.join(raised.groupBy("batch_no").agg(*_listing()), "batch_no", "left")
+    return _with_payload(_or_all_clear(listed, lookback_days))
+
+
 def _urgency() -> list[Column]:
     """Values that ascend in the order of the alert. Rounding lets equally strong rows tie."""
     return [
@@ -74,5 +103,10 @@ def _listing() -> list[Column]:
     return [F.count("*").alias("anomaly_count"), message.alias("message")]
 
 
+def _or_all_clear(listed: DataFrame, lookback_days: int) -> DataFrame:
+    reported = F.when(F.col("anomaly_count") > 0, F.col("message"))
+    return listed.withColumn("message", reported.otherwise(ALL_CLEAR.format(days=lookback_days)))
+
+
 def _with_payload(messages: DataFrame) -> DataFrame:
     return messages.withColumn("payload", F.to_json(F.struct(F.col("message").alias("text"))))

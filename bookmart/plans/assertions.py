@@ -1,7 +1,7 @@
 """The declared data tests: not null, unique and relationships."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cache
 from typing import ClassVar
@@ -17,6 +17,7 @@ from bookmart.operators.union import union_all
 type Reader = Callable[[str], DataFrame]
 
 _LABELS = ("table_name", "column_name", "test_name")
+_LINK_LABELS = ("table_name", "column_name", "parent_table", "parent_column")
 
 
 @dataclass(frozen=True)
@@ -65,17 +66,26 @@ class Unique(DataTest):
 
 @dataclass(frozen=True)
 class Relationship(DataTest):
-    """Counts the rows whose non-null value is missing from the same column of `parent`."""
+    """Counts the rows whose non-null value is missing from a column of `parent`.
+
+    That column has the same name, unless `parent_column` gives another.
+    """
 
     name = "relationships"
     parent: str
+    parent_column: str | None = None
+
+    @property
+    def link(self) -> tuple[str, str, str, str]:
+        return self.table, self.column, self.parent, self.parent_column or self.column
 
     @property
     def tables(self) -> list[str]:
         return [self.table, self.parent]
 
     def violations(self, read: Reader) -> DataFrame:
-        orphans = unmatched(self._value_counts(read), read(self.parent), [self.column])
+        known = read(self.parent).selectExpr(quoted(self.link[-1])).toDF(self.column)
+        orphans = unmatched(self._value_counts(read), known, [self.column])
         return orphans.withColumnRenamed("row_count", "failures")
 
 
@@ -107,15 +117,26 @@ MART_TESTS = (
 
 def outcomes(tests: Sequence[DataTest], read: Reader) -> DataFrame:
     """One row per test: how often it is broken, and whether it `passed`."""
+    return _counted({test: test.label for test in tests}, _LABELS, read)
+
+
+def relationship_outcomes(tests: Sequence[Relationship], read: Reader) -> DataFrame:
+    """As `outcomes`, with both ends of each relationship in place of the test's name."""
+    return _counted({test: test.link for test in tests}, _LINK_LABELS, read)
+
+
+def _counted(
+    tests: Mapping[DataTest, Sequence[str]], columns: Sequence[str], read: Reader
+) -> DataFrame:
     read = cache(read)
-    labels = [list(map(literal, test.label)) for test in tests]
+    labels = [list(map(literal, label)) for label in tests.values()]
     broken = union_all(
-        test.violations(read).selectExpr(*label, "failures").toDF(*_LABELS, "failures")
+        test.violations(read).selectExpr(*label, "failures").toDF(*columns, "failures")
         for test, label in zip(tests, labels)
     )
     zeros = ", ".join(", ".join([*label, "0L"]) for label in labels)
     every_test = broken.sparkSession.range(1, numPartitions=1).selectExpr(
         f"stack({len(tests)}, {zeros})"
     )
-    counts = broken.union(every_test).groupBy(*_LABELS).agg(F.expr("sum(failures) AS failures"))
+    counts = broken.union(every_test).groupBy(*columns).agg(F.expr("sum(failures) AS failures"))
     return counts.selectExpr("*", "failures = 0 AS passed")

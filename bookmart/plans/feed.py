@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bookmart.functions.predicates import present
 from bookmart.functions.times import exact_seconds, whole_seconds
-from bookmart.operators.joins import prefilter
+from bookmart.operators.joins import matched
 from bookmart.operators.latest import latest_per_key
 from bookmart.operators.timeline import Timeline, highest
 from bookmart.plans.quality import with_unknown_flag
@@ -94,7 +94,7 @@ def batch_failures(changes: DataFrame, customers: DataFrame, workers: DataFrame)
     )
     flagged = tested.groupBy(*tested.columns).count()
     for test, (raw, column) in parents.items():
-        known = prefilter(known_ids(raw, column), tested, [column])
+        known = matched(known_ids(raw, column), tested, [column])
         flagged = with_unknown_flag(flagged, known, column, test)
     tests = [*nulls, *parents]
     return flagged.groupBy("batch_no").agg(

@@ -92,19 +92,21 @@ def metrics_daily(
     return fan_out(days, weather.select("city", "date", *WEATHER_MEASURES), ["city", "date"])
 
 
-def anomalies_daily(metrics: DataFrame) -> DataFrame:
+def anomalies_daily(metrics: DataFrame, *also_by: str) -> DataFrame:
     """Score each metrics row against the 30 rows of its city before it.
 
     Rows count, not days: days without bookings are skipped, and repeated rows follow one another.
     From its 31st copy on, a row sees only itself and needs no window. So a city's window is
-    bounded by the calendar, however often its weather was stored.
+    bounded by the calendar, however often its weather was stored. Columns in `also_by` tell
+    separate series apart.
     """
-    day = ["date", "city", "bookings_total"]
+    day = [*also_by, "date", "city", "bookings_total"]
     days = metrics.groupBy(*day).agg(F.expr("count(*) AS copies"))
     first_copies = days.selectExpr(
         *day, f"explode(sequence(1, least(copies, {BASELINE_ROWS}))) AS copy"
     )
-    scored = with_zscore(first_copies, "bookings_total", ["city"], "date NULLS LAST, copy")
+    series = [*also_by, "city"]
+    scored = with_zscore(first_copies, "bookings_total", series, "date NULLS LAST, copy")
     further_copies = repeat_rows(days, f"copies - {BASELINE_ROWS}").selectExpr(
         *day, "double(bookings_total) AS ma30", "0D AS sd30", "0D AS zscore", "false AS is_anomaly"
     )

@@ -69,6 +69,24 @@ def orphan_bookings(fact: DataFrame, customers: DataFrame, workers: DataFrame) -
     return listed.where(present("missing_id"))
 
 
+def people_with_bookings(customers: DataFrame, workers: DataFrame, fact: DataFrame) -> DataFrame:
+    """Every row of both dimensions with its number of bookings, for checking a restore."""
+
+    def of_role(role: str, people: DataFrame, name: str) -> DataFrame:
+        counted = people.join(fact.groupBy(f"{role}_id").count(), f"{role}_id", "left")
+        return counted.selectExpr(
+            f"'dim_{role}' AS table_name",
+            f"{role}_id AS person_id",
+            f"{name} AS person_name",
+            "city",
+            "updated_at",
+            "zeroifnull(count) AS bookings_total",
+        )
+
+    roles = [("customer", customers, "full_name"), ("worker", workers, "worker_name")]
+    return union_all(of_role(*role) for role in roles)
+
+
 def timeline_violations(fact: DataFrame) -> DataFrame:
     """One row per booking and rule in `TIMELINE_RULES` that it breaks."""
     broken = ", ".join(f"if({breaks}, '{name}', NULL)" for name, breaks in TIMELINE_RULES.items())

@@ -4,22 +4,23 @@ Ids lose their outer spaces, while tabs and case stay. `status` and `email` are
 not trimmed. Cleaning comes first, so versions of an id that differ in padding compete.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from bookmart.operators.latest import latest_per_key
-from bookmart.schemas import BOOKINGS, CUSTOMERS, WEATHER, WORKERS
+from bookmart.schemas import RAW_TABLES
+
+_TRIMMED = ("booking_id", "customer_id", "worker_id")
+_LOWERED = ("status", "email")
 
 
 def customers(raw: DataFrame) -> DataFrame:
-    cleaned = _clean(raw, CUSTOMERS, trim=["customer_id"], lower=["email"])
-    return latest_per_key(cleaned, ["customer_id"])
+    return latest_per_key(raw.selectExpr(*_cleaned(raw, "raw_customers")), ["customer_id"])
 
 
 def workers(raw: DataFrame) -> DataFrame:
-    return latest_per_key(_clean(raw, WORKERS, trim=["worker_id"]), ["worker_id"])
+    return latest_per_key(raw.selectExpr(*_cleaned(raw, "raw_workers")), ["worker_id"])
 
 
 def bookings(raw: DataFrame) -> DataFrame:
@@ -35,35 +36,38 @@ def booking_requests(raw: DataFrame) -> DataFrame:
     return latest_per_key(versions, ["booking_id"])
 
 
-def booking_versions(raw: DataFrame) -> DataFrame:
+def booking_versions(raw: DataFrame, *unchanged: str) -> DataFrame:
     """Every row cleaned, old versions and repeats included."""
-    return _clean(raw, BOOKINGS, trim=["booking_id", "customer_id", "worker_id"], lower=["status"])
+    return raw.selectExpr(*_cleaned(raw, "raw_bookings"), *unchanged)
 
 
 def weather(raw: DataFrame) -> DataFrame:
     """Only typed. Repeated days stay, so that the data tests can find them."""
-    return _clean(raw, WEATHER)
+    return raw.selectExpr(*_cleaned(raw, "raw_weather"))
 
 
-def known_ids(raw: DataFrame, column: str, *unchanged: str) -> DataFrame:
+def known_ids(raw: DataFrame, column: str) -> DataFrame:
     """The ids that a staging model would hold, for those who need none of its choice of rows."""
-    return raw.selectExpr(f"trim({column}) AS {column}", *unchanged)
+    return raw.selectExpr(f"trim({column}) AS {column}")
+
+
+def cleaned_row(raw: DataFrame, table: str) -> Column:
+    """The cleaned values of a row of a raw table, as one struct."""
+    return F.expr(f"struct({', '.join(_cleaned(raw, table))})")
 
 
-def _clean(
-    raw: DataFrame, schema: StructType, trim: Sequence[str] = (), lower: Sequence[str] = ()
-) -> DataFrame:
+def _cleaned(raw: DataFrame, table: str) -> list[str]:
     types = dict(raw.dtypes)
 
     def cleaned(field: StructField) -> str:
         value, kind = field.name, field.dataType.simpleString()
         if types.get(field.name) != kind:
             value = f"CAST({value} AS {kind})"
-        if field.name in trim:
+        if field.name in _TRIMMED:
             value = f"trim({value})"
-        if field.name in lower:
+        if field.name in _LOWERED:
             value = f"lower({value})"
         # A needless alias would keep Spark from sharing one shuffle between two reads of a model.
         return value if value == field.name else f"{value} AS {field.name}"
 
-    return raw.selectExpr(*map(cleaned, schema))
+    return list(map(cleaned, RAW_TABLES[table]))

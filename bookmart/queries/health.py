@@ -1,13 +1,24 @@
 """The health of the data: tests, their failing rows, freshness, profiles and the feed's delays."""
 
+from collections.abc import Sequence
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from bookmart.plans import assertions, estimates, feed, quality, staging
+from bookmart.plans.assertions import Relationship
 from bookmart.queries.inputs import STORED_ON, DataFolder
 from bookmart.queries.models import with_all_models
 
+RELATIONSHIPS = (
+    Relationship("orders", "o_custkey", "customer", "c_custkey"),
+    Relationship("orders", "o_orderkey", "lineitem", "l_orderkey"),
+    Relationship("lineitem", "l_orderkey", "orders", "o_orderkey"),
+    Relationship("lineitem", "l_suppkey", "supplier", "s_suppkey"),
+    Relationship("events", "user_id", "customer", "c_custkey"),
+    Relationship("raw_bookings", "city", "service_cities"),
+)
+
 
 def source_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every data test on the raw tables."""
@@ -20,6 +31,13 @@ def mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return assertions.outcomes(assertions.MART_TESTS, warehouse.read)
 
 
+def relationship_tests_by_field(
+    spark: SparkSession, data_dir: str, tests: Sequence[Relationship] = RELATIONSHIPS
+) -> DataFrame:
+    """The outcome of relationship tests between any columns of a data folder's tables."""
+    return assertions.relationship_outcomes(tests, DataFolder(spark, data_dir).table)
+
+
 def duplicate_source_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys that a raw table holds more than once."""
     return quality.duplicate_keys(DataFolder(spark, data_dir).raw_tables())

@@ -12,7 +12,7 @@ from bookmart.scratch import scratch_folder
 from bookmart.session import run_together
 from bookmart.sources import replay
 from bookmart.sources.files import literal_path
-from bookmart.sources.warehouse import Warehouse
+from bookmart.sources.warehouse import Layout, Warehouse
 from bookmart.sources.weather import parse_responses
 
 # Defaults of the queries: the last day of stored bookings, and the day on which they were stored.
@@ -31,7 +31,9 @@ class DataFolder:
         return f"{self._folder}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(literal_path(self.path(name)))
+        """A table with its declared schema, or with that of its files if the library has none."""
+        path = literal_path(self.path(name))
+        return self.spark.read.load(path, "parquet", INPUT_TABLES.get(name))
 
     def raw_tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in RAW_TABLES}
@@ -67,16 +69,18 @@ class DataFolder:
         """A new warehouse that starts with some of the tables. Their files are not copied."""
         warehouse = Warehouse(self.spark, scratch_folder(self.spark))
         for name in tables:
-            warehouse.create(name, INPUT_TABLES[name], [self.path(name)])
+            layout = load.RAW_LAYOUTS.get(name, Layout())
+            warehouse.create(name, INPUT_TABLES[name], [self.path(name)], layout)
         return warehouse
 
     def delivery(self, *sources: str) -> str:
         """A new delivery folder that holds the logged input of some sources as files."""
         folder = scratch_folder(self.spark)
-        run_together(self.spark, *[partial(self._restore, source, folder) for source in sources])
+        run_together(self.spark, *[partial(self.deliver, source, folder) for source in sources])
         return folder
 
-    def _restore(self, source: str, folder: str) -> None:
+    def deliver(self, source: str, folder: str) -> None:
+        """Add the logged input of one source to a delivery folder."""
         if source == "weather":
             replay.restore_responses(self.table("weather_responses"), load.weather_path(folder))
         else:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bookmart.functions.predicates import present
 from bookmart.jobs import export, load, watermarks
-from bookmart.jobs.upsert import upsert, upsert_backlog
+from bookmart.jobs.repair import repair_keys
+from bookmart.jobs.upsert import upsert, upsert_backlog, upsert_each_strictly
 from bookmart.operators.dry_run import dry_run
 from bookmart.operators.union import union_all
 from bookmart.plans import marts, staging
 from bookmart.queries.inputs import STORED_ON, DataFolder
-from bookmart.schemas import BOOKINGS, CUSTOMERS, RAW_TABLES, raw_table
+from bookmart.schemas import BOOKINGS, CUSTOMERS, RAW_KEYS, RAW_TABLES, raw_table
 from bookmart.scratch import scratch_folder
 from bookmart.sources import delivery, synthetic, weather
 from bookmart.sources.files import literal_path
@@ -121,6 +122,48 @@ def upsert_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return dry_run(stored, changes, ["booking_id"], "updated_at", "change_id")
 
 
+def upsert_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offer each daily batch strictly: what the applied ones did, and why others were refused."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.warehouse("raw_bookings")
+    batches = data.table("booking_changes").select("batch_no", *BOOKINGS.names)
+    no_conflict = spark.range(1, numPartitions=1).selectExpr("string(NULL)", "0L")
+
+    def report(batch: int, conflicts: DataFrame | None, updated: int, size: int) -> DataFrame:
+        outcome, keys = ("applied", no_conflict) if conflicts is None else ("refused", conflicts)
+        return keys.toDF("booking_id", "conflicting_changes").selectExpr(
+            f"{batch} AS batch_no",
+            "booking_id",
+            f"'{outcome}' AS outcome",
+            "conflicting_changes",
+            f"{updated}L AS rows_updated",
+            f"{size}L AS rows_after",
+        )
+
+    size, reports = data.table("raw_bookings").count(), [report(0, None, 0, 0).limit(0)]
+    for batch, counts, conflicts in upsert_each_strictly(
+        warehouse, "raw_bookings", batches, ["booking_id"], batch="batch_no"
+    ):
+        size += counts.inserted
+        reports.append(report(batch, conflicts, counts.updated, size))
+    return union_all(reports)
+
+
+def repair_raw_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Make the raw tables keep their keys, and list the rows that were archived for it."""
+    warehouse = DataFolder(spark, data_dir).warehouse(*RAW_TABLES)
+    return union_all(
+        repair_keys(warehouse, table).selectExpr(
+            f"'{table}' AS table_name",
+            f"{keys[0]} AS key_value",
+            f"{'date' if 'date' in keys else 'date(NULL)'} AS key_date",
+            "updated_at",
+            "reason",
+        )
+        for table, keys in RAW_KEYS.items()
+    )
+
+
 def watermark_advance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record how far each source is loaded, and show the old and new marks."""
     warehouse = DataFolder(spark, data_dir).warehouse(*RAW_TABLES, watermarks.TABLE)

@@ -1,15 +1,17 @@
 """Building the staging views and marts, one by one or in the whole run."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bookmart.jobs import build, snapshot
+from bookmart.jobs import build, load, snapshot
+from bookmart.jobs.catch_up import catch_up
 from bookmart.jobs.drill import run_with_stops
-from bookmart.jobs.elt import run_elt
+from bookmart.jobs.elt import StepError, run_elt
 from bookmart.jobs.fact import merge_fact
 from bookmart.jobs.load import CSV_SOURCES
 from bookmart.jobs.restate import restate_counts
 from bookmart.operators.union import union_all
-from bookmart.plans import marts, staging
+from bookmart.plans import alerts, marts, staging
 from bookmart.plans.registry import FACT, MODELS
 from bookmart.queries.inputs import DataFolder
 from bookmart.schemas import RAW_TABLES
@@ -81,6 +83,15 @@ def fact_bookings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read(FACT)
 
 
+def fact_bookings_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The booking fact after a build, a load of the delivered bookings, and a second build."""
+    data = DataFolder(spark, data_dir)
+    warehouse = with_all_models(data)
+    load.load_csv(warehouse, "bookings", load.csv_paths(data.delivery("bookings"))["bookings"])
+    build.build_models(warehouse)
+    return warehouse.read(FACT)
+
+
 def metrics_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Booking metrics per date and city, with that day's weather."""
     return _with_metrics(DataFolder(spark, data_dir)).read("metrics_daily")
@@ -116,11 +127,37 @@ def elt_resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     warehouse = _with_snapshot(data, *RAW_TABLES)
     run_with_stops(spark, warehouse.root, data.delivery(*CSV_SOURCES, "weather"))
-    built = [name for name, model in MODELS.items() if model.kind != "view"]
-    return union_all(
-        warehouse.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
-        for name in [*RAW_TABLES, *built]
-    )
+    return _table_sizes(warehouse)
+
+
+def elt_weather_outage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of every table after a run without its weather, and after another with it."""
+    data = DataFolder(spark, data_dir)
+    warehouse, delivery = with_all_models(data), data.delivery(*CSV_SOURCES)
+
+    def attempt(number: int) -> DataFrame:
+        try:
+            failed = None if run_elt(warehouse, delivery, retry_seconds=0).passed else "tests"
+        except StepError as error:
+            if error.step != "load_weather":
+                raise
+            failed = "weather"
+        step = F.lit(failed).cast("string").alias("failed_step")
+        return _table_sizes(warehouse).select(F.lit(number).alias("attempt_no"), "*", step)
+
+    without_weather = attempt(1)
+    data.deliver("weather", delivery)
+    return without_weather.union(attempt(2))
+
+
+def elt_catch_up(
+    spark: SparkSession, data_dir: str, lookback_days: int = alerts.LOOKBACK_DAYS
+) -> DataFrame:
+    """Catch up on the daily batches, and list the alerts that each missed run would have raised."""
+    data = DataFolder(spark, data_dir)
+    warehouse = data.warehouse("raw_bookings", "raw_weather")
+    outbox = warehouse.path("outbox", "alerts")
+    return catch_up(warehouse, data.table("booking_changes"), outbox, lookback_days)
 
 
 def with_anomalies(data: DataFolder) -> Warehouse:
@@ -149,6 +186,14 @@ def _with_snapshot(data: DataFolder, *tables: str) -> Warehouse:
     return warehouse
 
 
+def _table_sizes(warehouse: Warehouse) -> DataFrame:
+    built = [name for name, model in MODELS.items() if model.kind != "view"]
+    return union_all(
+        warehouse.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
+        for name in [*RAW_TABLES, *built]
+    )
+
+
 def _built(warehouse: Warehouse, *models: str) -> DataFrame:
     """Build the models and return the last."""
     build.build_models(warehouse, models)

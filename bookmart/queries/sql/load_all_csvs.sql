@@ -3,6 +3,7 @@ WITH stored (source, id, updated_at) AS (
     UNION ALL SELECT 'workers', worker_id, updated_at FROM raw_workers
     UNION ALL SELECT 'bookings', booking_id, updated_at FROM raw_bookings
 ),
+records AS (FROM csv_records WHERE regexp_matches(line_text, '[^ \t]')),
 offered AS (
     SELECT source_name AS source, fields[1] AS id, TRY_CAST(fields[-1] AS TIMESTAMP) AS updated_at
     FROM csv_records
@@ -10,8 +11,8 @@ offered AS (
 ),
 reports AS (
     SELECT name AS source_name,
-           (SELECT count(*) FROM csv_records WHERE source_name = name) AS records,
-           (SELECT count(reason) FROM csv_records WHERE source_name = name) AS rejected,
+           (SELECT count(*) FROM records WHERE source_name = name) AS records,
+           (SELECT count(reason) FROM records WHERE source_name = name) AS rejected,
            (SELECT count(*) FROM offered ANTI JOIN stored USING (source, id) WHERE source = name)
                AS inserted,
            (SELECT count(*) FROM stored s

@@ -1,24 +1,11 @@
-WITH bookings AS (
-    SELECT *, requested_at::DATE AS date FROM (
-        SELECT * REPLACE (trim(booking_id, ' ') AS booking_id, trim(worker_id, ' ') AS worker_id,
-                          trim(customer_id, ' ') AS customer_id, lower(status) AS status)
-        FROM loaded_bookings
-    )
-    QUALIFY row_number() OVER (
-        PARTITION BY booking_id
-        ORDER BY updated_at DESC, customer_id DESC, worker_id DESC, city DESC, channel DESC,
-                 status DESC, price DESC, requested_at DESC, assigned_at DESC, completed_at DESC,
-                 canceled_at DESC
-    ) = 1
-),
-days AS (
-    SELECT date, city, count(*) AS bookings_total,
+WITH days AS (
+    SELECT requested_at::DATE AS date, city, count(*) AS bookings_total,
            count(*) FILTER (status = 'completed') AS bookings_completed,
            count(*) FILTER (status = 'canceled') AS bookings_canceled,
            (20000 * bookings_completed // bookings_total + 1) // 2 / 100 AS fill_rate_pct,
            avg(date_diff('minute', requested_at, assigned_at)) AS avg_minutes_to_assign,
            avg(date_diff('minute', assigned_at, completed_at)) AS avg_minutes_to_complete
-    FROM bookings
+    FROM bookings_after_load
     GROUP BY date, city
 )
 SELECT days.*, temp_max, temp_min, precipitation, windspeed_max

@@ -1,20 +1,12 @@
 """The streaming jobs, each run over its logged input until that is used up."""
 
-from math import ceil
-
 from pyspark.sql import DataFrame, SparkSession
 
 from bookmart.jobs import load
 from bookmart.queries.inputs import DataFolder
-from bookmart.scratch import scratch_folder
-from bookmart.sources import replay
-from bookmart.sources.files import Files
 from bookmart.streaming import ingest, live, monitors
 from bookmart.streaming.feeds import PARTITIONS_SETTING, Feed, run_to_end
 
-# The logged input is taken in this many increments, or in fewer if it has fewer files.
-INCREMENTS = 2
-
 
 def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table after the delivered booking files have arrived."""
@@ -46,7 +38,7 @@ def stream_worker_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worker history, kept current from the extracts, with late versions in their place."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse()
-    run_to_end(ingest.keep_worker_history(warehouse, _replayed(data, "worker_extracts", "run_no")))
+    run_to_end(ingest.keep_worker_history(warehouse, _feed(spark, data.path("worker_extracts"))))
     return ingest.worker_history(warehouse)
 
 
@@ -91,20 +83,10 @@ def stream_feed_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _changes(data: DataFolder) -> Feed:
-    return _replayed(data, "booking_changes", "batch_no")
-
-
-def _replayed(data: DataFolder, table: str, batch: str) -> Feed:
-    """A table of several files is streamed where it lies. A single file is cut into its batches."""
-    folder = data.path(table)
-    if len(Files(data.spark).data_files(folder)) < INCREMENTS:
-        folder = f"{scratch_folder(data.spark)}/{table}"
-        replay.restore_feed(data.table(table), batch, folder)
-    return _feed(data.spark, folder)
+    return _feed(data.spark, data.path("booking_changes"))
 
 
 def _feed(spark: SparkSession, folder: str) -> Feed:
     """Unless the session names a number of partitions, state gets one per core."""
     partitions = int(spark.conf.get(PARTITIONS_SETTING, str(spark.sparkContext.defaultParallelism)))
-    files_per_increment = ceil(len(Files(spark).data_files(folder)) / INCREMENTS)
-    return Feed(folder, files_per_increment, state_partitions=partitions)
+    return Feed(folder, state_partitions=partitions)

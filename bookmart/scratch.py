@@ -7,18 +7,23 @@ its joins. Every folder here is newly made inside the cluster's checkpoint folde
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import partial
+from functools import cache, partial
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bookmart.functions.names import quoted
 from bookmart.sources.files import Files, literal_path
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Computes rows once and returns them from storage.
-type Store = Callable[[DataFrame], DataFrame]
+
+class Store(Protocol):
+    """Computes rows once and returns them from storage, in folders by a column if one is named."""
+
+    def __call__(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame: ...
 
 
 def scratch_folder(spark: SparkSession) -> str:
@@ -30,9 +35,9 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """A `Store` whose copy stays until the application ends, for plans that a caller runs later."""
-    return _store(rows.sparkSession, scratch_folder(rows.sparkSession), rows)
+    return _store(rows.sparkSession, scratch_folder(rows.sparkSession), rows, partition_by)
 
 
 @contextmanager
@@ -46,18 +51,23 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         system.delete(location, True)
 
 
-def _store(spark: SparkSession, folder: str, rows: DataFrame) -> DataFrame:
+def _store(
+    spark: SparkSession, folder: str, rows: DataFrame, partition_by: str | None = None
+) -> DataFrame:
     path = f"{folder}/{uuid.uuid4().hex}"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(literal_path(path))
+    rows.write.parquet(path, partitionBy=partition_by)
+    stored = spark.read.schema(rows.schema).parquet(literal_path(path))
+    return stored.selectExpr(*map(quoted, rows.columns)) if partition_by else stored
 
 
 def _new_path(spark: SparkSession) -> str:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="bookmart-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/bookmart-{uuid.uuid4().hex}"
+    if not shared and context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return f"{(shared or _folder_for_one_machine()).rstrip('/')}/bookmart-{uuid.uuid4().hex}"
+
+
+@cache
+def _folder_for_one_machine() -> str:
+    return f"file://{tempfile.mkdtemp(prefix='bookmart-')}"

@@ -1,71 +1,94 @@
 """The CSV format in which customers, workers and bookings are delivered and exported.
 
 Each file has a header and then one record per line, with the table's columns in order. Double
-quotes may enclose a field and are doubled inside. An empty field or `NA` is null. In a file, lines
-of white space alone are skipped like empty ones.
+quotes may enclose a field and are doubled inside. An empty field or `NA` is null. A line that is
+empty, or holds only spaces and tabs, is no record.
 
 Records are read as text and then checked. A checked record has the table's typed columns, and
 `reason`, `bad_column` and `line_text`, which say what is wrong with it if it is rejected.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from bookmart.functions.names import literal, quoted
+from bookmart.functions.names import listed, literal, quoted
 from bookmart.functions.parsing import evaluated_once, strict_cast
 from bookmart.schemas import TEXT, table_schema
+from bookmart.scratch import Store, materialize
 from bookmart.sources.files import literal_path
 
 NULL_SPELLINGS = ("", "NA")
 
+# A file of this name says that the quoted fields in its folder may hold line breaks.
+MULTI_LINE_MARK = "_MULTI_LINE"
+
 _DIALECT = {
     "escape": '"',
     # By default this is NUL, which would then vanish from quoted fields.
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "header": True,
 }
-_MISCOUNTED = "_miscounted_line"
-# Spark does not reject a line with more fields than `maxColumns`, but fails the whole job.
-_READING = {**_DIALECT, "columnNameOfCorruptRecord": _MISCOUNTED, "maxColumns": 1_000_000}
-_CHECKED_HEADER = {"header": True, "enforceSchema": False}
 _FIELDS = "_fields"
+_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+_IS_RECORD = r"line_text RLIKE r'[^ \t]'"
+
+
+class HeaderError(ValueError):
+    """A file's header names other columns than its table has, or the same in another order."""
 
 
 def read_delivery(
-    reader: DataFrameReader | DataStreamReader,
-    path: str,
+    spark: SparkSession,
+    paths: Sequence[str],
     schema: StructType,
+    store: Store = materialize,
     multi_line: bool = False,
 ) -> DataFrame:
-    """The checked records of a CSV file or folder, each with its `file_path`.
+    """The checked records of CSV files or folders, stored, each with its `file_path`.
 
-    A file whose header names other columns, or the same in another order, is an error. Set
-    `multi_line` if quoted fields hold line breaks. Spark then cannot split a file.
+    A wrong header is an error. Set `multi_line` if quoted fields hold line breaks. Spark then
+    cannot split a file.
     """
-    options = {**_READING, **_CHECKED_HEADER, "multiLine": multi_line, "recursiveFileLookup": True}
-    fields = reader.schema(_as_text(schema)).options(**options).csv(literal_path(path))
-    # Spark counts a line's fields only if all of them are read, so none may be pruned.
-    record = evaluated_once(F.struct(*fields.columns)).alias(_FIELDS)
-    checked = _check(fields.select(F.col("_metadata.file_path"), record), schema)
-    values = F.col(_FIELDS).dropFields(_MISCOUNTED)
-    line = F.coalesce(F.col(_FIELDS)[_MISCOUNTED], F.to_csv(values, _DIALECT))
-    return checked.withColumn("line_text", F.when(F.col("reason").isNotNull(), line)).drop(_FIELDS)
+    if multi_line:
+        return store(_check(_read_whole_files(spark, paths, schema), schema))
+    return check_lines(read_lines(spark.read, list(map(literal_path, paths))), schema, store)
+
+
+def read_lines(reader: DataFrameReader | DataStreamReader, patterns: str | list[str]) -> DataFrame:
+    """The headers and records of delivered files, for `check_lines`."""
+    lines = reader.text(patterns, recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path", "_metadata.file_block_start AS _block", "value AS line_text"
+    )
+    return lines.where(_IS_RECORD)
+
 
+def check_lines(lines: DataFrame, schema: StructType, store: Store) -> DataFrame:
+    """Check the header and the records of each file. One row per file is collected."""
+    names = ", ".join(literal(name.lower()) for name in schema.names)
+    is_header = f"transform({_FIELDS}, name -> lower(name)) = array({names})"
+    # Nearly every line is told from a header by its first field.
+    opens_alike = f"lower({_FIELDS}[0]) = {literal(schema.names[0].lower())}"
+    split = _split(lines.selectExpr("*", "monotonically_increasing_id() AS _line"))
+    marked = split.selectExpr("*", f"{opens_alike} AND {is_header} AS _names")
+    checked = store(_check(marked, schema))
 
-def logged_records(lines: DataFrame) -> DataFrame:
-    """The lines that are records, of a delivery that is logged as `line_no` and `line_text`."""
-    return lines.where("line_no > 1 AND line_text != ''")
+    first_line = F.expr("min(struct(_line, _names AS is_header)) AS first")
+    files = checked.where("_block = 0").groupBy("file_path").agg(first_line).collect()
+    if wrong := sorted(file.file_path for file in files if not file.first.is_header):
+        raise HeaderError(f"The header does not conform to {schema.names} in {', '.join(wrong)}")
+    headers = ", ".join(["-1", *(str(file.first[0]) for file in files)])
+    return checked.where(f"_line NOT IN ({headers})").drop("_block", "_line", "_names")
 
 
 def rejected_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """The lines of a logged delivery that a load would reject, with `reason` and `bad_column`."""
-    # `from_csv` takes U+FFFF for the end of the line. Any other letter leads to the same verdict.
-    text = F.replace("line_text", F.lit("\uffff"), F.lit("?"))
-    fields = evaluated_once(F.from_csv(text, _as_text(schema).toDDL(), _READING))
-    checked = _check(logged_records(lines).withColumn(_FIELDS, fields), schema)
+    """The logged lines that are neither empty nor loadable, with `reason` and `bad_column`."""
+    checked = _check(_split(lines.where("line_no > 1 AND line_text != ''")), schema)
     return rejected(checked).select(*lines.columns, "reason", "bad_column")
 
 
@@ -78,10 +101,11 @@ def rejected(checked: DataFrame) -> DataFrame:
 
 
 def file_name() -> Column:
-    """The delivered file behind `file_path`. One that comes in parts is a `file_name=` folder."""
+    """The delivered file behind `file_path`: its name, or that of a `file_name=(...)` folder."""
     path = _unescape(F.col("file_path"))
-    folder = F.nullif(F.regexp_extract(path, r"/file_name=([^/]+)/part=\d+/[^/]+$", 1), F.lit(""))
-    return F.coalesce(_unescape(folder), F.substring_index(path, "/", -1)).alias("file_name")
+    in_folder = r"/file_name=\(([^/]*)\)/[^/]+\z"
+    given = F.when(path.rlike(in_folder), _unescape(F.regexp_extract(path, in_folder, 1)))
+    return given.otherwise(F.substring_index(path, "/", -1)).alias("file_name")
 
 
 def write_rejects(checked: DataFrame, folder: str) -> None:
@@ -92,28 +116,47 @@ def write_rejects(checked: DataFrame, folder: str) -> None:
 def write_delivery(rows: DataFrame, folder: str) -> None:
     """Write rows as UTF-8 CSV files in the delivery format, into a folder that does not exist."""
     text = rows.selectExpr(*[f"string({name}) AS {name}" for name in map(quoted, rows.columns)])
-    text.write.options(**_DIALECT, header=True, emptyValue="", lineSep="\n").csv(folder)
+    text.write.options(**_DIALECT, emptyValue="", lineSep="\n").csv(folder)
+
+
+def _split(lines: DataFrame) -> DataFrame:
+    """Add each line's fields. `from_csv` would fail the job on a line with very many of them."""
+    spelled = f"regexp_extract_all(',' || line_text, {literal(_FIELD)})"
+    inner = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
+    fields = F.expr(f"""transform({spelled}, field -> if(field LIKE '"%"', {inner}, field))""")
+    return lines.withColumn(_FIELDS, evaluated_once(fields))
+
+
+def _read_whole_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
+    """As `_split`, for records that span lines. Their `line_text` is written anew from fields."""
+    options = {"multiLine": True, "enforceSchema": False, "maxColumns": 1_000_000}
+    reader = spark.read.schema(table_schema(**dict.fromkeys([*schema.names, "_miscounted"], TEXT)))
+    reader = reader.options(**_DIALECT, **options, columnNameOfCorruptRecord="_miscounted")
+    records = reader.csv(list(map(literal_path, paths)), recursiveFileLookup=True)
+    spelled = F.to_csv(F.struct(*map(quoted, schema.names)), {**_DIALECT, "header": False})
+    return records.select(
+        "_metadata.file_path",
+        F.expr(f"if(_miscounted IS NULL, array({listed(schema.names)}), array()) AS {_FIELDS}"),
+        evaluated_once(F.coalesce("_miscounted", spelled)).alias("line_text"),
+    ).where(_IS_RECORD)
 
 
 def _check(records: DataFrame, schema: StructType) -> DataFrame:
     values, blames = {}, []
-    for field in schema:
-        column = quoted(field.name)
-        is_filled = f"{_FIELDS}.{column} NOT IN ({', '.join(map(literal, NULL_SPELLINGS))})"
-        values[field.name] = F.expr(f"if({is_filled}, {_FIELDS}.{column}, NULL)")
+    for place, field in enumerate(schema):
+        text, column = f"get({_FIELDS}, {place})", quoted(field.name)
+        is_filled = f"{text} NOT IN ({', '.join(map(literal, NULL_SPELLINGS))})"
+        values[field.name] = F.expr(f"if({is_filled}, {text}, NULL)")
         if field.dataType != TEXT:
             values[field.name] = strict_cast(values[field.name], field.dataType)
             blames.append(f"WHEN {is_filled} AND {column} IS NULL THEN {literal(field.name)}")
-    miscounted = f"WHEN {_FIELDS}.{_MISCOUNTED} IS NOT NULL"
+    miscounted = f"WHEN size({_FIELDS}) != {len(schema)}"
     bad_column = f"CASE {miscounted} THEN string(NULL) {' '.join(blames)} END"
     unfit = "WHEN bad_column IS NOT NULL"
     reason = f"CASE {miscounted} THEN 'field_count' {unfit} THEN 'bad_value' END"
     blamed = records.withColumns(values).selectExpr("*", f"{bad_column} AS bad_column")
-    return blamed.selectExpr("*", f"{reason} AS reason")
-
-
-def _as_text(schema: StructType) -> StructType:
-    return table_schema(**dict.fromkeys([*schema.names, _MISCOUNTED], TEXT))
+    judged = blamed.selectExpr("*", f"{reason} AS reason").drop(_FIELDS)
+    return judged.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
 
 
 def _unescape(text: Column) -> Column:

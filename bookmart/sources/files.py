@@ -3,8 +3,7 @@
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable
-from urllib.parse import unquote
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,11 +13,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\\[\]{}*?])", r"\\\1", path)
 
 
-def from_uri(uri: str) -> str:
-    """The qualified path behind an encoded URI, which is how Spark reports the files it reads."""
-    return unquote(uri.replace(":///", ":/", 1))
-
-
 class Files:
     """File access with the session's storage settings and credentials."""
 
@@ -48,30 +42,26 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def data_files(self, path: str) -> list[str]:
-        """Every file that Spark would read at or below a path."""
-        return sorted(map(from_uri, self._listing(path).inputFiles()))
-
-    def hold_at_least(self, paths: Iterable[str], size: int, files: int = 1) -> bool:
-        """True if this many bytes and files lie at or below the paths. Looks no further then."""
-        for path in paths:
-            system, location = self.locate(path)
-            summary = system.getContentSummary(location)
-            size, files = size - summary.getLength(), files - summary.getFileCount()
-            if size <= 0 and files <= 0:
-                return True
-        return False
+    def listing(self, path: str) -> DataFrame:
+        """The `path`, `length` and `modified` time of the files that Spark would read there."""
+        files = self._spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr("path", "length", "unix_micros(modificationTime) AS modified")
 
     def has_arrived(self, path: str) -> bool:
         """True for a file, a folder with files, or a folder that its writer finished empty."""
         return self.exists(path) and (
-            self.exists(f"{path}/_SUCCESS") or len(self.data_files(path)) > 0
+            self.exists(f"{path}/_SUCCESS") or len(self.listing(path).inputFiles()) > 0
         )
 
     def fingerprint(self, path: str) -> str:
         """Identifies the files at or below a path by name, size and time, without reading them."""
-        digest = "hex(zeroifnull(bit_xor(xxhash64(path, length, modificationTime))))"
-        return self._listing(path).selectExpr(digest).first()[0]
+        digest = "hex(zeroifnull(bit_xor(xxhash64(path, length, modified))))"
+        return self.listing(path).selectExpr(digest).first()[0]
+
+    def touch(self, path: str) -> None:
+        """Create an empty file unless there is one."""
+        system, location = self.locate(path)
+        system.createNewFile(location)
 
     def read_json(self, path: str):
         system, location = self.locate(path)
@@ -113,6 +103,19 @@ class Files:
         if not self.exists(path):
             self.create(path, write)
 
+    def supersede(self, path: str, write: Callable[[str], None], archive: str) -> None:
+        """As `create`. What is at the path is kept in `archive`, once its successor is written."""
+        system, location = self.locate(path)
+
+        def write_and_make_room(draft: str) -> None:
+            write(draft)
+            if system.exists(location):
+                kept = self._path(f"{archive}/{self.newest_number(archive) + 1:08d}")
+                system.mkdirs(kept.getParent())
+                system.rename(location, kept)
+
+        self.create(path, write_and_make_room)
+
     def create_edition(self, folder: str, write: Callable[[str], None]) -> str:
         """As `create`, under the next free number in a folder. It supersedes those before it."""
         path = f"{folder}/{self.newest_number(folder) + 1:08d}"
@@ -130,6 +133,3 @@ class Files:
         """The greatest number that names a file or folder in `folder`, 0 if there is none."""
         stems = (name.partition(".")[0] for name in self.names(folder))
         return max((int(stem) for stem in stems if stem.isdecimal()), default=0)
-
-    def _listing(self, path: str) -> DataFrame:
-        return self._spark.read.load(literal_path(path), "binaryFile", recursiveFileLookup=True)

@@ -1,44 +1,30 @@
 """Turning logged input back into files, so that loads and streams can take the same rows again."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from bookmart.functions.names import literal, quoted
-from bookmart.sources.delivery import logged_records
+from bookmart.functions.names import literal
 from bookmart.sources.weather import JSON_OPTIONS
 
-LINES_PER_PART = 250_000
 
-# A line of white space is a record of one field. Spark's reader skips it unless it is quoted.
-_LINE = r"""if(line_text RLIKE r'[^\x00-\x20]', line_text, '"' || line_text || '"')"""
+def restore_delivery(lines: DataFrame, schema: StructType, folder: str) -> None:
+    """Write each logged CSV file whole: the table's header, and its later lines as they are.
 
-
-def restore_delivery(
-    lines: DataFrame, schema: StructType, folder: str, lines_per_part: int = LINES_PER_PART
-) -> None:
-    """Write logged CSV lines in their order, to one folder per delivered file.
-
-    A large file is cut into parts that are written in parallel, each under its own header.
+    Its name goes on its folder, in brackets, since Spark would skip or rename some bare names.
     """
     header = literal(",".join(schema.names) + "\n")
-    opens_part = "row_number() OVER (PARTITION BY file_name, part ORDER BY line_no) = 1"
-    parts = logged_records(lines).selectExpr("*", f"line_no div {lines_per_part} AS part")
-    line = f"if({opens_part}, {header}, '') || {_LINE} AS line"
-    text = parts.selectExpr("file_name", "part", line)
-    text.write.partitionBy("file_name", "part").option("maxRecordsPerFile", 0).text(folder)
+    opens_file = "row_number() OVER (PARTITION BY file_name ORDER BY line_no) = 1"
+    named = lines.where("line_no > 1").selectExpr(
+        "'(' || file_name || ')' AS file_name", "line_no", "line_text"
+    )
+    text = named.selectExpr("file_name", f"if({opens_file}, {header}, '') || line_text AS line")
+    text.write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(folder)
 
 
 def restore_responses(responses: DataFrame, folder: str) -> None:
-    """Write logged weather calls to JSON files, in one folder per day of calling."""
-    filed = responses.selectExpr("*", "to_date(fetched_at) AS arrival")
-    _in_folders(filed, "arrival").options(**JSON_OPTIONS).json(folder)
-
+    """Write logged weather calls to JSON files, in one folder per day of calling.
 
-def restore_feed(rows: DataFrame, batch: str, folder: str) -> None:
-    """Write a logged feed to Parquet files, in one folder per value of the `batch` column."""
-    _in_folders(rows.selectExpr("*", f"{quoted(batch)} AS arrival"), "arrival").parquet(folder)
-
-
-def _in_folders(rows: DataFrame, column: str) -> DataFrameWriter:
-    """Rebalancing gives each folder few files, and a very large one to several tasks."""
-    return rows.hint("rebalance", column).write.partitionBy(column)
+    Rebalancing gives each folder few files, and a very large one to several tasks.
+    """
+    filed = responses.selectExpr("*", "to_date(fetched_at) AS arrival").hint("rebalance", "arrival")
+    filed.write.partitionBy("arrival").options(**JSON_OPTIONS).json(folder)

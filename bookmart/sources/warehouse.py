@@ -1,31 +1,39 @@
 """Named Parquet tables that change whole or not at all.
 
 Plain Parquet cannot be overwritten safely while it is read. So Spark writes every change to a new
-folder, and only then does a small numbered file name the paths that make up the table:
+folder, and only then does a small numbered file name the folder of each partition:
 
-    <root>/<table>/write=<id>/part-....parquet
+    <root>/<table>/write=<id>/<column>=<partition>/part-....parquet
     <root>/<table>/_versions/00000007.json
 
-A failed write is never named and so never seen. A merge names the files it did not touch again
-instead of copying them. Data files are never changed or removed. Each table expects one writer
-at a time; one that finds the table changed under it fails instead of undoing that change.
+A failed write is never named and so never seen. A change replaces whole partitions and names the
+others again. Data files are never changed or removed. Each table expects one writer at a time; one
+that finds the table changed under it fails instead of undoing that change.
 """
 
+import re
 import uuid
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from threading import Lock
-from typing import NamedTuple
+from typing import NamedTuple, Self
+from urllib.parse import unquote
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from bookmart.functions.names import quoted
 from bookmart.sources.files import Files, literal_path
 from bookmart.sources.frames import empty_frame
 
-FILE = "_file"
+PARTITION = "partition_key"
+
 _WRITE = "write"
+_APPENDED = "appended"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARTITION_FOLDER = re.compile(rf"/{_WRITE}=\w+/[^/=]+=([^/]*)$")
 
 
 class MissingTableError(LookupError):
@@ -35,28 +43,33 @@ class MissingTableError(LookupError):
 class Receipt(NamedTuple):
     """Names an input, or a position in one. Stored with a change, it stops a second apply.
 
-    `note` is anything else that the job wants to remember together with the change. The warehouse
-    fills in `version`, the number of the version that the change led to.
+    `note` is anything else that the job wants to remember together with the change.
     """
 
     source: str
     position: int = 0
     note: str | None = None
-    version: int | None = None
 
 
 class Layout(NamedTuple):
-    """How rows are arranged so that filters skip most of them.
+    """How rows are arranged, so that reads and changes skip most of them.
 
-    There is a folder per value of `partition_by`. Files are cut and ordered by `cluster_by`.
+    `partition_by` is a column or an SQL expression, with a folder for each of its values. Without
+    it, the table is one partition. Files are cut and ordered by the columns of `cluster_by`.
     """
 
-    partition_by: Sequence[str] = ()
+    partition_by: str | None = None
     cluster_by: Sequence[str] = ()
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        order = [*self.partition_by, *self.cluster_by]
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order) if order else rows
+    def partition(self) -> Column:
+        """The column `PARTITION`: the name of each row's partition."""
+        name = f"nullif(string({self.partition_by or 'NULL'}), '')"
+        return F.expr(f"coalesce({name}, '{_NULL_PARTITION}') AS {PARTITION}")
+
+
+def by_period(column: str, period: str) -> Layout:
+    """A partition for each week, month or year of a date or time."""
+    return Layout(f"trunc(to_date({quoted(column)}), '{period}')")
 
 
 @dataclass(frozen=True)
@@ -78,6 +91,23 @@ class Version:
     def note(self, source: str) -> str | None:
         return self.receipts[source].note if source in self.receipts else None
 
+    def with_receipt(self, receipt: Receipt | None) -> Self:
+        added = {receipt.source: receipt} if receipt else {}
+        return replace(self, receipts={**self.receipts, **added})
+
+    def folders(self, partitions: Collection[str]) -> list[str]:
+        """The paths that can hold rows of the partitions. Data from elsewhere may hold any."""
+        named = [(path, _PARTITION_FOLDER.search(path)) for path in self.paths]
+        return [path for path, name in named if not name or unquote(name[1]) in partitions]
+
+
+class _View(NamedTuple):
+    folders: Collection[str]
+    plan: Callable[["Warehouse"], DataFrame]
+
+
+_views: WeakKeyDictionary[SparkSession, dict[str, _View]] = WeakKeyDictionary()
+
 
 class Warehouse:
     """The tables under one root folder. A new session finds them from the folder alone."""
@@ -106,26 +136,17 @@ class Warehouse:
         while self.files.exists(self._version_path(table, number + 1)):
             number += 1
         if number != known.number:
-            known = self._newest[table] = self.version_at(table, number)
+            record = self.files.read_json(self._version_path(table, number))
+            known = self._newest[table] = Version(
+                table,
+                number,
+                StructType.fromJson(record["schema"]),
+                Layout(**record["layout"]),
+                [path if ":/" in path else self.path(path) for path in record["paths"]],
+                {kept.source: kept for kept in map(Receipt._make, record["receipts"])},
+            )
         return known
 
-    def version_at(self, table: str, number: int) -> Version:
-        """The state of a table after its first, second or later change."""
-        record = self.files.read_json(self._version_path(table, number))
-        return Version(
-            table,
-            number,
-            StructType.fromJson(record["schema"]),
-            Layout(**record["layout"]),
-            [path if ":/" in path else self.path(path) for path in record["paths"]],
-            {kept.source: kept for kept in map(Receipt._make, record["receipts"])},
-        )
-
-    def versions_around(self, table: str, receipt: Receipt) -> tuple[Version, Version]:
-        """A table just before and just after its last change from the receipt's source."""
-        number = self.require(table).receipts[receipt.source].version
-        return self.version_at(table, number - 1), self.version_at(table, number)
-
     def require(self, table: str) -> Version:
         """As `version`, for a table that must exist."""
         version = self.version(table)
@@ -133,20 +154,14 @@ class Warehouse:
             raise MissingTableError(f"Table {table} does not exist under {self.root}")
         return version
 
-    def read(self, table: str | Version, paths: Collection[str] | None = None) -> DataFrame:
-        """A table as it is now, or one version of it. Later changes do not show in the DataFrame.
-
-        With `paths`, only those of its files or folders are read.
-        """
-        version = self.require(table) if isinstance(table, str) else table
-        rows = self.read_with_files(version) if paths is None else self._scan(version, paths)
-        return rows.drop(FILE)
-
-    def read_with_files(self, version: Version) -> DataFrame:
-        """A version's rows, each with the URI of its file in `FILE`.
+    def read(self, table: str | Version, folders: Sequence[str] | None = None) -> DataFrame:
+        """A table as it is now, or some of its folders. Later changes do not show in the result.
 
         Listing very many files is slow, so all who read the same version share one listing.
         """
+        version = self.require(table) if isinstance(table, str) else table
+        if folders is not None and folders != version.paths:
+            return self._scan(version, folders)
         with self._listing:
             listed, rows = self._scans.get(version.table, (None, None))
             if listed != version:
@@ -154,46 +169,59 @@ class Warehouse:
                 self._scans[version.table] = version, rows
             return rows
 
-    def create(self, table: str, schema: StructType, paths: Sequence[str] = ()) -> None:
+    def expose(self, name: str, tables: Collection[str], plan: Callable[[Self], DataFrame]) -> None:
+        """Register a plan over some tables as a view that follows their changes in this session."""
+        _views.setdefault(self.spark, {})[name] = _View(set(map(self.path, tables)), plan)
+        plan(self).createOrReplaceTempView(name)
+
+    def create(
+        self, table: str, schema: StructType, paths: Sequence[str] = (), layout: Layout = Layout()
+    ) -> None:
         """Create a table unless there is one.
 
         It is empty, or starts from Parquet at `paths`, which is not copied and must not change.
+        The first change then brings those rows into the layout.
         """
         if not self.exists(table):
-            self.commit(Version(table, schema=schema, paths=list(map(self.files.qualified, paths))))
+            self.commit(Version(table, 0, schema, layout, list(map(self.files.qualified, paths))))
 
     def publish(
         self, table: str, rows: DataFrame, layout: Layout = Layout(), receipt: Receipt | None = None
     ) -> None:
         """Create the table, or replace all of its rows."""
-        base = replace(self.version(table), schema=rows.schema, layout=layout, paths=())
-        self.change(base, layout.arrange(rows), receipt=receipt)
-
-    def append(self, table: str, rows: DataFrame, receipt: Receipt | None = None) -> None:
-        base = self.require(table)
-        self.change(base, base.layout.arrange(rows), receipt=receipt)
+        base = replace(self.version(table), schema=rows.schema, layout=layout)
+        self.change(base, rows, base.paths, receipt)
 
     def change(
         self,
         base: Version,
         rows: DataFrame,
-        without: Collection[str] = (),
+        replaced: Collection[str] = (),
         receipt: Receipt | None = None,
     ) -> None:
-        """Publish `base` with `rows` added and the files or folders in `without` left out.
+        """Publish `base` with `rows` in place of some of its folders, unless it has the receipt."""
+        if not base.has(receipt):
+            paths = [*sorted(set(base.paths).difference(replaced)), *self._write(base, rows)]
+            self.commit(replace(base, paths=paths).with_receipt(receipt))
 
-        The rows are written as they are arranged. Does nothing if `base` has the receipt.
-        """
-        if base.has(receipt):
-            return
-        folder = self.path(base.table, f"{_WRITE}={uuid.uuid4().hex}")
-        rows = rows.selectExpr(*map(quoted, base.schema.names))
-        rows.write.parquet(folder, partitionBy=list(base.layout.partition_by) or None)
-        paths = [*self._except(base.paths, set(without)), folder]
-        receipts = dict(base.receipts)
-        if receipt:
-            receipts[receipt.source] = receipt._replace(version=base.number + 1)
-        self.commit(replace(base, paths=paths, receipts=receipts))
+    def append(self, table: str, rows: DataFrame, receipt: Receipt | None = None) -> None:
+        """Add rows to a table without partitions. All appends share one folder of the table."""
+        base = self.require(table)
+        if base.layout.partition_by:
+            raise ValueError(f"Table {table} has partitions, and takes new rows by a merge")
+        if not base.has(receipt):
+            prefix = self.path(table, f"{_APPENDED}=")
+            others = [path for path in base.paths if not path.startswith(prefix)]
+            (folder,) = set(base.paths).difference(others) or [f"{prefix}{base.number}"]
+            name = f"{receipt.source}-{receipt.position:08d}" if receipt else uuid.uuid4().hex
+            rows = rows.selectExpr(*map(quoted, base.schema.names))
+            self.files.create_once(f"{folder}/{name}", rows.write.parquet)
+            self.commit(replace(base, paths=[*others, folder]).with_receipt(receipt))
+
+    def keep(self, folder: str, rows: DataFrame) -> DataFrame:
+        """The rows in a folder of the warehouse, written now unless an earlier attempt did so."""
+        self.files.create_once(self.path(folder), rows.write.parquet)
+        return self.spark.read.schema(rows.schema).parquet(literal_path(self.path(folder)))
 
     def commit(self, draft: Version) -> None:
         """Publish a draft as the version after its number. Fails if that version exists."""
@@ -206,52 +234,36 @@ class Warehouse:
         }
         self.files.create_json(self._version_path(version.table, version.number), record)
         self._newest[version.table] = version
+        for name, view in dict(_views.get(self.spark, {})).items():
+            if self.path(version.table) in view.folders:
+                view.plan(self).createOrReplaceTempView(name)
 
-    def unused_paths(self, keep_versions: int = 2) -> list[str]:
-        """The written files and folders that none of the tables' last versions reads.
-
-        They are only listed. Remove them while no job is under way and no older reader is left.
-        """
-        used, written = set(), []
-        for table in self.tables():
-            for number in range(self.version(table).number, 0, -1)[: max(keep_versions, 1)]:
-                used.update(self.version_at(table, number).paths)
-            names = self.files.names(self.path(table))
-            written += [self.path(table, name) for name in names if name.startswith(f"{_WRITE}=")]
-        parts = self._split_around(written, used)
-        return [part for part in parts if used.isdisjoint(_with_parents([part]))]
-
-    def _scan(self, version: Version, paths: Collection[str]) -> DataFrame:
-        if not paths:
-            return empty_frame(self.spark, version.schema).selectExpr("*", f"'' AS {FILE}")
-        reader = self.spark.read.schema(version.schema)
-        if version.layout.partition_by:
+    def _write(self, base: Version, rows: DataFrame) -> list[str]:
+        """Write rows in the table's layout, and return the folder of each of their partitions."""
+        folder = self.path(base.table, f"{_WRITE}={uuid.uuid4().hex}")
+        rows = rows.selectExpr(*map(quoted, base.schema.names))
+        partition_by, cluster_by = base.layout
+        if partition_by and partition_by not in rows.columns:
+            rows, partition_by = rows.select("*", base.layout.partition()), PARTITION
+        if cluster_by:
+            order = [name for name in (partition_by, *cluster_by) if name]
+            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif partition_by:
+            rows = rows.hint("rebalance", partition_by)
+        rows.write.parquet(folder, partitionBy=partition_by)
+        if not partition_by:
+            return [folder]
+        return [f"{folder}/{name}" for name in self.files.names(folder)]
+
+    def _scan(self, version: Version, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return empty_frame(self.spark, version.schema)
+        reader = self.spark.read.schema(version.schema).option("recursiveFileLookup", True)
+        if version.layout.partition_by in version.schema.names:
             levels = StructType([*version.schema, StructField(_WRITE, StringType())])
-            reader = reader.schema(levels).option("basePath", self.path(version.table))
-        rows = reader.parquet(*map(literal_path, paths))
-        return rows.selectExpr(*map(quoted, version.schema.names), f"_metadata.file_path AS {FILE}")
-
-    def _except(self, paths: Sequence[str], dropped: set[str]) -> list[str]:
-        parts = self._split_around(paths, dropped)
-        if unknown := dropped.difference(parts):
-            raise ValueError(f"{min(unknown)} is not part of the table")
-        return [part for part in parts if part not in dropped]
-
-    def _split_around(self, paths: Sequence[str], inner: set[str]) -> list[str]:
-        """The same data as `paths`, with folders opened just far enough to name `inner` apart."""
-        opened = _with_parents(inner) - inner
-        parts = []
-        for path in paths:
-            if path in opened:
-                files = self.files.data_files(path)
-                parts += sorted({min(_with_parents([file]) - opened, key=len) for file in files})
-            else:
-                parts.append(path)
-        return parts
+            reader = self.spark.read.schema(levels).option("basePath", self.path(version.table))
+        rows = reader.parquet(*map(literal_path, folders))
+        return rows.selectExpr(*map(quoted, version.schema.names))
 
     def _version_path(self, table: str, number: int) -> str:
         return self.path(table, "_versions", f"{number:08d}.json")
-
-
-def _with_parents(paths: Iterable[str]) -> set[str]:
-    return {path.rsplit("/", up)[0] for path in paths for up in range(path.count("/"))}

@@ -29,9 +29,11 @@ _DATES_ONLY = "daily: struct<time: array<string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def read_responses(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """The calls in a JSON file or folder. A line that cannot be read counts as a failed call."""
-    return reader.schema(WEATHER_RESPONSES).json(literal_path(path), recursiveFileLookup=True)
+def read_responses(reader: DataFrameReader | DataStreamReader, *paths: str) -> DataFrame:
+    """The calls in JSON files or folders. A line that cannot be read counts as a failed call."""
+    patterns = list(map(literal_path, paths))
+    source = patterns[0] if len(patterns) == 1 else patterns
+    return reader.schema(WEATHER_RESPONSES).json(source, recursiveFileLookup=True)
 
 
 def write_responses(responses: DataFrame, folder: str) -> None:

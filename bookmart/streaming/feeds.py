@@ -4,8 +4,8 @@ Spark remembers in `<warehouse>/_streams/<job>/` which files make up which incre
 an unfinished increment again after a stop. Every write carries the increment's number, so taking
 it again doubles nothing. That folder therefore belongs to the job's tables: keep or drop both.
 
-No job depends on the order in which the files arrive. But a file must appear complete, and Spark
-overlooks one that is dated a week before the newest that it has seen.
+No job depends on the order in which the files arrive, or on how they are dated. But a file must
+appear complete.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,6 +23,10 @@ from bookmart.sources.files import literal_path
 from bookmart.sources.warehouse import Receipt, Warehouse
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+BYTES_PER_INCREMENT = 64 * 2**30
+
+# By default, Spark overlooks a file that is dated a week before the newest that it has seen.
+_ANY_FILE_AGE = "365000d"
 
 _starting = Lock()
 
@@ -44,18 +48,19 @@ class Increment(NamedTuple):
 class Feed:
     """Without `every`, such as "5 minutes", a job takes the files that are there and stops.
 
-    A job's state is cut into `state_partitions`, or else the session's shuffle partitions. Spark
-    fixes that number at the first start and never adapts it.
+    An increment takes whole files, up to `bytes_per_increment` and at least one. A job's state is
+    cut into `state_partitions`, or else the session's shuffle partitions. Spark fixes that number
+    at the first start and never adapts it.
     """
 
     folder: str
-    files_per_increment: int | None = None
+    bytes_per_increment: int | None = BYTES_PER_INCREMENT
     every: str | None = None
     state_partitions: int | None = None
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
-        limit = {"maxFilesPerTrigger": self.files_per_increment} if self.files_per_increment else {}
-        return spark.readStream.options(**limit)
+        limit = {"maxBytesPerTrigger": self.bytes_per_increment} if self.bytes_per_increment else {}
+        return spark.readStream.options(maxFileAge=_ANY_FILE_AGE, **limit)
 
     def parquet(self, spark: SparkSession, schema: StructType) -> DataFrame:
         reader = self.reader(spark).schema(schema)
@@ -68,19 +73,29 @@ class Feed:
         stream: DataFrame,
         apply: Callable[[Increment], None],
         mode: str = "append",
+        reads_own_output: bool = False,
     ) -> StreamingQuery:
-        """Call `apply` on each increment of a stream that reads this feed."""
+        """Call `apply` on each increment of a stream that reads this feed.
+
+        A stream that `reads_own_output` must look for files before every increment, so it does
+        not stop by itself; `run_to_end` stops it.
+        """
 
         def take(rows: DataFrame, number: int) -> None:
             with workspace(warehouse.spark) as store:
                 apply(Increment(rows, Receipt(f"stream-{name}", number), store))
 
-        trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
+        every = self.every or ("0 seconds" if reads_own_output else None)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(take).trigger(**trigger)
         with _starting, _shuffle_partitions(warehouse.spark, self.state_partitions):
             return writer.start(checkpointLocation=warehouse.path("_streams", name))
 
 
+def has_started(warehouse: Warehouse, name: str) -> bool:
+    return warehouse.files.exists(warehouse.path("_streams", name))
+
+
 def write_once(
     warehouse: Warehouse, area: str, receipt: Receipt, write: Callable[[str], None]
 ) -> None:
@@ -89,10 +104,16 @@ def write_once(
     warehouse.files.create_once(folder, write)
 
 
-def run_to_end(query: StreamingQuery) -> None:
-    """Wait until a stream ends, and raise its error if it fails. An interruption stops it."""
+def run_to_end(query: StreamingQuery, keep_waiting: bool = False) -> None:
+    """Run a stream until it has taken all its input, and raise its error if it fails.
+
+    With `keep_waiting`, only a failure or an interruption stops it.
+    """
     try:
-        query.awaitTermination()
+        if keep_waiting:
+            query.awaitTermination()
+        else:
+            query.processAllAvailable()
     finally:
         query.stop()
 

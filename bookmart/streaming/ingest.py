@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructField, StructType
 
 from bookmart.functions.predicates import present
+from bookmart.jobs.load import RAW_LAYOUTS
 from bookmart.jobs.rewrite import fold_in
 from bookmart.jobs.upsert import upsert
 from bookmart.operators.history import close_intervals
@@ -16,35 +17,38 @@ from bookmart.plans import marts
 from bookmart.schemas import (
     BOOKING_CHANGES,
     BOOKINGS,
+    TEXT,
     TIME,
     WEATHER,
     WORKER_ATTRIBUTES,
     WORKER_EXTRACTS,
 )
 from bookmart.sources import delivery, weather
-from bookmart.sources.warehouse import Warehouse
+from bookmart.sources.files import literal_path
+from bookmart.sources.warehouse import Layout, Warehouse, by_period
 from bookmart.streaming.feeds import Feed, Increment, write_once
 
 LANDING = "landed_bookings"
 LATEST_WEATHER = "latest_weather"
 WORKER_VERSIONS = "worker_versions"
 
+_WORKER_BUCKETS = Layout("pmod(xxhash64(worker_id), 16)")
+
 
 def land_bookings(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Append every readable record of arriving booking CSV files to the landing table."""
-    checked = delivery.read_delivery(feed.reader(warehouse.spark), feed.folder, BOOKINGS)
-
-    def landed(records: DataFrame) -> DataFrame:
-        return delivery.accepted(records).select(delivery.file_name(), *BOOKINGS.names)
+    lines = delivery.read_lines(feed.reader(warehouse.spark), literal_path(feed.folder))
 
     def apply(increment: Increment) -> None:
-        records, receipt = increment.store(increment.rows), increment.receipt
+        arrived, receipt, store = increment
+        records = delivery.check_lines(arrived, BOOKINGS, store)
         set_aside = partial(delivery.write_rejects, records)
         write_once(warehouse, "quarantine/bookings", receipt, set_aside)
-        warehouse.append(LANDING, landed(records), receipt)
+        landed = delivery.accepted(records).select(delivery.file_name(), *BOOKINGS.names)
+        warehouse.append(LANDING, landed, receipt)
 
-    warehouse.create(LANDING, landed(checked).schema)
-    return feed.start(warehouse, LANDING, checked, apply)
+    warehouse.create(LANDING, StructType([StructField("file_name", TEXT), *BOOKINGS]))
+    return feed.start(warehouse, LANDING, lines, apply)
 
 
 def upsert_bookings(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
@@ -65,7 +69,7 @@ def upsert_bookings(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         batch = rows.where(usable).select(*BOOKINGS.names)
         upsert(warehouse, "raw_bookings", batch, ["booking_id"], receipt=receipt)
 
-    warehouse.create("raw_bookings", BOOKINGS)
+    warehouse.create("raw_bookings", BOOKINGS, layout=RAW_LAYOUTS["raw_bookings"])
     stream = winners.unionByName(changes.where(~usable))
     return feed.start(warehouse, "raw_bookings", stream, apply, mode="update")
 
@@ -83,9 +87,9 @@ def keep_latest_weather(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
         set_aside = partial(weather.write_unusable, parsed)
         write_once(warehouse, "quarantine/weather", receipt, set_aside)
         readings = weather.response_days(parsed).select(*WEATHER.names).where(present(*keys))
-        fold_in(warehouse, LATEST_WEATHER, readings, keys, latest, receipt)
+        fold_in(warehouse, LATEST_WEATHER, readings, latest, receipt)
 
-    warehouse.create(LATEST_WEATHER, WEATHER)
+    warehouse.create(LATEST_WEATHER, WEATHER, layout=by_period("date", "month"))
     return feed.start(warehouse, LATEST_WEATHER, weather.parse_responses(responses), apply)
 
 
@@ -107,9 +111,10 @@ def keep_worker_history(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
             return unmatched(stored, arrived, ["worker_id"]).unionByName(closed)
 
         arriving, receipt, _ = increment
-        fold_in(warehouse, WORKER_VERSIONS, arriving, ["worker_id"], interleave, receipt)
+        fold_in(warehouse, WORKER_VERSIONS, arriving, interleave, receipt)
 
-    warehouse.create(WORKER_VERSIONS, StructType([*versions.schema, StructField("valid_to", TIME)]))
+    schema = StructType([*versions.schema, StructField("valid_to", TIME)])
+    warehouse.create(WORKER_VERSIONS, schema, layout=_WORKER_BUCKETS)
     return feed.start(warehouse, WORKER_VERSIONS, versions, apply)
 
 

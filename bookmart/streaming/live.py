@@ -1,6 +1,10 @@
 """Streams that keep results about the current bookings up to date from the feed of changes.
 
-Each starts from the raw bookings and keeps a ledger, so a superseded version is taken back.
+Each must take back what a superseded version had added. So Spark's state holds, per booking, the
+version that was counted and the latest that has arrived, and gives signed rows where they differ.
+A stream learns what was counted from a second source of its own, `_streams/<job>.counted`: that
+starts with the raw bookings, and each increment adds the versions that it made current. After the
+start, an increment reads only its own changes and those of the increment before it.
 """
 
 from collections.abc import Callable
@@ -13,33 +17,42 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bookmart.functions.predicates import present
 from bookmart.functions.times import timestamp_literal, whole_seconds
-from bookmart.jobs.ledger import Ledger
-from bookmart.jobs.rewrite import add_totals
-from bookmart.plans import totals
+from bookmart.jobs.rewrite import add_totals, fold_in
+from bookmart.operators.corrections import as_added, corrections
+from bookmart.plans import staging, totals
 from bookmart.plans.anomalies import anomalous_days
 from bookmart.plans.kpis import ASSIGNMENT_LIMIT_MINUTES
 from bookmart.plans.totals import CITY_DAY
-from bookmart.schemas import BOOKING_CHANGES
-from bookmart.sources.warehouse import Receipt, Warehouse
-from bookmart.streaming.feeds import Feed, Increment, write_once
+from bookmart.schemas import BOOKING_CHANGES, BOOKINGS
+from bookmart.scratch import workspace
+from bookmart.sources.warehouse import Layout, Receipt, Warehouse, by_period
+from bookmart.streaming.feeds import Feed, Increment, has_started, write_once
 
 DAILY_TOTALS = "live_daily_totals"
 ALERT_COUNTS = "live_alert_counts"
 ALERTS = "live_alerts"
-LONG_WAITS = "live_long_waits"
+OPEN_WAITS = "live_open_waits"
 BREACHES = "live_breaches"
 
+_MONTHLY = by_period("date", "month")
 _DEADLINE = f"requested_at + INTERVAL {ASSIGNMENT_LIMIT_MINUTES} MINUTES"
 _WAIT = ("booking_id", "city", "requested_at", "ended_at")
+_WAITING = "waiting"
+_WEEK = by_period("requested_at", "week").partition_by
+_BREACH_LAYOUT = Layout(f"if(is_waiting, '{_WAITING}', string({_WEEK}))")
+
+# Takes signed bookings, the receipt to store with them, and when the last of them was received.
+type Follower = Callable[[DataFrame, Receipt, datetime | None], None]
 
 
 def keep_daily_metrics(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep the sums behind the daily city metrics current. Read them with `daily_metrics`."""
 
-    def follow(signed: DataFrame, receipt: Receipt) -> None:
-        add_totals(warehouse, DAILY_TOTALS, totals.daily_totals(signed), CITY_DAY, receipt)
+    def follow(signed: DataFrame, receipt: Receipt, _: datetime | None) -> None:
+        added = totals.daily_totals(signed)
+        add_totals(warehouse, DAILY_TOTALS, added, CITY_DAY, receipt, _MONTHLY)
 
-    return _start(Ledger(warehouse, DAILY_TOTALS), feed, follow)
+    return _follow_bookings(warehouse, feed, DAILY_TOTALS, follow)
 
 
 def daily_metrics(warehouse: Warehouse) -> DataFrame:
@@ -52,67 +65,78 @@ def keep_anomaly_alerts(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     A late change also moves the baselines of later days, so the daily counts are scored anew.
     """
 
-    def follow(signed: DataFrame, receipt: Receipt) -> None:
+    def follow(signed: DataFrame, receipt: Receipt, _: datetime | None) -> None:
         added = totals.daily_counts(signed).where(present(*CITY_DAY))
-        add_totals(warehouse, ALERT_COUNTS, added, CITY_DAY, receipt)
-        alerts = anomalous_days(warehouse.read(ALERT_COUNTS))
-        warehouse.create(ALERTS, alerts.schema)
-        warehouse.publish(ALERTS, alerts, receipt=receipt)
-        write_once(warehouse, f"outbox/{ALERTS}", receipt, partial(_write_news, warehouse, receipt))
+        add_totals(warehouse, ALERT_COUNTS, added, CITY_DAY, receipt, _MONTHLY)
+        with workspace(warehouse.spark) as store:
+            alerts = store(anomalous_days(warehouse.read(ALERT_COUNTS)))
+            warehouse.create(ALERTS, alerts.schema)
+            write_news = partial(_write_news, warehouse.read(ALERTS), alerts)
+            write_once(warehouse, f"outbox/{ALERTS}", receipt, write_news)
+            warehouse.publish(ALERTS, alerts, receipt=receipt)
 
-    return _start(Ledger(warehouse, ALERTS), feed, follow)
+    return _follow_bookings(warehouse, feed, ALERTS, follow)
 
 
 def keep_assignment_breaches(warehouse: Warehouse, feed: Feed) -> StreamingQuery:
     """Keep the bookings that waited more than eight hours for a worker.
 
     A booking can breach without any further change, just by the clock, which is the latest
-    `received_at`. So the waits that are too long or still open are kept, and checked anew after
-    each increment. The clock is stored with the breaches, as the note of their receipt.
+    `received_at` and is stored as the note of the receipt. So the open waits are kept, and checked
+    anew after each increment. Of the ended ones, only the weeks with a change are written again.
     """
-    ledger = Ledger(warehouse, BREACHES)
-
-    def follow(signed: DataFrame, receipt: Receipt, clock: datetime | None = None) -> None:
-        add_totals(warehouse, LONG_WAITS, _long_or_open_waits(signed), _WAIT, receipt)
-        warehouse.publish(BREACHES, _breaches(warehouse.read(LONG_WAITS), clock), receipt=receipt)
-
-    def apply(increment: Increment) -> None:
-        changes, receipt, _ = increment
-        earlier = F.lit(warehouse.version(BREACHES).note(receipt.source)).cast("timestamp_ntz")
-        clock = changes.select(F.greatest(F.max("received_at"), earlier)).first()[0]
-        stamped = receipt._replace(note=clock.isoformat() if clock else None)
-        follow(ledger.post(changes, receipt), stamped, clock)
 
-    ledger.open(follow)
-    return feed.start(warehouse, BREACHES, feed.parquet(warehouse.spark, BOOKING_CHANGES), apply)
-
-
-def _start(
-    ledger: Ledger, feed: Feed, follow: Callable[[DataFrame, Receipt], None]
+    def combine(stored: DataFrame, arriving: DataFrame) -> DataFrame:
+        signed = as_added(stored.where("NOT is_waiting")).unionByName(arriving)
+        return signed.groupBy(*stored.columns).agg(F.expr("sum(sign) AS sign")).where("sign > 0")
+
+    def follow(signed: DataFrame, receipt: Receipt, received_at: datetime | None) -> None:
+        earlier = warehouse.version(BREACHES).note(receipt.source)
+        times = [received_at, earlier and datetime.fromisoformat(earlier)]
+        clock = max(filter(None, times), default=None)
+        waits = signed.where("requested_at IS NOT NULL").selectExpr(
+            *_WAIT[:-1], "least(assigned_at, completed_at, canceled_at) AS ended_at", "bigint(sign)"
+        )
+        add_totals(warehouse, OPEN_WAITS, waits.where("ended_at IS NULL"), _WAIT, receipt)
+        checked = waits.where("ended_at IS NOT NULL").unionByName(warehouse.read(OPEN_WAITS))
+        breaches = _breaches(checked, clock)
+        warehouse.create(BREACHES, breaches.drop("sign").schema, layout=_BREACH_LAYOUT)
+        stamped = receipt._replace(note=clock and clock.isoformat())
+        fold_in(warehouse, BREACHES, breaches, combine, stamped, also=[_WAITING])
+
+    return _follow_bookings(warehouse, feed, BREACHES, follow)
+
+
+def _follow_bookings(
+    warehouse: Warehouse, feed: Feed, name: str, follow: Follower
 ) -> StreamingQuery:
-    def apply(increment: Increment) -> None:
-        follow(ledger.post(increment.rows, increment.receipt), increment.receipt)
+    spark, counted = warehouse.spark, f"_streams/{name}.counted"
+    if not has_started(warehouse, name):
+        current = staging.bookings(warehouse.read("raw_bookings"))
+        follow(as_added(warehouse.keep(f"{counted}/opening", current)), Receipt("opening"), None)
 
-    ledger.open(follow)
-    changes = feed.parquet(ledger.warehouse.spark, BOOKING_CHANGES)
-    return feed.start(ledger.warehouse, ledger.follower, changes, apply)
-
-
-def _write_news(warehouse: Warehouse, receipt: Receipt, folder: str) -> None:
-    before, after = map(warehouse.read, warehouse.versions_around(ALERTS, receipt))
+    def apply(increment: Increment) -> None:
+        rows, receipt = increment.store(increment.rows), increment.receipt
+        corrected, received_at = rows.selectExpr("count(sign)", "max(received_at)").first()
+        if corrected:
+            current = rows.where("sign = 1").select(*BOOKINGS.names)
+            write_once(warehouse, counted, receipt, current.write.parquet)
+        if corrected or received_at:
+            follow(rows.where("sign IS NOT NULL").drop("received_at"), receipt, received_at)
+
+    changes = feed.parquet(spark, BOOKING_CHANGES)
+    known = Feed(warehouse.path(counted), bytes_per_increment=None).parquet(spark, BOOKINGS)
+    signed = corrections(known, staging.booking_versions(changes), ["booking_id"])
+    stream = signed.unionByName(changes.select("received_at"), allowMissingColumns=True)
+    return feed.start(warehouse, name, stream, apply, mode="update", reads_own_output=True)
+
+
+def _write_news(before: DataFrame, after: DataFrame, folder: str) -> None:
     raised = after.join(before, list(CITY_DAY), "anti").selectExpr("'raised' AS event", "*")
     withdrawn = before.join(after, list(CITY_DAY), "anti").selectExpr("'withdrawn' AS event", "*")
     raised.unionByName(withdrawn).write.json(folder)
 
 
-def _long_or_open_waits(signed: DataFrame) -> DataFrame:
-    return (
-        signed.selectExpr("*", "least(assigned_at, completed_at, canceled_at) AS ended_at")
-        .where(f"requested_at IS NOT NULL AND (ended_at IS NULL OR ended_at > {_DEADLINE})")
-        .selectExpr(*_WAIT, "bigint(sign) AS bookings")
-    )
-
-
 def _breaches(waits: DataFrame, clock: datetime | None) -> DataFrame:
     timed = waits.withColumn("waited_until", F.coalesce("ended_at", timestamp_literal(clock)))
     return timed.where(f"waited_until > {_DEADLINE}").select(
@@ -122,4 +146,5 @@ def _breaches(waits: DataFrame, clock: datetime | None) -> DataFrame:
         F.expr(f"{_DEADLINE} AS deadline_at"),
         F.expr("ended_at IS NULL AS is_waiting"),
         whole_seconds("requested_at", "waited_until").alias("waited_seconds"),
+        "sign",
     )

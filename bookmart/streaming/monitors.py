@@ -13,7 +13,7 @@ from bookmart.operators.latest import first_arrivals
 from bookmart.plans.feed import batch_failures
 from bookmart.schemas import BOOKING_CHANGES
 from bookmart.sources.frames import empty_frame
-from bookmart.sources.warehouse import Warehouse
+from bookmart.sources.warehouse import Warehouse, by_period
 from bookmart.streaming.feeds import Feed, Increment
 
 HOURLY_ACTIVITY = "hourly_activity"
@@ -61,7 +61,8 @@ def count_hourly_activity(
         rows, receipt, _ = increment
         add_totals(warehouse, HOURLY_ACTIVITY, counts(rows), _CITY_HOUR, receipt)
 
-    warehouse.create(HOURLY_ACTIVITY, counts(sightings).schema)
+    weekly = by_period("window_start", "week")
+    warehouse.create(HOURLY_ACTIVITY, counts(sightings).schema, layout=weekly)
     return feed.start(warehouse, HOURLY_ACTIVITY, first_arrivals(sightings), apply, mode="update")
 
 

@@ -28,7 +28,7 @@ ODD_TIMES = [
     None,
     None,
 ]
-FILE_NAMES = ["a.csv", "b c+%20.csv", "_hidden.csv", "ü/é=[1].csv"]
+FILE_NAMES = ["a.csv", "b c+%20.csv", "_hidden.csv", "ü/é=[1].csv", "", "x._COPYING_"]
 BAD_TIMES = ["2025-02-30 00:00:00", "2025-01-01T00:00:00", "2025-01-01"]
 BAD_FIELDS = [*BAD_TIMES, "yes", "1e2", "99999999.995"]
 
@@ -121,7 +121,7 @@ class _Maker(Random):
         for number in self.sample(range(-5, 5 * count), count):
             booking = self.booking(ids=300)
             lag = timedelta(seconds=self.choice([-1.5, 0, 3_600.5, 3_601, 259_200, 259_200.5, 4e5]))
-            received = min((booking[-1] or datetime(2025, 7, 2)) + lag, datetime(2025, 7, 3))
+            received = min((booking[-1] or datetime(2025, 6, 1)) + lag, datetime(2025, 7, 1))
             yield number, self.choice([-3, 1, 2, 7]), received, *booking
 
     def response(self) -> tuple:
@@ -147,7 +147,7 @@ class _Maker(Random):
             line = io.StringIO()
             quoting = self.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
             csv.writer(line, quoting=quoting, lineterminator="").writerow(fields)
-            broken = self.choice(["", "  ", header, line.getvalue() + ",", "one,two", "#"])
+            broken = self.choice(["", " \t", "\x0b", header, line.getvalue() + ",", "one,two", "#"])
             texts[self.choice(FILE_NAMES)] += self.choices([line.getvalue(), broken], [9, 1])
         listed = [(name, *line) for name in texts for line in enumerate(texts[name], start=1)]
         return [(number, *line) for number, line in enumerate(listed)]

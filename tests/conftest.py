@@ -5,7 +5,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from bookmart.jobs import rewrite
 from bookmart.sources.warehouse import Warehouse
 from tests.helpers import settings, start_session
 
@@ -17,6 +16,8 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -35,10 +36,3 @@ def many_tasks(spark) -> Iterator[None]:
     }
     with settings(spark, cluster_like):
         yield
-
-
-@pytest.fixture
-def large_tables(monkeypatch) -> None:
-    """Treat every stored table as one that is too large to write again whole."""
-    monkeypatch.setattr(rewrite, "SEARCH_FROM_BYTES", 0)
-    monkeypatch.setattr(rewrite, "SEARCH_FROM_FILES", 0)

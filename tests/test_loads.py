@@ -25,7 +25,7 @@ from bookmart.schemas import (
 )
 from bookmart.sources import delivery, replay, weather
 from bookmart.sources.files import literal_path
-from tests.helpers import archive_body, bag, day, frame, write_lines
+from tests.helpers import archive_body, bag, day, frame, settings, write_lines
 
 HEADER = ",".join(CUSTOMERS.names)
 TIMES = "2025-01-01 00:00:00,2025-01-02 00:00:00"
@@ -46,12 +46,15 @@ def test_readable_lines_are_loaded_and_the_others_set_aside(warehouse, tmp_path)
         "C3,short": ("field_count", None),
         f"C4,a,b,c,d,{TIMES},extra": ("field_count", None),
         "C5,a,b,c,d,2025-01-01 00:00:00,01/02/2025": ("bad_value", "updated_at"),
+        '"C6","a",b,c,d,,never': ("bad_value", "updated_at"),
         HEADER: ("bad_value", "created_at"),
+        "\x0b": ("field_count", None),
+        "," * 1_100_000: ("field_count", None),
     }
     good = [f' C1,"Ada ""A"", jr\\",NA,007,,{TIMES}', "", " \t", "#2,,,,,,\r"]
     path = write_lines(tmp_path / "in [1].csv", "\ufeff" + HEADER, *good, *bad)
 
-    assert load.load_csv(warehouse, "customers", path) == LoadReport("customers", 6, 4, 2, 0)
+    assert load.load_csv(warehouse, "customers", path) == LoadReport("customers", 9, 7, 2, 0)
     assert bag(warehouse.read("raw_customers")) == bag(
         [(" C1", 'Ada "A", jr\\', None, "007", None, day(1), day(2)), ("#2", *[None] * 6)]
     )
@@ -68,6 +71,24 @@ def test_a_delivery_is_applied_once(warehouse, tmp_path):
     assert quarantined(warehouse, "customers").count() == 1
 
 
+def test_a_late_file_is_loaded_alone(warehouse, tmp_path):
+    folder, quoted_header = tmp_path / "customers.csv", '"' + HEADER.replace(",", '","') + '"'
+    arrivals = [[HEADER, "bad"], [HEADER, f",early,,,,{TIMES}"], [quoted_header, ",late,,,,,"]]
+    for number, lines in enumerate(arrivals):
+        write_lines(folder / f"part {number}%.csv", *lines)
+        assert load.load_csv(warehouse, "customers", str(folder)).records == 1
+    assert bag(warehouse.read("raw_customers").select("full_name")) == bag([("early",), ("late",)])
+    assert quarantined(warehouse, "customers").count() == 1
+    assert len(warehouse.version("raw_customers").receipts) == 1
+
+
+def test_a_file_that_is_read_in_many_parts_loses_only_its_header(spark, tmp_path):
+    path = write_lines(tmp_path / "customers.csv", *[HEADER, f"C1,,,,,{TIMES}"] * 20)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        checked = delivery.read_delivery(spark, [path], CUSTOMERS)
+    assert bag(checked.select("reason")) == {(None,): 20, ("bad_value",): 19}
+
+
 def test_an_empty_delivery_leaves_the_table_untouched(warehouse, tmp_path):
     load.create_raw_tables(warehouse)
     before = warehouse.version("raw_customers")
@@ -93,16 +114,17 @@ def test_swapped_columns_fail_their_load_and_earlier_tables_stay(warehouse, tmp_
     assert sizes == [1, 0, 0]
 
 
-def test_a_logged_file_comes_back_whole_from_its_parts(spark, tmp_path):
-    names = ["plain", "\x00", "\x1f\x1e", "\ufeff", "\u2028", "#"] * 2
-    texts = [HEADER, *[f"{name},,,,,," for name in names]]
-    lines = [(number, "a/b =%.csv", number, text) for number, text in enumerate(texts, start=1)]
-    folder = tmp_path / "parts"
-    replay.restore_delivery(frame(spark, CSV_LINES, lines), CUSTOMERS, str(folder), 5)
-    records = delivery.read_delivery(spark.read, str(folder), CUSTOMERS)
+def test_logged_files_come_back_whole_and_unaltered_under_any_name(spark, tmp_path):
+    ids = ["plain", "\x00", "\x1f\x1e", "\ufeff", "\u2028", "\uffff", "#"]
+    texts = [HEADER, *[f"{key},,,,,," for key in ids], "", " \t"]
+    names, folder = ["a/b =%.csv", "", "(x)._COPYING_"], tmp_path / "files"
+    lines = [(0, name, number, text) for name in names for number, text in enumerate(texts, 1)]
+    replay.restore_delivery(frame(spark, CSV_LINES, lines), CUSTOMERS, str(folder))
+    written = [part.read_bytes().decode() for part in folder.glob("*/part-*")]
+    assert written == ["\n".join(texts) + "\n"] * len(names)
+    records = delivery.read_delivery(spark, [str(folder)], CUSTOMERS)
     found = records.select(delivery.file_name(), "customer_id", "reason")
-    assert bag(found) == bag(("a/b =%.csv", name, None) for name in names)
-    assert len(list(folder.glob("*/*/part-*"))) == 3
+    assert bag(found) == bag((name, key, None) for name in names for key in ids)
 
 
 def test_a_bad_weather_response_stops_no_other(warehouse, tmp_path):
@@ -184,7 +206,7 @@ def test_an_incremental_load_survives_a_stop_between_merge_and_mark(spark, wareh
 def test_marks_never_move_backwards(spark, warehouse):
     load.create_raw_tables(warehouse)
     for table, schema in {"raw_customers": CUSTOMERS, "raw_workers": WORKERS}.items():
-        warehouse.append(table, frame(spark, schema, [{"updated_at": day(5)}]))
+        warehouse.publish(table, frame(spark, schema, [{"updated_at": day(5)}]))
     marks = [("customers", day(9)), ("workers", day(1)), ("retired", day(2))]
     watermarks.record_marks(warehouse, frame(spark, WATERMARKS, marks))
     watermarks.advance_marks(warehouse)
@@ -197,17 +219,33 @@ def test_marks_never_move_backwards(spark, warehouse):
     }
 
 
-def test_an_export_loads_back_without_loss(spark, tmp_path):
+def test_an_export_replaces_the_last_and_loads_back_without_loss(spark, warehouse, tmp_path):
     texts = ['a,"b"', '"', '""', "\\", '\\"', "two\nlines", "cr\rlf\r\n", "\n", " pad ", "\t"]
     texts += ["#", "007", "null", "東京😀", "\ufeff", "\x00", "x" * 100_000]
     rows = [(*[text] * 5, day(1 + 1e-9), None) for text in texts] + [(None,) * 7]
     folder = str(tmp_path / "export")
-    export.export_csv(frame(spark, CUSTOMERS, [{"customer_id": "earlier"}]), folder)
+    earlier = export.export_csv(frame(spark, CUSTOMERS, [{"customer_id": "earlier"}]), folder)
     edition = export.export_csv(frame(spark, CUSTOMERS, [*rows, ("", "NA")]), folder)
     assert bag(export.read_export(spark, folder, CUSTOMERS)) == bag([*rows, (None,) * 7])
     assert {part.read_bytes().split(b"\n")[0] for part in Path(edition).glob("*.csv")} == {
         HEADER.encode()
     }
+    assert edition == earlier
+    load.load_csv(warehouse, "customers", folder)
+    assert bag(warehouse.read("raw_customers")) == bag([*rows, (None,) * 7])
+
+
+def test_a_row_that_does_not_load_back_is_an_error(spark, tmp_path):
+    rows = spark.sql("SELECT 'C1' AS id, timestamp_ntz '+10000-01-01 00:00:00' AS created_at")
+    export.export_csv(rows, str(tmp_path))
+    with pytest.raises(export.UnreadableExportError, match="created_at"):
+        export.read_export(spark, str(tmp_path), rows.schema)
+
+
+def test_records_may_span_lines_on_request(warehouse, tmp_path):
+    path = write_lines(tmp_path / "in.csv", HEADER, 'C1,"two', 'lines",,,,,', " \t", "", "short,")
+    assert load.load_csv(warehouse, "customers", path, multi_line=True)[1:] == (2, 1, 1, 0)
+    assert warehouse.read("raw_customers").first().full_name == "two\nlines"
 
 
 def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):

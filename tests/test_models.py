@@ -11,18 +11,20 @@ from bookmart.jobs import build, load, snapshot
 from bookmart.jobs.alert import write_alert
 from bookmart.jobs.data_tests import Outcome, all_passed, run_data_tests
 from bookmart.jobs.fact import merge_fact
+from bookmart.jobs.repair import repair_keys
 from bookmart.jobs.restate import COUNTS, restate_counts
 from bookmart.jobs.upsert import upsert
 from bookmart.plans import alerts, marts, staging
 from bookmart.plans.assertions import NotNull, Relationship, Unique
 from bookmart.plans.registry import BUILDABLE, FACT, REPORTS
 from bookmart.queries.definitions import defined_queries
+from bookmart.queries.health import RELATIONSHIPS, relationship_tests_by_field
 from bookmart.queries.inputs import DataFolder
 from bookmart.queries.models import with_all_models
 from bookmart.schemas import BOOKINGS, CUSTOMERS, WEATHER, WORKERS
-from bookmart.sources.warehouse import FILE, MissingTableError
+from bookmart.sources.warehouse import MissingTableError, Warehouse
 from tests.awkward import awkward_tables, write_tables
-from tests.comparing import assert_same_rows, defined_rows
+from tests.comparing import assert_same_rows, defined_rows, run_sql
 from tests.helpers import bag, day, final_plan, frame
 
 ANOMALIES = "date date, city string, bookings_total long, zscore double, is_anomaly boolean"
@@ -63,6 +65,25 @@ def test_history_opens_a_version_only_for_a_later_time(spark, warehouse):
     )
 
 
+def test_a_history_run_leaves_closed_versions_where_they_are(spark, warehouse):
+    closed = []
+    for number in range(1, 5):
+        seen = [{"worker_id": "W1", "updated_at": day(number)}]
+        warehouse.publish("raw_workers", frame(spark, WORKERS, seen))
+        snapshot.snapshot_workers(warehouse)
+        closed.append(set(warehouse.version(snapshot.TABLE).folders(["closed"])))
+    assert closed[0] < closed[1] < closed[2] < closed[3]
+    assert warehouse.read(snapshot.TABLE).count() == 4
+
+
+def test_a_staging_view_shows_later_loads_without_another_build(spark, warehouse):
+    warehouse.publish("raw_bookings", frame(spark, BOOKINGS, [booking("B1")]))
+    build.build_models(warehouse, ["stg_bookings"])
+    batch = frame(spark, BOOKINGS, [booking(" B2")])
+    upsert(Warehouse(spark, warehouse.root), "raw_bookings", batch, ["booking_id"])
+    assert bag(spark.table("stg_bookings").select("booking_id")) == bag([("B1",), ("B2",)])
+
+
 def test_only_the_named_models_are_built(spark, warehouse):
     warehouse.publish("raw_customers", frame(spark, CUSTOMERS, [{"customer_id": " C1"}]))
     build.build_models(warehouse, ["dim_customer", "stg_customers"])
@@ -97,17 +118,35 @@ def test_reports_from_the_stored_marts_match_their_definitions(spark, tmp_path):
 
 
 @pytest.mark.usefixtures("many_tasks")
-def test_the_files_of_a_small_fact_cover_separate_dates(spark, warehouse):
-    rows = [booking(f"B{number}", number % 40, f"city {number % 3}") for number in range(400)]
-    merge_fact(warehouse, marts.fact_bookings(frame(spark, BOOKINGS, rows)))
-    files = warehouse.read_with_files(warehouse.version(FACT)).groupBy(FILE)
-    spans = sorted(files.agg(F.min("requested_date"), F.max("requested_date")).drop(FILE).collect())
-    assert len(spans) > 1
-    assert all(earlier[1] <= later[0] for earlier, later in zip(spans, spans[1:]))
+def test_a_read_of_one_date_and_city_skips_the_rest_after_a_merge(spark, warehouse):
+    for step in (1, 7):
+        rows = [booking(f"B{n}", 1 + n * step % 2, f"city {n * step % 23}") for n in range(800)]
+        merge_fact(warehouse, marts.fact_bookings(frame(spark, BOOKINGS, rows[::step])))
+    stored = warehouse.read(FACT).withColumn("file", F.input_file_name())
+    extent = F.collect_set("requested_date"), F.min("city"), F.max("city"), F.count("*")
+    files = [row[1:] for row in stored.groupBy("file").agg(*extent).collect()]
+    assert all(len(dates) == 1 for dates, *_ in files)
+    read = [n for (on,), low, high, n in files if on == day(1).date() and low <= "city 5" <= high]
+    assert 0 < sum(read) <= 800 * 0.3 < sum(file[-1] for file in files) == 800
+
+
+def test_building_again_changes_no_mart_and_rewrites_no_booking(spark, warehouse):
+    load.create_raw_tables(warehouse)
+    rows = [booking("B1", completed_at=day(2)), booking(None, 2), booking("B3", requested_at=None)]
+    warehouse.publish("raw_bookings", frame(spark, BOOKINGS, rows))
+    built = []
+    for _ in range(3):
+        build.build_models(warehouse, [FACT, "metrics_daily"])
+        built.append((warehouse.version(FACT), bag(warehouse.read("metrics_daily"))))
+    assert built[0] == built[1] == built[2]
+
+    rows = [booking("B1", canceled_at=day(2)), booking(None, 3), booking("B3", 2)]
+    warehouse.publish("raw_bookings", frame(spark, BOOKINGS, rows))
+    build.build_models(warehouse, [FACT])
+    assert bag(warehouse.read(FACT)) == bag(marts.fact_bookings(frame(spark, BOOKINGS, rows)))
 
 
-def test_a_large_fact_has_a_folder_per_date_and_later_builds_merge(spark, warehouse, monkeypatch):
-    monkeypatch.setattr("bookmart.jobs.fact.FOLDERS_FROM_BYTES", 1)
+def test_the_fact_has_a_folder_per_date_and_later_builds_merge(spark, warehouse):
     rows = [booking("moves", 1), booking("stays", 2), booking("leaves raw", 3)]
     warehouse.publish("raw_bookings", frame(spark, BOOKINGS, rows))
     build.build_models(warehouse, [FACT])
@@ -129,7 +168,6 @@ def test_a_large_fact_has_a_folder_per_date_and_later_builds_merge(spark, wareho
     assert bag(warehouse.read(FACT).select("booking_id")) == bag([("moves",), ("stays",), ("new",)])
 
 
-@pytest.mark.usefixtures("large_tables")
 def test_restated_counts_equal_a_rebuild_and_a_batch_counts_once(spark, warehouse):
     stored = [booking(" B1 ", 1), booking("B2", 2), booking("B3", 2, updated_at=day(9))]
     warehouse.publish("raw_bookings", frame(spark, BOOKINGS, stored))
@@ -166,6 +204,28 @@ def test_every_data_test_runs_whatever_the_others_find(spark, warehouse):
     assert all_passed(outcomes[-2:])
 
 
+def test_relationships_may_lead_to_a_column_of_another_name(spark, data_root):
+    data_dir, expected = str(data_root / "sf0.001"), []
+    for table, column, parent, field in (test.link for test in RELATIONSHIPS):
+        known = f"SELECT {field} FROM {parent} WHERE {field} IS NOT NULL"
+        failures = run_sql(data_dir, f"FROM {table} WHERE {column} NOT IN ({known})").num_rows
+        expected.append((table, column, parent, field, failures, failures == 0))
+    assert bag(relationship_tests_by_field(spark, data_dir)) == bag(expected)
+    assert {outcome[-1] for outcome in expected} == {True, False}
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_a_repair_archives_every_surplus_row_and_changes_no_staged_one(spark, tmp_path):
+    data = DataFolder(spark, write_tables(tmp_path, awkward_tables()))
+    warehouse, before = data.warehouse("raw_bookings"), data.table("raw_bookings")
+    removed, after = repair_keys(warehouse, "raw_bookings"), warehouse.read("raw_bookings")
+    assert bag(after) + bag(removed.drop("reason")) == bag(before)
+    assert bag(staging.bookings(after)) == bag(staging.bookings(before).dropna(subset="booking_id"))
+    repaired = warehouse.version("raw_bookings")
+    assert repair_keys(warehouse, "raw_bookings").isEmpty()
+    assert warehouse.version("raw_bookings") == repaired
+
+
 def payloads(outbox: Path) -> list[dict]:
     parts = sorted(outbox.glob("*/part-*"))
     return [json.loads(line) for part in parts for line in part.read_text().splitlines()]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from bookmart.operators.corrections import corrections
 from bookmart.operators.graph import chain_ends, connected_components
-from bookmart.operators.joins import fan_out, filtered_out, lookup, matched, prefilter, unmatched
+from bookmart.operators.joins import fan_out, lookup, matched, unmatched
 from bookmart.operators.latest import latest_per_key
 from bookmart.operators.regression import least_squares
 from bookmart.operators.repeat import repeat_rows
@@ -70,15 +70,6 @@ def test_fan_out_is_a_left_join(spark):
     assert bag(fan_out(rows, details, ["key"])) == bag(rows.join(details, "key", "left"))
 
 
-def test_prefilter_loses_no_match_and_drops_nearly_all_else(spark):
-    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key")
-    wanted = rows.where("key IS NULL OR key < 50000")
-    kept = prefilter(rows, wanted, ["key"])
-    assert bag(kept.union(filtered_out(rows, wanted, ["key"]))) == bag(rows)
-    assert kept.where("key IS NULL OR key < 50000").count() == 50_000
-    assert kept.where("key >= 50000").count() < 150
-
-
 def test_running_aggregates_cross_the_borders_of_tasks(spark):
     rows = [(key, place, value) for place, (key, _, value) in enumerate(versions(5, 600))]
     events = frame(spark, "key string, place int, value int", rows)

@@ -2,6 +2,7 @@
 
 import io
 import json
+import shutil
 from datetime import datetime, timedelta
 from urllib.parse import parse_qsl
 
@@ -10,15 +11,19 @@ from pyspark.sql import functions as F
 
 from bookmart.cli import WEBHOOK_VARIABLE, Exit, main
 from bookmart.jobs import alert, elt, load
-from bookmart.jobs.drill import AWKWARD_STOPS, Stopped, StoppingWarehouse
+from bookmart.jobs.catch_up import catch_up
+from bookmart.jobs.drill import AWKWARD_STOPS, Stop, Stopped, StoppingWarehouse
 from bookmart.jobs.generate import Sizes, generate_delivery
+from bookmart.jobs.restore import restore_from_export
 from bookmart.plans import marts, quality, staging
+from bookmart.queries.inputs import DataFolder
 from bookmart.queries.loads import synthetic_bookings
+from bookmart.queries.models import elt_weather_outage
 from bookmart.schemas import BOOKINGS, CUSTOMERS
 from bookmart.sources import synthetic, weather
 from bookmart.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables, write_tables
-from tests.comparing import defined_rows
+from tests.comparing import assert_same_rows, defined_rows
 from tests.helpers import bag, write_lines
 
 NOW = datetime(2025, 7, 1)
@@ -102,6 +107,65 @@ def test_a_run_that_stops_ends_like_one_that_did_not(spark, warehouse, finished,
         assert bag(warehouse.read(table)) == bag(finished.read(table)), table
 
 
+def test_csv_files_load_without_the_weather_and_only_once(warehouse, finished, delivery, tmp_path):
+    folder = str(tmp_path / "delivery")
+    shutil.copytree(delivery, folder, ignore=shutil.ignore_patterns("weather.json"))
+    assert command(warehouse, "run", folder, "--retry-seconds", "0") == Exit.MISSING_INPUT
+    assert warehouse.read("raw_bookings").count() == 601
+    assert not warehouse.exists("workers_snapshot")
+    shutil.copytree(load.weather_path(delivery), load.weather_path(folder))
+    elt.run_elt(warehouse, folder)
+    for table in finished.tables():
+        assert bag(warehouse.read(table)) == bag(finished.read(table)), table
+
+
+def test_an_outage_leaves_the_marts_until_the_weather_loads(spark, tmp_path):
+    tables = awkward_tables()
+    data_dir = write_tables(tmp_path, tables)
+
+    def sizes(query: str) -> dict[str, int]:
+        rows = defined_rows(data_dir, query)
+        return dict(zip(rows.column(0).to_pylist(), rows["row_count"].to_pylist()))
+
+    built, final = sizes("build_all_models"), sizes("elt_resume_after_stop")
+    halfway = final | built | {"raw_weather": len(tables["raw_weather"])}
+    expected = [(1, name, halfway[name], "weather") for name in final]
+    expected += [(2, name, size, "tests") for name, size in final.items()]
+    assert bag(elt_weather_outage(spark, data_dir)) == bag(expected)
+
+
+def test_a_restore_loses_no_row_with_line_breaks(warehouse, finished, delivery, tmp_path):
+    tables = {source: finished.read(f"raw_{source}") for source in load.CSV_SOURCES}
+    tables["customers"] = tables["customers"].withColumn("full_name", F.lit('a,\n"b"\r\n'))
+    tables["workers"] = tables["workers"].union(tables["workers"])
+    shutil.copytree(load.weather_path(delivery), load.weather_path(f"{tmp_path}/copy"))
+    restore_from_export(warehouse, tables, f"{tmp_path}/copy")
+    for source, rows in tables.items():
+        assert bag(warehouse.read(f"raw_{source}")) == bag(rows)
+    assert bag(warehouse.read("metrics_daily")) == bag(finished.read("metrics_daily"))
+
+
+def test_catching_up_survives_a_stop_and_writes_one_payload_per_run(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.001")
+    data = DataFolder(spark, data_dir)
+    warehouse = data.warehouse("raw_bookings", "raw_weather")
+    changes = data.table("booking_changes")
+    stopping = StoppingWarehouse(spark, warehouse.root, Stop("raw_bookings", published=True))
+    with pytest.raises(Stopped):
+        catch_up(stopping, changes, str(tmp_path))
+    raised = catch_up(warehouse, changes, str(tmp_path)).toArrow()
+
+    assert_same_rows(raised, defined_rows(data_dir, "elt_catch_up"))
+    loaded = warehouse.read("raw_bookings")
+    assert_same_rows(loaded.toArrow(), defined_rows(data_dir, "upsert_batches_in_order"))
+    fact = marts.fact_bookings(staging.bookings(loaded))
+    assert bag(warehouse.read("fact_bookings")) == bag(fact)
+    for (batch,) in changes.select("batch_no").distinct().collect():
+        (payload,) = tmp_path.glob(f"*/batch_no={batch}/part-*")
+        lines = json.loads(payload.read_text())["text"].split("\n")
+        assert len(lines) == 1 + raised["batch_no"].to_pylist().count(batch)
+
+
 def test_a_second_delivery_leaves_the_marts_as_a_fresh_build_would(spark, warehouse, tmp_path):
     for number, sizes in enumerate([Sizes(20, 8, 200), Sizes(25, 9, 260)]):
         folder = str(tmp_path / f"delivery {number}")
@@ -145,10 +209,9 @@ def test_the_steps_run_one_by_one_on_generated_data(warehouse, tmp_path):
     assert command(warehouse, "generate", folder, "--bookings", "50") == Exit.OK
     for step in ["load-csv", "load-weather"]:
         assert command(warehouse, step, folder) == Exit.OK, step
-    for step in ["snapshot", "build", "test", "advance-marks", "train", "score"]:
+    for step in ["repair-keys", "snapshot", "build", "test", "advance-marks", "train", "score"]:
         assert command(warehouse, step) == Exit.OK, step
     assert command(warehouse, "stream", "csv-landing", f"{folder}/bookings.csv") == Exit.OK
-    assert command(warehouse, "compact", "landed_bookings") == Exit.OK
     assert [warehouse.read(t).count() for t in ["landed_bookings", "fact_bookings"]] == [50, 50]
 
 
@@ -160,7 +223,6 @@ def test_the_steps_run_one_by_one_on_generated_data(warehouse, tmp_path):
         (["freshness", "--now", "2025-07-02", "--error-hours", "9000"], 0, "warn  raw_weather"),
         (["freshness", "--now", "2026-01-01"], 3, "error raw_bookings"),
         (["test"], 3, "raw_bookings.booking_id not_null: FAIL (1)"),
-        (["unused"], 0, ""),
     ],
 )
 def test_commands_on_a_finished_warehouse(finished, capsys, words, status, printed):
@@ -172,8 +234,9 @@ def test_results_can_be_written_to_folders(spark, finished, data_root, tmp_path)
     data, output = str(data_root / "sf0.001"), str(tmp_path / "result")
     assert command(finished, "query", "source_freshness", data, "--output", output) == Exit.OK
     assert spark.read.parquet(output).count() == 4
+    assert command(finished, "query", "relationship_tests_by_field", data) == Exit.BAD_DATA
     assert command(finished, "export", "stg_workers", str(tmp_path / "export")) == Exit.OK
-    assert spark.read.csv(str(tmp_path / "export" / "00000001"), header=True).count() == 10
+    assert spark.read.csv(str(tmp_path / "export" / "current"), header=True).count() == 10
 
 
 def test_the_alert_is_posted_if_a_webhook_is_set(finished, monkeypatch):

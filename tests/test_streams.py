@@ -1,6 +1,9 @@
 """Arrival order, the split into increments and stops do not change what a stream ends with."""
 
 import json
+import os
+import shutil
+import time
 from collections import Counter
 from collections.abc import Callable
 from contextlib import suppress
@@ -12,7 +15,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from bookmart.jobs.rewrite import compact
 from bookmart.queries.inputs import DataFolder
 from bookmart.schemas import BOOKING_CHANGES, BOOKINGS, INPUT_TABLES, WEATHER_RESPONSES
 from bookmart.sources.files import literal_path
@@ -24,7 +26,7 @@ from tests.comparing import assert_same_rows, defined_rows
 from tests.helpers import bag, day, frame, write_lines, write_parquet
 
 TABLES = awkward_tables(seed=11)
-TABLES["bookings_csv"] = [line for line in TABLES["bookings_csv"] if line[1][0] in "ab"]
+TABLES["bookings_csv"] = [line for line in TABLES["bookings_csv"] if line[1][:1] in ("a", "b")]
 
 
 class Case(NamedTuple):
@@ -65,8 +67,9 @@ class FailingWarehouse(Warehouse):
 
 
 def arrive(source: str, folder: Path, half: int) -> None:
-    """Put one of two random halves of a logged input into the folder."""
+    """Put a random half of a logged input into the folder, the second dated a year back."""
     rows = Random(3).sample(TABLES[source], len(TABLES[source]))[half::2]
+    earlier = set(folder.glob("*"))
     if source == "bookings_csv":
         name = sorted({line[1] for line in TABLES[source]})[half]
         write_lines(folder / name, *[line[3] for line in TABLES[source] if line[1] == name])
@@ -75,6 +78,8 @@ def arrive(source: str, folder: Path, half: int) -> None:
         write_lines(folder / f"{half}.json", *[json.dumps(call, default=str) for call in calls])
     else:
         write_parquet(folder / f"{half}.parquet", INPUT_TABLES[source], rows)
+    (arrived,) = set(folder.glob("*")) - earlier
+    os.utime(arrived, (time.time() - half * 365 * 86_400,) * 2)
 
 
 @pytest.fixture(scope="module")
@@ -111,7 +116,6 @@ def side_output(warehouse: Warehouse, folder: str, kind: str = "json") -> DataFr
     return warehouse.spark.read.load(path, kind, recursiveFileLookup=True)
 
 
-@pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize("query", CASES)
 def test_an_interrupted_stream_ends_as_defined(interrupted, data_dir, query):
     warehouse, result = interrupted(query), CASES[query].result
@@ -128,7 +132,7 @@ def test_unusable_input_is_set_aside_once(interrupted, data_dir):
     assert bag(lines.select("file_name", "reason", "bad_column")) == bag(
         (line["file_name"], line["reason"], line["bad_column"])
         for line in defined_rows(data_dir, "csv_rejected_lines").to_pylist()
-        if line["source_name"] == "bookings" and not line["line_text"].isspace()
+        if line["source_name"] == "bookings" and line["line_text"].strip(" \t")
     )
 
     calls = side_output(interrupted("stream_weather_latest"), "quarantine").select("outcome")
@@ -146,21 +150,23 @@ def test_the_outbox_adds_up_to_the_current_alerts(interrupted):
     assert raised - withdrawn == bag(warehouse.read(live.ALERTS).select("date", "city"))
 
 
-def test_a_stream_continues_after_its_tables_are_tidied(spark, data_dir, tmp_path):
-    warehouse, feed = Warehouse(spark, str(tmp_path / "tables")), Feed(str(tmp_path / "feed"))
+def test_increments_never_read_the_booking_history(spark, data_dir, tmp_path):
+    warehouse, folder = Warehouse(spark, str(tmp_path / "tables")), tmp_path / "feed"
     warehouse.publish("raw_bookings", DataFolder(spark, data_dir).table("raw_bookings"))
-    arrive("booking_changes", tmp_path / "feed", half=0)
-    run_to_end(live.keep_anomaly_alerts(warehouse, feed))
-
-    for table in warehouse.tables():
-        compact(warehouse, table)
-    for system, location in map(warehouse.files.locate, warehouse.unused_paths(keep_versions=1)):
-        system.delete(location, True)
-
-    arrive("booking_changes", tmp_path / "feed", half=1)
-    run_to_end(live.keep_anomaly_alerts(Warehouse(spark, warehouse.root), feed))
-    alerts = warehouse.read(live.ALERTS).toArrow()
-    assert_same_rows(alerts, defined_rows(data_dir, "stream_anomaly_alerts"))
+    changes, file_by_file = TABLES["booking_changes"], Feed(str(folder), bytes_per_increment=1)
+    write_parquet(folder / "0.parquet", BOOKING_CHANGES, changes[::3])
+    run_to_end(live.keep_daily_metrics(warehouse, file_by_file))
+
+    shutil.rmtree(tmp_path / "tables" / "raw_bookings")
+    for counted in (tmp_path / "tables").glob("_streams/*.counted/*"):
+        shutil.rmtree(counted)
+    for part in (1, 2):
+        write_parquet(folder / f"{part}.parquet", BOOKING_CHANGES, changes[part::3])
+    query = live.keep_daily_metrics(Warehouse(spark, warehouse.root), file_by_file)
+    run_to_end(query)
+    assert sum(progress.numInputRows > 0 for progress in query.recentProgress) == 3
+    metrics = live.daily_metrics(warehouse).toArrow()
+    assert_same_rows(metrics, defined_rows(data_dir, "stream_daily_metrics"))
 
 
 def test_a_running_stream_finds_a_breach_by_the_clock_alone(spark, warehouse, tmp_path):

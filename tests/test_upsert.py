@@ -3,10 +3,10 @@ from random import Random
 import pytest
 
 from bookmart.jobs import upsert as upsert_job
-from bookmart.jobs.rewrite import compact
 from bookmart.jobs.upsert import AmbiguousMergeError, MergeCounts, upsert, upsert_backlog
+from bookmart.operators.merge import ADDED_IN, REPLACED_IN, backlog_lifetimes
 from bookmart.sources.warehouse import Layout, Receipt
-from tests.helpers import bag, day, frame
+from tests.helpers import bag, day, frame, settings
 
 TABLE = "id string, `the value` int, extra string, updated_at timestamp_ntz"
 BATCH = "id string, `the value` int, updated_at timestamp_ntz"
@@ -103,27 +103,30 @@ def test_a_receipt_keeps_null_keys_from_being_inserted_again(merged):
     assert merged([(None, 2, day(1))], receipt=Receipt("delivery")) == (MergeCounts(), first[1])
 
 
-def test_only_files_with_an_updated_row_are_written_again(spark, warehouse):
-    warehouse.publish("things", spark.range(0, 40, 1, 4).selectExpr("id", "5 AS updated_at"))
-    before = set(warehouse.read("things").inputFiles())
-    batch = frame(spark, "id long, updated_at int", [(1, 6), (15, 4), (99, 1)])
-    assert upsert(warehouse, "things", batch, ["id"]) == MergeCounts(inserted=1, updated=1)
-    assert len(before & set(warehouse.read("things").inputFiles())) == 3
-    assert warehouse.read("things").count() == 41
-
-
 @pytest.mark.usefixtures("many_tasks")
 @pytest.mark.parametrize("broadcast_bytes", [0, upsert_job.BROADCAST_BYTES])
-def test_recent_updates_touch_one_file_of_a_clustered_table(
+def test_only_partitions_that_a_row_leaves_or_joins_are_written_again(
     spark, warehouse, monkeypatch, broadcast_bytes
 ):
     monkeypatch.setattr(upsert_job, "BROADCAST_BYTES", broadcast_bytes)
-    warehouse.publish("things", spark.range(400).selectExpr("id", "1 AS updated_at").repartition(8))
-    compact(warehouse, "things", Layout(cluster_by=["id"]))
-    before = set(warehouse.read("things").inputFiles())
-    upsert(warehouse, "things", spark.range(380, 410).selectExpr("id", "2 AS updated_at"), ["id"])
-    assert len(before - set(warehouse.read("things").inputFiles())) == 1
-    assert bag(warehouse.read("things")) == bag((n, 1 if n < 380 else 2) for n in range(410))
+    stored = spark.range(50).selectExpr("id", "id AS place", "5 AS updated_at")
+    warehouse.publish("things", stored, Layout("place DIV 10"))
+    before = warehouse.version("things")
+    batch = frame(spark, stored.schema, [(1, 25, 6), (15, 35, 4), (99, 45, 1)])
+    assert upsert(warehouse, "things", batch, ["id"]) == MergeCounts(inserted=1, updated=1)
+    after = warehouse.version("things")
+    assert sorted(set(before.paths) & set(after.paths)) == before.folders(["1", "3"])
+    assert bag(warehouse.read(after)) == bag(stored.where("id != 1").union(batch.where("id != 15")))
+
+
+def test_a_version_names_one_folder_per_partition_however_many_files_there_are(spark, warehouse):
+    stored = spark.range(60).selectExpr("id", "5 AS updated_at")
+    with settings(spark, {"spark.sql.files.maxRecordsPerFile": "2"}):
+        warehouse.publish("things", stored, Layout("id % 2"))
+        for key in (1, 2, 77):
+            upsert(warehouse, "things", frame(spark, stored.schema, [(key, 6)]), ["id"])
+    assert len(warehouse.read("things").inputFiles()) == 31
+    assert len(warehouse.version("things").paths) == 2
 
 
 def merge_by_hand(stored: list[tuple], batch: list[tuple]) -> list[tuple]:
@@ -155,11 +158,15 @@ def test_a_backlog_equals_its_batches_one_by_one(spark, warehouse, monkeypatch):
     for table in ["at_once", "one_by_one"]:
         warehouse.publish(table, frame(spark, schema, expected))
 
-    for batch in batches:
-        expected = merge_by_hand(expected, batch)
-        upsert(warehouse, "one_by_one", frame(spark, schema, batch), ["key"])
     numbered = [(*row, place, row[2]) for place, batch in enumerate(batches) for row in batch]
     backlog = frame(spark, f"{schema}, batch int, change int", numbered)
+    stored = warehouse.read("at_once")
+    lifetimes = backlog_lifetimes(stored, backlog, ["key"], "updated_at", "batch", ["change"])
+    for place, batch in enumerate(batches):
+        expected = merge_by_hand(expected, batch)
+        upsert(warehouse, "one_by_one", frame(spark, schema, batch), ["key"])
+        held = lifetimes.where(f"({ADDED_IN} > {place} OR {REPLACED_IN} <= {place}) IS NOT TRUE")
+        assert bag(held.select(*stored.columns)) == bag(set(expected))
     upsert_backlog(warehouse, "at_once", backlog, ["key"], batch="batch", sequence=["change"])
     assert bag(warehouse.read("one_by_one")) == bag(expected)
     assert bag(warehouse.read("at_once")) == bag(expected)

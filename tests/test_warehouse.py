@@ -3,9 +3,9 @@ import shutil
 import pytest
 from pyspark.errors import PySparkException
 
-from bookmart.jobs.rewrite import add_totals, compact
+from bookmart.jobs.rewrite import add_totals
 from bookmart.scratch import SHARED_FOLDER_SETTING, materialize, workspace
-from bookmart.sources.warehouse import Layout, MissingTableError, Receipt, Version, Warehouse
+from bookmart.sources.warehouse import Layout, MissingTableError, Receipt, Warehouse, by_period
 from tests.helpers import bag, day, frame, settings
 
 
@@ -48,41 +48,34 @@ def test_a_writer_does_not_undo_a_change_that_it_has_not_seen(spark, warehouse):
     assert bag(warehouse.read("numbers")) == bag(spark.range(2))
 
 
-def test_a_change_cannot_leave_out_a_file_that_the_table_lacks(spark, warehouse):
-    warehouse.publish("numbers", spark.range(1))
-    base = warehouse.version("numbers")
-    with pytest.raises(ValueError, match="not part of the table"):
-        warehouse.change(base, spark.range(1), without=[f"{base.paths[0]}/other.parquet"])
-    assert warehouse.version("numbers") == base
-
-
 def test_a_receipt_stops_the_same_and_earlier_positions(spark, warehouse):
     warehouse.create("numbers", spark.range(0).schema)
     for position in [1, 1, 0, 2]:
         warehouse.append("numbers", spark.range(position, position + 1), Receipt("feed", position))
-    before, after = map(warehouse.read, warehouse.versions_around("numbers", Receipt("feed")))
-    assert (bag(before), bag(after)) == (bag([(1,)]), bag([(1,), (2,)]))
+    assert bag(warehouse.read("numbers")) == bag([(1,), (2,)])
+    assert len(warehouse.version("numbers").paths) == 1
 
 
-def test_folders_per_value_keep_rows_and_column_order(spark, warehouse):
-    rows = [(day(1).date(), "a"), (None, "b"), (day(2).date(), "c")]
+@pytest.mark.parametrize("layout", [Layout("date", ["name"]), by_period("date", "month")])
+def test_partitions_keep_rows_and_column_order(spark, warehouse, layout):
+    rows = [(day(1).date(), "a"), (None, "b"), (day(32).date(), "c")]
     dated = frame(spark, "date date, name string", rows)
-    warehouse.publish("dated", dated, Layout(["date"], ["name"]))
-    warehouse.append("dated", dated)
-    warehouse.append("dated", dated.limit(0))
-    assert bag(Warehouse(spark, warehouse.root).read("dated")) == bag(rows * 2)
+    warehouse.publish("dated", dated, layout)
+    for added in (dated, dated.limit(0)):
+        warehouse.change(warehouse.version("dated"), added)
+    again = Warehouse(spark, warehouse.root)
+    assert bag(again.read("dated")) == bag(rows * 2)
+    for row in dated.select("*", layout.partition()).collect():
+        assert bag(again.read("dated", again.version("dated").folders(row[2:]))) == {row[:2]: 2}
 
 
-def test_a_folder_is_opened_only_as_far_as_a_change_needs(spark, warehouse):
-    rows = spark.range(0, 8, 1, 2).selectExpr("id", "id % 2 AS side")
-    warehouse.change(Version("sides", schema=rows.schema, layout=Layout(["side"])), rows)
-    base = warehouse.version("sides")
-    dropped, kept = warehouse.files.data_files(f"{base.paths[0]}/side=0")
-    warehouse.change(base, rows.limit(0), without=[dropped])
-    assert warehouse.version("sides").paths[:-1] == [kept, f"{base.paths[0]}/side=1"]
-    assert bag(warehouse.read("sides")) == bag(rows.where("id NOT IN (0, 2)"))
-    assert warehouse.unused_paths(keep_versions=2) == []
-    assert warehouse.unused_paths(keep_versions=1) == [dropped]
+def test_the_first_change_brings_data_from_elsewhere_into_the_layout(spark, warehouse, tmp_path):
+    rows = spark.range(6).selectExpr("id AS key", "1L AS n")
+    rows.write.parquet(f"{tmp_path}/given")
+    warehouse.create("sums", rows.schema, [f"{tmp_path}/given"], Layout("key % 3"))
+    add_totals(warehouse, "sums", rows.where("key = 0"), ["key"])
+    assert len(warehouse.version("sums").paths) == 3
+    assert bag(warehouse.read("sums")) == bag([(0, 2), *[(key, 1) for key in range(1, 6)]])
 
 
 def test_a_copied_warehouse_reads_only_its_own_files(spark, tmp_path):
@@ -94,22 +87,9 @@ def test_a_copied_warehouse_reads_only_its_own_files(spark, tmp_path):
     assert all("/copy/" in file for file in copy.read("borrower").inputFiles())
 
 
-def test_compaction_keeps_rows_and_receipts_and_frees_old_folders(spark, warehouse):
-    warehouse.publish("numbers", spark.range(0, 8, 1, 4))
-    warehouse.create("borrower", spark.range(0).schema, warehouse.version("numbers").paths)
-    warehouse.append("numbers", spark.range(8, 16, 1, 4), Receipt("feed"))
-    _, appended = warehouse.version("numbers").paths
-    compact(warehouse, "numbers")
-    assert len(warehouse.read("numbers").inputFiles()) == 1
-    assert bag(warehouse.read("numbers")) == bag(spark.range(16))
-    assert warehouse.version("numbers").has(Receipt("feed"))
-    assert warehouse.unused_paths(keep_versions=2) == []
-    assert warehouse.unused_paths(keep_versions=1) == [appended]
-
-
-@pytest.mark.usefixtures("large_tables")
-def test_totals_change_only_the_files_with_their_keys(spark, warehouse):
-    warehouse.publish("sums", spark.range(0, 8, 1, 4).selectExpr("nullif(id, 0) AS key", "1L AS n"))
+def test_totals_change_only_the_partitions_with_their_keys(spark, warehouse):
+    sums = spark.range(8).selectExpr("nullif(id, 0) AS key", "1L AS n")
+    warehouse.publish("sums", sums, Layout("key DIV 2"))
     before = set(warehouse.read("sums").inputFiles())
     added = frame(spark, "key long, n long", [(None, 4), (1, -1), (50, 2), (50, 1)])
     add_totals(warehouse, "sums", added, ["key"])
