@@ -7,7 +7,7 @@ words. A document is toxic if any sentence is, so scores combine by noisy-or:
 
 Training maximises the likelihood of the document labels under that formula. The credit for a toxic
 document thereby goes to the sentences that explain it best, which also locates them. A sentence
-without a cue scores 0, so length alone never makes a text look toxic.
+with no cue or only faint ones scores 0, so length alone never makes a text look toxic.
 """
 
 from collections.abc import Iterator
@@ -35,6 +35,7 @@ _MIN_EVIDENCE = 10.83
 
 # The bias is so low that a cue without weight adds next to nothing, and can be dropped.
 _BIAS = -6.0
+_FAINT_HAZARD = 0.05
 _SPARSITY = 0.02
 _STEPS = 300
 _STEP_SIZE = 0.2
@@ -97,6 +98,7 @@ def score_toxicity(
     def score(block: TextBlock) -> dict:
         hits = _find_cues(block, model.cues)
         hazards = np.logaddexp(0, model.bias + np.bincount(hits.sentence, model.weights[hits.cue]))
+        hazards[hazards < _FAINT_HAZARD] = 0
         in_text = np.bincount(block.text_at(hits.starts), hazards, len(block))
         chances = -np.expm1(-hazards)
         shown = chances >= sentence_threshold
