@@ -15,7 +15,6 @@ from bookmart.operators.joins import lookup, matched
 from bookmart.operators.zscore import THRESHOLD, with_zscore
 from bookmart.plans.marts import city_days
 from bookmart.plans.weather import rain_band, with_weather
-from bookmart.schemas import WEATHER_MEASURES
 from bookmart.scratch import materialize, workspace
 
 # Weather that has an effect of its own, besides light and heavy rain. Spark puts NaN above all.
