@@ -23,7 +23,7 @@ def catch_up(
     with workspace(warehouse.spark) as store:
         run_date = F.to_date(F.max("received_at")).alias("run_date")
         runs = store(changes.groupBy("batch_no").agg(run_date))
-        batches = sorted(run.batch_no for run in runs.collect())
+        batches = sorted(number for (number,) in runs.select("batch_no").collect())
         receipt = Receipt("catch-up", max(batches, default=0))
         name = f"{receipt.source}-{len(batches)}-until-{receipt.position}"
 

@@ -15,6 +15,8 @@ SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
+    # A few hundred partition folders are listed sooner than a job for that could start.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # One increment of a stream generates more than the 100 classes that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python line behind every `Column` call can cost more than a small job.

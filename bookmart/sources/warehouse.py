@@ -55,7 +55,8 @@ class Layout(NamedTuple):
     """How rows are arranged, so that reads and changes skip most of them.
 
     `partition_by` is a column or an SQL expression, with a folder for each of its values. Without
-    it, the table is one partition. Files are cut and ordered by the columns of `cluster_by`.
+    it, the table is one partition. Files are cut and ordered by the columns of `cluster_by`; only
+    that costs a shuffle.
     """
 
     partition_by: str | None = None
@@ -248,8 +249,6 @@ class Warehouse:
         if cluster_by:
             order = [name for name in (partition_by, *cluster_by) if name]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif partition_by:
-            rows = rows.hint("rebalance", partition_by)
         rows.write.parquet(folder, partitionBy=partition_by)
         if not partition_by:
             return [folder]
