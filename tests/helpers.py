@@ -29,6 +29,7 @@ def start_session(folder: Path) -> SparkSession:
         .config("spark.driver.memory", "3g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn512m")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "256")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
