@@ -35,7 +35,8 @@ _DIALECT = {
     "header": True,
 }
 _FIELDS = "_fields"
-_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# A quote that is never closed takes the rest of its line, and no more.
+_FIELD = r',((?:"(?:[^"]++|"")*+)?[^,]*+)'
 _IS_RECORD = r"line_text RLIKE r'[^ \t]'"
 
 

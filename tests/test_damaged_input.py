@@ -91,7 +91,7 @@ def test_csv_records(spark, tmp_path):
     expected = {line: record_by_hand(line) for line in lines if WELL_QUOTED.fullmatch(f"{line},")}
 
     path = write_lines(tmp_path / "bookings.csv", ",".join(BOOKINGS.names), *expected)
-    loaded = delivery.accepted(delivery.read_delivery(spark.read, path, BOOKINGS))
+    loaded = delivery.accepted(delivery.read_delivery(spark, [path], BOOKINGS))
     assert bag(loaded.select(*BOOKINGS.names)) == bag(v for v, _, _ in expected.values() if v)
 
     logged = frame(spark, CSV_LINES, [(0, "bookings.csv", 2, line) for line in expected])
