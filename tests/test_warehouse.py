@@ -90,12 +90,13 @@ def test_a_copied_warehouse_reads_only_its_own_files(spark, tmp_path):
 def test_totals_change_only_the_partitions_with_their_keys(spark, warehouse):
     sums = spark.range(8).selectExpr("nullif(id, 0) AS key", "1L AS n")
     warehouse.publish("sums", sums, Layout("key DIV 2"))
-    before = set(warehouse.read("sums").inputFiles())
+    before = warehouse.version("sums")
     added = frame(spark, "key long, n long", [(None, 4), (1, -1), (50, 2), (50, 1)])
     add_totals(warehouse, "sums", added, ["key"])
     expected = [(None, 5), *[(key, 1) for key in range(2, 8)], (50, 3)]
     assert bag(warehouse.read("sums")) == bag(expected)
-    assert len(before & set(warehouse.read("sums").inputFiles())) == 3
+    untouched = set(before.paths) & set(warehouse.version("sums").paths)
+    assert sorted(untouched) == before.folders(["1", "2", "3"])
 
 
 def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark, tmp_path):
