@@ -24,6 +24,8 @@ def with_documents(keyed: DataFrame, docs: DataFrame, key: Column) -> DataFrame:
     others = [quoted(name) for name in docs.columns if name.lower() != "text"]
     tie_break = F.xxhash64(F.to_json(F.struct(*others))).alias("tie_break")
     place = F.row_number().over(Window.partitionBy("key").orderBy("tie_break"))
+    # If the join had to cast the key, it could not reuse the shuffle of the window.
+    key = key.cast(keyed.schema["key"].dataType).alias("key")
     packed = docs.select(key, tie_break, F.struct("*").alias("doc"))
     single = packed.withColumn("place", place).where("place = 1").select("key", "doc")
     return single.join(keyed, "key")

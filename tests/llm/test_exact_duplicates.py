@@ -7,7 +7,7 @@ from bookmart.llm import exact_duplicates, queries
 from bookmart.llm.definitions import EXACT_DUPLICATE_GROUPS_SQL
 from bookmart.llm.exact_duplicates import Chunking
 from tests.comparing import assert_same_rows, run_sql
-from tests.helpers import bag
+from tests.helpers import bag, final_plan
 from tests.llm.corpus import block_of, documents, lowered, odd_rows, prose
 
 LONG = prose(30, 5_000)
@@ -43,9 +43,11 @@ def test_groups_are_exact_even_if_digests_collide(spark, digest_bits):
     )
 
 
-def test_one_whole_row_of_each_group_stays(spark):
+@pytest.mark.usefixtures("many_tasks")
+def test_one_whole_row_of_each_group_stays_after_one_shuffle_of_each_side(spark):
     kept = exact_duplicates.drop_exact_duplicates(documents(spark, ROWS))
     assert bag(kept) == bag(documents(spark, [rows[-1] for rows in groups_by_hand().values()]))
+    assert final_plan(kept).count("Exchange hashpartitioning") == 2
 
 
 def test_an_empty_table_has_no_groups(spark):
