@@ -2,13 +2,15 @@
 
 1. Rows with the same set become one node, so copies cost nothing further.
 2. Nodes that agree in a band of minima share a bucket. Only they have their sets read again.
-3. Each member of a bucket is compared with its pivot, the member that is like the most others.
-4. Members that this did not tie together are compared with the rest of their bucket. A large
+3. A crowded bucket sheds the members that provably have too many shingles of their own to be
+   similar to any other, such as different texts around one common passage.
+4. Each member of a bucket is compared with its pivot, the member that is like the most others.
+5. Members that this did not tie together are compared with the rest of their bucket. A large
    bucket is cut into tiles of bounded size, each of which returns only a spanning set of links.
 
 A comparison first estimates the similarity from the b-bit signatures, and then confirms it on the
-full sets. No bucket is capped and no list of all its pairs is made. A bucket of near copies costs
-time in proportion to its size; one of texts that just miss the threshold, to its square.
+full sets. No bucket is capped and no list of all its pairs is made. Only the last step can cost
+more than in proportion to a bucket's size.
 """
 
 import numpy as np
@@ -29,6 +31,9 @@ from bookmart.scratch import Store, materialize, workspace
 TILE_SHINGLES = 1_000_000
 _MEMBER_SHINGLES = 1_000
 
+# In a bucket of up to this many members, comparing them costs less than ruling them out.
+_CROWD = 32
+
 # Orders rows by their id, with null ids last.
 _SENIORITY = "struct(isnull(key.doc_id) AS no_id, key, row)"
 
@@ -108,7 +113,11 @@ def _candidates(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFram
     sharing = (
         lookup(entries, sizes, ["bucket"], how="inner")
         .groupBy("node")
-        .agg(F.expr("collect_list(bucket) AS buckets"), F.expr("sum(count) AS reach"))
+        .agg(
+            F.expr("collect_list(bucket) AS buckets"),
+            F.expr("sum(count) AS reach"),
+            F.expr(f"max(count) > {_CROWD} AS in_crowd"),
+        )
         .join(nodes.select("node", "key", "n_shingles", "signature"), "node")
     )
     texts = with_documents(sharing, docs.select("doc_id", "text"), row_key())
@@ -119,9 +128,7 @@ def _candidates(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFram
 
 def _links(candidates: DataFrame, minhash: MinHash, tile_shingles: int, store: Store) -> DataFrame:
     """Confirmed links (`node`, `other`) that connect all the similar pairs of each bucket."""
-    members = candidates.selectExpr("node", "reach", "n_shingles", "explode(buckets) AS bucket")
-    pivots = members.groupBy("bucket").agg(F.expr("max_by(node, struct(reach, node)) AS other"))
-    members = store(lookup(members, pivots, ["bucket"]).where("node != other"))
+    members = store(_members(candidates, minhash))
     stars = store(_confirmed(members.select("node", "other").distinct(), candidates, minhash))
 
     # Members with the same `hub` are known to be connected, and need no comparison.
@@ -137,6 +144,33 @@ def _links(candidates: DataFrame, minhash: MinHash, tile_shingles: int, store: S
     return stars.select("node", "other").union(remaining)
 
 
+def _members(candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each `bucket` and `node` in it that may have a link there, with the pivot as `other`.
+
+    A node shares at most the shingles that are not its own alone, and that with a set no smaller
+    than the smallest of the bucket. That bounds its similarity from above, so no link is lost.
+    """
+    held = candidates.where("in_crowd").selectExpr("node", "explode(shingles) AS shingle")
+    holders = held.groupBy("shingle").agg(F.expr("min(node) AS node"), F.expr("count(*) AS nodes"))
+    own = holders.where("nodes = 1").groupBy("node").agg(F.expr("count(*) AS n_own"))
+
+    nodes, bucket = candidates.drop("signature", "shingles"), "explode(buckets) AS bucket"
+    pivots = (
+        nodes.selectExpr("*", bucket)
+        .groupBy("bucket")
+        .agg(
+            F.expr("max_by(node, struct(reach, node)) AS other"),
+            F.expr("min(n_shingles) AS smallest"),
+            F.expr(f"count(*) > {_CROWD} AS is_crowded"),
+        )
+    )
+    members = lookup(nodes.join(own, "node", "left").selectExpr("*", bucket), pivots, ["bucket"])
+    common = F.expr("n_shingles - zeroifnull(n_own)")
+    may_link = minhash.is_similar(common, F.col("n_shingles"), F.greatest(common, "smallest"))
+    hopeful = members.where("node != other").where(~F.col("is_crowded") | may_link)
+    return hopeful.select("bucket", "node", "n_shingles", "other")
+
+
 def _confirmed(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
     """The pairs that are similar. The pivot is joined last, so its set is shuffled only once."""
     own = candidates.select("node", "reach", "n_shingles", "signature", "shingles")

@@ -84,6 +84,23 @@ def test_classes_equal_those_of_all_pairs_when_buckets_are_tiled(spark, classes)
     assert all(texts in together for texts in [set(CHAIN), set(AT_THE_LIMIT), {JUST_BELOW[0]}])
 
 
+def test_a_crowd_of_near_misses_is_not_compared_pair_by_pair(spark, monkeypatch):
+    shared = numbered_words("shared", 0, 104)
+    misses = [f"{shared} {numbered_words(f'{n}-', 0, 13)}" for n in range(400)]
+    copies = [f"{numbered_words('copy', 0, 200)} end{n}" for n in range(400)]
+    tiles, dealt = near_duplicates._tiles, []
+
+    def counting(*arguments):
+        dealt.append(tiles(*arguments).count())
+        return tiles(*arguments)
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counting)
+    docs = documents(spark, list(enumerate(misses + copies)))
+    found = near_duplicates.near_duplicate_classes(docs).select("doc_id", "component_id")
+    assert bag(found) == bag((n, min(n, 400)) for n in range(800))
+    assert dealt == [0]
+
+
 def test_one_whole_row_of_each_class_stays(spark, classes):
     kept = near_duplicates.drop_near_duplicates(documents(spark, ROWS))
     assert bag(kept) == bag(documents(spark, [members[0][0] for members in classes]))
