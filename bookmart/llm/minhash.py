@@ -116,6 +116,11 @@ class MinHash:
         least = self._exact_threshold
         return shared * least.denominator >= (size + other_size - shared) * least.numerator
 
+    def largest_partner(self, shared, size):
+        """The greatest `other_size` for which `is_similar` holds, not yet rounded down."""
+        least = self._exact_threshold
+        return shared * (least.numerator + least.denominator) / least.numerator - size
+
     @cached_property
     def _exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)

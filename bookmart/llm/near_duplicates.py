@@ -2,11 +2,9 @@
 
 1. Rows with the same set become one node, so copies cost nothing further.
 2. Nodes that agree in a band of minima share a bucket. Only they have their sets read again.
-3. A crowded bucket sheds the members that provably have too many shingles of their own to be
-   similar to any other, such as different texts around one common passage.
-4. Each member of a bucket is compared with its pivot, the member that is like the most others.
-5. Members that this did not tie together are compared with the rest of their bucket. A large
-   bucket is cut into tiles of bounded size, each of which returns only a spanning set of links.
+3. Each member of a bucket is compared with its pivot, the member that is like the most others.
+4. Members that this did not tie together are compared with the rest of their bucket, as far as an
+   exact filter cannot rule that out (see `buckets`).
 
 A comparison first estimates the similarity from the b-bit signatures, and then confirms it on the
 full sets. No bucket is capped and no list of all its pairs is made. Only the last step can cost
@@ -14,12 +12,12 @@ more than in proportion to a bucket's size.
 """
 
 import numpy as np
-import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookmart.llm.arrays import as_lists, bounds_of, ranges
+from bookmart.llm.arrays import as_lists
+from bookmart.llm.buckets import TILE_SHINGLES, missing_links
 from bookmart.llm.minhash import MinHash
 from bookmart.llm.rows import row_key, with_documents
 from bookmart.llm.text import TextBlock, per_text
@@ -27,13 +25,6 @@ from bookmart.operators.graph import connected_components
 from bookmart.operators.joins import lookup
 from bookmart.scratch import Store, materialize, workspace
 
-# Each side of a tile holds about this many shingles. A member counts for some more than it has.
-TILE_SHINGLES = 1_000_000
-_MEMBER_SHINGLES = 1_000
-
-# In a bucket of up to this many members, comparing them costs less than ruling them out.
-_CROWD = 32
-
 # Orders rows by their id, with null ids last.
 _SENIORITY = "struct(isnull(key.doc_id) AS no_id, key, row)"
 
@@ -113,11 +104,7 @@ def _candidates(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFram
     sharing = (
         lookup(entries, sizes, ["bucket"], how="inner")
         .groupBy("node")
-        .agg(
-            F.expr("collect_list(bucket) AS buckets"),
-            F.expr("sum(count) AS reach"),
-            F.expr(f"max(count) > {_CROWD} AS in_crowd"),
-        )
+        .agg(F.expr("collect_list(bucket) AS buckets"), F.expr("sum(count) AS reach"))
         .join(nodes.select("node", "key", "n_shingles", "signature"), "node")
     )
     texts = with_documents(sharing, docs.select("doc_id", "text"), row_key())
@@ -128,111 +115,37 @@ def _candidates(docs: DataFrame, nodes: DataFrame, minhash: MinHash) -> DataFram
 
 def _links(candidates: DataFrame, minhash: MinHash, tile_shingles: int, store: Store) -> DataFrame:
     """Confirmed links (`node`, `other`) that connect all the similar pairs of each bucket."""
-    members = store(_members(candidates, minhash))
-    stars = store(_confirmed(members.select("node", "other").distinct(), candidates, minhash))
+    entries = candidates.selectExpr("node", "n_shingles", "reach", "explode(buckets) AS bucket")
+    pivots = entries.groupBy("bucket").agg(F.expr("max_by(node, struct(reach, node)) AS other"))
+    members = store(lookup(entries.drop("reach"), pivots, ["bucket"]).where("node != other"))
+    likely = store(_likely(members.select("node", "other").distinct(), candidates, minhash))
+    hubs = connected_components(_confirmed(likely, candidates, minhash))
 
-    # Members with the same `hub` are known to be connected, and need no comparison.
-    hubs = stars.groupBy("node").agg(F.expr("max_by(other, struct(other_reach, other)) AS hub"))
     members = members.join(hubs, "node", "left").selectExpr(
-        "bucket", "node", "coalesce(hub, node) AS hub", f"n_shingles + {_MEMBER_SHINGLES} AS load"
+        "bucket", "node", "coalesce(component, node) AS hub", "n_shingles"
     )
     sets = candidates.select("node", "signature", "shingles")
-    tiles = lookup(_tiles(members, tile_shingles), sets, ["node"], how="inner")
-    remaining = tiles.groupBy("bucket", "tile").applyInArrow(
-        lambda tile: _spanning_links(tile, minhash), "node long, other long"
-    )
-    return stars.select("node", "other").union(remaining)
-
+    missing = missing_links(members, sets, minhash, tile_shingles, store)
+    return hubs.selectExpr("node", "component AS other").union(missing)
 
-def _members(candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each `bucket` and `node` in it that may have a link there, with the pivot as `other`.
 
-    A node shares at most the shingles that are not its own alone, and that with a set no smaller
-    than the smallest of the bucket. That bounds its similarity from above, so no link is lost.
-    """
-    held = candidates.where("in_crowd").selectExpr("node", "explode(shingles) AS shingle")
-    holders = held.groupBy("shingle").agg(F.expr("min(node) AS node"), F.expr("count(*) AS nodes"))
-    own = holders.where("nodes = 1").groupBy("node").agg(F.expr("count(*) AS n_own"))
-
-    nodes, bucket = candidates.drop("signature", "shingles"), "explode(buckets) AS bucket"
-    pivots = (
-        nodes.selectExpr("*", bucket)
-        .groupBy("bucket")
-        .agg(
-            F.expr("max_by(node, struct(reach, node)) AS other"),
-            F.expr("min(n_shingles) AS smallest"),
-            F.expr(f"count(*) > {_CROWD} AS is_crowded"),
-        )
-    )
-    members = lookup(nodes.join(own, "node", "left").selectExpr("*", bucket), pivots, ["bucket"])
-    common = F.expr("n_shingles - zeroifnull(n_own)")
-    may_link = minhash.is_similar(common, F.col("n_shingles"), F.greatest(common, "smallest"))
-    hopeful = members.where("node != other").where(~F.col("is_crowded") | may_link)
-    return hopeful.select("bucket", "node", "n_shingles", "other")
+def _likely(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
+    """The pairs whose signatures are close enough for their sets to be fetched."""
+    estimate = F.expr(minhash.estimate_sql("signature", "other_signature"))
+    both = _with_both_sides(pairs, candidates, "signature")
+    return both.where(estimate >= minhash.lowest_estimate).select("node", "other")
 
 
 def _confirmed(pairs: DataFrame, candidates: DataFrame, minhash: MinHash) -> DataFrame:
-    """The pairs that are similar. The pivot is joined last, so its set is shuffled only once."""
-    own = candidates.select("node", "reach", "n_shingles", "signature", "shingles")
-    theirs = own.toDF("other", *[f"other_{name}" for name in own.columns[1:]])
-    both = lookup(pairs.join(own, "node"), theirs, ["other"], how="inner")
-    estimate = F.expr(minhash.estimate_sql("signature", "other_signature"))
+    """The pairs whose full sets are similar."""
     shared = F.size(F.array_intersect("shingles", "other_shingles")).cast("long")
-    likely = both.where(estimate >= minhash.lowest_estimate).withColumn("shared", shared)
-    sizes = F.col("shared"), F.col("n_shingles"), F.col("other_n_shingles")
-    return likely.where(minhash.is_similar(*sizes)).select("node", "other", "other_reach")
-
-
-def _tiles(members: DataFrame, tile_shingles: int) -> DataFrame:
-    """Deal the members of each bucket with several hubs to the tiles of a grid.
-
-    Every member goes to all tiles of one column. A stray, which does not belong to the bucket's
-    main hub, also goes to all tiles of one line. So each stray meets each member in some tile.
-    """
-    hubs = members.groupBy("bucket", "hub").agg(
-        F.expr("sum(load) AS load"), F.expr("count(*) AS size")
-    )
-    grids = (
-        hubs.groupBy("bucket")
-        .agg(
-            F.expr("max_by(hub, struct(load, hub)) AS main_hub"),
-            F.expr(f"least(ceil((sum(load) - max(load)) / {tile_shingles}), sum(size)) AS height"),
-            F.expr(f"least(ceil(sum(load) / {tile_shingles}), sum(size)) AS width"),
-        )
-        .where("height > 0")
-    )
-    in_column = "sequence(pmod(xxhash64(node), width), height * width - 1, width)"
-    line_start = "pmod(xxhash64(node), height) * width"
-    in_line = f"sequence({line_start}, {line_start} + width - 1)"
-    return lookup(members, grids, ["bucket"], how="inner").selectExpr(
-        "bucket",
-        "node",
-        "hub",
-        "hub != main_hub AS is_stray",
-        f"explode(if(hub != main_hub, array_union({in_column}, {in_line}), {in_column})) AS tile",
-    )
+    largest = minhash.largest_partner(shared, F.size("shingles"))
+    both = _with_both_sides(pairs, candidates, "shingles")
+    return both.where(F.size("other_shingles") <= largest).select("node", "other")
 
 
-def _spanning_links(tile: pa.Table, minhash: MinHash) -> pa.Table:
-    """Compare each stray with the members after it, skipping those it is already connected to."""
-    tile = tile.sort_by([("is_stray", "descending"), ("node", "ascending")])
-    nodes, group = tile["node"].to_numpy(), tile["hub"].to_numpy().copy()
-    signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    sets = tile["shingles"].combine_chunks()
-    shingles, bounds = sets.values.to_numpy(), sets.offsets.to_numpy().astype(np.int64)
-    sizes, links = np.diff(bounds), []
-    for stray in range(np.count_nonzero(tile["is_stray"].to_numpy())):
-        others = stray + np.flatnonzero(group[stray:] != group[stray])
-        estimates = minhash.estimate(signatures[stray], signatures[others])
-        others = others[estimates >= minhash.lowest_estimate]
-        if not len(others):
-            continue
-        own = shingles[bounds[stray] : bounds[stray + 1]]
-        theirs = shingles[ranges(bounds[others], sizes[others])]
-        is_shared = own.take(np.searchsorted(own, theirs), mode="clip") == theirs
-        shared = np.add.reduceat(is_shared, bounds_of(sizes[others])[:-1])
-        similar = others[minhash.is_similar(shared, sizes[stray], sizes[others])]
-        reached, first = np.unique(group[similar], return_index=True)
-        links += [(nodes[stray], other) for other in nodes[similar[first]]]
-        group[np.isin(group, reached)] = group[stray]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["node", "other"])
+def _with_both_sides(pairs: DataFrame, candidates: DataFrame, column: str) -> DataFrame:
+    """Add a column of `node` and of the pivot, which comes last so that it is shuffled once."""
+    own = candidates.select("node", column)
+    theirs = own.toDF("other", f"other_{column}")
+    return lookup(pairs.join(own, "node"), theirs, ["other"], how="inner")

@@ -1,11 +1,13 @@
 import math
+from collections.abc import Sequence
 from itertools import combinations
 from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
-from bookmart.llm import near_duplicates, queries
+from bookmart.llm import buckets, near_duplicates, queries
 from bookmart.llm.definitions import NEAR_DUPLICATE_COMPONENTS_SQL
 from bookmart.llm.minhash import MinHash
 from tests.comparing import assert_same_rows, run_sql
@@ -49,6 +51,40 @@ def classes() -> list[list[tuple]]:
     return [[(rows[n], len(sets[n])) for n in np.flatnonzero(label == c)] for c in set(label)]
 
 
+@pytest.fixture
+def tiled(monkeypatch) -> list[Row]:
+    """The `rows` that each run deals to tiles, and the `pairs` with a stray that meet there."""
+    tiles, work = buckets._tiles, []
+
+    def counting(members):
+        pairs = members.where("is_stray").selectExpr("zeroifnull(sum(size))").first()[0]
+        work.append(Row(rows=tiles(members).count(), pairs=pairs))
+        return tiles(members)
+
+    monkeypatch.setattr(buckets, "_tiles", counting)
+    return work
+
+
+def family(count: int, edits: Sequence[int], replacements: Sequence[str]) -> list[str]:
+    """Copies of one text. Half of them are edited further from an earlier copy."""
+    random, original = Random(count), numbered_words("kin", 0, 150).split()
+    copies = [original]
+    while len(copies) < count:
+        words = list(random.choice([original, random.choice(copies)]))
+        for place in random.sample(range(len(words)), random.choice(edits)):
+            words[place] = random.choice(replacements).format(random.randrange(50))
+        copies.append(words)
+    return [" ".join(words) for words in copies]
+
+
+def components_of_all_pairs(texts: Sequence[str]) -> list[int]:
+    sets, label = list(map(shingles_of, texts)), np.arange(len(texts))
+    for a, b in combinations(range(len(texts)), 2):
+        if label[a] != label[b] and 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b])):
+            label[label == max(label[a], label[b])] = min(label[a], label[b])
+    return label.tolist()
+
+
 @pytest.mark.parametrize("bits", [1, 2, 8])
 def test_estimates_are_corrected_for_chance_and_agree_with_sql(spark, bits):
     minhash = MinHash(permutations=1_024, bits=bits)
@@ -84,21 +120,42 @@ def test_classes_equal_those_of_all_pairs_when_buckets_are_tiled(spark, classes)
     assert all(texts in together for texts in [set(CHAIN), set(AT_THE_LIMIT), {JUST_BELOW[0]}])
 
 
-def test_a_crowd_of_near_misses_is_not_compared_pair_by_pair(spark, monkeypatch):
+def test_a_crowd_of_near_misses_is_not_compared_pair_by_pair(spark, tiled):
     shared = numbered_words("shared", 0, 104)
     misses = [f"{shared} {numbered_words(f'{n}-', 0, 13)}" for n in range(400)]
     copies = [f"{numbered_words('copy', 0, 200)} end{n}" for n in range(400)]
-    tiles, dealt = near_duplicates._tiles, []
-
-    def counting(*arguments):
-        dealt.append(tiles(*arguments).count())
-        return tiles(*arguments)
-
-    monkeypatch.setattr(near_duplicates, "_tiles", counting)
     docs = documents(spark, list(enumerate(misses + copies)))
     found = near_duplicates.near_duplicate_classes(docs).select("doc_id", "component_id")
     assert bag(found) == bag((n, min(n, 400)) for n in range(800))
-    assert dealt == [0]
+    assert [work.rows for work in tiled] == [0]
+
+
+def test_the_strays_of_a_crowd_find_their_links_through_rare_shingles(spark, tiled):
+    texts = family(1_200, edits=[1, 2, 3, 4], replacements=["new{}"])
+    found = near_duplicates.near_duplicate_classes(documents(spark, list(enumerate(texts))))
+    expected = components_of_all_pairs(texts)
+    assert bag(found.select("doc_id", "component_id")) == bag(enumerate(expected))
+    assert 50 < len(set(expected)) < 600
+    assert tiled[0].pairs < 0.1 * math.comb(len(texts), 2)
+
+
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize("tile_shingles", [30_000, buckets.TILE_SHINGLES])
+def test_thinning_loses_no_link_between_texts_of_different_sizes(spark, tile_shingles):
+    texts = family(500, edits=[1, 2, 3, 4, 5], replacements=["", "new{}", "more {} words"])
+    texts += [" ".join(text.split()[n % 35 :]) for n, text in enumerate(texts[:100])]
+    docs = documents(spark, list(enumerate(texts)))
+    found = near_duplicates.near_duplicate_classes(docs, tile_shingles=tile_shingles)
+    expected = components_of_all_pairs(texts)
+    assert bag(found.select("doc_id", "component_id")) == bag(enumerate(expected))
+
+
+@pytest.mark.parametrize("threshold", [0.7, 0.8, 0.85, 1.0])
+def test_the_largest_partner_is_the_last_one_that_is_similar(threshold):
+    minhash = MinHash(threshold=threshold)
+    shared, size, other_size = np.ogrid[:150, :150, :150]
+    fits = other_size <= minhash.largest_partner(shared, size)
+    assert (fits == minhash.is_similar(shared, size, other_size)).all()
 
 
 def test_one_whole_row_of_each_class_stays(spark, classes):
