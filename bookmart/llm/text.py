@@ -106,6 +106,9 @@ def blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[slice, Te
     costs = pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES
     for rows in portions(bounds_of(costs), size):
         yield rows, TextBlock(texts[rows].to_pylist())
+    # Spark reuses its workers, whose allocators would hold their peak through all later stages.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def per_text(spark: SparkSession, work: Callable[[TextBlock], Mapping], fields: str) -> Column:
