@@ -1,8 +1,10 @@
 """Allowing and blocking URLs: by explicit rules, and otherwise by boosted trees on their spelling.
 
 A URL's host follows its first `://` up to `/`, `?` or `#`, with A-Z in lower case. Its path runs
-from there up to `?` or `#`. Both are empty if the URL is null or has no `://`. Everything here is
-a column expression, so judging is one pass without a shuffle.
+from there up to `?` or `#`. Both are empty if the URL is null or has no `://`.
+
+Rules and trees are column expressions. The statistics of host suffixes are a stored table, which
+Spark broadcasts if its size allows, and then judging is one pass without a shuffle.
 """
 
 import re
@@ -14,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bookmart.llm.boosting import BoostedTrees, Boosting, train_trees
+from bookmart.operators.joins import lookup
+from bookmart.scratch import materialize, workspace
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -52,6 +56,9 @@ FEATURES = {
 }
 _SUFFIX_RATE = "suffix_block_rate"
 
+# So many examples at the overall rate keep a rare suffix from repeating its own few labels.
+_PRIOR_EXAMPLES = 10
+
 
 class Rule(NamedTuple):
     """Fits `host` and its subdomains, if the URL's path starts with `path`."""
@@ -66,10 +73,10 @@ class Rule(NamedTuple):
 
 
 class UrlModel(NamedTuple):
-    """The trees, with the share of blocked examples for common host suffixes and for all."""
+    """The trees, with the share of blocked examples for each host `suffix` and for all."""
 
     trees: BoostedTrees
-    suffix_rates: dict[str, float]
+    suffix_rates: DataFrame
     overall_rate: float
 
 
@@ -89,33 +96,23 @@ def seed_labels(
 
 
 def train_url_model(
-    labelled: DataFrame,
-    *,
-    max_examples: int = 20_000,
-    max_suffixes: int = 200,
-    boosting: Boosting = Boosting(),
+    labelled: DataFrame, *, max_examples: int = 20_000, boosting: Boosting = Boosting()
 ) -> UrlModel:
-    """Learn from a `url` and a boolean `blocked`, on at most `max_examples` distinct URLs.
+    """Learn from a `url` and a boolean `blocked`. The trees see at most `max_examples` URLs.
 
-    They are chosen by their hash. Rows with a null are left out, and a URL with both labels counts
-    as blocked. The rates of the `max_suffixes` most common suffixes are counted over all labelled
-    URLs; other suffixes get the overall rate.
+    Those are distinct, and chosen by their hash. Rows with a null are left out, and a URL with both
+    labels counts as blocked. Every suffix gets its rate from all labelled URLs.
     """
     distinct = labelled.select("url", "blocked").dropna().groupBy("url")
-    examples = distinct.agg(F.max("blocked").alias("blocked"))
-    counts = (
-        _parsed(examples, "blocked")
-        .rollup("suffix")
-        .agg(F.expr("count(*) AS urls"), F.expr("count_if(blocked) AS blocked"))
-        .orderBy(F.desc("urls"), F.asc_nulls_first("suffix"))
-        .take(max_suffixes + 1)
-    )
-    overall = counts[0].blocked / counts[0].urls if counts else 0.0
-    # Ten examples at the overall rate keep a rare suffix from repeating its own few labels.
-    rates = {row.suffix: (row.blocked + 10 * overall) / (row.urls + 10) for row in counts[1:]}
-    sample = _parsed(examples.orderBy(F.xxhash64("url"), "url").limit(max_examples), "blocked")
-    described = _described(sample, rates, overall)
-    trees = train_trees(described, [*FEATURES, _SUFFIX_RATE], "blocked", boosting)
+    with workspace(labelled.sparkSession) as store:
+        examples = store(distinct.agg(F.max("blocked").alias("blocked")))
+        (overall,) = examples.selectExpr("coalesce(avg(int(blocked)), 0D)").first()
+        blocked = F.count_if("blocked") + _PRIOR_EXAMPLES * overall
+        rate = (blocked / (F.count("*") + _PRIOR_EXAMPLES)).alias(_SUFFIX_RATE)
+        rates = materialize(_parsed(examples, "blocked").groupBy("suffix").agg(rate))
+        sample = _parsed(examples.orderBy(F.xxhash64("url"), "url").limit(max_examples), "blocked")
+        described = _described(sample, rates, overall)
+        trees = train_trees(described, [*FEATURES, _SUFFIX_RATE], "blocked", boosting)
     return UrlModel(trees, rates, overall)
 
 
@@ -125,8 +122,8 @@ def judge_urls(
     """Per row: `page_id`, `host`, `path`, the longest fitting `rule`, `verdict` and `block_score`.
 
     The verdict is the rule's, and of equally long rules the first counts. Without a rule, a URL is
-    blocked if the model scores it above `threshold`. A null URL is scored as an empty one. Other
-    columns are ignored, and repeated rows are each judged.
+    blocked if the model scores it above `threshold`. A null URL is scored as an empty one, and an
+    unknown suffix has the overall rate. Other columns are ignored; repeated rows are each judged.
     """
     described = _described(_parsed(pages, "page_id"), model.suffix_rates, model.overall_rate)
     judged = described.withColumns({"fit": _best_rule(rules), "score": model.trees.probability()})
@@ -150,12 +147,9 @@ def _parsed(pages: DataFrame, *carried: str) -> DataFrame:
     return parsed.withColumn("suffix", F.substring_index("host", ".", -1))
 
 
-def _described(parsed: DataFrame, suffix_rates: dict[str, float], overall_rate: float) -> DataFrame:
-    rate = F.when(F.lit(False), overall_rate)
-    for suffix, known in suffix_rates.items():
-        rate = rate.when(F.col("suffix") == suffix, known)
-    features = {name: F.expr(feature) for name, feature in FEATURES.items()}
-    return parsed.withColumns({**features, _SUFFIX_RATE: rate.otherwise(overall_rate)})
+def _described(parsed: DataFrame, suffix_rates: DataFrame, overall_rate: float) -> DataFrame:
+    rated = lookup(parsed, suffix_rates, ["suffix"]).fillna(overall_rate, _SUFFIX_RATE)
+    return rated.withColumns({name: F.expr(feature) for name, feature in FEATURES.items()})
 
 
 def _best_rule(rules: Sequence[Rule]) -> Column:

@@ -68,6 +68,17 @@ def test_trees_judge_unseen_urls_by_their_spelling(spark):
     assert sum((row.verdict == "block") == unseen[row.page_id][1] for row in judged) >= 294
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_every_suffix_is_judged_by_its_own_labels_however_many_there_are(spark):
+    is_bad = {f"s{number}": number % 2 == 0 for number in range(1_000, 2_000)}
+    rows = [(f"x://{host}.{suffix}/", bad) for suffix, bad in is_bad.items() for host in "abc"]
+    labelled = frame(spark, LABELLED, rows)
+    model = urls.train_url_model(labelled, max_examples=100, boosting=Boosting(trees=1, depth=1))
+    pages = frame(spark, PAGES, [(n, f"x://d.{suffix}/") for n, suffix in enumerate(is_bad)])
+    judged = sorted(urls.judge_urls(pages, [], model).collect())
+    assert [row.verdict == "block" for row in judged] == list(is_bad.values())
+
+
 def test_pages_without_a_rule_are_blocked_if_they_look_like_spam(spark, data_root):
     judged = queries.url_verdicts(spark, str(data_root / "sf0.1"))
     unruled = judged.where("rule IS NULL").collect()
