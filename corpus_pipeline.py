@@ -3,13 +3,25 @@
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder, and works on all that
 the stage before it kept. All but the last return rows of `docs` with their columns unchanged,
 whatever those are. An empty table passes through every stage.
+
+`run` returns the last stage's result. As a program, this file keeps the result of every stage in
+an output folder, and continues there after a stop.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bookmart.llm import exact_duplicates, mixing, near_duplicates, packing, quality
 from bookmart.llm.queries import MIXTURE, PACKING_VOCABULARY, SOURCE_WEIGHTS, read_table
 from bookmart.scratch import materialize
+from bookmart.session import build_session
+from bookmart.sources.files import Files, literal_path
+
+
+class ChangedInputError(ValueError):
+    """An output folder holds results that were made from other input files."""
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,3 +77,47 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def write_corpus(spark: SparkSession, sf_dir: str, folder: str) -> dict[str, DataFrame]:
+    """Keep each stage's result under its name in `folder`, and then the padded `sequences`.
+
+    A result appears whole or not at all, and one that is there is not computed again. So a stopped
+    run continues, in any session, unless the input files have changed. Returns the stored results.
+    """
+    files, results = Files(spark), {}
+    _tie_to_input(files, sf_dir, folder)
+
+    def keep(name: str, work: Callable[..., DataFrame], *inputs) -> DataFrame:
+        files.create_once(f"{folder}/{name}", lambda draft: work(*inputs).write.parquet(draft))
+        results[name] = spark.read.parquet(literal_path(f"{folder}/{name}"))
+        return results[name]
+
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        docs = keep(name, stage, spark, docs, sf_dir)
+    keep("sequences", packing.assemble_sequences, docs)
+    return results
+
+
+def _tie_to_input(files: Files, sf_dir: str, folder: str) -> None:
+    """Record which files the folder's results come from, or check that they still do."""
+    record, tables = f"{folder}/_input.json", ("documents", "labels")
+    found = {table: files.fingerprint(f"{sf_dir}/{table}.parquet") for table in tables}
+    if not files.exists(record):
+        files.create_json(record, found)
+    elif files.read_json(record) != found:
+        raise ChangedInputError(f"{folder} was made from other input files. Name a new folder.")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder, or that of a stopped run")
+    options = parser.parse_args(arguments)
+    for name, rows in write_corpus(build_session(), options.data_dir, options.output).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
