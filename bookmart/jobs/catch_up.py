@@ -8,8 +8,12 @@ from bookmart.jobs.upsert import upsert_backlog
 from bookmart.plans import alerts, hindsight
 from bookmart.plans.registry import FACT
 from bookmart.scratch import workspace
+from bookmart.sources.files import literal_path
 from bookmart.sources.warehouse import Receipt, Warehouse
 
+_SOURCE = "catch-up"
+_RAISED = "_runs/catch-up-alerts"
+
 
 def catch_up(
     warehouse: Warehouse, changes: DataFrame, outbox: str, lookback_days: int = alerts.LOOKBACK_DAYS
@@ -18,24 +22,33 @@ def catch_up(
 
     The outbox gets one payload per run, in a folder `batch_no=<n>`. The raw table is merged and
     the marts are built only once, however many runs were missed. The job can be started again
-    with the same backlog after a stop.
+    with the same backlog after a stop. Of a backlog that has grown, it takes only the new batches.
     """
+    receipt = Receipt(_SOURCE, changes.agg(F.max("batch_no")).first()[0] or 0)
+    name = f"{_SOURCE}-until-{receipt.position}"
+    if taken := warehouse.require("raw_bookings").receipts.get(_SOURCE):
+        changes = changes.where(F.col("batch_no") > taken.position)
+
     with workspace(warehouse.spark) as store:
         run_date = F.to_date(F.max("received_at")).alias("run_date")
         runs = store(changes.groupBy("batch_no").agg(run_date))
         batches = sorted(number for (number,) in runs.select("batch_no").collect())
-        receipt = Receipt("catch-up", max(batches, default=0))
-        name = f"{receipt.source}-{len(batches)}-until-{receipt.position}"
 
         raw, weather = warehouse.read("raw_bookings"), read_model(warehouse, "stg_weather")
         flagged = store(hindsight.anomalies_per_run(raw, changes, weather, batches))
         raised = alerts.alerts_per_run(flagged, runs, receipt.position, lookback_days)
-        raised = warehouse.keep(f"_runs/{name}/alerts", raised)
+        if taken:
+            reader = warehouse.spark.read.schema(raised.schema).option("recursiveFileLookup", True)
+            earlier = reader.parquet(literal_path(warehouse.path(_RAISED)))
+            raised = alerts.following(raised, earlier.where(F.col("batch_no") <= taken.position))
+        raised = warehouse.keep(f"{_RAISED}/{name}", raised)
         payloads = alerts.message_per_run(raised, runs, lookback_days).select("batch_no", "payload")
         warehouse.files.create_once(f"{outbox}/{name}", payloads.write.partitionBy("batch_no").text)
 
     order = {"batch": "batch_no", "sequence": ["change_id"]}
     backlog = changes.drop("received_at")
     upsert_backlog(warehouse, "raw_bookings", backlog, ["booking_id"], **order, receipt=receipt)
+    if batches and not (merged := warehouse.require("raw_bookings")).has(receipt):
+        warehouse.commit(merged.with_receipt(receipt))
     build_models(warehouse, [FACT, "metrics_daily", "anomalies_daily"])
     return raised

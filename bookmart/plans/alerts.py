@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bookmart.operators.joins import lookup
 from bookmart.operators.timeline import numbered
 
 LOOKBACK_DAYS = 2
@@ -76,6 +77,13 @@ def alerts_per_run(
     )
 
 
+def following(raised: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Rows of `alerts_per_run`, where none `is_new` whose date and city an `earlier` alert has."""
+    known = earlier.selectExpr("date", "city", "true AS _known").distinct()
+    marked = lookup(raised, known, ["date", "city"], match_nulls=True)
+    return marked.withColumn("is_new", F.expr("is_new AND _known IS NULL")).drop("_known")
+
+
 def message_per_run(raised: DataFrame, runs: DataFrame, lookback_days: int) -> DataFrame:
     """As `alert_message`, for each `batch_no` of `runs` and its rows of `alerts_per_run`."""
     listed = runs.join(raised.groupBy("batch_no").agg(*_listing()), "batch_no", "left")

@@ -166,6 +166,22 @@ def test_catching_up_survives_a_stop_and_writes_one_payload_per_run(spark, data_
         assert len(lines) == 1 + raised["batch_no"].to_pylist().count(batch)
 
 
+def test_catching_up_on_a_grown_backlog_takes_only_its_new_batches(spark, data_root, tmp_path):
+    data_dir = str(data_root / "sf0.01")
+    data, expected = DataFolder(spark, data_dir), defined_rows(data_dir, "elt_catch_up")
+    warehouse = data.warehouse("raw_bookings", "raw_weather")
+    changes = data.table("booking_changes")
+    repeating = max(row["batch_no"] for row in expected.to_pylist() if not row["is_new"])
+    first = catch_up(warehouse, changes.where(f"batch_no < {repeating}"), str(tmp_path))
+    raised = first.union(catch_up(warehouse, changes, str(tmp_path)))
+
+    loaded = warehouse.read("raw_bookings").toArrow()
+    assert_same_rows(loaded, defined_rows(data_dir, "upsert_batches_in_order"))
+    assert_same_rows(raised.drop("is_confirmed").toArrow(), expected.drop_columns("is_confirmed"))
+    payloads = list(tmp_path.glob("*/batch_no=*/part-*"))
+    assert len(payloads) == changes.select("batch_no").distinct().count()
+
+
 def test_a_second_delivery_leaves_the_marts_as_a_fresh_build_would(spark, warehouse, tmp_path):
     for number, sizes in enumerate([Sizes(20, 8, 200), Sizes(25, 9, 260)]):
         folder = str(tmp_path / f"delivery {number}")
