@@ -11,15 +11,18 @@ the documents of each source and size, so a source of any size is a short list.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bookmart.llm.rows import row_key, with_documents
 from bookmart.llm.text import WORD
-from bookmart.operators.joins import lookup
+from bookmart.operators.joins import lookup, matched
 from bookmart.operators.timeline import numbered
 from bookmart.scratch import Store, materialize, workspace
 
+# Cells that measure at most this much in memory are broadcast, which spares the texts a shuffle.
+BROADCAST_BYTES = 128 * 2**20
+
 _MAX_NEWTON_STEPS = 100
 _REPAIRS = 3
 
@@ -55,23 +58,49 @@ def plan_mixture(
 def mix_sources(
     docs: DataFrame, weights: DataFrame, *, budget: float = 1.0, max_copies: int = 2
 ) -> DataFrame:
-    """Each row, with all its columns, as often as `plan_mixture` says."""
-    taken = _plan(docs, weights, budget, max_copies).where("copies > 0")
-    copies = taken.groupBy("key").agg(F.expr("sum(copies) AS copies"))
-    # A row that is repeated very often makes its copies in parts, so that no list gets long.
-    parts = with_documents(copies, docs, row_key("source")).selectExpr(
-        "doc", "explode(sequence(copies, 1, -1000)) AS remaining"
+    """Each row, with all its columns, as often as `plan_mixture` says.
+
+    A row finds its copies from its own hash and the cut of its cell. So the texts are joined only
+    to the cells, and are shuffled only if those are too large to broadcast.
+    """
+    cuts = materialize(_cuts(_plan(docs, weights, budget, max_copies)))
+    rows, cells = _sized(docs, F.struct("*").alias("doc")), cuts.drop("key", "owed")
+    width = "48L + zeroifnull(octet_length(string(source)))"
+    if cells.selectExpr(f"zeroifnull(sum({width}))").first()[0] <= BROADCAST_BYTES:
+        cells = F.broadcast(cells)
+    own = lookup(rows, cells, ["source", "size"], match_nulls=True).selectExpr(
+        "doc", "fewest + int(xxhash64(key) < cut) AS copies"
     )
+    split = cuts.where("owed > 0").selectExpr("key", "owed AS copies")
+    owed = with_documents(split, matched(rows, split, ["key"]).select("doc.*"), row_key("source"))
+    taken = own.unionByName(owed.drop("key")).where("copies > 0")
+    # A row that is repeated very often makes its copies in parts, so that no list gets long.
+    parts = taken.selectExpr("doc", "explode(sequence(copies, 1, -1000)) AS remaining")
     return parts.selectExpr("doc", "explode(sequence(1, least(remaining, 1000)))").select("doc.*")
 
 
+def _sized(docs: DataFrame, carried: Column) -> DataFrame:
+    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
+    return docs.select(row_key("source"), "source", size, carried)
+
+
+def _cuts(planned: DataFrame) -> DataFrame:
+    """Per cell: rows whose hash is below its `cut` get one copy more than the `fewest`.
+
+    If the cut runs through the repeats of one `key`, that key is `owed` their further copies.
+    """
+    repeats = planned.groupBy("source", "size", "key").agg(
+        F.expr("min(copies) AS fewest"), F.expr("sum(copies) - count(*) * min(copies) AS owed")
+    )
+    edge = F.expr("min(struct(fewest, xxhash64(key) AS cut, key, owed)) AS edge")
+    return repeats.groupBy("source", "size").agg(edge).select("source", "size", "edge.*")
+
+
 def _plan(docs: DataFrame, weights: DataFrame, budget: float, max_copies: int) -> DataFrame:
     if budget < 0 or max_copies < 1:
         raise ValueError("The budget must not be negative, and one copy must be allowed")
-    size = F.zeroifnull(F.regexp_count("text", F.lit(WORD))).cast("long").alias("size")
     with workspace(docs.sparkSession) as store:
-        row = F.monotonically_increasing_id().alias("row")
-        sized = store(docs.select(row_key("source"), "source", size, row))
+        sized = store(_sized(docs, F.monotonically_increasing_id().alias("row")))
         rows = numbered(sized, ["source", "size", F.xxhash64("key"), "row"], "number")
         counted = F.expr("count(*) AS docs"), F.expr("min(number) AS first")
         cells = store(rows.groupBy("source", "size").agg(*counted))

@@ -81,6 +81,29 @@ def test_the_mixture_repeats_whole_rows(spark):
     assert bag(mixed) == bag(documents(spark, [row for row in rows if words_of(row[1])] * 2))
 
 
+@pytest.mark.usefixtures("many_tasks")
+@pytest.mark.parametrize(("budget", "broadcast_bytes"), [(0.4, 0), (1.3, mixing.BROADCAST_BYTES)])
+def test_the_mixture_follows_the_plan_where_repeats_of_a_row_differ_in_copies(
+    spark, monkeypatch, budget, broadcast_bytes
+):
+    monkeypatch.setattr(mixing, "BROADCAST_BYTES", broadcast_bytes)
+    rows = [(n, "w " * (1 + n % 3), None, ["a", None][n % 2]) for n in range(90)]
+    rows += [(500, "hot row", "aa", "a"), (None, "hot row", None, None)] * 3_000
+    docs = documents(spark, rows)
+    weights = mixing.cyclic_weights(docs, [1])
+    planned = mixing.plan_mixture(docs, weights, budget=budget).collect()
+    assert len({row.copies for row in planned if row.doc_id == 500}) == 2
+    assert bag(mixing.mix_sources(docs, weights, budget=budget).select("doc_id", "source")) == bag(
+        (row.doc_id, row.source) for row in planned for _ in range(row.copies)
+    )
+
+
+def test_the_texts_of_a_mixture_are_not_shuffled(spark, data_dir):
+    docs = queries.read_table(spark, data_dir, "documents")
+    mixed = mixing.mix_sources(docs, mixing.cyclic_weights(docs, [1, 2]))
+    assert "Exchange" not in final_plan(mixed).split()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None), (2, " ", None, "a")]])
 def test_a_table_without_words_gives_no_copies(spark, rows):
     docs = documents(spark, rows)
