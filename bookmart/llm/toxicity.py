@@ -10,8 +10,9 @@ document thereby goes to the sentences that explain it best, which also locates
 with no cue or only faint ones scores 0, so length alone never makes a text look toxic.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bookmart.llm.arrays import as_lists, find, owners, runs
+from bookmart.llm.arrays import as_binaries, as_lists, bounds_of, find, owners, portions, runs
 from bookmart.llm.rows import labelled_sample
 from bookmart.llm.shipping import ship_package
 from bookmart.llm.text import LINE_FEED, TextBlock, blocks, per_text, text_bytes
@@ -40,6 +41,12 @@ _SPARSITY = 0.02
 _STEPS = 300
 _STEP_SIZE = 0.2
 
+# Hits this few are fetched once, which saves a Spark job per step and gives the same weights.
+_LOCAL_HITS = 2_000_000
+_HITS_AT_ONCE = 2**18
+# Slopes are added as whole numbers of this unit, so that no sum depends on the order of its terms.
+_UNIT = 2.0**-30
+
 
 class _Hits(NamedTuple):
     """The sentences that hold a cue, and each distinct pair of such a `sentence` and a `cue`."""
@@ -50,6 +57,15 @@ class _Hits(NamedTuple):
     cue: np.ndarray
 
 
+class _Bags(NamedTuple):
+    """Whether each example is `toxic`, each sentence's `bag`, each hit's `sentence` and `cue`."""
+
+    toxic: np.ndarray
+    bag: np.ndarray
+    sentence: np.ndarray
+    cue: np.ndarray
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """`cues` are sorted hashes. `leak` is the chance that a text without any of them is toxic."""
@@ -61,29 +77,22 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    docs: DataFrame,
-    labels: DataFrame,
-    *,
-    label: str = "toxic",
-    per_class: int = 10_000,
-    max_cues: int = 50_000,
-    max_occurrences: int = 2_000_000,
+    docs: DataFrame, labels: DataFrame, *, label: str = "toxic", per_class: int = 10_000
 ) -> ToxicityModel:
     """Learn from the whole texts of at most `per_class` toxic and as many clean documents.
 
-    Spark counts all their words and picks the `max_cues` most telling ones. Only the occurrences
-    of those, `max_occurrences` at most, are collected to fit the weights. Null labels are left
-    out. Without examples of both classes there are no cues, and all texts get the same score.
+    Spark counts all their words. Every one that marks toxic documents is a cue, and its weight is
+    fitted on all its occurrences, which are kept in a stored table. Null labels are left out.
+    Without examples of both classes there are no cues, and all texts get the same score.
     """
     with workspace(docs.sparkSession) as store:
         examples = store(labelled_sample(docs, labels, label, per_class))
         sizes = {0: 0, 1: 0} | dict(examples.groupBy("label").count().collect())
-        ranked = _ranked_cues(examples, sizes[1], sizes[0]).limit(max_cues).toArrow()
-        affordable = np.cumsum(ranked["occurrences"].to_numpy()) <= max_occurrences
-        cues = np.sort(ranked["cue"].to_numpy()[affordable].view(np.uint64))
+        telling = _telling_cues(examples, sizes[1], sizes[0]).toArrow()
+        cues = np.sort(telling["cue"].to_numpy().view(np.uint64))
         if not len(cues):
             return ToxicityModel(cues, np.zeros(0), _BIAS, sizes[1] / (sizes[0] + sizes[1] + 1))
-        return _fit(cues, _bags(examples, cues).toArrow(), sizes[1], sizes[0])
+        return _fit(cues, store(_bags(examples, cues)), sizes[1], sizes[0])
 
 
 def score_toxicity(
@@ -141,7 +150,7 @@ def _find_cues(block: TextBlock, cues: np.ndarray) -> _Hits:
 
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block and feature: the toxic and all documents that have it, and its occurrences."""
+    """Per block and feature: the toxic and all documents that have it."""
     for batch in batches:
         for rows, block in blocks(batch["text"], 2**20):
             positions, values = zip(*_features(block))
@@ -149,22 +158,19 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             label = batch["label"][rows].to_numpy()[doc]
             cue = np.concatenate(values).view(np.int64)
             found = pa.table({"cue": cue, "doc": doc, "label": label})
-            per_doc = found.group_by(found.column_names, False).aggregate([([], "count_all")])
-            totals = [("label", "sum"), ("doc", "count"), ("count_all", "sum")]
-            counts = per_doc.group_by("cue", False).aggregate(totals)
-            yield from counts.rename_columns(["cue", "toxic", "docs", "occurrences"]).to_batches()
+            per_doc = found.group_by(found.column_names, False).aggregate([])
+            counts = per_doc.group_by("cue", False).aggregate([("label", "sum"), ("doc", "count")])
+            yield from counts.rename_columns(["cue", "toxic", "docs"]).to_batches()
 
 
-def _ranked_cues(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
-    """The features that mark toxic documents, the surest first."""
+def _telling_cues(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
+    """The features that mark toxic documents."""
     ship_package(examples.sparkSession)
     counts = examples.select(text_bytes(), "label").mapInArrow(
-        _count_features, "cue long, toxic long, docs long, occurrences long"
+        _count_features, "cue long, toxic long, docs long"
     )
     totals = counts.groupBy("cue").agg(
-        F.expr("sum(toxic) AS toxic"),
-        F.expr("sum(docs - toxic) AS clean"),
-        F.expr("sum(occurrences) AS occurrences"),
+        F.expr("sum(toxic) AS toxic"), F.expr("sum(docs - toxic) AS clean")
     )
     evidence = " + ".join(
         f"2 * zeroifnull({seen} * ln(try_divide({seen} * {n_toxic + n_clean}D,"
@@ -173,51 +179,83 @@ def _ranked_cues(examples: DataFrame, n_toxic: int, n_clean: int) -> DataFrame:
     )
     return (
         totals.where(f"toxic >= 2 AND toxic * {n_clean} >= {_MIN_LIFT} * clean * {n_toxic}")
-        .selectExpr("cue", "occurrences", f"{evidence} AS evidence")
-        .where(f"evidence >= {_MIN_EVIDENCE}")
-        .orderBy(F.desc("evidence"), "cue")
+        .where(f"{evidence} >= {_MIN_EVIDENCE}")
+        .select("cue")
     )
 
 
 def _bags(examples: DataFrame, cues: np.ndarray) -> DataFrame:
-    """One row per example, sentence and cue in it."""
+    """One row per example with a cue: its `label`, and its `size` pairs of sentence and cue."""
 
     def locate(block: TextBlock) -> dict:
         hits = _find_cues(block, cues)
-        starts = hits.starts[hits.sentence]
-        in_text = starts - block.bounds[block.text_at(starts)]
-        found = pa.StructArray.from_arrays([in_text, hits.cue], ["sentence", "cue"])
-        return {"hits": as_lists(found, block.split(starts))}
+        bounds = block.split(hits.starts[hits.sentence])
+        pairs = np.column_stack([hits.sentence, hits.cue]).astype("<i4").ravel()
+        return {"size": np.diff(bounds), "hits": as_binaries(pairs, 2 * bounds)}
+
+    found = per_text(examples.sparkSession, locate, "size long, hits binary")
+    located = examples.select("label", found.alias("found"))
+    return located.select("label", "found.*").where("size > 0")
 
-    found = per_text(examples.sparkSession, locate, "hits array<struct<sentence: long, cue: long>>")
-    located = examples.select(F.xxhash64("text").alias("bag"), "label", found.alias("found"))
-    return located.select("bag", "label", F.inline("found.hits"))
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[_Bags]:
+    """Rows of `_bags` as arrays, a few whole examples at a time."""
+    for batch in batches:
+        for rows in portions(bounds_of(batch["size"].to_numpy()), _HITS_AT_ONCE):
+            pairs = np.frombuffer(b"".join(batch["hits"][rows].to_pylist()), "<i4")
+            bag = owners(bounds_of(batch["size"][rows].to_numpy()))
+            opens = np.diff(bag << 32 | pairs[::2], prepend=-1) != 0
+            toxic = batch["label"][rows].to_numpy() == 1
+            yield _Bags(toxic, bag[opens], np.cumsum(opens) - 1, pairs[1::2].astype(np.int64))
 
 
-def _fit(cues: np.ndarray, hits: pa.Table, n_toxic: int, n_clean: int) -> ToxicityModel:
-    """Minimise the noisy-or loss with Adam. Weights stay positive, and an L1 term prunes them.
+def _slopes(groups: Iterable[_Bags], weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
+    """The gradient of the bags' loss by each weight, and last by the logarithm of the leak.
 
     In terms of hazards, h = -ln(1 - P), noisy-or is a sum. A clean document costs its hazard, and
     a toxic one -ln(1 - exp(-h)).
     """
-    hits = hits.sort_by([(name, "ascending") for name in ("bag", "sentence", "cue")])
-    bag, label, start, cue = (column.to_numpy() for column in hits.columns)
-    opens_bag = np.append(True, bag[1:] != bag[:-1])
-    opens_sentence = opens_bag | np.append(True, start[1:] != start[:-1])
-    sentence, bag_of = np.cumsum(opens_sentence) - 1, (np.cumsum(opens_bag) - 1)[opens_sentence]
-    toxic = label[opens_bag] == 1
+    units = np.zeros(len(weights) + 1)
+    for toxic, bag, sentence, cue in groups:
+        hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[cue]))
+        in_bag = leak + np.bincount(bag, hazards)
+        by_bag = np.where(toxic, np.exp(-in_bag) / np.expm1(-in_bag), 1) / _UNIT
+        by_sentence = np.rint(by_bag[bag] * -np.expm1(-hazards))
+        units[:-1] += np.bincount(cue, by_sentence[sentence], len(weights))
+        units[-1] += np.rint(by_bag * leak).sum()
+    return units * _UNIT
+
+
+def _slopes_on_spark(bags: DataFrame, weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
+    """As `_slopes`, over a stored table. Each task sends back only its sum for each cue."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slopes = _slopes(_unpacked(batches), weights, bias, leak)
+        places = np.flatnonzero(slopes)
+        yield pa.record_batch({"place": places, "slope": slopes[places]})
+
+    sums = bags.mapInArrow(add_up, "place long, slope double").toArrow()
+    slopes = np.zeros(len(weights) + 1)
+    np.add.at(slopes, sums["place"].to_numpy(), sums["slope"].to_numpy())
+    return slopes
+
+
+def _fit(cues: np.ndarray, bags: DataFrame, n_toxic: int, n_clean: int) -> ToxicityModel:
+    """Minimise the noisy-or loss with Adam. Weights stay positive, and an L1 term prunes them."""
+    toxic, clean, hits = bags.selectExpr("sum(label)", "sum(1 - label)", "sum(size)").first()
     # Documents without a cue only bear on the leak. One more of each class keeps it off 0 and 1.
-    plain_toxic, plain_clean = n_toxic - toxic.sum() + 1, n_clean - (~toxic).sum() + 1
+    plain_toxic, plain_clean = n_toxic - toxic + 1, n_clean - clean + 1
+    if hits <= _LOCAL_HITS:
+        slopes_at = partial(_slopes, list(_unpacked(bags.toArrow().to_batches())))
+    else:
+        slopes_at = partial(_slopes_on_spark, bags)
 
     def gradient(weights: np.ndarray, bias: float, log_leak: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(sentence, weights[cue]))
         leak = np.exp(log_leak)
-        in_bag = leak + np.bincount(bag_of, hazards)
-        by_bag = np.where(toxic, np.exp(-in_bag) / np.expm1(-in_bag), 1)
-        by_sentence = by_bag[bag_of] * -np.expm1(-hazards)
-        by_leak = by_bag.sum() + plain_clean - plain_toxic / np.expm1(leak)
-        by_weight = np.bincount(cue, by_sentence[sentence], len(cues)) + _SPARSITY
-        return np.append(by_weight, by_leak * leak)
+        slopes = slopes_at(weights, bias, leak)
+        slopes[:-1] += _SPARSITY
+        slopes[-1] += (plain_clean - plain_toxic / np.expm1(leak)) * leak
+        return slopes
 
     values = np.append(np.zeros(len(cues)), -3.0)
     weights, mean, square = values[:-1], np.zeros_like(values), np.zeros_like(values)

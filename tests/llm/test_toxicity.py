@@ -6,7 +6,7 @@ import pytest
 
 from bookmart.llm import queries
 from bookmart.llm.toxicity import score_toxicity, train_toxicity
-from tests.helpers import bag, frame
+from tests.helpers import bag, frame, settings
 from tests.llm.corpus import LABELS, documents, odd_rows, prose
 
 INSULTS = ["grobnik", "Snarfle", "zug"]
@@ -38,6 +38,37 @@ def test_length_neither_hides_an_insult_nor_makes_one(spark, model):
     assert clean.score < 0.1 < 0.9 < toxic.score
 
 
+def with_near_copies(spark, text: str, copies: int, others: int):
+    """Documents and labels: toxic variants of one text, and others of which a fourth insult."""
+    rows = [(-n, f"{text} {n}") for n in range(1, copies + 1)]
+    for n in range(others):
+        insult = INSULTS[n % 3] if n % 4 == 0 else ""
+        rows.append((n, f"{prose(n, 15)} you {insult}"))
+    labels = [(n, 1, int(n < 0 or n % 4 == 0)) for n, _ in rows]
+    return documents(spark, rows), frame(spark, LABELS, labels)
+
+
+@pytest.mark.parametrize(("copies", "words", "repeats"), [(2_000, 220, 5), (35, 51_000, 1)])
+def test_near_copies_crowd_out_no_insult(spark, copies, words, repeats):
+    text = "".join(f" w{n}" * repeats + "." * (n % 10 == 9) for n in range(words))
+    model = train_toxicity(*with_near_copies(spark, text, copies, others=max(2 * copies, 400)))
+    texts = [f"{prose(1, 15)} you {insult}" for insult in ["", *INSULTS]]
+    clean, *toxic = sorted(score_toxicity(documents(spark, [*enumerate(texts)]), model).collect())
+    assert clean.score < 0.1 < 0.9 < min(row.score for row in toxic)
+
+
+def test_the_fit_is_the_same_on_spark_as_in_one_process(spark, monkeypatch):
+    monkeypatch.setattr("bookmart.llm.toxicity._STEPS", 10)
+    examples = with_near_copies(spark, prose(0, 200), copies=50, others=300)
+    local = train_toxicity(*examples)
+    monkeypatch.setattr("bookmart.llm.toxicity._LOCAL_HITS", 0)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        spread = train_toxicity(*examples)
+    assert len(local.cues) > len(INSULTS)
+    assert dict(zip(spread.cues, spread.weights)) == dict(zip(local.cues, local.weights))
+    assert spread.leak == local.leak
+
+
 def test_every_odd_row_gets_a_low_score(spark, model):
     scored = score_toxicity(documents(spark, odd_rows()), model)
     assert bag(scored.selectExpr("doc_id", "score BETWEEN 0 AND 0.1", "size(sentences)")) == bag(
