@@ -3,6 +3,11 @@
 Spark counts the byte contexts of all training texts into one tree per language (see `ppm`). The
 trees are then frozen, so a text's code length depends on nothing but the text. It is coded after a
 context of line feeds, with a line feed as its end mark.
+
+No node is dropped. Trees that are too large to hold at once are loaded from a stored table a part
+at a time, with one pass over the texts for each. A part is a group of languages, or some branches
+of one. A branch holds the contexts that end in the same byte, and with the root it is all that is
+needed to code the bytes that follow that one.
 """
 
 from collections.abc import Iterator, Sequence
@@ -12,20 +17,57 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bookmart.llm.arrays import slots
+from bookmart.llm.arrays import bounds_of, portions, slots
 from bookmart.llm.ppm import ContextTree
+from bookmart.llm.rows import row_key
 from bookmart.llm.shipping import ship_package
 from bookmart.llm.text import TextBlock, blocks, per_text, text_bytes
-from bookmart.scratch import workspace
+from bookmart.operators.union import union_all
+from bookmart.scratch import materialize, workspace
 
 UNDETERMINED = "und"
 
 # How many code lengths a worker remembers, and how many it adds up in one step.
 _REMEMBERED = 2**22
 _STRIP = 2**19
+# Code lengths are whole numbers of this unit, so that no sum depends on the order of its terms.
+_UNIT = 2.0**-28
+
+_ALL_BRANCHES = slice(0, 256)
+_BEST = "lang string, score double, bits double"
+
+
+@dataclass(frozen=True)
+class _StoredTrees(Sequence):
+    """Trees that are loaded on demand. `sizes` counts their `nodes` by language and branch."""
+
+    nodes: DataFrame
+    order: int
+    languages: Sequence[str]
+    sizes: np.ndarray
+    max_nodes: int
+
+    def __len__(self) -> int:
+        return len(self.languages)
+
+    def __getitem__(self, place: int) -> ContextTree:
+        return self.load([self.languages[place]]).trees[0]
+
+    def parts(self) -> Iterator["LanguageModel"]:
+        for group in portions(bounds_of(self.sizes.sum(axis=1)), self.max_nodes):
+            for branches in portions(bounds_of(self.sizes[group].sum(axis=0)), self.max_nodes):
+                yield self.load(self.languages[group], branches)
+
+    def load(self, languages: Sequence[str], branches: slice = _ALL_BRANCHES) -> "LanguageModel":
+        in_part = f"depth = 0 OR branch BETWEEN {branches.start} AND {branches.stop - 1}"
+        wanted = self.nodes.where(F.col("lang").isin(*languages)).where(in_part)
+        nodes = wanted.drop("branch").toArrow().sort_by("gram")
+        trees = [_tree(nodes.filter(pc.equal(nodes["lang"], n)), self.order) for n in languages]
+        return LanguageModel(self.order, languages, trees, branches)
 
 
 @dataclass(frozen=True)
@@ -33,9 +75,10 @@ class LanguageModel:
     order: int
     languages: Sequence[str]
     trees: Sequence[ContextTree]
+    branches: slice = _ALL_BRANCHES
 
     def code_lengths(self, block: TextBlock) -> np.ndarray:
-        """The bits of each text (rows) in each language (columns)."""
+        """The bits of each text (rows) in each language (columns), within the `branches`."""
         grams, bounds = _grams(block, self.order), block.bounds
         totals = np.zeros((len(block), len(self.trees)))
         step = _STRIP // len(self.trees)
@@ -53,11 +96,18 @@ class LanguageModel:
         bits = known_bits.take(slot, axis=0)
         missed = np.flatnonzero(known_grams.take(slot) != grams)
         new, which = np.unique(grams[missed], return_inverse=True)
-        bits[missed] = np.column_stack([tree.bits(new) for tree in self.trees])[which]
+        bits[missed] = self._walk(new)[which]
         kept = missed[np.unique(slot[missed], return_index=True)[1]]
         known_grams[slot[kept]], known_bits[slot[kept]] = grams[kept], bits[kept]
         return bits
 
+    def _walk(self, grams: np.ndarray) -> np.ndarray:
+        branch = (grams << 8 >> 8 * self.order) & 255
+        held = (self.branches.start <= branch) & (branch < self.branches.stop)
+        bits = np.zeros((len(grams), len(self.trees)))
+        bits[held] = np.column_stack([tree.bits(grams[held]) for tree in self.trees])
+        return np.rint(bits / _UNIT) * _UNIT
+
     @cached_property
     def _memory(self) -> tuple[np.ndarray, np.ndarray]:
         size = 2 ** ((_REMEMBERED // len(self.trees)).bit_length() - 1)
@@ -69,8 +119,8 @@ def train_languages(
 ) -> LanguageModel:
     """Count the contexts of up to `order` bytes in every `text` that has a `lang`.
 
-    Rows with a null language, or a null or empty text, teach nothing. The languages share
-    `max_nodes` equally, which bounds the model: one that has more loses its rarest ones.
+    Rows with a null language, or a null or empty text, teach nothing. `max_nodes` changes no
+    result. It bounds the nodes that are held at once, though a branch is always held whole.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must be 0 to 6")
@@ -81,14 +131,18 @@ def train_languages(
     counts = examples.mapInArrow(
         lambda batches: _count_grams(batches, order), "lang string, gram long, n long"
     )
-    with workspace(spark) as store:
-        nodes = store(_with_shorter_grams(counts, order))
-        names = nodes.select("lang").distinct().orderBy("lang").take(max_languages + 1)
-        if len(names) > max_languages:
-            raise ValueError(f"There are more than {max_languages} languages")
-        kept = _most_frequent(nodes, max_nodes // max(len(names), 1)).toArrow().sort_by("gram")
-    languages = [row.lang for row in names]
-    trees = [_tree(kept.filter(pc.equal(kept["lang"], name)), order) for name in languages]
+    branch = F.expr("shiftrightunsigned(shiftleft(gram, 8), 8 * depth) & 255")
+    nodes = materialize(_with_shorter_grams(counts, order).withColumn("branch", branch))
+    branches = nodes.groupBy("lang", "branch").count()
+    by_branch = F.expr("map_from_entries(collect_list(struct(branch, count))) AS sizes")
+    found = branches.groupBy("lang").agg(by_branch).orderBy("lang").take(max_languages + 1)
+    if len(found) > max_languages:
+        raise ValueError(f"There are more than {max_languages} languages")
+    languages = [row.lang for row in found]
+    sizes = np.array([[row.sizes.get(byte, 0) for byte in range(256)] for row in found])
+    trees = _StoredTrees(nodes, order, languages, sizes, max_nodes)
+    if sizes.sum() <= max_nodes:
+        return trees.load(languages)
     return LanguageModel(order, languages, trees)
 
 
@@ -96,10 +150,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: `doc_id`, `lang_pred`, its posterior probability as `score`, and its code's `bits`.
 
     A text that is null or has no letter is `und` with a score of 0 and null bits, as is every
-    text if no language was learned. Of languages that tie, the first by name wins.
+    text if no language was learned. Of languages that tie, the first by name wins. A model of
+    several parts reads `docs` once for each, during this call.
     """
     spark = docs.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    if isinstance(model.trees, _StoredTrees):
+        judged = _judge_in_passes(docs, model.trees)
+    elif model.languages:
+        judged = docs.select("doc_id", _best(spark, spark.sparkContext.broadcast(model)))
+    else:
+        judged = docs.select("doc_id", F.lit(None).cast(f"struct<{_BEST}>").alias("best"))
+    return judged.selectExpr(
+        "doc_id",
+        f"coalesce(best.lang, '{UNDETERMINED}') AS lang_pred",
+        "coalesce(best.score, 0D) AS score",
+        "best.bits",
+    )
+
+
+def _best(spark: SparkSession, shared: Broadcast) -> Column:
+    """The column `best`: which of a model's languages wins, or null for a text without letters."""
 
     def identify(block: TextBlock) -> dict:
         bits = shared.value.code_lengths(block)
@@ -110,16 +180,30 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             "bits": shortest,
         }
 
-    fields = "lang string, score double, bits double"
-    nothing = F.lit(None).cast(f"struct<{fields}>")
-    best = per_text(spark, identify, fields) if model.languages else nothing
-    judged = docs.select("doc_id", F.when(F.col("text").rlike(r"\p{L}"), best).alias("best"))
-    return judged.selectExpr(
-        "doc_id",
-        f"coalesce(best.lang, '{UNDETERMINED}') AS lang_pred",
-        "coalesce(best.score, 0D) AS score",
-        "best.bits",
-    )
+    return F.when(F.col("text").rlike(r"\p{L}"), per_text(spark, identify, _BEST)).alias("best")
+
+
+def _judge_in_passes(docs: DataFrame, trees: _StoredTrees) -> DataFrame:
+    """Each row's `doc_id` and `best`, from the winners of all parts. No text is shuffled."""
+    spark = docs.sparkSession
+    with workspace(spark) as store:
+        passes = []
+        for number, part in enumerate(trees.parts()):
+            shared = spark.sparkContext.broadcast(part)
+            judged = docs.select(row_key(), F.lit(number).alias("part"), _best(spark, shared))
+            passes.append(store(judged))
+            shared.destroy()
+        winners = union_all(passes).where("best IS NOT NULL").dropDuplicates(["key", "part"])
+        # A language that was split wins each of its parts, and their bits add up.
+        whole = winners.groupBy("key", "best.lang").agg(
+            F.expr("sum(best.bits) AS bits"), F.expr("max(best.score) AS score")
+        )
+        ranking = F.expr("array_sort(collect_list(struct(bits, lang, score))) AS ranked")
+        odds = "aggregate(ranked, 0D, (total, w) -> total + pow(2, top.bits - w.bits) / w.score)"
+        ranked = whole.groupBy("key").agg(ranking).withColumn("top", F.expr("ranked[0]"))
+        best = ranked.selectExpr("key", f"struct(top.lang, 1 / {odds} AS score, top.bits) AS best")
+        rows = passes[0].select("key").join(best, "key", "left")
+        return materialize(rows.select("key.doc_id", "best"))
 
 
 def _grams(block: TextBlock, order: int) -> np.ndarray:
@@ -152,19 +236,6 @@ def _with_shorter_grams(counts: DataFrame, order: int) -> DataFrame:
     return shortened.groupBy("lang", "depth", "gram").agg(F.expr("sum(n) AS n"))
 
 
-def _most_frequent(nodes: DataFrame, per_language: int) -> DataFrame:
-    """Keep the nodes whose counts reach the lowest power of two at which their language fits.
-
-    A gram is never more frequent than its ending, so the trees stay whole. The window and the
-    broadcast hold at most 64 rows per language.
-    """
-    nodes = nodes.withColumn("magnitude", F.expr("floor(log2(n))"))
-    from_top = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("magnitude")))
-    sizes = nodes.groupBy("lang", "magnitude").count().withColumn("from_top", from_top)
-    fitting = sizes.where(f"from_top <= {per_language}")
-    return nodes.join(F.broadcast(fitting), ["lang", "magnitude"], "semi").drop("magnitude")
-
-
 def _tree(nodes: pa.Table, order: int) -> ContextTree:
     depths, grams, counts = (nodes[name].to_numpy() for name in ("depth", "gram", "n"))
     levels = [depths == depth for depth in range(order + 1)]

@@ -54,13 +54,25 @@ def test_code_lengths_equal_those_of_a_plain_coder(model, monkeypatch):
 
 
 @pytest.mark.parametrize("max_nodes", [2, 300, 100_000])
-def test_probabilities_add_up_to_one_in_whole_and_pruned_trees(spark, max_nodes):
+def test_probabilities_add_up_to_one_in_held_and_stored_trees(spark, max_nodes):
     tree = train_languages(documents(spark, TRAINING), order=4, max_nodes=max_nodes).trees[0]
     for context in [b" ran", b"zzto", b"zzzz", b"\n\n\n\n"]:
         grams = [int.from_bytes(context + bytes([byte]), "little") for byte in range(256)]
         assert np.exp2(-tree.bits(np.array(grams, np.uint64))).sum() == pytest.approx(1)
 
 
+def test_a_model_scored_in_parts_gives_the_same_results(spark):
+    training = documents(spark, [*TRAINING, *[(1, "same", lang) for lang in ("a", "x", "y")]])
+    rows = [*odd_rows(), (50, "12 + 3"), (51, prose(2, 90, OTHER_SYLLABLES)), (52, "same")]
+    docs = documents(spark, rows)
+    whole, in_parts = (
+        sorted(identify_languages(docs, model).collect(), key=lambda r: str((r.doc_id, r.bits)))
+        for model in (train_languages(training), train_languages(training, max_nodes=300))
+    )
+    assert [(*row[:2], row.bits) for row in in_parts] == [(*row[:2], row.bits) for row in whole]
+    assert [row.score for row in in_parts] == pytest.approx([row.score for row in whole])
+
+
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
     rows = [*odd_rows(), (50, "12 + 3 😀"), (51, prose(1, 300) + prose(2, 9_000, OTHER_SYLLABLES))]
     found = identify_languages(documents(spark, rows), model).collect()
