@@ -73,16 +73,20 @@ class DataFolder:
             warehouse.create(name, INPUT_TABLES[name], [self.path(name)], layout)
         return warehouse
 
-    def delivery(self, *sources: str) -> str:
-        """A new delivery folder that holds the logged input of some sources as files."""
+    def delivery(self, *sources: str, whole_files: bool = False) -> str:
+        """A new delivery folder that holds the logged input of some sources as files.
+
+        A large CSV file comes in parts, unless `whole_files` is set.
+        """
         folder = scratch_folder(self.spark)
-        run_together(self.spark, *[partial(self.deliver, source, folder) for source in sources])
+        writes = [partial(self.deliver, source, folder, whole_files) for source in sources]
+        run_together(self.spark, *writes)
         return folder
 
-    def deliver(self, source: str, folder: str) -> None:
+    def deliver(self, source: str, folder: str, whole_files: bool = False) -> None:
         """Add the logged input of one source to a delivery folder."""
         if source == "weather":
             replay.restore_responses(self.table("weather_responses"), load.weather_path(folder))
         else:
             lines, schema = self.table(f"{source}_csv"), RAW_TABLES[raw_table(source)]
-            replay.restore_delivery(lines, schema, load.csv_paths(folder)[source])
+            replay.restore_delivery(lines, schema, load.csv_paths(folder)[source], whole_files)

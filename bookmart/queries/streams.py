@@ -12,7 +12,7 @@ def stream_csv_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landing table after the delivered booking files have arrived."""
     data = DataFolder(spark, data_dir)
     warehouse = data.warehouse()
-    feed = _feed(spark, load.csv_paths(data.delivery("bookings"))["bookings"])
+    feed = _feed(spark, load.csv_paths(data.delivery("bookings", whole_files=True))["bookings"])
     run_to_end(ingest.land_bookings(warehouse, feed))
     return warehouse.read(ingest.LANDING)
 

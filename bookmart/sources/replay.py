@@ -6,19 +6,29 @@ from pyspark.sql.types import StructType
 from bookmart.functions.names import literal
 from bookmart.sources.weather import JSON_OPTIONS
 
+LINES_PER_PART = 100_000
 
-def restore_delivery(lines: DataFrame, schema: StructType, folder: str) -> None:
-    """Write each logged CSV file whole: the table's header, and its later lines as they are.
+
+def restore_delivery(
+    lines: DataFrame, schema: StructType, folder: str, whole_files: bool = True
+) -> None:
+    """Write each logged CSV file: the table's header, and its later lines as they are.
 
     Its name goes on its folder, in brackets, since Spark would skip or rename some bare names.
+    A whole file is written by one task. Without `whole_files`, each range of `LINES_PER_PART` line
+    numbers becomes a file with its own header, so that many tasks share a large one.
     """
     header = literal(",".join(schema.names) + "\n")
-    opens_file = "row_number() OVER (PARTITION BY file_name ORDER BY line_no) = 1"
+    keys = ["file_name"] if whole_files else ["part", "file_name"]
+    opens_file = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY line_no) = 1"
     named = lines.where("line_no > 1").selectExpr(
-        "'(' || file_name || ')' AS file_name", "line_no", "line_text"
+        "'(' || file_name || ')' AS file_name",
+        f"line_no DIV {LINES_PER_PART} AS part",
+        "line_no",
+        "line_text",
     )
-    text = named.selectExpr("file_name", f"if({opens_file}, {header}, '') || line_text AS line")
-    text.write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(folder)
+    text = named.selectExpr(*keys, f"if({opens_file}, {header}, '') || line_text AS line")
+    text.write.partitionBy(*keys).option("maxRecordsPerFile", 0).text(folder)
 
 
 def restore_responses(responses: DataFrame, folder: str) -> None:

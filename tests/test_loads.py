@@ -9,11 +9,13 @@ from urllib.response import addinfourl
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from bookmart.jobs import export, fetch, load, watermarks
 from bookmart.jobs.load import LoadReport
 from bookmart.jobs.upsert import MergeCounts
 from bookmart.plans.weather import archive_requests
+from bookmart.queries.inputs import DataFolder
 from bookmart.schemas import (
     BOOKINGS,
     CSV_LINES,
@@ -24,8 +26,8 @@ from bookmart.schemas import (
     WORKERS,
 )
 from bookmart.sources import delivery, replay, weather
-from bookmart.sources.files import literal_path
-from tests.helpers import archive_body, bag, day, frame, settings, write_lines
+from bookmart.sources.files import Files, literal_path
+from tests.helpers import archive_body, bag, day, frame, settings, write_lines, write_parquet
 
 HEADER = ",".join(CUSTOMERS.names)
 TIMES = "2025-01-01 00:00:00,2025-01-02 00:00:00"
@@ -127,6 +129,27 @@ def test_logged_files_come_back_whole_and_unaltered_under_any_name(spark, tmp_pa
     assert bag(found) == bag((name, key, None) for name in names for key in ids)
 
 
+@pytest.mark.usefixtures("many_tasks")
+def test_several_tasks_share_a_large_logged_file_unless_it_must_be_whole(spark, tmp_path):
+    texts = [f"C{number},,,,,," for number in range(250_000)]
+    lines = [(0, "a.csv", number, text) for number, text in enumerate([HEADER, *texts], 1)]
+    write_parquet(tmp_path / "customers_csv.parquet", CSV_LINES, lines)
+    data = DataFolder(spark, str(tmp_path))
+
+    folder = data.delivery("customers")
+    records = delivery.read_delivery(spark, [folder], CUSTOMERS)
+    paths = records.select("file_path").distinct().collect()
+    tasks = {Path(row.file_path).name.split("-")[1] for row in paths}
+    assert len(tasks) > 1
+    counts = records.groupBy(delivery.file_name(), "reason").agg(
+        F.count("*"), F.count_distinct("customer_id")
+    )
+    assert counts.collect() == [("a.csv", None, len(texts), len(texts))]
+
+    whole = Files(spark).listing(data.delivery("customers", whole_files=True))
+    assert [file.length for file in whole.collect()] == [len("\n".join([HEADER, *texts, ""]))]
+
+
 def test_a_bad_weather_response_stops_no_other(warehouse, tmp_path):
     good = archive_body(["2025-01-01", "soon"], [1.5, None])
     calls = [call("Ash", good), call("Birch", good, 429), call("Cedar", good[:-5]), "{cut"]
