@@ -35,7 +35,7 @@ def catch_up(
         batches = sorted(number for (number,) in runs.select("batch_no").collect())
 
         raw, weather = warehouse.read("raw_bookings"), read_model(warehouse, "stg_weather")
-        flagged = store(hindsight.anomalies_per_run(raw, changes, weather, batches))
+        flagged = store(hindsight.anomalies_per_run(raw, changes, weather, batches, store))
         raised = alerts.alerts_per_run(flagged, runs, receipt.position, lookback_days)
         if taken:
             reader = warehouse.spark.read.schema(raised.schema).option("recursiveFileLookup", True)

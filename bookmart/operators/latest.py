@@ -6,16 +6,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bookmart.functions.names import listed, quoted
+from bookmart.operators.sieve import Sieve
+from bookmart.scratch import Store
 
 
 def latest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("updated_at",)
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = ("updated_at",),
+    store: Store | None = None,
 ) -> DataFrame:
     """Keep each key's greatest row by `order`, then by all other columns, nulls lowest.
 
     Null is a key like any other, and the kept row is one whole input row. A hot key is no
     burden: Spark plans "first row of a window" as a partial limit before the shuffle, so each
     task sends one row per key. On a stream, the result is an aggregate to read in update mode.
+
+    With a `store`, the repeated keys are settled at once, and the other rows skip the shuffle. That
+    reads the rows three times, and suits a stored table in which most keys occur once.
     """
     ranking = tie_break(rows.columns, keys, order)
     if not ranking:
@@ -23,6 +31,9 @@ def latest_per_key(
     if rows.isStreaming:
         winners = rows.groupBy(*keys).agg(F.expr(f"max(struct({listed(ranking)})) AS _winner"))
         return winners.select(*keys, "_winner.*").select(*rows.columns)
+    if store:
+        contested, single = Sieve.of_repeats(rows, keys, store).split(rows)
+        return single.unionByName(store(latest_per_key(contested, keys, order)))
 
     # Spark sorts by the first eight bytes of the first column, which ids tend to share. With a
     # hash in front, it seldom has to look at the rows themselves.

@@ -1,47 +1,77 @@
 """What the marts would have shown after each batch of a backlog, without building them each time.
 
-Bookings that no batch names are counted once for all runs. Only the others are followed.
+Bookings that no batch names are counted once for all runs. Only the others are followed. A row
+carries the list of the runs that see it, and becomes a row per run only after the last shuffle.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bookmart.operators.joins import fan_out, matched, unmatched
-from bookmart.operators.latest import latest_per_key
+from bookmart.operators.joins import fan_out
+from bookmart.operators.latest import latest_per_key, tie_break
 from bookmart.operators.merge import ADDED_IN, REPLACED_IN, backlog_lifetimes
+from bookmart.operators.sieve import Sieve
 from bookmart.plans import marts, staging
+from bookmart.scratch import Store, materialize
+
+SCORES_PER_TASK = 250_000
 
 
 def anomalies_per_run(
-    raw: DataFrame, changes: DataFrame, weather: DataFrame, batches: Sequence[int]
+    raw: DataFrame,
+    changes: DataFrame,
+    weather: DataFrame,
+    batches: Sequence[int],
+    store: Store = materialize,
 ) -> DataFrame:
     """The rows that `anomalies_daily` flags after each of the `batches`, with their `batch_no`."""
-    days = _counts_per_run(raw, changes, batches)
-    metrics = fan_out(days, weather.select("city", "date"), ["city", "date"])
-    return marts.anomalies_daily(metrics, "batch_no").where("is_anomaly")
+    counts = store(_counts_with_runs(raw, changes, batches, store))
+    readings = weather.groupBy("city", "date").agg(F.expr("count(*) AS readings"))
+    # Spark would size the tasks by their shuffled bytes, which do not show the rows per run.
+    (scores,) = counts.selectExpr("zeroifnull(sum(size(runs)))").first()
+    tasks = max(raw.sparkSession.sparkContext.defaultParallelism, scores // SCORES_PER_TASK)
+    metrics = (
+        fan_out(counts, readings, ["city", "date"])
+        .repartition(tasks, "city")
+        .selectExpr("*", "explode(runs) AS batch_no")
+        .groupBy("batch_no", "date", "city", "readings")
+        .agg(F.expr("sum(count) AS bookings_total"))
+    )
+    scored = marts.anomalies_daily(metrics, "batch_no", copies="coalesce(readings, 1)")
+    return scored.where("is_anomaly")
 
 
-def _counts_per_run(raw: DataFrame, changes: DataFrame, batches: Sequence[int]) -> DataFrame:
+def _counts_with_runs(
+    raw: DataFrame, changes: DataFrame, batches: Sequence[int], store: Store
+) -> DataFrame:
+    """Each row adds its `count` of bookings to a date and city in all of its `runs`."""
     runs = f"CAST(array({', '.join(map(str, batches))}) AS ARRAY<INT>)"
     day = F.expr("to_date(requested_at) AS date"), "city"
-    named = changes.selectExpr("trim(booking_id) AS _id")
-    rows = raw.selectExpr("*", "trim(booking_id) AS _id")
+    staged_id = "trim(booking_id) AS _id"
+    named = Sieve.of(changes.selectExpr(staged_id), ["_id"], store)
+    moving, others = named.split(raw.selectExpr("*", staged_id))
 
-    steady = staging.booking_requests(unmatched(rows, named, ["_id"], match_nulls=True))
-    in_all_runs = steady.groupBy(*day).count().selectExpr("*", f"explode({runs}) AS batch_no")
+    steady = staging.booking_requests(others, store)
+    in_all_runs = steady.groupBy(*day).count().selectExpr("*", f"{runs} AS runs")
 
-    moving = matched(rows, named, ["_id"], match_nulls=True).drop("_id")
     lifetimes = backlog_lifetimes(
-        moving, changes, ["booking_id"], "updated_at", "batch_no", ["change_id"]
+        moving.drop("_id"), changes, ["booking_id"], "updated_at", "batch_no", ["change_id"]
     )
     versions = staging.booking_versions(lifetimes, ADDED_IN, REPLACED_IN)
+    lifetime = ["booking_id", ADDED_IN, REPLACED_IN]
     is_absent = f"run < {ADDED_IN} OR run >= {REPLACED_IN}"
-    seen = latest_per_key(versions, ["booking_id", ADDED_IN, REPLACED_IN]).selectExpr(
-        "*", f"explode(filter({runs}, run -> ({is_absent}) IS NOT TRUE)) AS batch_no"
+    held_in = F.expr(f"filter({runs}, run -> ({is_absent}) IS NOT TRUE)")
+    greater_versions = (
+        Window.partitionBy("booking_id")
+        .orderBy(*map(F.desc_nulls_last, tie_break(versions.columns, lifetime)))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
-    per_run = latest_per_key(seen, ["booking_id", "batch_no"]).groupBy("batch_no", *day).count()
-
-    counts = in_all_runs.unionByName(per_run).groupBy("batch_no", "date", "city")
-    return counts.agg(F.expr("sum(count) AS bookings_total"))
+    outranked_in = F.flatten(F.collect_list("held_in").over(greater_versions))
+    seen = (
+        latest_per_key(versions, lifetime)
+        .withColumn("held_in", held_in)
+        .withColumn("runs", F.array_except("held_in", outranked_in))
+    )
+    return in_all_runs.unionByName(seen.groupBy(*day, "runs").count())

@@ -92,16 +92,16 @@ def metrics_daily(
     return fan_out(days, weather.select("city", "date", *WEATHER_MEASURES), ["city", "date"])
 
 
-def anomalies_daily(metrics: DataFrame, *also_by: str) -> DataFrame:
+def anomalies_daily(metrics: DataFrame, *also_by: str, copies: str = "1") -> DataFrame:
     """Score each metrics row against the 30 rows of its city before it.
 
     Rows count, not days: days without bookings are skipped, and repeated rows follow one another.
     From its 31st copy on, a row sees only itself and needs no window. So a city's window is
     bounded by the calendar, however often its weather was stored. Columns in `also_by` tell
-    separate series apart.
+    separate series apart. `copies` is SQL for the number of rows that a metrics row stands for.
     """
     day = [*also_by, "date", "city", "bookings_total"]
-    days = metrics.groupBy(*day).agg(F.expr("count(*) AS copies"))
+    days = metrics.groupBy(*day).agg(F.expr(f"sum({copies}) AS copies"))
     first_copies = days.selectExpr(
         *day, f"explode(sequence(1, least(copies, {BASELINE_ROWS}))) AS copy"
     )

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructField
 
 from bookmart.operators.latest import latest_per_key
 from bookmart.schemas import RAW_TABLES
+from bookmart.scratch import Store
 
 _TRIMMED = ("booking_id", "customer_id", "worker_id")
 _LOWERED = ("status", "email")
@@ -23,17 +24,18 @@ def workers(raw: DataFrame) -> DataFrame:
     return latest_per_key(raw.selectExpr(*_cleaned(raw, "raw_workers")), ["worker_id"])
 
 
-def bookings(raw: DataFrame) -> DataFrame:
-    return latest_per_key(booking_versions(raw), ["booking_id"])
+def bookings(raw: DataFrame, store: Store | None = None) -> DataFrame:
+    """With a `store`, bookings that have one version skip the shuffle. See `latest_per_key`."""
+    return latest_per_key(booking_versions(raw), ["booking_id"], store=store)
 
 
-def booking_requests(raw: DataFrame) -> DataFrame:
+def booking_requests(raw: DataFrame, store: Store | None = None) -> DataFrame:
     """As `bookings`, without reading the times of assignment and outcome.
 
     Those come last in the tie-break, so leaving them out never changes another column.
     """
     versions = booking_versions(raw).drop("assigned_at", "completed_at", "canceled_at")
-    return latest_per_key(versions, ["booking_id"])
+    return latest_per_key(versions, ["booking_id"], store=store)
 
 
 def booking_versions(raw: DataFrame, *unchanged: str) -> DataFrame:

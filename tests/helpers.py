@@ -6,13 +6,15 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from bookmart.schemas import BOOKINGS
 from bookmart.sources.weather import ARCHIVE_NAMES
 
 type Rows = Iterable[Sequence | Mapping]
@@ -92,3 +94,37 @@ def final_plan(result: DataFrame) -> str:
     """Run a query, and return its physical plan as adaptive execution left it."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def shuffled_rows(*columns: str) -> Iterator[list[int]]:
+    """For each write of Parquet in the block, how many rows with all these columns it shuffles."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def below(node) -> int:
+        kind, children = node.getClass().getSimpleName(), node.children()
+        if kind == "AdaptiveSparkPlanExec":
+            return below(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return below(node.plan())
+        count = sum(below(children.apply(n)) for n in range(children.size()))
+        if kind == "ShuffleExchangeExec" and set(columns) <= set(node.schema().fieldNames()):
+            count += node.metrics().apply("shuffleRecordsWritten").value()
+        return count
+
+    def counting(writer: DataFrameWriter, *args, **options) -> None:
+        writer._df.collect()
+        counts.append(below(writer._df._jdf.queryExecution().executedPlan()))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", counting):
+        yield counts
+
+
+def plain_bookings(spark: SparkSession, count: int) -> DataFrame:
+    """Bookings with one version each, spread over four days and fifty cities."""
+    rows = [
+        {"booking_id": f"B{n}", "city": f"city {n % 50}", "requested_at": day(1 + n // 50 % 4)}
+        for n in range(count)
+    ]
+    return frame(spark, BOOKINGS, [row | {"updated_at": day(5)} for row in rows])

@@ -10,14 +10,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bookmart.operators import sieve
 from bookmart.operators.corrections import corrections
 from bookmart.operators.graph import chain_ends, connected_components
 from bookmart.operators.joins import fan_out, lookup, matched, unmatched
 from bookmart.operators.latest import latest_per_key
 from bookmart.operators.regression import least_squares
 from bookmart.operators.repeat import repeat_rows
+from bookmart.operators.sieve import Sieve
 from bookmart.operators.timeline import Timeline, highest, lowest, numbered, total
 from bookmart.operators.zscore import with_clean_zscore, with_zscore
+from bookmart.scratch import materialize
 from tests.helpers import bag, day, frame
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -186,3 +189,14 @@ def test_least_squares_equals_numpy_and_knows_when_it_is_not_unique(spark):
     assert fits["sound"] == pytest.approx(expected, rel=1e-6)
     assert fits["constant feature"] == fits["collinear"] == (None,) * 5
     assert fits["constant target"] == pytest.approx((0.7, 0, 0, 0, None), abs=1e-9)
+
+
+@pytest.mark.parametrize("slots", [8, sieve.SLOTS])
+def test_even_a_crowded_sieve_loses_no_key_and_changes_no_latest_row(spark, monkeypatch, slots):
+    monkeypatch.setattr(sieve, "SLOTS", slots)
+    rows = spark.range(1_200).selectExpr("nullif(id % 1000, 0) AS key", "id % 7 AS updated_at")
+    wanted = rows.where("key IS NULL OR key < 150")
+    caught, others = map(bag, Sieve.of(wanted, ["key"], materialize).split(rows))
+    assert others and bag(wanted) <= caught and caught + others == bag(rows)
+    latest = latest_per_key(rows, ["key"], store=materialize)
+    assert bag(latest) == bag(latest_per_key(rows, ["key"]))

@@ -5,10 +5,12 @@ import re
 import pytest
 
 from bookmart.operators.joins import fan_out, lookup, unmatched
-from bookmart.plans import assertions, marts, staging
+from bookmart.plans import assertions, hindsight, marts, staging
 from bookmart.queries import anomalies, reports
 from bookmart.queries.inputs import DataFolder
-from tests.helpers import final_plan, settings
+from bookmart.schemas import WEATHER
+from bookmart.scratch import materialize
+from tests.helpers import day, final_plan, frame, plain_bookings, settings, shuffled_rows
 
 # Makes a few thousand rows count as an oversized partition.
 TINY_LIMITS = {
@@ -79,3 +81,18 @@ def test_data_tests_read_one_column_each_and_push_their_filter(data):
     plan = final_plan(assertions.outcomes(assertions.SOURCE_TESTS, data.table))
     assert all(re.search(r"struct<\w+:\w+>", scan) for scan in scans(plan, r"raw_\w+"))
     assert "PushedFilters: [IsNull(updated_at)]" in plan
+
+
+def test_looking_back_shuffles_neither_all_bookings_nor_a_row_per_run(spark):
+    raw = plain_bookings(spark, 4_001)
+    changes = raw.where("city = 'city 0'").selectExpr(
+        "* EXCEPT (requested_at)",
+        f"TIMESTAMP_NTZ '{day(9)}' AS requested_at",
+        "1 AS batch_no",
+        "1L AS change_id",
+    )
+    changes = changes.withColumn("booking_id", changes.booking_id.substr(2, 9))
+    with shuffled_rows("booking_id", "city") as counts:
+        flagged = hindsight.anomalies_per_run(raw, changes, frame(spark, WEATHER, []), range(1, 61))
+        assert materialize(flagged).count() == 60
+    assert 0 < sum(counts) < 1_000
