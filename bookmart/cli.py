@@ -295,7 +295,7 @@ def _parser() -> ArgumentParser:
     option("folder")
     option("--every", help='keep running and look for files this often, such as "5 minutes"')
     option("--bytes-per-increment", type=int, default=BYTES_PER_INCREMENT)
-    option("--state-partitions", type=int, help="fixed at the first start; about one per core")
+    option("--state-partitions", type=int, help="the least; fixed at the first start")
     option("--max-disorder-hours", type=_hours, help="lets hourly-activity drop its old state")
 
     command(_export, "table", "folder")

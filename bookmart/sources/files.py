@@ -53,6 +53,11 @@ class Files:
             self.exists(f"{path}/_SUCCESS") or len(self.listing(path).inputFiles()) > 0
         )
 
+    def size(self, path: str) -> int:
+        """The bytes of all files at or below a path, 0 if there are none."""
+        system, location = self.locate(path)
+        return system.getContentSummary(location).getLength() if system.exists(location) else 0
+
     def fingerprint(self, path: str) -> str:
         """Identifies the files at or below a path by name, size and time, without reading them."""
         digest = "hex(zeroifnull(bit_xor(xxhash64(path, length, modified))))"

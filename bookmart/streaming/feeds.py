@@ -8,7 +8,8 @@ No job depends on the order in which the files arrive, or on how they are dated.
 appear complete.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
@@ -19,11 +20,14 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from bookmart.scratch import Store, workspace
+from bookmart.session import STATE_ON_DISK, STATE_STORE_SETTING
 from bookmart.sources.files import literal_path
 from bookmart.sources.warehouse import Receipt, Warehouse
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 BYTES_PER_INCREMENT = 64 * 2**30
+# A task sorts its share of an increment in about fifteen times the space that Parquet needs for it.
+BYTES_PER_PARTITION = 16 * 2**20
 
 # By default, Spark overlooks a file that is dated a week before the newest that it has seen.
 _ANY_FILE_AGE = "365000d"
@@ -50,13 +54,16 @@ class Feed:
 
     An increment takes whole files, up to `bytes_per_increment` and at least one. A job's state is
     cut into `state_partitions`, or else the session's shuffle partitions. Spark fixes that number
-    at the first start and never adapts it.
+    at the first start and never adapts it, so it is raised until no partition gets more than
+    `bytes_per_partition` of the files that are there by then. State of more than one such share
+    per core is kept on disk, unless the session names a state store.
     """
 
     folder: str
     bytes_per_increment: int | None = BYTES_PER_INCREMENT
     every: str | None = None
     state_partitions: int | None = None
+    bytes_per_partition: int = BYTES_PER_PARTITION
 
     def reader(self, spark: SparkSession) -> DataStreamReader:
         limit = {"maxBytesPerTrigger": self.bytes_per_increment} if self.bytes_per_increment else {}
@@ -73,24 +80,34 @@ class Feed:
         stream: DataFrame,
         apply: Callable[[Increment], None],
         mode: str = "append",
-        reads_own_output: bool = False,
+        own_output: Sequence[str] = (),
     ) -> StreamingQuery:
         """Call `apply` on each increment of a stream that reads this feed.
 
-        A stream that `reads_own_output` must look for files before every increment, so it does
-        not stop by itself; `run_to_end` stops it.
+        A stream that also reads folders of its `own_output` must look for files before every
+        increment, so it does not stop by itself; `run_to_end` stops it.
         """
 
         def take(rows: DataFrame, number: int) -> None:
             with workspace(warehouse.spark) as store:
                 apply(Increment(rows, Receipt(f"stream-{name}", number), store))
 
-        every = self.every or ("0 seconds" if reads_own_output else None)
+        every = self.every or ("0 seconds" if own_output else None)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(take).trigger(**trigger)
-        with _starting, _shuffle_partitions(warehouse.spark, self.state_partitions):
+        size = sum(map(warehouse.files.size, [self.folder, *own_output]))
+        with _starting, _starting_with(warehouse.spark, self._state_for(warehouse.spark, size)):
             return writer.start(checkpointLocation=warehouse.path("_streams", name))
 
+    def _state_for(self, spark: SparkSession, size: int) -> dict[str, str]:
+        """The settings for `size` bytes of input. Those in a checkpoint take precedence."""
+        shares = math.ceil(size / self.bytes_per_partition)
+        least = self.state_partitions or int(spark.conf.get(PARTITIONS_SETTING))
+        settings = {PARTITIONS_SETTING: str(max(least, shares))}
+        if shares > spark.sparkContext.defaultParallelism:
+            settings[STATE_STORE_SETTING] = spark.conf.get(STATE_STORE_SETTING, STATE_ON_DISK)
+        return settings
+
 
 def has_started(warehouse: Warehouse, name: str) -> bool:
     return warehouse.files.exists(warehouse.path("_streams", name))
@@ -119,15 +136,16 @@ def run_to_end(query: StreamingQuery, keep_waiting: bool = False) -> None:
 
 
 @contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+def _starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they can be put back at once."""
-    before = spark.conf.get(PARTITIONS_SETTING, None)
-    if count:
-        spark.conf.set(PARTITIONS_SETTING, count)
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        if before is None:
-            spark.conf.unset(PARTITIONS_SETTING)
-        else:
-            spark.conf.set(PARTITIONS_SETTING, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

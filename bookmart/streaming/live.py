@@ -112,8 +112,10 @@ def _follow_bookings(
 ) -> StreamingQuery:
     spark, counted = warehouse.spark, f"_streams/{name}.counted"
     if not has_started(warehouse, name):
-        current = staging.bookings(warehouse.read("raw_bookings"))
-        follow(as_added(warehouse.keep(f"{counted}/opening", current)), Receipt("opening"), None)
+        with workspace(spark) as store:
+            current = staging.bookings(warehouse.read("raw_bookings"), store)
+            opening = warehouse.keep(f"{counted}/opening", current)
+        follow(as_added(opening), Receipt("opening"), None)
 
     def apply(increment: Increment) -> None:
         rows, receipt = increment.store(increment.rows), increment.receipt
@@ -125,10 +127,11 @@ def _follow_bookings(
             follow(rows.where("sign IS NOT NULL").drop("received_at"), receipt, received_at)
 
     changes = feed.parquet(spark, BOOKING_CHANGES)
-    known = Feed(warehouse.path(counted), bytes_per_increment=None).parquet(spark, BOOKINGS)
+    folder = warehouse.path(counted)
+    known = Feed(folder, bytes_per_increment=None).parquet(spark, BOOKINGS)
     signed = corrections(known, staging.booking_versions(changes), ["booking_id"])
     stream = signed.unionByName(changes.select("received_at"), allowMissingColumns=True)
-    return feed.start(warehouse, name, stream, apply, mode="update", reads_own_output=True)
+    return feed.start(warehouse, name, stream, apply, mode="update", own_output=[folder])
 
 
 def _write_news(before: DataFrame, after: DataFrame, folder: str) -> None:

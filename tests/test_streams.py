@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from bookmart.queries.inputs import DataFolder
 from bookmart.schemas import BOOKING_CHANGES, BOOKINGS, INPUT_TABLES, WEATHER_RESPONSES
+from bookmart.session import STATE_STORE_SETTING
 from bookmart.sources.files import literal_path
 from bookmart.sources.warehouse import Version, Warehouse
 from bookmart.streaming import ingest, live, monitors
@@ -207,3 +208,33 @@ def test_a_limit_on_disorder_bounds_the_state_and_changes_no_count(warehouse, tm
     (state,) = query.lastProgress["stateOperators"]
     assert (state["numRowsTotal"], state["numShufflePartitions"]) == (4, 3)
     assert warehouse.spark.conf.get(PARTITIONS_SETTING) == "8"
+
+
+LIVE_QUERIES = [
+    "stream_anomaly_alerts",
+]
+
+
+@pytest.mark.parametrize("query", LIVE_QUERIES)
+def test_large_state_is_cut_by_its_size_and_kept_on_disk(spark, data_dir, tmp_path, query):
+    start, source, result = CASES[query]
+    warehouse = DataFolder(spark, data_dir).warehouse("raw_bookings")
+    arrive(source, tmp_path, half=0)
+    cores = spark.sparkContext.defaultParallelism
+    share = (tmp_path / "0.parquet").stat().st_size // cores + 1
+
+    def state_after(feed: Feed) -> tuple[int, bool]:
+        stream = start(warehouse, feed)
+        run_to_end(stream)
+        (state,) = stream.recentProgress[0]["stateOperators"]
+        return state["numShufflePartitions"], "rocksdbSstFileSize" in state["customMetrics"]
+
+    small_shares = Feed(str(tmp_path), state_partitions=1, bytes_per_partition=share)
+    partitions, is_on_disk = state_after(small_shares)
+    assert partitions > cores and is_on_disk
+    assert spark.conf.get(STATE_STORE_SETTING, None) is None
+
+    arrive(source, tmp_path, half=1)
+    assert state_after(Feed(str(tmp_path))) == (partitions, True)
+    rows = warehouse.read(result) if isinstance(result, str) else result(warehouse)
+    assert_same_rows(rows.toArrow(), defined_rows(data_dir, query))
