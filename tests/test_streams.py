@@ -212,6 +212,7 @@ def test_a_limit_on_disorder_bounds_the_state_and_changes_no_count(warehouse, tm
 
 LIVE_QUERIES = [
     "stream_anomaly_alerts",
+    "stream_assignment_breaches",
 ]
 
 
