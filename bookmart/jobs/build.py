@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from bookmart.jobs.fact import refresh_fact, replace_fact
 from bookmart.operators.union import union_all
 from bookmart.plans.registry import BUILDABLE, MODELS
+from bookmart.scratch import workspace
 from bookmart.session import submit
 from bookmart.sources.warehouse import Warehouse
 
@@ -96,10 +97,11 @@ def _build(warehouse: Warehouse, name: str, full_refresh: bool) -> None:
             _expose(warehouse, name)
         case "table":
             warehouse.publish(name, _plan(warehouse, name))
-        case "incremental" if full_refresh:
-            replace_fact(warehouse, _plan(warehouse, name))
         case "incremental":
-            refresh_fact(warehouse, _plan(warehouse, name))
+            model, write = BUILDABLE[name], replace_fact if full_refresh else refresh_fact
+            with workspace(warehouse.spark) as store:
+                staged = [_plan(warehouse, view, store=store) for view in model.inputs]
+                write(warehouse, model.plan(*staged))
     log.info("Built %s", name)
 
 
@@ -109,6 +111,6 @@ def _expose(warehouse: Warehouse, name: str) -> None:
     warehouse.expose(name, tables, partial(read_model, name=name))
 
 
-def _plan(warehouse: Warehouse, name: str) -> DataFrame:
+def _plan(warehouse: Warehouse, name: str, **options) -> DataFrame:
     model = BUILDABLE[name]
-    return model.plan(*[read_model(warehouse, source) for source in model.inputs])
+    return model.plan(*[read_model(warehouse, source) for source in model.inputs], **options)

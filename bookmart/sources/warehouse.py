@@ -35,6 +35,10 @@ _APPENDED = "appended"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _PARTITION_FOLDER = re.compile(rf"/{_WRITE}=\w+/[^/=]+=([^/]*)$")
 
+# Replaced files stay on storage, so tables are packed tightly unless the session names a codec.
+_CODEC_SETTING = "spark.sql.parquet.compression.codec"
+_CODEC = "zstd"
+
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been built."""
@@ -249,7 +253,8 @@ class Warehouse:
         if cluster_by:
             order = [name for name in (partition_by, *cluster_by) if name]
             rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        rows.write.parquet(folder, partitionBy=partition_by)
+        codec = self.spark.conf.get(_CODEC_SETTING, _CODEC)
+        rows.write.parquet(folder, partitionBy=partition_by, compression=codec)
         if not partition_by:
             return [folder]
         return [f"{folder}/{name}" for name in self.files.names(folder)]

@@ -108,3 +108,12 @@ def test_scratch_lies_in_the_shared_folder_and_removes_only_its_own(spark, tmp_p
         assert all(tmp_path.as_uri() in path for path in store(session.range(3)).inputFiles())
     assert [path.name for path in tmp_path.iterdir()] == ["someone else's"]
     assert all(tmp_path.as_uri() in path for path in materialize(session.range(3)).inputFiles())
+
+
+def test_tables_are_packed_tightly_unless_the_session_names_a_codec(spark, tmp_path):
+    warehouse = Warehouse(spark.newSession(), str(tmp_path))
+    warehouse.publish("zstd", warehouse.spark.range(3))
+    warehouse.spark.conf.set("spark.sql.parquet.compression.codec", "snappy")
+    warehouse.publish("snappy", warehouse.spark.range(3))
+    for codec in ("zstd", "snappy"):
+        assert {file.split(".")[-2] for file in warehouse.read(codec).inputFiles()} == {codec}
