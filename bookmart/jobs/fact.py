@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from bookmart.functions.names import quoted
 from bookmart.jobs.upsert import upsert
 from bookmart.operators.joins import matched, unmatched
+from bookmart.operators.sieve import Sieve
 from bookmart.plans.registry import FACT
 from bookmart.scratch import workspace
 from bookmart.sources.warehouse import Layout, Warehouse
@@ -35,8 +36,8 @@ def merge_fact(warehouse: Warehouse, rows: DataFrame) -> None:
 def refresh_fact(warehouse: Warehouse, rows: DataFrame) -> None:
     """As `merge_fact` for the whole staging set, whose row without an id replaces the stored one.
 
-    Of the stored fact, only ids and row hashes are shuffled. Only the dates that a changed booking
-    leaves or joins are written again.
+    The two sides are compared by ids and row hashes alone. Only the dates that a changed booking
+    leaves or joins are written again, and their other rows are shuffled once, into the layout.
     """
     if not warehouse.exists(FACT):
         replace_fact(warehouse, rows)
@@ -49,9 +50,16 @@ def refresh_fact(warehouse: Warehouse, rows: DataFrame) -> None:
     known = stored.select(*_KEY, digest).toDF("_known_id", "_known_digest")
     is_same = F.expr("_digest = _known_digest AND booking_id <=> _known_id")
     with workspace(warehouse.spark) as store:
-        changed = store(rows.select("*", digest).join(known, is_same, "anti").drop("_digest"))
-        affected = matched(stored, changed, _KEY, match_nulls=True).unionByName(changed)
+        ids = store(rows.select(*_KEY, digest).join(known, is_same, "anti").select(*_KEY))
+        sieve = Sieve.of(ids, _KEY, store)
+
+        def with_changed_id(bookings: DataFrame) -> DataFrame:
+            return matched(sieve.split(bookings)[0], ids, _KEY, match_nulls=True)
+
+        changed = store(with_changed_id(rows))
+        affected = with_changed_id(stored).unionByName(changed)
         if dates := affected.select(base.layout.partition()).distinct().collect():
             folders = base.folders({name for (name,) in dates})
-            kept = unmatched(warehouse.read(base, folders), changed, _KEY, match_nulls=True)
+            caught, untouched = sieve.split(warehouse.read(base, folders))
+            kept = untouched.unionByName(unmatched(caught, ids, _KEY, match_nulls=True))
             warehouse.change(base, kept.unionByName(changed), folders)

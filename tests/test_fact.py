@@ -1,6 +1,7 @@
 """How often a build of the fact moves whole bookings between tasks."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from bookmart.jobs.build import build_models
 from bookmart.plans import marts
@@ -17,3 +18,15 @@ def test_a_first_build_shuffles_a_booking_with_one_version_once(spark, warehouse
         build_models(warehouse, [FACT])
     assert 2_000 <= sum(counts) < 2_200
     assert bag(warehouse.read(FACT)) == bag(marts.fact_bookings(bookings))
+
+
+def test_a_later_build_shuffles_an_unchanged_booking_once(spark, warehouse):
+    bookings = plain_bookings(spark, 2_000)
+    warehouse.publish("raw_bookings", bookings)
+    build_models(warehouse, [FACT])
+    moved = bookings.withColumn("city", F.expr("nullif(city, 'city 1')"))
+    warehouse.publish("raw_bookings", moved)
+    with shuffled_rows("price") as counts:
+        build_models(warehouse, [FACT])
+    assert 2_000 <= sum(counts) < 2_200
+    assert bag(warehouse.read(FACT)) == bag(marts.fact_bookings(moved))
