@@ -142,6 +142,8 @@ def _apply(
     base = warehouse.require(table)
     if base.has(receipt):
         return MergeCounts()
+    if not base.paths:
+        return _fill(warehouse, base, changes.insertions(), receipt)
     with workspace(warehouse.spark) as store:
         placed = warehouse.read(base).select("*", base.layout.partition())
         effective = store(changes.against(placed, PARTITION))
@@ -158,6 +160,16 @@ def _apply(
     return counts
 
 
+def _fill(
+    warehouse: Warehouse, base: Version, rows: DataFrame, receipt: Receipt | None
+) -> MergeCounts:
+    """Publish the first rows of a table. They meet no stored key, and so need no working copy."""
+    if inserted := rows.count():
+        all_columns = empty_frame(warehouse.spark, base.schema)
+        warehouse.change(base, rows.unionByName(all_columns, allowMissingColumns=True), (), receipt)
+    return MergeCounts(inserted)
+
+
 def _measure(effective: DataFrame, base: Version) -> _Effect:
     """Collects one row for each partition that a row joins or is updated in."""
     widths = [

@@ -63,6 +63,10 @@ class Changes:
         effective = f"if({UPDATED_ROWS} IS NULL, _inserts, _updates AND {UPDATED_ROWS} > 0)"
         return lookup(self.offers, matches, self.keys).where(effective).drop("_updates", "_inserts")
 
+    def insertions(self) -> DataFrame:
+        """The offers that take effect on a table without rows."""
+        return self.offers.where("_inserts").drop("_updates", "_inserts")
+
     def update(self, stored: DataFrame, updates: DataFrame) -> DataFrame:
         """The stored rows after `updates`, one per key."""
         rank, values = _rank(self.version), list(map(quoted, self._values()))

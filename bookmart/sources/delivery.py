@@ -37,7 +37,7 @@ _DIALECT = {
 _FIELDS = "_fields"
 # A quote that is never closed takes the rest of its line, and no more.
 _FIELD = r',((?:"(?:[^"]++|"")*+)?[^,]*+)'
-_IS_RECORD = r"line_text RLIKE r'[^ \t]'"
+_NOT_BLANK = r"RLIKE r'[^ \t]'"
 
 
 class HeaderError(ValueError):
@@ -57,7 +57,7 @@ def read_delivery(
     cannot split a file.
     """
     if multi_line:
-        return store(_check(_read_whole_files(spark, paths, schema), schema))
+        return store(_check(_read_whole_files(spark, paths, schema), schema, _respelled(schema)))
     return check_lines(read_lines(spark.read, list(map(literal_path, paths))), schema, store)
 
 
@@ -66,7 +66,7 @@ def read_lines(reader: DataFrameReader | DataStreamReader, patterns: str | list[
     lines = reader.text(patterns, recursiveFileLookup=True).selectExpr(
         "_metadata.file_path", "_metadata.file_block_start AS _block", "value AS line_text"
     )
-    return lines.where(_IS_RECORD)
+    return lines.where(f"line_text {_NOT_BLANK}")
 
 
 def check_lines(lines: DataFrame, schema: StructType, store: Store) -> DataFrame:
@@ -129,35 +129,49 @@ def _split(lines: DataFrame) -> DataFrame:
 
 
 def _read_whole_files(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
-    """As `_split`, for records that span lines. Their `line_text` is written anew from fields."""
+    """As `_split`, for records that span lines. Only miscounted ones have a `line_text`."""
     options = {"multiLine": True, "enforceSchema": False, "maxColumns": 1_000_000}
     reader = spark.read.schema(table_schema(**dict.fromkeys([*schema.names, "_miscounted"], TEXT)))
     reader = reader.options(**_DIALECT, **options, columnNameOfCorruptRecord="_miscounted")
     records = reader.csv(list(map(literal_path, paths)), recursiveFileLookup=True)
-    spelled = F.to_csv(F.struct(*map(quoted, schema.names)), {**_DIALECT, "header": False})
     return records.select(
         "_metadata.file_path",
         F.expr(f"if(_miscounted IS NULL, array({listed(schema.names)}), array()) AS {_FIELDS}"),
-        evaluated_once(F.coalesce("_miscounted", spelled)).alias("line_text"),
-    ).where(_IS_RECORD)
+        evaluated_once(F.col("_miscounted")).alias("line_text"),
+    ).where(f"size({_FIELDS}) > 1 OR coalesce(line_text, get({_FIELDS}, 0)) {_NOT_BLANK}")
 
 
-def _check(records: DataFrame, schema: StructType) -> DataFrame:
-    values, blames = {}, []
+def _respelled(schema: StructType) -> Column:
+    """A record's `line_text`, or else one written anew from its fields, which is slow."""
+    fields = F.struct(*[F.get(_FIELDS, place) for place in range(len(schema))])
+    return F.coalesce("line_text", F.to_csv(fields, {**_DIALECT, "header": False}))
+
+
+def _check(records: DataFrame, schema: StructType, line_text: Column | None = None) -> DataFrame:
+    """`line_text` takes the place of the records' own, and is computed for rejected ones alone.
+
+    Each field is picked and cleared in a step of its own. Repeating that in every cast and test
+    makes Spark generate a method so long that the JVM leaves it to its slow interpreter.
+    """
+    fields, texts, values, blames = {}, {}, {}, []
     for place, field in enumerate(schema):
-        text, column = f"get({_FIELDS}, {place})", quoted(field.name)
-        is_filled = f"{text} NOT IN ({', '.join(map(literal, NULL_SPELLINGS))})"
-        values[field.name] = F.expr(f"if({is_filled}, {text}, NULL)")
+        text, column = f"_text_{place}", quoted(field.name)
+        fields[text] = F.get(_FIELDS, place)
+        texts[text] = F.when(~F.col(text).isin(*NULL_SPELLINGS), F.col(text))
+        values[field.name] = F.col(text)
         if field.dataType != TEXT:
             values[field.name] = strict_cast(values[field.name], field.dataType)
-            blames.append(f"WHEN {is_filled} AND {column} IS NULL THEN {literal(field.name)}")
+            is_unfit = f"{text} IS NOT NULL AND {column} IS NULL"
+            blames.append(f"WHEN {is_unfit} THEN {literal(field.name)}")
     miscounted = f"WHEN size({_FIELDS}) != {len(schema)}"
     bad_column = f"CASE {miscounted} THEN string(NULL) {' '.join(blames)} END"
     unfit = "WHEN bad_column IS NOT NULL"
     reason = f"CASE {miscounted} THEN 'field_count' {unfit} THEN 'bad_value' END"
-    blamed = records.withColumns(values).selectExpr("*", f"{bad_column} AS bad_column")
-    judged = blamed.selectExpr("*", f"{reason} AS reason").drop(_FIELDS)
-    return judged.withColumn("line_text", F.expr("if(reason IS NULL, NULL, line_text)"))
+    typed = records.withColumns(fields).withColumns(texts).withColumns(values)
+    blamed = typed.selectExpr("*", f"{bad_column} AS bad_column").drop(*texts)
+    judged = blamed.selectExpr("*", f"{reason} AS reason")
+    shown = F.when(F.isnotnull("reason"), F.col("line_text") if line_text is None else line_text)
+    return judged.withColumn("line_text", shown).drop(_FIELDS)
 
 
 def _unescape(text: Column) -> Column:

@@ -2,6 +2,7 @@
 
 import io
 import json
+import re
 from datetime import date
 from pathlib import Path
 from urllib.error import HTTPError
@@ -277,3 +278,14 @@ def test_a_failed_export_leaves_the_earlier_one(spark, tmp_path):
     with pytest.raises(PySparkException):
         export.export_csv(spark.range(9).selectExpr("1 div (id - 8) AS n"), str(tmp_path))
     assert bag(export.read_export(spark, str(tmp_path), rows.schema)) == bag(rows)
+
+
+def test_the_check_of_spanning_records_is_short_enough_to_be_compiled(spark, tmp_path, capsys):
+    unfit = 'B1,NA,,"two\nlines, ""quoted""",,,cheap,,,,,'
+    path = write_lines(tmp_path / "in.csv", ",".join(BOOKINGS.names), unfit, "," * 11)
+    checked = delivery.read_delivery(spark, [path], BOOKINGS, lambda rows: rows, multi_line=True)
+    assert bag(checked.select("bad_column", "line_text")) == bag([("price", unfit), (None, None)])
+    checked.explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets a method of more bytes than this.
+    assert max(map(int, sizes)) <= 8_000
