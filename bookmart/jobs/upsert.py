@@ -11,12 +11,15 @@ from bookmart.functions.names import quoted
 from bookmart.operators import merge
 from bookmart.operators.joins import matched
 from bookmart.operators.merge import UPDATED_PLACES, UPDATED_ROWS
+from bookmart.operators.sieve import Sieve
 from bookmart.scratch import materialize, workspace
 from bookmart.sources.frames import empty_frame
 from bookmart.sources.warehouse import PARTITION, Receipt, Version, Warehouse
 
 # Updates that measure at most this much in memory are broadcast, which spares the table a shuffle.
 BROADCAST_BYTES = 128 * 2**20
+# From this size of a table on, sieving its keys costs less than shuffling them all.
+SIEVE_BYTES = 32 * 2**20
 
 _VARIABLE_WIDTH_TYPES = ("string", "binary", "array", "map", "struct", "variant")
 
@@ -146,15 +149,20 @@ def _apply(
         return _fill(warehouse, base, changes.insertions(), receipt)
     with workspace(warehouse.spark) as store:
         placed = warehouse.read(base).select("*", base.layout.partition())
+        if sum(map(warehouse.files.size, base.paths)) >= SIEVE_BYTES:
+            placed, _ = Sieve.of(changes.batch, changes.keys, store).split(placed)
         effective = store(changes.against(placed, PARTITION))
         counts, partitions, update_bytes = _measure(effective, base)
         if any(counts):
             updates = effective.where(f"{UPDATED_ROWS} > 0")
-            if update_bytes <= BROADCAST_BYTES:
-                updates = F.broadcast(updates)
             inserts = effective.where(f"{UPDATED_ROWS} IS NULL").drop(UPDATED_ROWS, UPDATED_PLACES)
             folders = base.folders(partitions)
-            rows = changes.update(warehouse.read(base, folders), updates)
+            stored = warehouse.read(base, folders)
+            if update_bytes <= BROADCAST_BYTES:
+                rows = changes.update(stored, F.broadcast(updates))
+            else:
+                caught, untouched = Sieve.of(updates, changes.keys, store).split(stored)
+                rows = untouched.unionByName(changes.update(caught, updates))
             merged = rows.unionByName(inserts, allowMissingColumns=True)
             warehouse.change(base, merged, folders, receipt)
     return counts

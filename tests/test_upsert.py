@@ -6,7 +6,7 @@ from bookmart.jobs import upsert as upsert_job
 from bookmart.jobs.upsert import AmbiguousMergeError, MergeCounts, upsert, upsert_backlog
 from bookmart.operators.merge import ADDED_IN, REPLACED_IN, backlog_lifetimes
 from bookmart.sources.warehouse import Layout, Receipt
-from tests.helpers import bag, day, frame, settings
+from tests.helpers import bag, day, frame, settings, shuffled_rows
 
 TABLE = "id string, `the value` int, extra string, updated_at timestamp_ntz"
 BATCH = "id string, `the value` int, updated_at timestamp_ntz"
@@ -170,3 +170,17 @@ def test_a_backlog_equals_its_batches_one_by_one(spark, warehouse, monkeypatch):
     upsert_backlog(warehouse, "at_once", backlog, ["key"], batch="batch", sequence=["change"])
     assert bag(warehouse.read("one_by_one")) == bag(expected)
     assert bag(warehouse.read("at_once")) == bag(expected)
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_a_large_merge_shuffles_only_the_rows_that_it_names(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upsert_job, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(upsert_job, "SIEVE_BYTES", 0)
+    schema = "key int, updated_at int, number int"
+    stored = [(n % 2_990 or None, 2, n) for n in range(3_000)]
+    batch = [(key, 1 + n % 3, -n) for n, key in enumerate([None, *range(-5, 25)])]
+    warehouse.publish("things", frame(spark, schema, stored))
+    with shuffled_rows("key") as counts:
+        upsert(warehouse, "things", frame(spark, schema, batch), ["key"])
+    assert 0 < sum(counts) < 500
+    assert bag(warehouse.read("things")) == bag(merge_by_hand(stored, batch))
