@@ -1,10 +1,12 @@
 """The Spark session that the command line uses, and work that shares one session."""
 
+import re
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -37,6 +39,33 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session with the settings of `spark` and these on top. `spark` stays as it is."""
+    other = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - other.conf.getAll.items())
+    # A builder can leave core settings in a running session, such as the checkpoint folder.
+    other.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    for name, value in {**changed, **settings}.items():
+        other.conf.set(name, value)
+    return other
+
+
+def at_most(spark: SparkSession, setting: str, size: int) -> dict[str, str]:
+    """A setting that is a size, such as "128m", lowered to `size` bytes if it is larger."""
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(setting).lower()).groups()
+    return {setting: str(min(size, int(number) * 1024 ** "bkmgtp".index(unit or "b")))}
+
+
+def hand_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Rows of another session as rows of `spark`. Their files stay split as that session says."""
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def submit[T](pool: Executor, spark: SparkSession, work: Callable[..., T], *args) -> Future[T]:
     """Run `work` in the pool under the caller's job group and tags, so it can be canceled."""
     return pool.submit(inheritable_thread_target(spark)(work), *args)

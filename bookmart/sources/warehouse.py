@@ -223,9 +223,9 @@ class Warehouse:
             self.files.create_once(f"{folder}/{name}", rows.write.parquet)
             self.commit(replace(base, paths=[*others, folder]).with_receipt(receipt))
 
-    def keep(self, folder: str, rows: DataFrame) -> DataFrame:
+    def keep(self, folder: str, rows: DataFrame, **write_options) -> DataFrame:
         """The rows in a folder of the warehouse, written now unless an earlier attempt did so."""
-        self.files.create_once(self.path(folder), rows.write.parquet)
+        self.files.create_once(self.path(folder), rows.write.options(**write_options).parquet)
         return self.spark.read.schema(rows.schema).parquet(literal_path(self.path(folder)))
 
     def commit(self, draft: Version) -> None:

@@ -20,11 +20,12 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from bookmart.scratch import Store, workspace
-from bookmart.session import STATE_ON_DISK, STATE_STORE_SETTING
+from bookmart.session import STATE_ON_DISK, STATE_STORE_SETTING, at_most, hand_over, session_with
 from bookmart.sources.files import literal_path
 from bookmart.sources.warehouse import Receipt, Warehouse
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
 BYTES_PER_INCREMENT = 64 * 2**30
 # A task sorts its share of an increment in about fifteen times the space that Parquet needs for it.
 BYTES_PER_PARTITION = 16 * 2**20
@@ -70,8 +71,18 @@ class Feed:
         return spark.readStream.options(maxFileAge=_ANY_FILE_AGE, **limit)
 
     def parquet(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        reader = self.reader(spark).schema(schema)
-        return reader.parquet(literal_path(self.folder), recursiveFileLookup=True)
+        """The files in splits of `bytes_per_partition` or less, as a task may sort all it reads.
+
+        For every increment, a scan takes its split size from the session that made it, and not
+        from the stream's copy of the settings. So it is made in a session of its own.
+        """
+        scanning = session_with(spark, at_most(spark, SPLIT_SETTING, self.bytes_per_partition))
+        reader = self.reader(scanning).schema(schema)
+        return hand_over(reader.parquet(literal_path(self.folder), recursiveFileLookup=True), spark)
+
+    def write_options(self) -> dict[str, int]:
+        """For writing Parquet to this feed. A split takes whole row groups, so they are small."""
+        return {"parquet.block.size": math.ceil(self.bytes_per_partition / 2)}
 
     def start(
         self,

@@ -8,6 +8,7 @@ start, an increment reads only its own changes and those of the increment before
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -111,10 +112,12 @@ def _follow_bookings(
     warehouse: Warehouse, feed: Feed, name: str, follow: Follower
 ) -> StreamingQuery:
     spark, counted = warehouse.spark, f"_streams/{name}.counted"
+    own_feed = replace(feed, folder=warehouse.path(counted), bytes_per_increment=None)
+    options = own_feed.write_options()
     if not has_started(warehouse, name):
         with workspace(spark) as store:
             current = staging.bookings(warehouse.read("raw_bookings"), store)
-            opening = warehouse.keep(f"{counted}/opening", current)
+            opening = warehouse.keep(f"{counted}/opening", current, **options)
         follow(as_added(opening), Receipt("opening"), None)
 
     def apply(increment: Increment) -> None:
@@ -122,16 +125,15 @@ def _follow_bookings(
         corrected, received_at = rows.selectExpr("count(sign)", "max(received_at)").first()
         if corrected:
             current = rows.where("sign = 1").select(*BOOKINGS.names)
-            write_once(warehouse, counted, receipt, current.write.parquet)
+            write_once(warehouse, counted, receipt, current.write.options(**options).parquet)
         if corrected or received_at:
             follow(rows.where("sign IS NOT NULL").drop("received_at"), receipt, received_at)
 
     changes = feed.parquet(spark, BOOKING_CHANGES)
-    folder = warehouse.path(counted)
-    known = Feed(folder, bytes_per_increment=None).parquet(spark, BOOKINGS)
+    known = own_feed.parquet(spark, BOOKINGS)
     signed = corrections(known, staging.booking_versions(changes), ["booking_id"])
     stream = signed.unionByName(changes.select("received_at"), allowMissingColumns=True)
-    return feed.start(warehouse, name, stream, apply, mode="update", own_output=[folder])
+    return feed.start(warehouse, name, stream, apply, mode="update", own_output=[own_feed.folder])
 
 
 def _write_news(before: DataFrame, after: DataFrame, folder: str) -> None:

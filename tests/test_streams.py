@@ -14,17 +14,19 @@ from typing import NamedTuple
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from bookmart.operators.corrections import corrections
 from bookmart.queries.inputs import DataFolder
 from bookmart.schemas import BOOKING_CHANGES, BOOKINGS, INPUT_TABLES, WEATHER_RESPONSES
-from bookmart.session import STATE_STORE_SETTING
+from bookmart.session import STATE_STORE_SETTING, at_most, session_with
 from bookmart.sources.files import literal_path
 from bookmart.sources.warehouse import Version, Warehouse
 from bookmart.streaming import ingest, live, monitors
-from bookmart.streaming.feeds import PARTITIONS_SETTING, Feed, run_to_end
+from bookmart.streaming.feeds import PARTITIONS_SETTING, SPLIT_SETTING, Feed, run_to_end
 from tests.awkward import awkward_tables, write_tables
 from tests.comparing import assert_same_rows, defined_rows
-from tests.helpers import bag, day, frame, write_lines, write_parquet
+from tests.helpers import bag, day, frame, plain_bookings, settings, write_lines, write_parquet
 
 TABLES = awkward_tables(seed=11)
 TABLES["bookings_csv"] = [line for line in TABLES["bookings_csv"] if line[1][:1] in ("a", "b")]
@@ -240,3 +242,40 @@ def test_large_state_is_cut_by_its_size_and_kept_on_disk(spark, data_dir, tmp_pa
     assert state_after(Feed(str(tmp_path))) == (partitions, True)
     rows = warehouse.read(result) if isinstance(result, str) else result(warehouse)
     assert_same_rows(rows.toArrow(), defined_rows(data_dir, query))
+
+
+def with_tasks_observed(rows: DataFrame, name: str) -> DataFrame:
+    """The stream's progress then lists under `name`, as JSON, the task that read each row."""
+    tasks = F.expr("to_json(collect_list(task)) AS tasks")
+    return rows.withColumn("task", F.spark_partition_id()).observe(name, tasks).drop("task")
+
+
+@pytest.mark.parametrize("query", LIVE_QUERIES)
+def test_no_task_sorts_much_more_than_a_share_of_the_input(warehouse, tmp_path, monkeypatch, query):
+    spark, folder, count = warehouse.spark, str(tmp_path / "feed"), 20_000
+    bookings = plain_bookings(spark, count).coalesce(1)
+    warehouse.publish("raw_bookings", bookings)
+    bookings.write.option("parquet.block.row.count.limit", 1000).parquet(folder)
+    split_size = spark.conf.get(SPLIT_SETTING)
+
+    def observed(known: DataFrame, arrived: DataFrame, keys: list[str]) -> DataFrame:
+        known = with_tasks_observed(known, "known")
+        return corrections(known, with_tasks_observed(arrived, "arrived"), keys)
+
+    monkeypatch.setattr(live, "corrections", observed)
+    feed = Feed(folder, bytes_per_partition=warehouse.files.size(folder) // 10)
+    stream = CASES[query].start(warehouse, feed)
+    is_listed = spark.streams.get(stream.id) is not None
+    run_to_end(stream)
+    for source in ("known", "arrived"):
+        per_task = Counter(json.loads(stream.recentProgress[0].observedMetrics[source].tasks))
+        assert per_task.total() == count and max(per_task.values()) < count / 3
+    assert is_listed and spark.conf.get(SPLIT_SETTING) == split_size
+
+
+@pytest.mark.parametrize("given, used", [("1g", 2**20), ("64KB", 2**16), ("9b", 9), ("700", 700)])
+def test_a_second_session_inherits_settings_and_only_lowers_a_size(spark, given, used):
+    with settings(spark, {SPLIT_SETTING: given, PARTITIONS_SETTING: "5"}):
+        other = session_with(spark, at_most(spark, SPLIT_SETTING, 2**20))
+        assert spark.conf.get(SPLIT_SETTING) == given
+    assert (other.conf.get(SPLIT_SETTING), other.conf.get(PARTITIONS_SETTING)) == (str(used), "5")
