@@ -26,6 +26,7 @@ from bookmart.sources.warehouse import Receipt, Warehouse
 
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+TASK_SIZE_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 BYTES_PER_INCREMENT = 64 * 2**30
 # A task sorts its share of an increment in about fifteen times the space that Parquet needs for it.
 BYTES_PER_PARTITION = 16 * 2**20
@@ -84,6 +85,13 @@ class Feed:
         """For writing Parquet to this feed. A split takes whole row groups, so they are small."""
         return {"parquet.block.size": math.ceil(self.bytes_per_partition / 2)}
 
+    def session_for(self, spark: SparkSession, size: int) -> SparkSession:
+        """A session that reads and shuffles `size` bytes of stored rows in this feed's shares."""
+        share, least = self.bytes_per_partition, int(spark.conf.get(PARTITIONS_SETTING))
+        sizes = at_most(spark, SPLIT_SETTING, share) | at_most(spark, TASK_SIZE_SETTING, share)
+        partitions = max(least, math.ceil(size / share))
+        return session_with(spark, {**sizes, PARTITIONS_SETTING: str(partitions)})
+
     def start(
         self,
         warehouse: Warehouse,

@@ -115,9 +115,11 @@ def _follow_bookings(
     own_feed = replace(feed, folder=warehouse.path(counted), bytes_per_increment=None)
     options = own_feed.write_options()
     if not has_started(warehouse, name):
-        with workspace(spark) as store:
-            current = staging.bookings(warehouse.read("raw_bookings"), store)
-            opening = warehouse.keep(f"{counted}/opening", current, **options)
+        size = sum(map(warehouse.files.size, warehouse.require("raw_bookings").paths))
+        in_shares = Warehouse(feed.session_for(spark, size), warehouse.root)
+        with workspace(in_shares.spark) as store:
+            current = staging.bookings(in_shares.read("raw_bookings"), store)
+            opening = in_shares.keep(f"{counted}/opening", current, **options)
         follow(as_added(opening), Receipt("opening"), None)
 
     def apply(increment: Increment) -> None:

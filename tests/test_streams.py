@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from bookmart.operators.corrections import corrections
@@ -279,3 +279,26 @@ def test_a_second_session_inherits_settings_and_only_lowers_a_size(spark, given,
         other = session_with(spark, at_most(spark, SPLIT_SETTING, 2**20))
         assert spark.conf.get(SPLIT_SETTING) == given
     assert (other.conf.get(SPLIT_SETTING), other.conf.get(PARTITIONS_SETTING)) == (str(used), "5")
+
+
+@pytest.mark.usefixtures("many_tasks")
+def test_a_stream_takes_the_stored_bookings_in_shares(spark, warehouse, tmp_path, monkeypatch):
+    stored, count = str(tmp_path / "stored"), 20_000
+    bookings = plain_bookings(spark, count).withColumn("city", F.col("booking_id"))
+    versions = bookings.union(bookings.where("hash(booking_id) > 0")).coalesce(1)
+    versions.write.option("parquet.block.size", 4096).parquet(stored)
+    warehouse.create("raw_bookings", BOOKINGS, [stored])
+    largest, write = [], DataFrameWriter.parquet
+
+    def measured(writer: DataFrameWriter, *args, **options) -> None:
+        if {"_slot", "booking_id"} & set(writer._df.columns):
+            largest.append(max(bag(writer._df.select(F.spark_partition_id())).values()))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measured)
+    monkeypatch.setattr(Feed, "start", lambda *args, **options: None)
+    (tmp_path / "feed").mkdir()
+    feed = Feed(f"{tmp_path}/feed", bytes_per_partition=warehouse.files.size(stored) // 40)
+    live.keep_daily_metrics(warehouse, feed)
+    assert len(largest) == 3 and max(largest) < count / 25
+    assert bag(live.daily_metrics(warehouse).select("bookings_total")) == {(1,): count}
